@@ -1,0 +1,76 @@
+"""Schema evolution: types that hold both old and new values, and a table that grows into them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from silverscreen.sources.tables import Table, TableSpec
+
+
+def widen(old: DataType, new: DataType) -> DataType:
+    """A type for the values of both. Structs gain fields, whole numbers become doubles, and all else becomes text."""
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        types = {field.name: field.dataType for field in old}
+        for field in new:
+            types[field.name] = widen(types.get(field.name, field.dataType), field.dataType)
+        return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return ArrayType(widen(old.elementType, new.elementType))
+    if old == new:
+        return old
+    return DoubleType() if {old, new} == {LongType(), DoubleType()} else StringType()
+
+
+def convert(value: Column, source: DataType, target: DataType) -> Column:
+    """A value as the wider type. Added fields are null, and objects and lists that become text become JSON."""
+    if source == target:
+        return value
+    if isinstance(target, StructType):
+        fields = [
+            convert(value[field.name], source[field.name].dataType, field.dataType).alias(field.name)
+            if field.name in source.names
+            else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in target
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(target, ArrayType):
+        return F.transform(value, lambda element: convert(element, source.elementType, target.elementType))
+    return F.to_json(value) if isinstance(source, StructType | ArrayType) else value.cast(target)
+
+
+def only_adds_fields(old: DataType, wide: DataType) -> bool:
+    """Whether files of the old type can be read as the wider one."""
+    if isinstance(wide, StructType):
+        return all(only_adds_fields(field.dataType, wide[field.name].dataType) for field in old)
+    if isinstance(wide, ArrayType):
+        return only_adds_fields(old.elementType, wide.elementType)
+    return old == wide
+
+
+class WideningTable(Table):
+    """An unpartitioned table whose declared columns are only where it starts."""
+
+    def append_widening(self, rows: DataFrame) -> None:
+        """Append rows of any schema. Earlier rows are rewritten only if a field has to change its type."""
+        wide = widen(self.schema, rows.schema)
+        stored, narrow = self.read_files(), self.schema
+        self.schema = wide
+        try:
+            if only_adds_fields(narrow, wide):
+                if self.exists:
+                    self._register()
+                self.append(_widened(rows, wide))
+            else:
+                self.overwrite(_widened(stored, wide).unionByName(_widened(rows, wide)))
+        except Exception:
+            self.schema = narrow
+            raise
+
+    def _find_schema(self, spec: TableSpec) -> StructType:
+        if not self.exists:
+            return super()._find_schema(spec)
+        return self.spark.read.option("mergeSchema", True).parquet(*self._snapshots).schema
+
+
+def _widened(rows: DataFrame, wide: StructType) -> DataFrame:
+    return rows.select(convert(F.struct(*rows.columns), rows.schema, wide).alias("row")).select("row.*")
