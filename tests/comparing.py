@@ -18,7 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(input_path(data_dir, name))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_rows(statement: str, data_dir: str) -> list[dict]:
