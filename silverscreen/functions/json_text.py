@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 _END = "_end_of_text"
 _ERROR = "_parse_error"
@@ -33,12 +33,15 @@ def parse_object(text: Column, schema: StructType) -> Column:
     list element that is not an object gives a null element. Clean text is parsed once; each slower reading is
     tried only where the one before it failed.
     """
-    clean = _read_framed(text, schema, lambda record: record.dropFields(_END))
     nesting = _nesting(schema)
-    readings = [clean, F.when(_fits(text, nesting), F.from_json(text, schema, _OPTIONS))]
-    if nesting.fields:
-        readings.append(F.when(is_object(text), _read_piecewise(text, schema)))
-    return F.coalesce(*readings)
+
+    def read(frame: Column) -> Column:
+        # After an error the record is still right, unless the syntax or the shape of a list was at fault.
+        is_right = _is_complete(frame) & (frame[_ERROR].isNull() | _fits(text, nesting))
+        record = F.when(is_right, F.get(frame["items"], 0).dropFields(_END))
+        return record.when(is_object(text), _read_piecewise(text, schema)) if nesting.fields else record
+
+    return _read_framed(text, schema, read)
 
 
 def list_length(text: Column, key: str) -> Column:
@@ -84,27 +87,26 @@ def _json_type(raw: Column, value: Column) -> Column:
     )
 
 
-def _read_framed(text: Column, schema: StructType, result: Callable[[Column], Column]) -> Column:
-    """`result` of the record if the text is one value that fits the schema without any error, else null.
+def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
+    """Parse the text as the first of two `items`, the second being an end marker, and `read` the result.
 
-    The text is parsed as the first item of a list whose second is an end marker. The parser reaches the marker
-    in second place only if the text is complete and nothing follows it.
+    The parser reaches the marker in second place only if the text is complete and nothing follows it.
     """
-    item = StructType(list(schema)).add(_END, BooleanType())
+    item = StructType(list(schema)).add(_END, StringType())
     frame = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
-    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    # Passing the parse through a lambda evaluates it once, however often `read` refers to it.
+    return F.get(F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), read), 0)
 
-    def unframe(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
-        return F.when(intact, result(F.get(items, 0)))
 
-    # Passing the parse through a lambda evaluates it once, however often `unframe` refers to it.
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), unframe), 0)
+def _is_complete(frame: Column) -> Column:
+    items = frame["items"]
+    return F.get(items, 1)[_END].isNotNull() & F.get(items, 0).isNotNull() & (F.size(items) == 2)
 
 
 def _fits(text: Column, schema: StructType) -> Column:
-    return F.coalesce(_read_framed(text, schema, lambda record: record.isNotNull()), F.lit(False))
+    """Whether the text is one valid JSON object that the schema reads without any error."""
+    return _read_framed(text, schema, lambda frame: _is_complete(frame) & frame[_ERROR].isNull())
 
 
 def _nesting(schema: StructType) -> StructType:

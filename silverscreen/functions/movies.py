@@ -1,14 +1,16 @@
 """The movie document: its schema, its identity, and the rules and repairs that apply to it.
 
-Expressions without arguments read the document from the column `movies`.
+Expressions without arguments read the document from the column `movies`. The large ones are built only once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from silverscreen.functions.casts import abs_to_int, digest, finite, to_int
-from silverscreen.functions.json_text import parse_object
+from silverscreen.functions.json_text import is_object, parse_object
 
 # The keys of a movie document as the suppliers spell them.
 DOCUMENT_JSON = (
@@ -34,17 +36,32 @@ LINE_KEY = "movies"
 BUDGET_FLOOR = 1_000_000
 
 
-def parse_file(content: Column) -> Column:
-    """A delivered file as a struct with the list `documents`; null if it is not one valid JSON object."""
-    parsed = parse_object(content, StructType().add(FILE_KEY, ArrayType(DOCUMENT_JSON)))
-    return parsed.cast(StructType().add("documents", ArrayType(DOCUMENT)))
+@cache
+def file_is_readable() -> Column:
+    """Whether a file's `content` is one valid JSON object."""
+    return is_object(F.col("content"))
+
+
+@cache
+def file_documents() -> Column:
+    """The list of documents in a file's `content`; null if the file is unreadable or has no list."""
+    parsed = parse_object(F.col("content"), StructType().add(FILE_KEY, ArrayType(DOCUMENT_JSON)))
+    return parsed[FILE_KEY].cast(ArrayType(DOCUMENT))
+
+
+@cache
+def line_document() -> Column:
+    """The document in a feed line's `value`; null if the line is unreadable or has none."""
+    return parse_object(F.col("value"), StructType().add(LINE_KEY, DOCUMENT_JSON))[LINE_KEY].cast(DOCUMENT)
 
 
-def parse_line(line: Column) -> Column:
-    """A feed line as a struct with the field `document`; null if it is not one valid JSON object."""
-    return parse_object(line, StructType().add(LINE_KEY, DOCUMENT_JSON)).cast(StructType().add("document", DOCUMENT))
+@cache
+def line_has_document() -> Column:
+    """Whether `line_document` would find one. This is cheaper, because it reads none of the fields."""
+    return parse_object(F.col("value"), StructType().add(LINE_KEY, StructType()))[LINE_KEY].isNotNull()
 
 
+@cache
 def document_key() -> Column:
     """A 32-byte digest that two documents share exactly if all their fields are equal.
 

@@ -1,9 +1,13 @@
 """The tracker reading: its schema, and what counts as a time and as a device number."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
+from silverscreen.functions.json_text import parse_object
+
 # The keys of a reading. `time` is read as text, because Spark's own timestamp parsing accepts far too much.
 READING_JSON = (
     StructType()
@@ -20,6 +24,19 @@ _DATE_AND_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
+@cache
+def sent_reading() -> Column:
+    """The reading in a message's `value`; null if that is not one valid JSON object."""
+    return parse_object(F.col("value"), READING_JSON)
+
+
+@cache
+def names_a_device() -> Column:
+    """Whether the reading in a message's `value` has a device number. This reads no other field."""
+    reading = parse_object(F.col("value"), StructType([READING_JSON["device_id"]]))
+    return device_number(reading["device_id"]).isNotNull()
+
+
 def event_time(text: Column) -> Column:
     """An ISO date and time of day, in UTC unless it names an offset. Null for other text and impossible dates."""
     zoned = F.when(text.rlike(rf"^{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
@@ -28,4 +45,4 @@ def event_time(text: Column) -> Column:
 
 def device_number(text: Column) -> Column:
     """The int that a device id spells in ASCII digits, with an optional sign and padding; else null."""
-    return F.when(text.rlike(r"^ *[+-]?[0-9]+ *\z"), text.try_cast("int"))
+    return F.regexp_extract(text, r"^ *([+-]?[0-9]+) *\z", 1).try_cast("int")

@@ -1,22 +1,21 @@
 """The tables of the lakehouse. `document_key` leads from a derived row back to its document in bronze."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from silverscreen.functions.movies import DOCUMENT
 from silverscreen.sources.tables import TableSpec
 
 _MOVIES = f"movies {DOCUMENT.simpleString()}"
 _MOVIE = "movie_id int, movie_title string"
+_READING = "steps int, eventtime timestamp, name string"
+# The load that a row came with.
+_LOAD = "datasource string, ingesttime timestamp"
 
 # Movie documents as they arrived, and what could not be read.
 MOVIE_BRONZE = TableSpec(
     "movie_bronze",
-    f"datasource string, ingesttime timestamp, {_MOVIES}, status string, document_key binary, "
-    "file_name string, record_no bigint, p_ingestdate date",
-    "p_ingestdate",
+    f"{_LOAD}, {_MOVIES}, status string, document_key binary, file_name string, record_no bigint, p_ingestdate date",
+    ("p_ingestdate",),
 )
-MOVIE_BRONZE_WIDE = TableSpec("movie_bronze_wide", f"datasource string, ingesttime timestamp, {_MOVIES}, status string")
+MOVIE_BRONZE_WIDE = TableSpec("movie_bronze_wide", f"{_LOAD}, {_MOVIES}, status string")
 CORRUPT_FILES = TableSpec("corrupt_files", "file_name string, modified_at timestamp, content string")
 REJECTED_LINES = TableSpec("rejected_lines", "line_id bigint, sent_at timestamp, value string, verdict string")
 
@@ -29,7 +28,7 @@ MOVIE_SILVER = TableSpec(
 MOVIE_VALIDATION = TableSpec(
     "movie_validation",
     f"movie_id int, title string, raw_runtime bigint, copies bigint, document_key binary, {_MOVIES}, verdict string",
-    "verdict",
+    ("verdict",),
 )
 BUDGET_SILVER = TableSpec("budget_silver", f"{_MOVIE}, budget int, repaired boolean, load_run int, document_key binary")
 BUDGET_QUARANTINE = TableSpec("budget_quarantine", f"{_MOVIE}, budget int, load_run int, document_key binary")
@@ -46,7 +45,7 @@ GENRE_DIMENSION = TableSpec(
 
 # One row per movie.
 MOVIE_CURRENT = TableSpec(
-    "movie_current", f"id bigint, {_MOVIES}, as_of timestamp, outcome string, p_bucket int", "p_bucket"
+    "movie_current", f"id bigint, {_MOVIES}, as_of timestamp, outcome string, p_bucket string", ("p_bucket",)
 )
 MOVIE_GOLD = TableSpec(
     "movie_gold",
@@ -54,31 +53,25 @@ MOVIE_GOLD = TableSpec(
     "budget int, budget_repaired boolean, genre_ids string",
 )
 
-# Tracker messages and readings. `datasource` and `ingesttime` name the load that a reading came with.
-_LOAD = "datasource string, ingesttime timestamp"
-_READING = "steps int, eventtime timestamp, name string"
-TRACKER_BRONZE = TableSpec("tracker_bronze", f"{_LOAD}, status string, value string, p_ingestdate date", "p_ingestdate")
+# Tracker messages and readings.
+TRACKER_BRONZE = TableSpec(
+    "tracker_bronze", f"{_LOAD}, status string, value string, p_ingestdate date", ("p_ingestdate",)
+)
 TRACKER_SILVER = TableSpec(
     "tracker_silver",
     f"value string, device_id int, {_READING}, repaired boolean, {_LOAD}, p_eventdate date",
-    "p_eventdate",
+    ("p_eventdate",),
 )
 TRACKER_QUARANTINE = TableSpec(
     "tracker_quarantine", f"value string, device_id string, {_READING}, {_LOAD}, p_eventdate date"
 )
 TRACKER_READINGS = TableSpec(
-    "tracker_readings", f"value string, device_id int, {_READING}, outcome string, p_eventdate date", "p_eventdate"
+    "tracker_readings",
+    f"value string, device_id int, {_READING}, outcome string, p_eventdate date",
+    ("p_eventdate",),
 )
 TRACKER_DAILY_STEPS = TableSpec(
     "tracker_daily_steps",
     "device_id int, p_eventdate date, readings bigint, total_steps bigint, mean_steps double, max_steps int, "
     "stddev_steps double",
 )
-
-# Tables keyed by movie id are divided into this many partitions. Changing it means rewriting them.
-ID_BUCKETS = 16
-
-
-def id_bucket() -> Column:
-    """The partition of a row in a table keyed by `id`."""
-    return F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")

@@ -12,8 +12,9 @@ from silverscreen.functions.movies import BUDGET_FLOOR, earned_revenue, genre_id
 from silverscreen.models.holdout import TEST, TRAIN, data_role, has_role
 from silverscreen.operators.documents import current_documents
 from silverscreen.operators.quality import report_totals
-from silverscreen.session import written
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
+from silverscreen.staging import written
 
 # Languages and genres are hashed into this many features, which bounds the model whatever values occur.
 CATEGORY_FEATURES = 256
@@ -50,6 +51,7 @@ def estimate_budgets(bronze: DataFrame) -> tuple[DataFrame, dict]:
     return predicted, quality
 
 
+@query
 def budget_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn budgets from the movies that have a believable one, and list an estimate for every movie."""
     return estimate_budgets(read_movie_bronze(spark, data_dir))[0]

@@ -9,8 +9,9 @@ from silverscreen.functions.movies import genre_ids
 from silverscreen.models.holdout import TEST, TRAIN, data_role, has_role
 from silverscreen.operators.documents import current_documents
 from silverscreen.operators.quality import report_totals
-from silverscreen.session import written
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
+from silverscreen.staging import written
 
 # The model, which is sent to every executor, has one weight per genre and word. Its vocabulary is sized to fit.
 MODEL_WEIGHTS = 2**22
@@ -44,6 +45,7 @@ def suggest_genres(bronze: DataFrame) -> tuple[DataFrame, dict]:
     return judged.select("id", "data_role", "suggested_genre_id", "hit"), quality
 
 
+@query
 def genre_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn genres from overviews, and list a suggestion for every movie with whether it was right."""
     return suggest_genres(read_movie_bronze(spark, data_dir))[0]

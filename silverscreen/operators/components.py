@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.operators.joins import look_up
-from silverscreen.session import written
+from silverscreen.staging import written
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import utc_date
 from silverscreen.functions.json_text import is_object
-from silverscreen.functions.movies import document_key, parse_file, parse_line
+from silverscreen.functions.movies import (
+    document_key,
+    file_documents,
+    file_is_readable,
+    line_document,
+    line_has_document,
+)
 from silverscreen.operators.columns import with_costly_column
 from silverscreen.operators.dedup import latest
 
@@ -20,28 +26,31 @@ def is_delivery() -> Column:
 
 def delivered_documents(landing: DataFrame) -> DataFrame:
     """One row per element of every readable delivery, nulls included: `file_name`, `record_no` from 1, `movies`."""
-    documents = parse_file(F.col("content"))["documents"]
-    elements = landing.where(is_delivery()).select("file_name", F.posexplode(documents).alias("index", "movies"))
+    elements = landing.where(is_delivery()).select("file_name", F.posexplode(file_documents()).alias("index", "movies"))
     record_no = (F.col("index") + 1).cast("bigint").alias("record_no")
     return elements.select("file_name", record_no, "movies", document_key().alias("document_key"))
 
 
 def unreadable_files(landing: DataFrame) -> DataFrame:
     """The deliveries that are not one valid JSON object."""
-    return landing.where(is_delivery() & ~is_object(F.col("content")))
+    return landing.where(is_delivery() & ~file_is_readable())
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `movies` to each feed line, and a `verdict`: accepted, corrupt, or no_document for valid JSON without one."""
-    parsed = with_costly_column(lines, "line", parse_line(F.col("value")))
-    verdict = F.when(F.isnull("line"), "corrupt").when(F.isnull("line.document"), "no_document").otherwise("accepted")
-    judged = parsed.withColumns({"movies": F.col("line.document"), "verdict": verdict}).drop("line")
-    return judged.withColumn("document_key", document_key())
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The feed lines that carry a document, with `movies` and its `document_key` added."""
+    parsed = with_costly_column(lines, "movies", line_document())
+    return parsed.where(F.isnotnull("movies")).withColumn("document_key", document_key())
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The other feed lines, with a `verdict`: no_document for a valid JSON object, else corrupt."""
+    verdict = F.when(is_object(F.col("value")), "no_document").otherwise("corrupt")
+    return lines.where(~line_has_document()).withColumn("verdict", verdict)
 
 
 def catalogue_updates(lines: DataFrame) -> DataFrame:
     """The feed lines that carry a document with an `id`."""
-    return with_id(parse_lines(lines)).select("id", "sent_at", "line_id", "movies", "document_key")
+    return with_id(accepted_lines(lines)).select("id", "sent_at", "line_id", "movies", "document_key")
 
 
 def adopt_bronze(bronze: DataFrame) -> DataFrame:

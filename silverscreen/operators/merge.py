@@ -1,87 +1,88 @@
 """Merges into stored tables. Each rewrites only the partitions it changes, and takes effect wholly or not at all."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverscreen.operators.dedup import missing_copies
 from silverscreen.operators.joins import look_up
-from silverscreen.session import cached
+from silverscreen.sources.catalog import Partition
+from silverscreen.sources.folders import regrouped, size_in_bytes
 from silverscreen.sources.tables import Table
+from silverscreen.staging import cached
 
+# Takes stored rows and source rows, and gives the rows to store.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-class AmbiguousMergeError(ValueError):
-    """Several source rows match one target row, so the outcome of the merge is not defined."""
-
-
-def store_documents(table: Table, rows: DataFrame, replace: bool = False) -> None:
-    """Append the rows whose `document_key` the table lacks, so that a second run adds nothing; or replace all."""
-    if replace:
-        table.overwrite(rows)
-    else:
-        table.append(rows.join(table.read_files().select("document_key"), "document_key", "left_anti"))
-
+# The size at which the buckets of a table keyed by id start. They are split once they have doubled.
+BUCKET_BYTES = 4 * 2**30
 
-def append_missing_copies(table: Table, rows: DataFrame, among: Column | None = None) -> None:
-    """Append what the table lacks to hold each row as often as `rows` does: repeats stay, a second run adds nothing.
 
-    Only the partitions that the rows belong in are compared, and of these only the rows that meet `among`.
-    """
-    wanted = rows.select(*table.schema.names)
-    if not table.exists:
-        table.append(wanted)
-        return
-    with cached(wanted):
-        present = table.read_files(partitions_of(table, wanted))
-        table.append(missing_copies(wanted, present if among is None else present.where(among)))
+class AmbiguousMergeError(ValueError):
+    """Several source rows match one target row, so the outcome of the merge is not defined."""
 
 
 def update_matched(table: Table, source: DataFrame, keys: Sequence[str], only: Column | None = None) -> None:
     """Copy the source's other columns to every table row with an equal key. Nothing is inserted or deleted.
 
-    Null keys match nothing, nor do table rows that fail the condition `only`. Raises `AmbiguousMergeError`,
-    before anything is written, if a table row has several matches.
+    Null keys match nothing. Table rows that don't meet `only` stay as they are, and out of the join. Raises
+    `AmbiguousMergeError`, before anything is written, if a table row has several matches.
     """
-    eligible = F.lit(True) if only is None else only
+    eligible = F.lit(True) if only is None else F.coalesce(only, F.lit(False))
     columns = [name for name in source.columns if name not in keys]
-    new_values = {name: F.col(f"_new_{name}") for name in columns}
-    by_key = source.groupBy(*keys).agg(
-        F.count("*").alias("_matches"), *(F.max(name).alias(f"_new_{name}") for name in columns)
-    )
+    by_key = source.groupBy(*keys).agg(F.count("*").alias("_matches"), F.max(F.struct(*columns)).alias("_update"))
     with cached(by_key) as updates:
-        differs = F.struct(*columns) != F.struct(*(value.alias(name) for name, value in new_values.items()))
         partitions = (
             look_up(table.read_files().where(eligible), updates, keys, "inner")
-            .groupBy(table.partition_name().alias("name"))
-            .agg(F.max("_matches").alias("matches"), F.bool_or(differs).alias("changes"))
+            .groupBy(table.partition_of_row().alias("name"))
+            .agg(F.max("_matches").alias("matches"), F.bool_or(F.struct(*columns) != F.col("_update")).alias("changes"))
             .collect()
         )
         if any(partition.matches > 1 for partition in partitions):
             raise AmbiguousMergeError(f"several source rows match one row of {table.name} on {', '.join(keys)}")
-        if changed := {partition.name for partition in partitions if partition.changes}:
-            matched = eligible & F.col("_matches").isNotNull()
-            values = {name: F.when(matched, value).otherwise(F.col(name)) for name, value in new_values.items()}
-            table.replace_partitions(look_up(table.read_files(changed), updates, keys).withColumns(values))
+        if changed := {tuple(partition.name) for partition in partitions if partition.changes}:
+            rows = table.read_files(changed)
+            values = {name: F.coalesce("_update", F.struct(*columns))[name] for name in columns}
+            updated = look_up(rows.where(eligible), updates, keys).withColumns(values).select(*rows.columns)
+            merged = rows.where(~eligible).unionByName(regrouped(updated, table.partition_by))
+            table.replace_partitions(merged, regroup=False)
 
 
-def merge_partitions(table: Table, source: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> set[str]:
-    """Replace the partitions that the source has rows for by `combine(their rows, source)`, and return their names.
+def merge_partitions(table: Table, source: DataFrame, combine: Combine) -> set[Partition]:
+    """Replace the partitions that the source has rows for by `combine(their rows, source)`, and return them.
 
     `combine` must leave each row in its partition and empty none.
     """
     with cached(source):
-        touched = partitions_of(table, source)
+        touched = table.partitions_of(source)
         if touched:
             table.replace_partitions(combine(table.read_files(touched), source))
     return touched
 
 
-def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
-    """Insert the source rows, replacing stored rows with the same key. The key must determine the partition."""
-    merge_partitions(table, source, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add `p_bucket`, such as 5-of-16, from a hash of `id`. The name tells later merges how the table is divided."""
+    number = F.pmod(F.xxhash64("id"), F.lit(buckets)) + 1
+    return rows.withColumn("p_bucket", F.concat(number.cast("string"), F.lit(f"-of-{buckets}")))
 
 
-def partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    """The names of the table's partitions in which the rows belong."""
-    return {name for (name,) in rows.select(table.partition_name()).distinct().collect()}
+def merge_by_id(table: Table, source: DataFrame, combine: Combine, bucket_bytes: int = BUCKET_BYTES) -> None:
+    """Merge into a table that is partitioned by `in_buckets`, rewriting only the buckets of the source's ids.
+
+    The number of buckets grows with the table, so the cost of changing one id stays the same.
+    """
+    buckets, size = 1, 0
+    if table.folders:
+        # The hash fills the buckets evenly, so one speaks for all.
+        (name,), folder = min(table.folders.items())
+        buckets, size = int(name.rpartition("-")[2]), size_in_bytes(table.spark, folder)
+    needed = buckets * math.ceil(size / bucket_bytes) if size > 2 * bucket_bytes else buckets
+
+    def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+        return in_buckets(combine(stored.drop("p_bucket"), updates.drop("p_bucket")), needed)
+
+    if needed == buckets > 1:
+        merge_partitions(table, in_buckets(source, buckets), merged)
+    else:
+        table.overwrite(merged(table.read_files(), source), regroup=needed > 1)

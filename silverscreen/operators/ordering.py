@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverscreen.session import checkpoint
+from silverscreen.staging import checkpoint
 
 SLICE = "_slice"
 

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import utc_date
-from silverscreen.functions.json_text import parse_object
-from silverscreen.functions.readings import READING_JSON, device_number, event_time
+from silverscreen.functions.readings import device_number, event_time, sent_reading
 from silverscreen.operators.columns import with_costly_column
 
 READING_COLUMNS = ("value", "device_id", "steps", "eventtime", "name", "p_eventdate")
@@ -17,7 +16,7 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     `reading` is the parsed object, null if the value is unreadable. `device_text` is the device id as it was sent,
     and `device_id` the number it spells, if any. `steps`, `eventtime`, `name` and `p_eventdate` follow.
     """
-    parsed = with_costly_column(messages, "reading", parse_object(F.col("value"), READING_JSON))
+    parsed = with_costly_column(messages, "reading", sent_reading())
     fields = {
         "device_text": F.col("reading.device_id"),
         "device_id": device_number(F.col("reading.device_id")),

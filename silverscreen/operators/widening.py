@@ -69,7 +69,7 @@ class WideningTable(Table):
     def _find_schema(self, spec: TableSpec) -> StructType:
         if not self.exists:
             return super()._find_schema(spec)
-        return self.spark.read.option("mergeSchema", True).parquet(*self._snapshots).schema
+        return self.spark.read.option("mergeSchema", True).parquet(*self.folders.values()).schema
 
 
 def _widened(rows: DataFrame, wide: StructType) -> DataFrame:

@@ -1,27 +1,30 @@
 """The genre child table, and the bridges between movies and genres."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import to_int
 from silverscreen.functions.movies import genre_ids, movie_id, movie_title
-from silverscreen.layout import GENRE_SILVER, MOVIE_GENRE, MOVIE_GENRE_IDS
+from silverscreen.layout import GENRE_SILVER, MOVIE_GENRE, MOVIE_GENRE_IDS, MOVIE_SILVER
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.documents import delivered_documents, with_id
 from silverscreen.operators.lineage import NEW, in_status
-from silverscreen.operators.quality import report_totals
+from silverscreen.operators.quality import report
 from silverscreen.plans.movies.ingest import ingest_files
-from silverscreen.session import cached, written
-from silverscreen.sources.inputs import input_path, read_input, read_movie_bronze
+from silverscreen.plans.movies.silver import load_clean
+from silverscreen.registry import query
+from silverscreen.session import in_parallel
+from silverscreen.sources.inputs import input_path, read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import written
 
 BRIDGE_COLUMNS = ("movie_id", "movie_title", "genre_id", "genre_name")
-_PAIR = ["id", "genre_id"]
 
 
 def genre_rows(documents: DataFrame) -> DataFrame:
-    """One row per entry of each document's genre list, with the bridge's columns added."""
-    entries = documents.select("*", movie_id(), movie_title(), F.inline("movies.genres").alias("genre_id", "genre_name"))
+    """One row per entry of each document's genre list: the bridge's columns, and all others but the document."""
+    lists = documents.select("*", movie_id(), movie_title(), "movies.genres").drop("movies")
+    entries = lists.select("*", F.inline("genres").alias("genre_id", "genre_name")).drop("genres")
     return entries.withColumn("genre_id", to_int(F.col("genre_id")))
 
 
@@ -41,9 +44,24 @@ def build_bridge(lake: Lakehouse) -> dict:
     Genre silver carries each movie's id and title. Joining it back to the documents for them would pair every copy
     of a document with the genre rows of every other copy.
     """
-    with cached(count_copies(lake[GENRE_SILVER].read_files().select(*BRIDGE_COLUMNS))) as bridge:
-        lake[MOVIE_GENRE].overwrite(bridge)
-        return report_totals("movie-genre bridge", bridge, *repeat_counts())
+    counts = Observation()
+    bridge = count_copies(lake[GENRE_SILVER].read_files().select(*BRIDGE_COLUMNS))
+    lake[MOVIE_GENRE].overwrite(bridge.observe(counts, *repeat_counts()))
+    return report("movie-genre bridge", counts.get)
+
+
+def extend_bridge(lake: Lakehouse, documents: DataFrame) -> None:
+    """Append the documents' combinations of movie and genre that `movie_genre` lacks."""
+    bridge = lake[MOVIE_GENRE]
+    bridge.append(genre_rows(documents).select(*BRIDGE_COLUMNS).distinct().subtract(bridge.read_files()))
+
+
+def with_genres(documents: DataFrame, genre_silver: DataFrame) -> DataFrame:
+    """Join a table with one row per document, such as any silver table, to each distinct genre of that document.
+
+    Repeats are removed from the genre rows first, so a document that was sent a million times is matched once.
+    """
+    return documents.join(genre_silver.select("document_key", "genre_id", "genre_name").distinct(), "document_key")
 
 
 def sync_bridge(lake: Lakehouse, documents: DataFrame) -> DataFrame:
@@ -51,20 +69,20 @@ def sync_bridge(lake: Lakehouse, documents: DataFrame) -> DataFrame:
 
     Returns the pairs that changed, with the `change_kind` insert or delete.
     """
-    table = lake[MOVIE_GENRE_IDS]
+    table, pair = lake[MOVIE_GENRE_IDS], ["id", "genre_id"]
     stored = table.read_files()
     # A movie delivered without genres keeps a row with a null genre, so that its stored pairs are withdrawn.
-    listed = with_id(documents).select("id", F.explode_outer(genre_ids()).alias("genre_id")).distinct()
-    with cached(listed) as delivered:
-        wanted = delivered.where(F.col("genre_id").isNotNull()).withColumn("wanted", F.lit(True))
-        held = stored.join(delivered, "id", "left_semi").withColumn("held", F.lit(True))
-        kind = F.when(F.isnull("held"), "insert").when(F.isnull("wanted"), "delete").alias("change_kind")
-        changes = written(wanted.join(held, _PAIR, "full").select(*_PAIR, kind).where(F.isnotnull("change_kind")))
-    inserts = changes.where(F.col("change_kind") == "insert").select(*_PAIR)
-    table.overwrite(stored.join(changes, _PAIR, "left_anti").unionByName(inserts))
+    delivered = written(with_id(documents).select("id", F.explode_outer(genre_ids()).alias("genre_id")).distinct())
+    wanted = delivered.where(F.isnotnull("genre_id")).withColumn("change_kind", F.lit("insert"))
+    held = stored.join(delivered, "id", "left_semi").withColumn("change_kind", F.lit("delete"))
+    on_one_side = F.when(F.count("*") == 1, F.max("change_kind")).alias("change_kind")
+    changes = written(wanted.unionByName(held).groupBy(*pair).agg(on_one_side).where(F.isnotnull("change_kind")))
+    inserts = changes.where(F.col("change_kind") == "insert").select(*pair)
+    table.overwrite(stored.join(changes, pair, "left_anti").unionByName(inserts))
     return changes
 
 
+@query
 def genre_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the genres of the new rows of the standing bronze table and list genre silver."""
     lake = Lakehouse.scratch(spark)
@@ -72,6 +90,7 @@ def genre_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[GENRE_SILVER].read().drop("document_key")
 
 
+@query
 def genre_raw_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the genre job from the landing files and list the bridge between movies and genres."""
     lake = Lakehouse.scratch(spark)
@@ -80,8 +99,18 @@ def genre_raw_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[MOVIE_GENRE].read()
 
 
+@query
+def genre_movie_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join movie silver to genre silver by document, and list each clean movie's typed columns under its genres."""
+    lake, bronze = Lakehouse.scratch(spark), read_movie_bronze(spark, data_dir)
+    in_parallel(spark, lambda: load_clean(lake, bronze), lambda: load_genres(lake, bronze))
+    joined = with_genres(lake[MOVIE_SILVER].read(), lake[GENRE_SILVER].read())
+    return joined.select("genre_id", "genre_name", "movie_id", "title", "budget", "revenue", "runtime")
+
+
+@query
 def genre_bridge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bridge of the standing bronze table, bring it in step with the landing files, and list the changes."""
     lake = Lakehouse.scratch(spark)
     lake[MOVIE_GENRE_IDS].overwrite(id_pairs(read_movie_bronze(spark, data_dir)))
-    return sync_bridge(lake, delivered_documents(read_input(spark, data_dir, "movie_files")))
+    return sync_bridge(lake, delivered_documents(read_for_parsing(spark, data_dir, "movie_files")))

@@ -8,6 +8,7 @@ from silverscreen.layout import GENRE_DIMENSION
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.quality import total
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
@@ -37,6 +38,7 @@ def repair_names(bronze: DataFrame) -> DataFrame:
     return look_up(blank, agreed_names(bronze), ["genre_id"]).select("id", "genre_id", "genre_name", outcome)
 
 
+@query
 def genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and list the genre lookup table: one agreed name per genre id, and how widely each is used."""
     lake = Lakehouse.scratch(spark)
@@ -44,6 +46,7 @@ def genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[GENRE_DIMENSION].read()
 
 
+@query
 def genre_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the blank genre names of new movies, each filled with the genre's usual name if it has one."""
     return repair_names(read_movie_bronze(spark, data_dir))

@@ -5,14 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverscreen.functions.movies import BUDGET_FLOOR, budget_is_valid, int_budget, movie_id, movie_title
+from silverscreen.functions.movies import budget_is_valid, int_budget, movie_id, movie_title, raised_to_floor
 from silverscreen.layout import BUDGET_QUARANTINE, BUDGET_SILVER
+from silverscreen.operators.appends import store_documents
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.lineage import NEW, in_status
-from silverscreen.operators.merge import store_documents
-from silverscreen.operators.quality import report_totals, split, verdict_counts
+from silverscreen.operators.quality import report, split, verdict_counts
 from silverscreen.plans.movies.ingest import ingest_files
-from silverscreen.session import cached
+from silverscreen.registry import query
+from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
@@ -25,17 +26,21 @@ def load_budgets(lake: Lakehouse, bronze: DataFrame, load_run: int = 1, replace:
     A budget below the floor goes to `budget_quarantine` as delivered, and to silver at the floor. Each table takes
     only the documents that it lacks, marked with `load_run`, so a repeated or resumed load doubles nothing.
     """
-    budget, valid = int_budget().alias("budget"), budget_is_valid().alias("valid")
-    typed = in_status(bronze, NEW).select(movie_id(), movie_title(), budget, "document_key", valid)
-    with cached(count_copies(typed)) as budgets:
-        clean, quarantined, _ = split(budgets.withColumn("load_run", F.lit(load_run)), F.col("valid"))
-        repaired = quarantined.withColumn("budget", F.lit(BUDGET_FLOOR))
-        silver = clean.unionByName(repaired).withColumn("repaired", ~F.col("valid"))
-        store_documents(lake[BUDGET_QUARANTINE], quarantined, replace)
-        store_documents(lake[BUDGET_SILVER], silver, replace)
-        return report_totals("budget silver", budgets, *repeat_counts(), *verdict_counts(F.col("valid")))
+    typed = in_status(bronze, NEW).select(
+        movie_id(), movie_title(), int_budget().alias("budget"), "document_key", budget_is_valid().alias("valid")
+    )
+    budgets, valid = count_copies(typed).withColumn("load_run", F.lit(load_run)), F.col("valid")
+    repaired = budgets.withColumns({"budget": raised_to_floor(F.col("budget")), "repaired": ~valid})
+    counts = [*repeat_counts(), *verdict_counts(valid)]
+    figures, _ = in_parallel(
+        lake.spark,
+        lambda: store_documents(lake[BUDGET_SILVER], repaired, only=valid.isNotNull(), counts=counts, replace=replace),
+        lambda: store_documents(lake[BUDGET_QUARANTINE], split(budgets, valid).quarantined, replace=replace),
+    )
+    return report("budget silver", figures)
 
 
+@query
 def budget_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the budget job from the landing files and list budget silver, clean and repaired rows alike."""
     lake = Lakehouse.scratch(spark)
@@ -43,6 +48,7 @@ def budget_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[BUDGET_SILVER].read().select("movie_id", "movie_title", "budget")
 
 
+@query
 def budget_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new documents of the standing bronze table whose budget is below the floor, with that budget."""
     lake = Lakehouse.scratch(spark)
@@ -50,6 +56,7 @@ def budget_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[BUDGET_QUARANTINE].read().select("movie_id", "movie_title", "budget")
 
 
+@query
 def budget_silver_rerun(spark: SparkSession, data_dir: str, first_end: datetime = FIRST_DELIVERY_END) -> DataFrame:
     """Load the rows ingested before `first_end`, then all rows twice, and list which run added each document."""
     lake = Lakehouse.scratch(spark)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverscreen.layout import MOVIE_CURRENT, id_bucket
+from silverscreen.layout import MOVIE_CURRENT
 from silverscreen.operators.dedup import latest
 from silverscreen.operators.documents import catalogue_updates, current_documents
-from silverscreen.operators.merge import merge_partitions
+from silverscreen.operators.merge import in_buckets, merge_by_id
 from silverscreen.operators.ordering import SLICE, slice_by_range, with_neighbours
-from silverscreen.sources.inputs import read_input, read_movie_bronze
+from silverscreen.registry import query
+from silverscreen.sources.inputs import read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
 HEADLINE_FIELDS = ("movies.title", "movies.budget", "movies.revenue", "movies.runtime", "movies.price")
@@ -16,8 +17,8 @@ HEADLINE_FIELDS = ("movies.title", "movies.budget", "movies.revenue", "movies.ru
 
 def seed_catalogue(lake: Lakehouse, bronze: DataFrame) -> None:
     """Replace `movie_current` by each movie's current bronze document, as of the time of its load."""
-    seeded = {"as_of": F.col("ingesttime"), "outcome": F.lit("untouched"), "p_bucket": id_bucket()}
-    lake[MOVIE_CURRENT].overwrite(current_documents(bronze).withColumns(seeded))
+    seeded = current_documents(bronze).withColumns({"as_of": F.col("ingesttime"), "outcome": F.lit("untouched")})
+    lake[MOVIE_CURRENT].overwrite(in_buckets(seeded, 1), regroup=False)
 
 
 def apply_updates(lake: Lakehouse, lines: DataFrame) -> None:
@@ -26,8 +27,7 @@ def apply_updates(lake: Lakehouse, lines: DataFrame) -> None:
     A row's `outcome` tells what the last update for it did: inserted, updated, or stale if it came too late.
     """
     newest = latest(catalogue_updates(lines).drop("document_key"), ["id"], ["sent_at", "line_id"])
-    updates = newest.select("id", id_bucket().alias("p_bucket"), "sent_at", F.col("movies").alias("update"))
-    merge_partitions(lake[MOVIE_CURRENT], updates, _keep_newer)
+    merge_by_id(lake[MOVIE_CURRENT], newest.select("id", "sent_at", F.col("movies").alias("update")), _keep_newer)
 
 
 def version_history(lines: DataFrame) -> DataFrame:
@@ -52,23 +52,25 @@ def version_history(lines: DataFrame) -> DataFrame:
     )
 
 
+@query
 def movie_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current catalogue from bronze, merge the update feed into it, and list each movie with its outcome."""
     lake = Lakehouse.scratch(spark)
     seed_catalogue(lake, read_movie_bronze(spark, data_dir))
-    apply_updates(lake, read_input(spark, data_dir, "movie_lines"))
+    apply_updates(lake, read_for_parsing(spark, data_dir, "movie_lines"))
     return lake[MOVIE_CURRENT].read().select("id", *HEADLINE_FIELDS, "as_of", "outcome")
 
 
+@query
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the versions of each movie in the update feed, with the period in which each was valid."""
-    return version_history(read_input(spark, data_dir, "movie_lines"))
+    return version_history(read_for_parsing(spark, data_dir, "movie_lines"))
 
 
 def _keep_newer(stored: DataFrame, updates: DataFrame) -> DataFrame:
     is_new, is_newer = F.col("as_of").isNull(), F.col("sent_at") > F.col("as_of")
     outcome = F.when(is_new, "inserted").when(is_newer, "updated").when(~is_newer, "stale")
-    return stored.join(updates, ["id", "p_bucket"], "full").withColumns(
+    return stored.join(updates, "id", "full").withColumns(
         {
             "movies": F.when(is_new | is_newer, F.col("update")).otherwise(F.col("movies")),
             "as_of": F.greatest("as_of", "sent_at"),

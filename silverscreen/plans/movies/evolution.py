@@ -15,10 +15,12 @@ from silverscreen.operators.documents import DELIVERY_MARK
 from silverscreen.operators.lineage import stamp
 from silverscreen.operators.widening import WideningTable
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
-from silverscreen.session import scratch_path, using_settings
+from silverscreen.registry import query
+from silverscreen.session import using_settings
 from silverscreen.sources.inputs import input_path, read_input
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_landing
+from silverscreen.staging import scratch_path
 
 _STORED_NAMES = dict(zip(DOCUMENT_JSON.names, DOCUMENT.names, strict=True))
 
@@ -41,6 +43,7 @@ def ingest_inferred(lake: Lakehouse, landing_path: str, datasource: str = LANDIN
     return _field_changes(table.read_files(), before, table.schema["movies"].dataType)
 
 
+@query
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landing files, unknown fields and all, to a copy of bronze, and list how each field of it changed."""
     lake = Lakehouse.scratch(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from silverscreen.functions.movies import budget_is_valid, genre_ids, int_budget, raised_to_floor, repaired_runtime
 from silverscreen.layout import MOVIE_GOLD
 from silverscreen.operators.documents import current_documents
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
@@ -26,6 +27,7 @@ def build_gold(lake: Lakehouse, bronze: DataFrame) -> None:
     lake[MOVIE_GOLD].overwrite(gold)
 
 
+@query
 def movie_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and list the gold table: each movie's title, language, revenue, repaired runtime and budget, and genres."""
     lake = Lakehouse.scratch(spark)

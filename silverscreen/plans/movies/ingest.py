@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.layout import CORRUPT_FILES, MOVIE_BRONZE, REJECTED_LINES
-from silverscreen.operators.documents import DELIVERY_MARK, delivered_documents, parse_lines, unreadable_files
+from silverscreen.operators.documents import (
+    DELIVERY_MARK,
+    accepted_lines,
+    delivered_documents,
+    rejected_lines,
+    unreadable_files,
+)
 from silverscreen.operators.lineage import stamp
-from silverscreen.operators.quality import split
-from silverscreen.session import cached
-from silverscreen.sources.inputs import input_path, read_input, read_movie_bronze
+from silverscreen.registry import query
+from silverscreen.session import in_parallel
+from silverscreen.sources.inputs import input_path, read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_landing
 
@@ -23,8 +29,12 @@ def ingest_files(
 ) -> DataFrame:
     """Replace bronze by the documents in the landing folder, and return it. Unreadable files go to `corrupt_files`."""
     landing = read_landing(lake.spark, landing_path, DELIVERY_MARK)
-    lake[CORRUPT_FILES].overwrite(unreadable_files(landing))
-    lake[MOVIE_BRONZE].overwrite(stamp(delivered_documents(landing), datasource, ingest_time), regroup=False)
+    stamped = stamp(delivered_documents(landing), datasource, ingest_time)
+    in_parallel(
+        lake.spark,
+        lambda: lake[MOVIE_BRONZE].overwrite(stamped, regroup=False),
+        lambda: lake[CORRUPT_FILES].overwrite(unreadable_files(landing)),
+    )
     return lake[MOVIE_BRONZE].read_files()
 
 
@@ -32,11 +42,13 @@ def ingest_lines(
     lake: Lakehouse, lines: DataFrame, datasource: str = FEED_SOURCE, ingest_time: datetime | None = None
 ) -> None:
     """Append the documents of feed lines to bronze. Lines without one go to `rejected_lines` with their text."""
-    with cached(parse_lines(lines)) as parsed:
-        accepted, rejected, _ = split(parsed, F.col("verdict") == "accepted")
-        lake[REJECTED_LINES].append(rejected)
-        traced = accepted.withColumns({"file_name": F.lit(None).cast("string"), "record_no": F.col("line_id")})
-        lake[MOVIE_BRONZE].append(stamp(traced, datasource, ingest_time), regroup=False)
+    origin = {"file_name": F.lit(None).cast("string"), "record_no": F.col("line_id")}
+    stamped = stamp(accepted_lines(lines).withColumns(origin), datasource, ingest_time)
+    in_parallel(
+        lake.spark,
+        lambda: lake[MOVIE_BRONZE].append(stamped, regroup=False),
+        lambda: lake[REJECTED_LINES].append(rejected_lines(lines)),
+    )
 
 
 def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -46,6 +58,7 @@ def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
+@query
 def movie_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing files and list bronze: one row per delivered element, repeats and nulls included."""
     lake = Lakehouse.scratch(spark)
@@ -54,10 +67,11 @@ def movie_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select("datasource", "ingesttime", "status", "movies.*", _genre_count()).drop("genres")
 
 
+@query
 def movie_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the update feed and say for every line whether it was accepted, and with which document."""
     lake = Lakehouse.scratch(spark)
-    ingest_lines(lake, read_input(spark, data_dir, "movie_lines"))
+    ingest_lines(lake, read_for_parsing(spark, data_dir, "movie_lines"))
     line_id, verdict = F.col("record_no").alias("line_id"), F.lit("accepted").alias("verdict")
     accepted = lake[MOVIE_BRONZE].read().select(line_id, verdict, "movies.*", _genre_count()).drop("overview", "genres")
     return accepted.unionByName(lake[REJECTED_LINES].read().select("line_id", "verdict"), allowMissingColumns=True)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from silverscreen.functions.movies import movie_id, movie_title
 from silverscreen.layout import LANGUAGE_SILVER
+from silverscreen.operators.appends import store_documents
 from silverscreen.operators.dedup import count_copies, repeat_counts
-from silverscreen.operators.documents import delivered_documents
-from silverscreen.operators.merge import store_documents
-from silverscreen.operators.quality import report_totals
+from silverscreen.operators.documents import DELIVERY_MARK, delivered_documents
+from silverscreen.operators.quality import report
 from silverscreen.plans.movies.ingest import ingest_files
-from silverscreen.session import cached
-from silverscreen.sources.inputs import input_path, read_input, read_movie_bronze
+from silverscreen.registry import query
+from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.sources.landing import read_landing
 
 _LISTED = ("movie_id", "movie_title", "originallanguage")
 
@@ -20,11 +21,12 @@ _LISTED = ("movie_id", "movie_title", "originallanguage")
 def load_languages(lake: Lakehouse, documents: DataFrame, load_run: int = 1, replace: bool = False) -> dict:
     """Add the documents that language silver lacks, marked with `load_run`, or `replace` it. Returns the counts."""
     typed = documents.select(movie_id(), movie_title(), "movies.originallanguage", "document_key")
-    with cached(count_copies(typed)) as languages:
-        store_documents(lake[LANGUAGE_SILVER], languages.withColumn("load_run", F.lit(load_run)), replace)
-        return report_totals("language silver", languages, *repeat_counts())
+    languages = count_copies(typed).withColumn("load_run", F.lit(load_run))
+    figures = store_documents(lake[LANGUAGE_SILVER], languages, counts=repeat_counts(), replace=replace)
+    return report("language silver", figures)
 
 
+@query
 def language_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the language job from the landing files and list language silver."""
     lake = Lakehouse.scratch(spark)
@@ -32,9 +34,11 @@ def language_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[LANGUAGE_SILVER].read().select(*_LISTED)
 
 
+@query
 def language_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill language silver from the standing bronze table, add the landing files, and list the rows they added."""
     lake = Lakehouse.scratch(spark)
     load_languages(lake, read_movie_bronze(spark, data_dir), load_run=1)
-    load_languages(lake, delivered_documents(read_input(spark, data_dir, "movie_files")), load_run=2)
+    landing = read_landing(spark, input_path(data_dir, "movie_files"), DELIVERY_MARK)
+    load_languages(lake, delivered_documents(landing), load_run=2)
     return lake[LANGUAGE_SILVER].read().where(F.col("load_run") == 2).select(*_LISTED)

@@ -1,47 +1,90 @@
-"""The full refresh: every movie table, rebuilt from one pass over the landing folder."""
+"""All movie tables at once: rebuilt from the landing folder, or brought up to date with the new rows of bronze."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen import layout
-from silverscreen.plans.genres.bridge import build_bridge, load_genres
+from silverscreen.operators.lineage import NEW, in_status
+from silverscreen.plans.genres.bridge import build_bridge, extend_bridge, load_genres
 from silverscreen.plans.movies.budget import load_budgets
-from silverscreen.plans.movies.ingest import LANDING_SOURCE, ingest_files
+from silverscreen.plans.movies.ingest import LANDING_SOURCE, ingest_files, ingest_lines
 from silverscreen.plans.movies.language import load_languages
-from silverscreen.plans.movies.silver import rebuild_silver
-from silverscreen.sources.inputs import input_path
+from silverscreen.plans.movies.silver import load_silver
+from silverscreen.registry import query
+from silverscreen.session import in_parallel
+from silverscreen.sources.inputs import input_path, read_for_parsing
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.sources.tables import TableSpec
 
-REFRESHED_TABLES = {
+# The tables that a load of new rows adds to.
+GROWING_TABLES = {
     "bronze": layout.MOVIE_BRONZE,
-    "corrupt_files": layout.CORRUPT_FILES,
     "movie_silver": layout.MOVIE_SILVER,
     "budget_silver": layout.BUDGET_SILVER,
     "budget_quarantine": layout.BUDGET_QUARANTINE,
     "language_silver": layout.LANGUAGE_SILVER,
-    "genre_silver": layout.GENRE_SILVER,
     "movie_genre": layout.MOVIE_GENRE,
 }
+REFRESHED_TABLES = GROWING_TABLES | {"corrupt_files": layout.CORRUPT_FILES, "genre_silver": layout.GENRE_SILVER}
 
 
 def full_refresh(lake: Lakehouse, landing_path: str, datasource: str = LANDING_SOURCE) -> DataFrame:
     """Replace and register all eight tables under the lakehouse's root. Returns the row count of each."""
     # These rows stay as ingested, so the movie load's status changes hide none of them from the other loads.
     bronze = ingest_files(lake, landing_path, datasource)
-    rebuild_silver(lake)
-    load_budgets(lake, bronze, replace=True)
-    load_languages(lake, bronze, replace=True)
-    load_genres(lake, bronze)
-    build_bridge(lake)
+
+    def rebuild_genres() -> None:
+        load_genres(lake, bronze)
+        build_bridge(lake)
+
+    in_parallel(
+        lake.spark,
+        lambda: load_silver(lake, replace=True),
+        lambda: load_budgets(lake, bronze, replace=True),
+        lambda: load_languages(lake, bronze, replace=True),
+        rebuild_genres,
+    )
+    return table_sizes(lake, REFRESHED_TABLES)
+
+
+def load_new_rows(lake: Lakehouse, load_run: int) -> None:
+    """Add the new bronze rows to the movie, budget and language tables and the bridge, and keep all earlier rows.
+
+    The statuses change last, and every table takes only what it lacks. To resume after a failure, run it again.
+    """
+    new = in_status(lake[layout.MOVIE_BRONZE].read_files(), NEW)
+    in_parallel(
+        lake.spark,
+        lambda: load_budgets(lake, new, load_run),
+        lambda: load_languages(lake, new, load_run),
+        lambda: extend_bridge(lake, new),
+    )
+    load_silver(lake, replace=False)
+
+
+def table_sizes(lake: Lakehouse, tables: Mapping[str, TableSpec]) -> DataFrame:
+    """The `row_count` that each table has now, by `table_name`."""
     sizes = [
         lake[spec].read_files().select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, spec in REFRESHED_TABLES.items()
+        for name, spec in tables.items()
     ]
     return reduce(DataFrame.unionByName, sizes)
 
 
+@query
 def movie_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze and all movie, budget, language and genre tables from the landing files, and list their sizes."""
     return full_refresh(Lakehouse.scratch(spark), input_path(data_dir, "movie_files"))
+
+
+@query
+def movie_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the update feed on top of a full refresh, and list each table's rows before and after."""
+    lake = Lakehouse.scratch(spark)
+    before = full_refresh(lake, input_path(data_dir, "movie_files")).toDF("table_name", "rows_before")
+    ingest_lines(lake, read_for_parsing(spark, data_dir, "movie_lines"))
+    load_new_rows(lake, load_run=2)
+    return before.join(table_sizes(lake, GROWING_TABLES).toDF("table_name", "rows_after"), "table_name")

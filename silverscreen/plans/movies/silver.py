@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from silverscreen.functions.casts import to_int
 from silverscreen.functions.movies import int_budget, movie_id, repaired_runtime, runtime_is_valid
 from silverscreen.layout import MOVIE_BRONZE, MOVIE_SILVER, MOVIE_VALIDATION
+from silverscreen.operators.appends import store_documents
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
-from silverscreen.operators.merge import store_documents, update_matched
-from silverscreen.operators.quality import CLEAN, complete_rows, report_totals, status_after, verdict, verdict_counts
+from silverscreen.operators.quality import CLEAN, complete_rows, report, status_after, verdict, verdict_counts
+from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.plans.movies.ingest import ingest_files, scratch_with_bronze
-from silverscreen.session import cached
+from silverscreen.registry import query
 from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
@@ -37,45 +38,46 @@ def typed_movies(bronze: DataFrame, repair: bool = False) -> DataFrame:
     )
 
 
-def load_clean(lake: Lakehouse, bronze: DataFrame) -> dict:
-    """Replace silver by the new documents whose runtime is valid. Returns the control counts."""
-    with cached(count_copies(typed_movies(in_status(bronze, NEW)))) as movies:
-        lake[MOVIE_SILVER].overwrite(movies.where("valid").withColumn("repaired", F.lit(False)))
-        counts = [*repeat_counts(), complete_rows(movies, SILVER_COLUMNS), *verdict_counts(F.col("valid"))]
-        return report_totals("movie silver", movies, *counts)
+def load_clean(lake: Lakehouse, bronze: DataFrame, replace: bool = True) -> dict:
+    """Replace silver by the new documents whose runtime is valid, or add those it lacks. Returns the control counts."""
+    movies = count_copies(typed_movies(in_status(bronze, NEW))).withColumn("repaired", F.lit(False))
+    valid = F.col("valid")
+    counts = [*repeat_counts(), complete_rows(movies, SILVER_COLUMNS), *verdict_counts(valid)]
+    figures = store_documents(lake[MOVIE_SILVER], movies, only=valid, counts=counts, replace=replace)
+    return report("movie silver", figures)
 
 
 def write_back_status(lake: Lakehouse) -> None:
     """Mark every bronze copy of a new document loaded or quarantined. Documents that the rule can't judge stay new."""
-    decided = _undecided(lake).groupBy("document_key").agg(F.bool_and(runtime_is_valid()).alias("valid"))
-    outcomes = decided.select("document_key", status_after(F.col("valid")).alias("status"))
-    update_matched(lake[MOVIE_BRONZE], outcomes, ["document_key"])
+    valid = runtime_is_valid()
+    merge_outcomes(lake[MOVIE_BRONZE], F.col("document_key"), status_after(valid), decidable=valid.isNotNull())
 
 
-def load_repaired(lake: Lakehouse, bronze: DataFrame) -> None:
+def load_repaired(lake: Lakehouse, bronze: DataFrame) -> dict:
     """Append each quarantined document that silver lacks, with its runtime repaired. Bronze is not changed."""
     repaired = typed_movies(in_status(bronze, QUARANTINED), repair=True).distinct()
-    store_documents(lake[MOVIE_SILVER], repaired.withColumn("repaired", F.lit(True)))
+    return report("runtime repair", store_documents(lake[MOVIE_SILVER], repaired.withColumn("repaired", F.lit(True))))
 
 
-def rebuild_silver(lake: Lakehouse) -> dict:
-    """Run all three steps on the lakehouse's bronze table. Returns the control counts."""
-    counts = load_clean(lake, lake[MOVIE_BRONZE].read_files())
+def load_silver(lake: Lakehouse, replace: bool = True) -> dict:
+    """Run all three steps on the lakehouse's bronze table. Returns the control counts of the first."""
+    counts = load_clean(lake, lake[MOVIE_BRONZE].read_files(), replace)
     write_back_status(lake)
     load_repaired(lake, lake[MOVIE_BRONZE].read_files())
     return counts
 
 
 def resume_silver(lake: Lakehouse) -> None:
-    """Finish a load, wherever it stopped.
+    """Finish a load that replaces silver, wherever it stopped.
 
     The statuses change all at once, so bronze tells how far the load got. If no document waits for its outcome,
     the clean rows are in silver already, and writing them again from the rows that are still new would lose them.
     """
-    if _undecided(lake).isEmpty():
-        load_repaired(lake, lake[MOVIE_BRONZE].read_files())
+    bronze = lake[MOVIE_BRONZE].read_files()
+    if in_status(bronze, NEW).where(runtime_is_valid().isNotNull()).isEmpty():
+        load_repaired(lake, bronze)
     else:
-        rebuild_silver(lake)
+        load_silver(lake)
 
 
 def validate_runtimes(lake: Lakehouse, bronze: DataFrame) -> None:
@@ -92,14 +94,16 @@ def validate_runtimes(lake: Lakehouse, bronze: DataFrame) -> None:
     lake[MOVIE_VALIDATION].overwrite(count_copies(judged), regroup=False)
 
 
+@query
 def movie_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, from the landing files through bronze and quarantine, and list movie silver."""
     lake = Lakehouse.scratch(spark)
     ingest_files(lake, input_path(data_dir, "movie_files"))
-    rebuild_silver(lake)
+    load_silver(lake)
     return lake[MOVIE_SILVER].read_files().select(*SILVER_COLUMNS)
 
 
+@query
 def movie_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean, new documents of the standing bronze table and list movie silver."""
     lake = Lakehouse.scratch(spark)
@@ -107,6 +111,7 @@ def movie_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[MOVIE_SILVER].read().select(*SILVER_COLUMNS)
 
 
+@query
 def movie_runtime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new documents that fail the runtime rule or can't be judged by it, with their number of copies."""
     lake = Lakehouse.scratch(spark)
@@ -115,6 +120,7 @@ def movie_runtime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return set_aside.select("movie_id", "title", "raw_runtime", "verdict", "copies")
 
 
+@query
 def movie_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the outcome of a load in a copy of bronze, and list every row with its resulting status."""
     lake = scratch_with_bronze(spark, data_dir)
@@ -123,6 +129,7 @@ def movie_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select("datasource", "ingesttime", "movies.id", "movies.title", "movies.runtime", "status")
 
 
+@query
 def movie_runtime_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the quarantined documents of the standing bronze table and list the silver rows that they give."""
     lake = Lakehouse.scratch(spark)
@@ -130,6 +137,7 @@ def movie_runtime_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake[MOVIE_SILVER].read().select(*SILVER_COLUMNS)
 
 
+@query
 def movie_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load before its repair step, resume it from what is stored, and list silver with each row's origin."""
     stopped = scratch_with_bronze(spark, data_dir)
@@ -140,8 +148,3 @@ def movie_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     resume_silver(lake)
     origin = F.when(F.col("repaired"), "repaired").otherwise("clean").alias("origin")
     return lake[MOVIE_SILVER].read().select("movie_id", "title", "runtime", origin)
-
-
-def _undecided(lake: Lakehouse) -> DataFrame:
-    """The new bronze rows that the runtime rule can judge."""
-    return in_status(lake[MOVIE_BRONZE].read_files(), NEW).where(runtime_is_valid().isNotNull())

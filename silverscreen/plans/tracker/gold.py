@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from silverscreen.functions.readings import device_number
+from silverscreen.functions.casts import digest
 from silverscreen.layout import TRACKER_DAILY_STEPS
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.readings import has_device, is_countable, pairings, parse_readings
-from silverscreen.sources.inputs import read_input
+from silverscreen.registry import query
+from silverscreen.sources.inputs import read_for_parsing, read_input
 from silverscreen.sources.lakehouse import Lakehouse
 
 
 def build_daily_steps(lake: Lakehouse, bronze: DataFrame, users: DataFrame) -> None:
     """Replace `tracker_daily_steps`. A reading that sends a user id counts for each device of that user."""
-    # A user id that spells a device number is read as that device and never looked up.
-    devices = pairings(users).where(F.isnotnull("paired_device") & device_number(F.col("device_text")).isNull())
-    looked_up = look_up(_countable(bronze), devices.distinct(), ["device_text"])
+    looked_up = look_up(_countable(bronze), pairings(users).dropna().distinct(), ["device_text"])
     owned = looked_up.withColumn("device_id", F.coalesce("device_id", "paired_device")).where(has_device())
     daily = owned.groupBy("device_id", "p_eventdate").agg(
         F.count("*").alias("readings"),
@@ -43,17 +42,23 @@ def step_trends(bronze: DataFrame) -> DataFrame:
     )
 
 
+@query
 def tracker_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and list the count, total, mean, maximum and spread of steps per device and day."""
     lake = Lakehouse.scratch(spark)
-    build_daily_steps(lake, read_input(spark, data_dir, "tracker_bronze"), read_input(spark, data_dir, "tracker_users"))
+    bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
+    build_daily_steps(lake, bronze, read_input(spark, data_dir, "tracker_users"))
     return lake[TRACKER_DAILY_STEPS].read()
 
 
+@query
 def tracker_step_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each device's daily steps with the change since its last active day and a seven-day mean."""
-    return step_trends(read_input(spark, data_dir, "tracker_bronze"))
+    return step_trends(read_for_parsing(spark, data_dir, "tracker_bronze"))
 
 
 def _countable(bronze: DataFrame) -> DataFrame:
-    return parse_readings(bronze.select("value").distinct()).where(is_countable())
+    """One row per distinct message that counts. `device_text` is kept only where it is no device number."""
+    readings = parse_readings(bronze).where(is_countable())
+    user_id = F.when(~has_device(), F.col("device_text")).alias("device_text")
+    return readings.select(digest(F.col("value")), "device_id", user_id, "p_eventdate", "steps").distinct()

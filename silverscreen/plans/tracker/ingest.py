@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen.layout import TRACKER_BRONZE
 from silverscreen.operators.lineage import stamp
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_input
 from silverscreen.sources.lakehouse import Lakehouse
 
@@ -26,6 +27,7 @@ def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
+@query
 def tracker_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the waiting tracker messages and list bronze: one stamped row per message, its text untouched."""
     lake = Lakehouse.scratch(spark)

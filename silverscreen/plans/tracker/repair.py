@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverscreen.functions.casts import hour_number
 from silverscreen.layout import TRACKER_BRONZE, TRACKER_SILVER
+from silverscreen.operators.appends import append_missing_copies
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import QUARANTINED, REPAIRED, in_status
-from silverscreen.operators.merge import append_missing_copies, update_matched
-from silverscreen.operators.ordering import SLICE, with_neighbours
+from silverscreen.operators.merge import update_matched
+from silverscreen.operators.ordering import slice_by_range, with_neighbours
 from silverscreen.operators.readings import READING_COLUMNS, devices_by_user, pairings, parse_readings, timed_readings
 from silverscreen.plans.tracker.ingest import scratch_with_bronze
-from silverscreen.session import written
-from silverscreen.sources.inputs import SCHEMAS, input_path, read_input
+from silverscreen.registry import query
+from silverscreen.sources.inputs import SCHEMAS, input_path, read_for_parsing, read_input
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import written
 
 
 def repair_devices(bronze: DataFrame, users: DataFrame) -> DataFrame:
@@ -30,9 +31,10 @@ def repair_devices_in_tables(spark: SparkSession, bronze_table: str, user_table:
     return repair_devices(spark.table(bronze_table), spark.table(user_table)).select(*READING_COLUMNS)
 
 
-def append_repaired(lake: Lakehouse, readings: DataFrame) -> None:
-    """Append repaired readings to silver, less those that an earlier run appended."""
-    append_missing_copies(lake[TRACKER_SILVER], readings.withColumn("repaired", F.lit(True)), among=F.col("repaired"))
+def append_repaired(lake: Lakehouse, readings: DataFrame, bronze: DataFrame) -> None:
+    """Append the repaired readings of bronze rows to silver, less those that an earlier run appended."""
+    marked = readings.withColumn("repaired", F.lit(True))
+    append_missing_copies(lake[TRACKER_SILVER], marked, bronze, among=F.col("repaired"))
 
 
 def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:
         .select(*READING_COLUMNS, "datasource", "ingesttime", "status", "reason")
     )
     repaired = in_status(judged, REPAIRED)
-    append_repaired(lake, repaired)
+    append_repaired(lake, repaired, repaired)
     update_matched(bronze, repaired.select("value", "status").distinct(), ["value"], F.col("status") == QUARANTINED)
     return judged.select("value", "ingesttime", "status", "reason", "device_id")
 
@@ -64,17 +66,18 @@ def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:
 def repair_steps(bronze: DataFrame) -> DataFrame:
     """Estimate missing and negative step counts as the mean of the device's valid readings before and after.
 
-    Messages for one device and time are one reading, with their greatest count. A device's readings are worked on
-    hour by hour, so the factory default id that many trackers share doesn't end up in one task.
+    Messages for one device and time are one reading, with their greatest count. The readings are worked on in
+    slices of equal size, so the factory default id that many trackers share doesn't end up in one task.
     """
     readings = timed_readings(bronze).groupBy("device_id", "eventtime").agg(F.max("steps").alias("raw_steps"))
     valid_steps = F.when(F.col("raw_steps") >= 0, F.col("raw_steps").cast("double"))
-    sliced = readings.withColumn(SLICE, hour_number(F.col("eventtime")))
+    sliced = slice_by_range(readings, ["device_id", "eventtime"])
     invalid = with_neighbours(sliced, "device_id", ["eventtime"], valid_steps).where(valid_steps.isNull())
     estimate = F.coalesce((F.col("previous") + F.col("following")) / 2, "previous", "following")
     return invalid.select("device_id", "eventtime", "raw_steps", estimate.alias("repaired_steps"))
 
 
+@query
 def tracker_device_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quarantined readings of the standing bronze table with the device that the user lookup gives them."""
     lake = Lakehouse.scratch(spark)
@@ -84,11 +87,13 @@ def tracker_device_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_devices_in_tables(spark, bronze, users)
 
 
+@query
 def tracker_quarantine_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close out the quarantine of a copy of bronze, and list each of its rows as repaired or with why it remains."""
     return close_out_quarantine(scratch_with_bronze(spark, data_dir), read_input(spark, data_dir, "tracker_users"))
 
 
+@query
 def tracker_steps_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings whose step count is missing or negative, with an estimate from their neighbours in time."""
-    return repair_steps(read_input(spark, data_dir, "tracker_bronze"))
+    return repair_steps(read_for_parsing(spark, data_dir, "tracker_bronze"))

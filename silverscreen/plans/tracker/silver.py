@@ -4,68 +4,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.layout import TRACKER_BRONZE, TRACKER_QUARANTINE, TRACKER_SILVER
-from silverscreen.operators.lineage import NEW, in_status
-from silverscreen.operators.merge import append_missing_copies
+from silverscreen.operators.appends import append_missing_copies
+from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
 from silverscreen.operators.readings import READING_COLUMNS, clean_readings, has_device, parse_readings
 from silverscreen.plans.tracker.ingest import TRACKER_SOURCE, ingest_messages, scratch_with_bronze
 from silverscreen.plans.tracker.repair import append_repaired, repair_devices
 from silverscreen.plans.tracker.status import write_back_status
-from silverscreen.session import cached
-from silverscreen.sources.inputs import read_input
+from silverscreen.registry import query
+from silverscreen.sources.inputs import read_for_parsing, read_input
 from silverscreen.sources.lakehouse import Lakehouse
 
 
-def append_clean(lake: Lakehouse, readings: DataFrame) -> None:
-    """Append the parsed readings that have a device number, less those that an earlier attempt appended."""
-    append_missing_copies(lake[TRACKER_SILVER], clean_readings(readings), among=~F.col("repaired"))
+def append_clean(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Append the readings of those bronze rows that have a device number, less what an earlier attempt appended."""
+    # Rows without a value stay new for ever. Left in, they would stretch the period that is compared.
+    messages = bronze.where(F.isnotnull("value"))
+    readings = clean_readings(parse_readings(messages))
+    append_missing_copies(lake[TRACKER_SILVER], readings, messages, among=~F.col("repaired"))
 
 
-def set_aside(lake: Lakehouse, readings: DataFrame) -> None:
-    """Append the parsed readings without a device number to the quarantine table, with the device id as sent."""
-    quarantined = readings.where(~has_device()).withColumn("device_id", F.col("device_text"))
-    append_missing_copies(lake[TRACKER_QUARANTINE], quarantined)
+def set_aside(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Append the bronze rows without a device number to the quarantine table, with the device id as it was sent."""
+    quarantined = parse_readings(bronze).where(~has_device()).withColumn("device_id", F.col("device_text"))
+    append_missing_copies(lake[TRACKER_QUARANTINE], quarantined, bronze)
 
 
 def load_silver(lake: Lakehouse) -> None:
     """Append the clean, new bronze rows to silver and record the outcome in bronze. To resume, run it again."""
     bronze = lake[TRACKER_BRONZE]
-    with cached(parse_readings(in_status(bronze.read_files(), NEW)).drop("reading", "device_text")) as readings:
-        append_clean(lake, readings)
-        write_back_status(bronze, readings)
+    append_clean(lake, in_status(bronze.read_files(), NEW))
+    write_back_status(bronze)
 
 
 def load_messages(lake: Lakehouse, messages: DataFrame, users: DataFrame, datasource: str = TRACKER_SOURCE) -> None:
     """The whole tracker job: ingest, load the clean readings, and load those that the user lookup can repair."""
     ingest_messages(lake, messages, datasource)
     load_silver(lake)
-    append_repaired(lake, repair_devices(lake[TRACKER_BRONZE].read_files(), users))
+    quarantined = in_status(lake[TRACKER_BRONZE].read_files(), QUARANTINED)
+    append_repaired(lake, repair_devices(quarantined, users), quarantined)
 
 
+@query
 def tracker_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the tracker job on the waiting messages and list silver, clean and repaired readings alike."""
     lake = Lakehouse.scratch(spark)
-    load_messages(lake, read_input(spark, data_dir, "tracker_raw"), read_input(spark, data_dir, "tracker_users"))
+    load_messages(lake, read_for_parsing(spark, data_dir, "tracker_raw"), read_input(spark, data_dir, "tracker_users"))
     return lake[TRACKER_SILVER].read_files().select(*READING_COLUMNS)
 
 
+@query
 def tracker_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the new rows of the standing bronze table and list the silver readings that they give."""
     lake = Lakehouse.scratch(spark)
-    append_clean(lake, parse_readings(in_status(read_input(spark, data_dir, "tracker_bronze"), NEW)))
+    append_clean(lake, in_status(read_for_parsing(spark, data_dir, "tracker_bronze"), NEW))
     return lake[TRACKER_SILVER].read_files().select(*READING_COLUMNS)
 
 
+@query
 def tracker_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the new rows of the standing bronze table that have no usable device number."""
     lake = Lakehouse.scratch(spark)
-    set_aside(lake, parse_readings(in_status(read_input(spark, data_dir, "tracker_bronze"), NEW)))
+    set_aside(lake, in_status(read_for_parsing(spark, data_dir, "tracker_bronze"), NEW))
     return lake[TRACKER_QUARANTINE].read().select(*READING_COLUMNS)
 
 
+@query
 def tracker_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load before it changes any status, run it again, and count silver's readings per device and day."""
     stopped = scratch_with_bronze(spark, data_dir)
-    append_clean(stopped, parse_readings(in_status(stopped[TRACKER_BRONZE].read_files(), NEW)))
+    append_clean(stopped, in_status(stopped[TRACKER_BRONZE].read_files(), NEW))
 
     lake = stopped.reopen()
     load_silver(lake)

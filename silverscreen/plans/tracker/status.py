@@ -3,56 +3,61 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverscreen.functions.casts import digest
+from silverscreen.functions.readings import names_a_device
 from silverscreen.layout import TRACKER_BRONZE
 from silverscreen.operators.lineage import NEW, in_status
-from silverscreen.operators.merge import AmbiguousMergeError, update_matched
+from silverscreen.operators.merge import update_matched
 from silverscreen.operators.quality import status_after
-from silverscreen.operators.readings import has_device, parse_readings
+from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.plans.tracker.ingest import scratch_with_bronze
+from silverscreen.registry import query
 from silverscreen.sources.tables import Table
+from silverscreen.staging import written
 
 
-def outcomes(readings: DataFrame) -> DataFrame:
-    """The `value` of each parsed reading and the `status` that it earns."""
-    return readings.select("value", status_after(has_device()).alias("status"))
+def write_back_status(bronze: Table) -> None:
+    """Mark every bronze copy of a new message loaded or quarantined. Rows without a value stay as they are.
 
+    The table may lie anywhere: open it with `Table(spark, TRACKER_BRONZE, location)`.
+    """
+    value = F.col("value")
+    merge_outcomes(bronze, digest(value), status_after(names_a_device()), decidable=value.isNotNull())
 
-def write_back_status(bronze: Table, readings: DataFrame) -> None:
-    """Mark every bronze row that holds the value of one of the parsed readings loaded or quarantined."""
-    update_matched(bronze, outcomes(readings.groupBy("value").agg(F.max("device_id").alias("device_id"))), ["value"])
 
+def merge_conflicts(bronze: DataFrame, source: DataFrame) -> DataFrame:
+    """The bronze values that several source rows match, with the rows on either side and when they were ingested."""
+    sides = source.select("value", F.lit(True).alias("in_source")).unionByName(
+        bronze.select("value", F.lit(False).alias("in_source"), "ingesttime"), allowMissingColumns=True
+    )
+    counted = sides.groupBy("value").agg(
+        F.count_if("in_source").alias("source_rows"),
+        F.count_if(~F.col("in_source")).alias("target_rows"),
+        F.min("ingesttime").alias("first_ingested"),
+        F.max("ingesttime").alias("last_ingested"),
+    )
+    return counted.where(F.isnotnull("value") & (F.col("source_rows") > 1) & (F.col("target_rows") > 0))
 
-def merge_unless_ambiguous(bronze: Table, source: DataFrame) -> DataFrame:
-    """Merge the source's `status` into bronze by `value`, or change nothing if several source rows match one row.
 
-    Returns the values that are ambiguous, with the rows on either side; none if the merge was made.
-    """
-    repeated = source.groupBy("value").agg(F.count("*").alias("source_rows")).where(F.col("source_rows") > 1)
-    targets = (
-        bronze.read_files()
-        .groupBy("value")
-        .agg(
-            F.count("*").alias("target_rows"),
-            F.min("ingesttime").alias("first_ingested"),
-            F.max("ingesttime").alias("last_ingested"),
-        )
-    )
-    conflicts = repeated.join(targets, "value")
-    try:
+def merge_unless_ambiguous(bronze: Table, source: DataFrame) -> DataFrame:
+    """Merge the source's `status` into bronze by `value`, or change nothing and return the conflicts."""
+    conflicts = written(merge_conflicts(bronze.read_files(), source))
+    if conflicts.isEmpty():
         update_matched(bronze, source, ["value"])
-    except AmbiguousMergeError:
-        return conflicts
-    return conflicts.limit(0)
+    return conflicts
 
 
+@query
 def tracker_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the outcome of a load in a copy of tracker bronze, and list every row with its resulting status."""
     bronze = scratch_with_bronze(spark, data_dir)[TRACKER_BRONZE]
-    write_back_status(bronze, parse_readings(in_status(bronze.read_files(), NEW)))
+    write_back_status(bronze)
     return bronze.read()
 
 
+@query
 def status_merge_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge the new rows' statuses without removing repeats first, and list the values that prevent it."""
     bronze = scratch_with_bronze(spark, data_dir)[TRACKER_BRONZE]
-    return merge_unless_ambiguous(bronze, outcomes(parse_readings(in_status(bronze.read_files(), NEW))))
+    outcomes = in_status(bronze.read_files(), NEW).select("value", status_after(names_a_device()).alias("status"))
+    return merge_unless_ambiguous(bronze, outcomes)

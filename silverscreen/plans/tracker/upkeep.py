@@ -11,10 +11,11 @@ from silverscreen.operators.lineage import LOADED, NEW, in_status
 from silverscreen.operators.merge import merge_partitions
 from silverscreen.operators.readings import READING_COLUMNS, clean_readings, parse_readings, timed_readings
 from silverscreen.plans.tracker.silver import append_clean
-from silverscreen.session import scratch_path
+from silverscreen.registry import query
 from silverscreen.sources.folders import read_folder, write_folder
-from silverscreen.sources.inputs import read_input
+from silverscreen.sources.inputs import read_for_parsing
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import scratch_path
 
 # The raw text and the wearer's name identify a person, so exports leave them out.
 PERSONAL_COLUMNS = ("value", "name")
@@ -49,12 +50,14 @@ def backfill(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     rebuilt = merge_partitions(
         silver, late, lambda stored, new: latest(stored.unionByName(new), READING_COLUMNS, ["ingesttime"])
     )
+    dates = F.col("p_eventdate").cast("string").isin([date for (date,) in rebuilt if date])
+    is_rebuilt = F.when(F.isnull("p_eventdate"), (None,) in rebuilt).otherwise(dates)
     after = silver.read_files().select("p_eventdate", F.lit(True).alias("after"), "steps")
     return (
         after.unionByName(before, allowMissingColumns=True)
         .groupBy("p_eventdate")
         .agg(
-            silver.partition_name().isin(sorted(rebuilt)).alias("rebuilt"),
+            is_rebuilt.alias("rebuilt"),
             F.count_if(~F.col("after")).alias("rows_before"),
             F.count_if("after").alias("rows_after"),
             F.sum("steps").alias("steps_after"),
@@ -70,28 +73,31 @@ def export_readings(
     exclude_columns: Sequence[str] = PERSONAL_COLUMNS,
 ) -> None:
     """Write the parsed reading of every row to a plain partitioned Parquet folder, for use outside the lakehouse."""
-    write_folder(parse_readings(bronze).select(*READING_COLUMNS), path, partition_column, exclude_columns, mode)
+    write_folder(parse_readings(bronze).select(*READING_COLUMNS), path, [partition_column], exclude_columns, mode)
 
 
+@query
 def tracker_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one reading per device and time from bronze, merge the waiting messages in, and list the result."""
     lake = Lakehouse.scratch(spark)
-    seed_readings(lake, read_input(spark, data_dir, "tracker_bronze"))
-    upsert_readings(lake, read_input(spark, data_dir, "tracker_raw"))
+    seed_readings(lake, read_for_parsing(spark, data_dir, "tracker_bronze"))
+    upsert_readings(lake, read_for_parsing(spark, data_dir, "tracker_raw"))
     return lake[TRACKER_READINGS].read().select("device_id", "eventtime", "steps", "name", "outcome")
 
 
+@query
 def tracker_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill silver with the loaded bronze rows, rebuild the dates that the new rows touch, and report on every date."""
     lake = Lakehouse.scratch(spark)
-    bronze = read_input(spark, data_dir, "tracker_bronze")
-    append_clean(lake, parse_readings(in_status(bronze, LOADED)))
+    bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
+    append_clean(lake, in_status(bronze, LOADED))
     return backfill(lake, bronze)
 
 
+@query
 def tracker_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the loaded readings without personal columns, append the new ones, and list what the folder holds."""
-    bronze, path = read_input(spark, data_dir, "tracker_bronze"), scratch_path(spark)
+    bronze, path = read_for_parsing(spark, data_dir, "tracker_bronze"), scratch_path(spark)
     export_readings(in_status(bronze, LOADED), path, mode="overwrite")
     export_readings(in_status(bronze, NEW), path, mode="append")
     return read_folder(spark, path, "device_id int, steps int, eventtime timestamp, p_eventdate date")

@@ -10,8 +10,9 @@ from silverscreen.operators.documents import current_documents, with_id
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.ordering import exact_medians
 from silverscreen.operators.quality import total
-from silverscreen.session import written
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
+from silverscreen.staging import written
 
 
 def financials_by_genre(bronze: DataFrame) -> DataFrame:
@@ -83,21 +84,25 @@ def floor_impact(bronze: DataFrame) -> DataFrame:
     return impact.fillna({"language_code": "ALL"})
 
 
+@query
 def genre_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up budgets, revenues and the median return per genre."""
     return financials_by_genre(read_movie_bronze(spark, data_dir))
 
 
+@query
 def genre_top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten highest-earning movies of each genre."""
     return top_earners(read_movie_bronze(spark, data_dir))
 
 
+@query
 def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often two genres are given to the same movie."""
     return genre_overlap(read_movie_bronze(spark, data_dir))
 
 
+@query
 def language_budget_floor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per original language how much money the budget floor adds."""
     return floor_impact(read_movie_bronze(spark, data_dir))

@@ -7,8 +7,9 @@ from silverscreen.functions.casts import digest, trim_to_null
 from silverscreen.operators.components import component_roots
 from silverscreen.operators.documents import with_id
 from silverscreen.operators.joins import look_up
-from silverscreen.session import cached
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
+from silverscreen.staging import cached
 
 
 def identity_clusters(bronze: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
     return movies.select("id").distinct().join(members, "id", "left").withColumns(alone)
 
 
+@query
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the ids under which one movie was listed."""
     return identity_clusters(read_movie_bronze(spark, data_dir))

@@ -8,7 +8,8 @@ from silverscreen.functions.movies import DOCUMENT_JSON, FILE_KEY
 from silverscreen.layout import CORRUPT_FILES
 from silverscreen.operators.columns import with_costly_column
 from silverscreen.operators.documents import delivered_documents, is_delivery, unreadable_files, with_id
-from silverscreen.sources.inputs import read_input, read_movie_bronze
+from silverscreen.registry import query
+from silverscreen.sources.inputs import read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
 
@@ -66,16 +67,19 @@ def refresh_diff(bronze: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+@query
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landing file, so that skipped, broken and empty deliveries are noticed."""
-    return audit_files(Lakehouse.scratch(spark), read_input(spark, data_dir, "movie_files"))
+    return audit_files(Lakehouse.scratch(spark), read_for_parsing(spark, data_dir, "movie_files"))
 
 
+@query
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that the delivered documents really have, and when each first appeared."""
-    return schema_drift(read_input(spark, data_dir, "movie_files"))
+    return schema_drift(read_for_parsing(spark, data_dir, "movie_files"))
 
 
+@query
 def movie_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which movies a full refresh from the landing files would add, remove, change or leave the same."""
-    return refresh_diff(read_movie_bronze(spark, data_dir), read_input(spark, data_dir, "movie_files"))
+    return refresh_diff(read_movie_bronze(spark, data_dir), read_for_parsing(spark, data_dir, "movie_files"))

@@ -10,8 +10,9 @@ from silverscreen.operators.ordering import number_rows
 from silverscreen.operators.quality import complete_rows, status_after, verdict_counts
 from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_rows
 from silverscreen.plans.movies.silver import SILVER_COLUMNS, typed_movies
-from silverscreen.session import cached
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
+from silverscreen.staging import cached
 
 
 def load_counts(bronze: DataFrame) -> DataFrame:
@@ -84,26 +85,31 @@ def sorted_listing(table: DataFrame, descending: bool = False) -> DataFrame:
     return number_rows(table, [order, "document_key"], "list_position")
 
 
+@query
 def movie_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the control counts that a load of the new bronze rows would have."""
     return load_counts(read_movie_bronze(spark, data_dir))
 
 
+@query
 def movie_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each day's bronze rows as clean, quarantined, undetermined or repeats."""
     return reconcile_layers(read_movie_bronze(spark, data_dir))
 
 
+@query
 def bronze_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents whose statuses show a stopped run or an edit by hand."""
     return audit_statuses(read_movie_bronze(spark, data_dir))
 
 
+@query
 def bridge_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per genre how far a join of genre rows to whole documents would multiply them."""
     return join_fan_out(read_movie_bronze(spark, data_dir))
 
 
+@query
 def silver_sorted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the budget rows of the new documents by rising movie id, and their language rows by falling id."""
 

@@ -9,6 +9,7 @@ from silverscreen.functions.movies import DOCUMENT, budget_is_valid, genre_ids,
 from silverscreen.operators.dedup import count_copies
 from silverscreen.operators.documents import with_id
 from silverscreen.operators.quality import total
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 
 # The fields that silver stores in 32 bits.
@@ -86,21 +87,25 @@ def id_conflicts(bronze: DataFrame) -> DataFrame:
     return movies.where(F.col("versions") > 1)
 
 
+@query
 def movie_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feed against the validation rules, to show where bad records come from."""
     return rule_scorecard(read_movie_bronze(spark, data_dir))
 
 
+@query
 def movie_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids, amounts and runtimes that don't survive silver's 32-bit columns."""
     return cast_losses(read_movie_bronze(spark, data_dir))
 
 
+@query
 def movie_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the nine fields of the bronze documents."""
     return column_profile(read_movie_bronze(spark, data_dir))
 
 
+@query
 def movie_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movie ids that de-duplication leaves more than once, and say in which fields they differ."""
     return id_conflicts(read_movie_bronze(spark, data_dir))

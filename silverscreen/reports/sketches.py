@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import finite
 from silverscreen.operators.documents import with_id
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 
 # 2 ** 14 registers give a standard error of 0.8%.
@@ -67,16 +68,19 @@ def frequent_movies(bronze: DataFrame, one_in: int = 1000) -> DataFrame:
     )
 
 
+@query
 def approx_bronze_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feed's distinct movies and documents, to size a de-duplication before running it."""
     return distinct_estimates(read_movie_bronze(spark, data_dir))
 
 
+@query
 def approx_movie_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feed's distribution of budgets, revenues and runtimes, to judge the rules' thresholds."""
     return quantile_estimates(read_movie_bronze(spark, data_dir))
 
 
+@query
 def approx_resent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that are re-sent so often that they would skew joins and merges on bronze."""
     return frequent_movies(read_movie_bronze(spark, data_dir))

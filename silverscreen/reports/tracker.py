@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from silverscreen.functions.casts import SECONDS_PER_DAY, hour_number
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
 from silverscreen.operators.readings import devices_by_user, has_device, parse_readings
-from silverscreen.sources.inputs import read_input
+from silverscreen.registry import query
+from silverscreen.sources.inputs import read_for_parsing, read_input
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 
@@ -47,11 +48,14 @@ def lookup_problems(users: DataFrame, bronze: DataFrame) -> DataFrame:
     return audited.fillna({"waiting_readings": 0}).withColumnRenamed("device_text", "user_id")
 
 
+@query
 def tracker_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per hub and day how many tracker messages are unreadable, lack a device, are wrong or come late."""
-    return message_quality(read_input(spark, data_dir, "tracker_bronze"))
+    return message_quality(read_for_parsing(spark, data_dir, "tracker_bronze"))
 
 
+@query
 def tracker_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the user lookup before a repair: which users would multiply readings or give them no device."""
-    return lookup_problems(read_input(spark, data_dir, "tracker_users"), read_input(spark, data_dir, "tracker_bronze"))
+    users = read_input(spark, data_dir, "tracker_users")
+    return lookup_problems(users, read_for_parsing(spark, data_dir, "tracker_bronze"))

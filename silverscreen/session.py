@@ -1,32 +1,36 @@
-"""The Spark session, and the shared folder for intermediate results."""
+"""The Spark session that the jobs run in."""
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, this type has statistics, so that a filter on a time skips files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # With a class loader for each session, every stream and every cache would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Without its native library Hadoop starts a process for every local file that it creates or
     # renames. These three settings leave out the checksum files and the link checks.
@@ -39,7 +43,10 @@ LOCAL_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Leave `master` out under spark-submit."""
+    """Start a session tuned for these jobs. Leave `master` out under spark-submit.
+
+    The settings only affect speed: every job gives the same result in a session of your own.
+    """
     builder = SparkSession.builder.appName("silverscreen").config(map=SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
@@ -62,47 +69,11 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach: `spark.checkpoint.dir`.
+def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that don't depend on one another at once, so that none leaves the cluster idle while it finishes.
 
-    Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the process.
+    Returns their results in order. If a step fails, its error is raised once the others have ended.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="silverscreen-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_path(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-
-
-def written(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` with a table in the shared folder, from which Spark learns their true size."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Pin `rows`, partition by partition, in the shared folder, so that losing an executor can't change them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for all actions inside the block. Their lineage stays, so lost blocks are rebuilt."""
-    with using_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,17 +1,17 @@
 """Names in the Spark catalog for Parquet folders. All tables are external: dropping a name deletes no file."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-# The folder name that Spark gives to the partition of null values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition is known by the text of its value in each partition column. An unpartitioned table has just `()`.
+Partition = tuple[str | None, ...]
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(location)}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -24,24 +24,32 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, name: str, schema: StructType, location: str, partition_columns: Sequence[str] = ()
+    spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Drop the name and create it again on `location`. Partitions stay hidden until `add_partitions` names them."""
-    partitioning = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(location)}")
 
 
-def add_partitions(spark: SparkSession, name: str, partition_columns: Sequence[str], folders: Sequence[str]) -> None:
-    """Make partition folders, whose paths end in `column=value` parts, visible under the table name."""
-    clauses = []
-    for folder in folders:
-        parts = (part.split("=", 1) for part in folder.split("/")[-len(partition_columns) :])
-        values = ", ".join(f"{key} = {'NULL' if value == NULL_PARTITION else _quoted(value)}" for key, value in parts)
-        clauses.append(f"PARTITION ({values}) LOCATION {_quoted(folder)}")
+def add_partitions(spark: SparkSession, name: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:
+    """Make the folder of each partition visible under the table name."""
+    clauses = [f"{_clause(columns, partition)} LOCATION {_literal(path)}" for partition, path in folders.items()]
     if clauses:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def drop_partitions(spark: SparkSession, name: str, columns: Sequence[str], partitions: Iterable[Partition]) -> None:
+    """Hide partitions of an external table. Their files stay."""
+    clauses = [_clause(columns, partition) for partition in partitions]
+    if clauses:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(clauses)}")
+
+
+def _clause(columns: Sequence[str], partition: Partition) -> str:
+    values = (f"{column} = {_literal(value)}" for column, value in zip(columns, partition, strict=True))
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

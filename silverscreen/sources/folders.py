@@ -1,10 +1,16 @@
 """Plain Parquet folders, on whatever file system their path names."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from silverscreen.sources.catalog import Partition
+
+# What Spark puts in a folder's name for a null partition value.
+_NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in its absolute form, with the scheme of its file system."""
@@ -18,30 +24,46 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def find_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> dict[Partition, str]:
+    """The path of each partition in a written folder."""
+    if not partition_by:
+        return {(): folder}
+
+    def values(path: str) -> Partition:
+        texts = (part.partition("=")[2] for part in path.split("/")[-len(partition_by) :])
+        return tuple(None if text == _NULL_IN_FOLDER_NAME else unquote(text) for text in texts)
+
+    pattern = "/".join([folder, *(f"{column}=*" for column in partition_by)])
+    return {values(path): path for path in find_paths(spark, pattern)}
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, path = _locate(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
+def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows for a partitioned write: a small partition becomes one file, a large one is split over tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def write_folder(
     rows: DataFrame,
     path: str,
-    partition_column: str | None = None,
+    partition_by: Sequence[str] = (),
     exclude_columns: Sequence[str] = (),
     mode: str = "append",
     regroup: bool = True,
 ) -> None:
-    """Write rows as Parquet, without the excluded columns. Excluded names that don't exist are ignored.
+    """Write rows as Parquet in one of Spark's save modes, without those of the excluded columns that they have.
 
-    Partitioned rows are first regrouped, so that a small partition becomes one file and a large one is split
-    over many tasks. Pass `regroup=False` to save that shuffle if each task holds only a few partitions anyway.
+    Pass `regroup=False` to save the shuffle if each task holds rows of only a few partitions anyway.
     """
     kept = rows.drop(*exclude_columns)
-    if partition_column and regroup:
-        kept = kept.hint("rebalance", partition_column)
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    kept.write.options(**options).parquet(path, mode=mode, partitionBy=partition_column)
+    writer = (regrouped(kept, partition_by) if regroup else kept).write.options(**options)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -50,5 +72,6 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    """Hadoop's file system and path for a location. PySpark has no public way to list or measure folders."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,10 +1,12 @@
 """The input tables: `<name>.parquet`, a file or a folder, under one data folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen.functions.movies import DOCUMENT
 from silverscreen.operators.documents import adopt_bronze
-from silverscreen.sources.folders import read_folder
+from silverscreen.sources.folders import read_folder, size_in_bytes
 
 SCHEMAS = {
     "movie_files": "file_name string, modified_at timestamp, content string",
@@ -18,6 +20,10 @@ SCHEMAS = {
 # No file is too old to be read, and a backlog is worked off in batches of bounded size.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**38)}
 
+# Spark gives a scan task at least the first amount of Parquet. The second already unpacks to enough JSON for a task.
+SCAN_TASK_BYTES = 4 * 2**20
+PARSE_TASK_BYTES = 128 * 2**10
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input lies."""
@@ -29,6 +35,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_folder(spark, input_path(data_dir, name), SCHEMAS[name])
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input whose JSON texts are about to be parsed."""
+    return spread_for_parsing(read_input(spark, data_dir, name), input_path(data_dir, name))
+
+
 def read_movie_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing movie bronze table, with the columns that the jobs' own bronze table has."""
     return adopt_bronze(read_input(spark, data_dir, "movie_bronze"))
@@ -39,3 +50,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A file stream refuses the path of a single file but accepts a pattern that matches one.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
+
+
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Share out the rows read from `path` if its scan would leave most cores idle. A large input is not shuffled."""
+    size = size_in_bytes(rows.sparkSession, path)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / SCAN_TASK_BYTES) else rows

@@ -6,12 +6,12 @@ from typing import TypeVar
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from silverscreen.session import shared_folder
 from silverscreen.sources.catalog import create_database, register_table
 from silverscreen.sources.folders import qualified
 from silverscreen.sources.tables import Table, TableSpec
+from silverscreen.staging import shared_folder
 
-AnyTable = TypeVar("AnyTable")
+AnyTable = TypeVar("AnyTable", bound=Table)
 
 
 class Lakehouse:
@@ -23,7 +23,7 @@ class Lakehouse:
         self.spark = spark
         self.root = qualified(spark, root)
         self.database = database
-        self._tables = {}
+        self._tables: dict[TableSpec, Table] = {}
         create_database(spark, database, self.root)
 
     @classmethod

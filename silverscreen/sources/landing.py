@@ -5,11 +5,14 @@ file can be kept as it came. Many small files are better packed into Parquet fir
 is taken for such a packed folder.
 """
 
+from posixpath import basename
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.sources.folders import read_folder
-from silverscreen.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS
+from silverscreen.sources.inputs import FILE_STREAM_OPTIONS, SCHEMAS, spread_for_parsing
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -17,12 +20,14 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_landing(spark: SparkSession, path: str, name_part: str = "") -> DataFrame:
     """The files whose name contains `name_part`. The others are not opened."""
     if path.rstrip("/").endswith(".parquet"):
-        return read_folder(spark, path, SCHEMAS["movie_files"]).where(F.col("file_name").contains(name_part))
-    return _as_landing(spark.read.format("binaryFile").option("pathGlobFilter", f"*{name_part}*").load(path))
+        packed = read_folder(spark, path, SCHEMAS["movie_files"])
+        return spread_for_parsing(packed.where(F.col("file_name").contains(name_part)), path)
+    files = _as_landing(spark.read.format("binaryFile").option("pathGlobFilter", f"*{name_part}*").load(path))
+    return files.unionByName(_files_without_bytes(files), allowMissingColumns=True)
 
 
 def stream_landing(spark: SparkSession, path: str, name_part: str = "") -> DataFrame:
-    """The files of a folder whose name contains `name_part`, as they arrive."""
+    """The files of a folder whose name contains `name_part`, as they arrive. Spark skips files without any bytes."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
     return _as_landing(reader.option("pathGlobFilter", f"*{name_part}*").load(path))
 
@@ -39,3 +44,10 @@ def _as_landing(files: DataFrame) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+def _files_without_bytes(files: DataFrame) -> DataFrame:
+    """Spark lists an empty file but reads no row from it. It is a failed delivery that must not go unnoticed."""
+    names = [(unquote(basename(uri)), "") for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(names, "file_name string, content string")
+    return listed.join(files, "file_name", "left_anti")

@@ -1,7 +1,7 @@
 """Registered Parquet tables that a failed write leaves as they were.
 
-Nothing is rewritten in place. An overwrite or a merge writes a new snapshot folder, and the table name moves to
-it once Spark has marked it complete:
+Spark can't overwrite a Parquet folder while it reads from it, and a failed overwrite leaves the folder empty. So an
+overwrite or a merge goes to a new snapshot folder, and the table name moves there once Spark has marked it complete:
 
     tracker_bronze/snapshot=000001-full/p_ingestdate=2024-02-12/    in use
     tracker_bronze/snapshot=000001-full/p_ingestdate=2024-02-13/    superseded
@@ -20,21 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverscreen.sources import catalog
-from silverscreen.sources.folders import find_paths, qualified, write_folder
+from silverscreen.sources.catalog import Partition
+from silverscreen.sources.folders import find_partitions, find_paths, qualified, regrouped, write_folder
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the column it is partitioned by, which comes last."""
+    """A table's name, its columns as DDL, and the columns it is partitioned by, which come last."""
 
     name: str
     columns: str
-    partition_by: str | None = None
-
-
-def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer sees through: joins and unions with it disappear from the plan."""
-    return spark.sql(f"SELECT CAST(NULL AS STRUCT<{schema.toDDL()}>) AS row WHERE false").select("row.*")
+    partition_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -45,63 +41,77 @@ class Table:
         self.name = f"{database}.{spec.name}"
         self.path = qualified(spark, path)
         self.partition_by = spec.partition_by
-        self._snapshots = self._find_snapshots()
+        self.folders: dict[Partition, str] = {}
+        self._full_snapshot: str | None = None
+        self._last_number = 0
+        self._appends = 0
+        self._find_folders()
         self.schema = self._find_schema(spec)
-        if self._snapshots:
+        if self.exists:
             self._register()
 
     @property
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return bool(self._snapshots)
+        return self._full_snapshot is not None
 
     def read(self) -> DataFrame:
         """The rows, read through the registered name."""
-        return self.spark.table(self.name) if self.exists else empty_rows(self.spark, self.schema)
+        return self.spark.table(self.name) if self.exists else self._no_rows()
 
-    def read_files(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or the named partitions, read by path. Later writes don't change the result."""
-        folders = [path for name, path in self._folders().items() if partitions is None or name in partitions]
-        if not folders:
-            return empty_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop("snapshot")
+    def read_files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of all or the given partitions, read by path. Later writes don't change the result."""
+        paths = [path for partition, path in self.folders.items() if partitions is None or partition in partitions]
+        if not paths:
+            return self._no_rows()
+        # Spark would take reads of one folder before and after an append for the same, unless their options differ.
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, appends=self._appends)
+        return reader.parquet(*paths).drop("snapshot")
 
-    def partition_name(self) -> Column:
-        """The name of a row's partition, as `read_files` takes it. An unpartitioned table has just one."""
-        if not self.partition_by:
-            return F.lit("")
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(catalog.NULL_PARTITION))
+    def partition_of_row(self) -> Column:
+        """The partition in which a row belongs, as a list of texts."""
+        return F.array(*(F.col(name).cast("string") for name in self.partition_by)).cast("array<string>")
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions in which any of the rows belongs."""
+        return {tuple(values) for (values,) in rows.select(self.partition_of_row()).distinct().collect()}
 
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace all rows, and register the table on the folder that was written."""
-        self._snapshots = [self._write_snapshot(rows, "full", regroup)]
+        self._full_snapshot, self.folders = self._write_snapshot(rows, "full", regroup)
         self._register()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has rows for, all at once. The files of the others stay in use."""
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Replace the partitions that `rows` has rows for, all or none. The files of the others stay in use."""
         if not (self.partition_by and self.exists):
-            self.overwrite(rows)
+            self.overwrite(rows, regroup)
             return
-        self._snapshots.append(self._write_snapshot(rows, "part", regroup=True))
-        self._register()
+        _, written = self._write_snapshot(rows, "part", regroup)
+        replaced = written.keys() & self.folders.keys()
+        self.folders |= written
+        catalog.drop_partitions(self.spark, self.name, self.partition_by, replaced)
+        catalog.add_partitions(self.spark, self.name, self.partition_by, written)
 
     def append(self, rows: DataFrame, regroup: bool = True) -> None:
         """Add rows as new files beside those in use."""
         if not self.exists:
             self.overwrite(rows, regroup)
             return
-        added = self._conform(rows)
-        if self.partition_by and regroup:
-            added = added.hint("rebalance", self.partition_by)
-        added.write.insertInto(self.name)
+        regrouped(self._conform(rows), self.partition_by if regroup else ()).write.insertInto(self.name)
+        self._appends += 1
+        self.folders = find_partitions(self.spark, self._full_snapshot, self.partition_by) | self.folders
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Nothing here deletes them; that is left to a retention job."""
-        pattern = f"{self.path}/snapshot=*" + (f"/{self.partition_by}=*" if self.partition_by else "")
-        return sorted(set(find_paths(self.spark, pattern)) - set(self._folders().values()))
+        pattern = "/".join([self.path, "snapshot=*", *(f"{name}=*" for name in self.partition_by)])
+        return sorted(set(find_paths(self.spark, pattern)) - set(self.folders.values()))
+
+    def _no_rows(self) -> DataFrame:
+        """No rows, in a form that the optimizer sees through: joins and unions with it disappear from the plan."""
+        return self.spark.sql(f"SELECT CAST(NULL AS STRUCT<{self.schema.toDDL()}>) AS row WHERE false").select("row.*")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        selected = rows.select(*self.schema.names)
+        selected = rows.selectExpr(*self.schema.names)
         if selected.schema.simpleString() != self.schema.simpleString():
             raise TypeError(f"{self.name} holds {self.schema.simpleString()}, not {selected.schema.simpleString()}")
         return selected
@@ -109,37 +119,31 @@ class Table:
     def _find_schema(self, spec: TableSpec) -> StructType:
         return StructType.fromDDL(spec.columns)
 
-    def _find_snapshots(self) -> list[str]:
-        """The latest complete full snapshot and the complete ones after it."""
-        complete = [dirname(marker) for marker in find_paths(self.spark, f"{self.path}/snapshot=*/_SUCCESS")]
-        in_use = []
-        for snapshot in sorted(complete, key=_snapshot_number):
-            if snapshot.endswith("-full"):
-                in_use.clear()
-            in_use.append(snapshot)
-        return in_use
-
-    def _write_snapshot(self, rows: DataFrame, kind: str, regroup: bool) -> str:
-        taken = map(_snapshot_number, find_paths(self.spark, f"{self.path}/snapshot=*"))
-        folder = f"{self.path}/snapshot={max(taken, default=0) + 1:06d}-{kind}"
-        write_folder(self._conform(rows), folder, self.partition_by, mode="errorifexists", regroup=regroup)
-        return folder
-
-    def _folders(self) -> dict[str, str]:
-        """The folder in use for each partition name."""
-        if not (self.partition_by and self.exists):
-            return {"": snapshot for snapshot in self._snapshots}
-        snapshots = set(self._snapshots)
-        found = find_paths(self.spark, f"{self.path}/snapshot=*/{self.partition_by}=*")
-        oldest_first = sorted(found, key=lambda path: _snapshot_number(dirname(path)))
-        return {basename(path).split("=", 1)[1]: path for path in oldest_first if dirname(path) in snapshots}
+    def _find_folders(self) -> None:
+        """Go back through the complete snapshots to the latest full one. Each partition is where it is met first."""
+        snapshots = sorted(find_paths(self.spark, f"{self.path}/snapshot=*"), key=_snapshot_number, reverse=True)
+        if not snapshots:
+            return
+        self._last_number = _snapshot_number(snapshots[0])
+        complete = {dirname(marker) for marker in find_paths(self.spark, f"{self.path}/snapshot=*/_SUCCESS")}
+        for snapshot in snapshots:
+            if snapshot in complete:
+                self.folders = find_partitions(self.spark, snapshot, self.partition_by) | self.folders
+                if snapshot.endswith("-full"):
+                    self._full_snapshot = snapshot
+                    return
+
+    def _write_snapshot(self, rows: DataFrame, kind: str, regroup: bool) -> tuple[str, dict[Partition, str]]:
+        self._last_number += 1
+        snapshot = f"{self.path}/snapshot={self._last_number:06d}-{kind}"
+        write_folder(self._conform(rows), snapshot, self.partition_by, mode="errorifexists", regroup=regroup)
+        return snapshot, find_partitions(self.spark, snapshot, self.partition_by)
 
     def _register(self) -> None:
-        columns = [self.partition_by] if self.partition_by else []
-        catalog.register_table(self.spark, self.name, self.schema, self._snapshots[0], columns)
-        if columns:
-            catalog.add_partitions(self.spark, self.name, columns, list(self._folders().values()))
+        catalog.register_table(self.spark, self.name, self.schema, self._full_snapshot, self.partition_by)
+        if self.partition_by:
+            catalog.add_partitions(self.spark, self.name, self.partition_by, self.folders)
 
 
 def _snapshot_number(folder: str) -> int:
-    return int(basename(folder).removeprefix("snapshot=").split("-")[0])
+    return int(basename(folder).removeprefix("snapshot=").partition("-")[0])

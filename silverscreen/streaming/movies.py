@@ -5,109 +5,112 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from silverscreen.functions.movies import runtime_is_valid
-from silverscreen.layout import id_bucket
 from silverscreen.operators.dedup import latest
 from silverscreen.operators.documents import (
+    accepted_lines,
     adopt_bronze,
     catalogue_updates,
     delivered_documents,
-    parse_lines,
     unreadable_files,
 )
 from silverscreen.operators.lineage import NEW, in_status, stamp
-from silverscreen.operators.merge import merge_partitions
+from silverscreen.operators.merge import merge_by_id
 from silverscreen.operators.quality import CLEAN, verdict
 from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_rows
 from silverscreen.plans.movies.catalogue import HEADLINE_FIELDS
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
 from silverscreen.plans.movies.silver import typed_movies
-from silverscreen.session import cached
+from silverscreen.registry import query
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import cached
 from silverscreen.streaming import tables
-from silverscreen.streaming.runner import Pace, run_once, start_stream
-from silverscreen.streaming.tables import appended
+from silverscreen.streaming.repeats import first_arrivals, first_per_key, running_total
+from silverscreen.streaming.runner import CATCH_UP, Pace, run_once, start_stream
+from silverscreen.streaming.tables import append_batch, of_batch
 
 
 def start_file_ingest(
-    lake: Lakehouse, landing: DataFrame, datasource: str = LANDING_SOURCE, pace: Pace = Pace()
+    lake: Lakehouse, landing: DataFrame, datasource: str = LANDING_SOURCE, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append the documents of each arriving delivery to bronze, once per file name, and keep unreadable files."""
-    bronze, corrupt = appended(lake, tables.FILE_BRONZE), appended(lake, tables.CORRUPT_FILES)
 
     def write(files: DataFrame, batch_id: int) -> None:
-        bronze.append_batch(stamp(delivered_documents(files), datasource), batch_id)
-        corrupt.append_batch(unreadable_files(files), batch_id)
+        append_batch(lake[tables.FILE_BRONZE], stamp(delivered_documents(files), datasource), batch_id)
+        append_batch(lake[tables.CORRUPT_FILES], unreadable_files(files), batch_id)
 
     return start_stream(lake, "file_ingest", landing, write, pace)
 
 
-def start_silver_load(lake: Lakehouse, bronze: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def start_silver_load(lake: Lakehouse, bronze: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each new document to silver the first time it arrives, with a negative runtime repaired.
 
     Documents that fail the runtime rule or can't be judged by it are also kept whole in a quarantine table.
     """
-    silver, quarantine = appended(lake, tables.MOVIE_SILVER), appended(lake, tables.MOVIE_QUARANTINE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as documents:
             typed = typed_movies(documents, repair=True).where(F.isnotnull("valid"))
-            silver.append_batch(typed.withColumn("repaired", ~F.col("valid")), batch_id)
+            append_batch(lake[tables.MOVIE_SILVER], typed.withColumn("repaired", ~F.col("valid")), batch_id)
             judged = documents.withColumn("verdict", verdict(runtime_is_valid()))
-            quarantine.append_batch(judged.where(F.col("verdict") != CLEAN), batch_id)
+            append_batch(lake[tables.MOVIE_QUARANTINE], judged.where(F.col("verdict") != CLEAN), batch_id)
 
-    unseen = adopt_bronze(in_status(bronze, NEW)).select("document_key", "movies").dropDuplicates(["document_key"])
-    return start_stream(lake, "movie_silver", unseen, write, pace)
+    documents = adopt_bronze(in_status(bronze, NEW)).select("document_key", "movies")
+    return start_stream(lake, "movie_silver", first_per_key(documents, ["document_key"]), write, pace)
 
 
-def start_bridge_load(lake: Lakehouse, lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def start_bridge_load(lake: Lakehouse, lines: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each combination of movie and genre in the update feed to the bridge the first time it appears."""
-    unseen = genre_rows(parse_lines(lines)).select(*BRIDGE_COLUMNS).dropDuplicates()
-    return start_stream(lake, "genre_bridge", unseen, appended(lake, tables.MOVIE_GENRE).append_batch, pace)
 
+    def write(unseen: DataFrame, batch_id: int) -> None:
+        append_batch(lake[tables.MOVIE_GENRE], unseen, batch_id)
 
-def start_catalogue_upsert(lake: Lakehouse, lines: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+    combinations = genre_rows(accepted_lines(lines)).select(*BRIDGE_COLUMNS)
+    return start_stream(lake, "genre_bridge", first_arrivals(combinations), write, pace)
+
+
+def start_catalogue_upsert(lake: Lakehouse, lines: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each movie's latest document and its number of deliveries, in whatever order the updates come.
 
     The table is the only state. Each row remembers the last batch that counted, so a replay counts nothing twice.
     """
+    order = ["sent_at", "line_id"]
+
+    def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
+        totals = {"deliveries": running_total("deliveries"), "batch_id": F.max("batch_id")}
+        return latest(stored.unionByName(newest), ["id"], order, **totals)
 
     def write(updates: DataFrame, batch_id: int) -> None:
-        newest = latest(updates, ["id"], ["sent_at", "line_id"], deliveries=F.count("*"))
-        marked = newest.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "p_bucket": id_bucket()})
-        merge_partitions(lake[tables.LATEST_MOVIES], marked, _add_batch)
+        newest = latest(updates, ["id"], order, deliveries=F.count("*"))
+        merge_by_id(lake[tables.LATEST_MOVIES], of_batch(newest, batch_id), combine)
 
     return start_stream(lake, "catalogue_upsert", catalogue_updates(lines).drop("document_key"), write, pace)
 
 
+@query
 def stream_movie_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into bronze, and list each element with its file and its place in it."""
-    lake = run_once(spark, data_dir, "movie_files", start_file_ingest)
+    bronze = run_once(spark, data_dir, "movie_files", start_file_ingest)[tables.FILE_BRONZE]
     element_no = F.col("record_no").cast("int").alias("element_no")
     fields = ["movies.id", "movies.title", "movies.budget", "movies.runtime"]
-    bronze = appended(lake, tables.FILE_BRONZE).read()
-    return bronze.select("file_name", element_no, *fields, "datasource", "status", "ingesttime")
+    return bronze.read().select("file_name", element_no, *fields, "datasource", "status", "ingesttime")
 
 
+@query
 def stream_movie_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the standing bronze table into movie silver, and list it."""
-    silver = appended(run_once(spark, data_dir, "movie_bronze", start_silver_load), tables.MOVIE_SILVER)
+    silver = run_once(spark, data_dir, "movie_bronze", start_silver_load, spread=False)[tables.MOVIE_SILVER]
     return silver.read().select("movie_id", "title", "budget", "revenue", "runtime", "repaired")
 
 
+@query
 def stream_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update feed into the bridge between movies and genres, and list it."""
-    return appended(run_once(spark, data_dir, "movie_lines", start_bridge_load), tables.MOVIE_GENRE).read()
+    bridge = run_once(spark, data_dir, "movie_lines", start_bridge_load)[tables.MOVIE_GENRE]
+    return bridge.read().select(*BRIDGE_COLUMNS)
 
 
+@query
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update feed into a table of each movie's latest document, and list it."""
-    lake = run_once(spark, data_dir, "movie_lines", start_catalogue_upsert)
-    return lake[tables.LATEST_MOVIES].read().select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")
-
-
-def _add_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine a movie's stored row and its row from the batch. Equal batch ids mean that it is counted already."""
-    one_batch = F.min("batch_id") == F.max("batch_id")
-    deliveries = F.when(one_batch, F.max("deliveries")).otherwise(F.sum("deliveries"))
-    both = stored.unionByName(batch)
-    return latest(both, ["id"], ["sent_at", "line_id"], deliveries=deliveries, batch_id=F.max("batch_id"))
+    movies = run_once(spark, data_dir, "movie_lines", start_catalogue_upsert)[tables.LATEST_MOVIES]
+    return movies.read().select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from silverscreen.session import using_settings
 from silverscreen.sources.folders import size_in_bytes
-from silverscreen.sources.inputs import input_path, stream_input
+from silverscreen.sources.inputs import input_path, spread_for_parsing, stream_input
 from silverscreen.sources.lakehouse import Lakehouse
 
 # A repeat may come at any distance, so no watermark can expire state. It is kept on disk rather than in the heap.
@@ -24,7 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-INPUT_BYTES_PER_PARTITION = 2**21
+INPUT_BYTES_PER_PARTITION = 2**18
 
 
 @dataclass(frozen=True)
@@ -39,21 +39,35 @@ class Pace:
     partitions: int | None = None
 
 
+CATCH_UP = Pace()
+
+
 def start_stream(
-    lake: Lakehouse, name: str, rows: DataFrame, write_batch: Callable[[DataFrame, int], None], pace: Pace
+    lake: Lakehouse,
+    name: str,
+    rows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
+    output_mode: str = "update",
 ) -> StreamingQuery:
-    """Pass the new and changed rows of each batch to `write_batch`. The progress is kept under the lakehouse's root."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+    """Pass the rows of each batch, and its id, to `write_batch`. The progress is kept under the lakehouse's root."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     sizing = {"spark.sql.shuffle.partitions": str(pace.partitions)} if pace.partitions else {}
     with using_settings(lake.spark, STATE_SETTINGS | sizing):
         return writer.start(queryName=f"{lake.database}.{name}", checkpointLocation=lake.path(f"_streams/{name}"))
 
 
-def run_once(spark: SparkSession, data_dir: str, input_name: str, start: Callable[..., StreamingQuery]) -> Lakehouse:
-    """Stream a whole input into a scratch lakehouse. No more will come, so small inputs get few state partitions."""
-    lake = Lakehouse.scratch(spark)
-    needed = math.ceil((size_in_bytes(spark, input_path(data_dir, input_name)) + 1) / INPUT_BYTES_PER_PARTITION)
+def run_once(
+    spark: SparkSession, data_dir: str, input_name: str, start: Callable[..., StreamingQuery], spread: bool = True
+) -> Lakehouse:
+    """Stream a whole input into a scratch lakehouse. No more will come, so small inputs get few state partitions.
+
+    Pass `spread=False` for a stream that parses no JSON before its first shuffle.
+    """
+    lake, path = Lakehouse.scratch(spark), input_path(data_dir, input_name)
+    needed = math.ceil((size_in_bytes(spark, path) + 1) / INPUT_BYTES_PER_PARTITION)
     pace = Pace(partitions=min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    start(lake, stream_input(spark, data_dir, input_name), pace=pace).awaitTermination()
+    rows = stream_input(spark, data_dir, input_name)
+    start(lake, spread_for_parsing(rows, path) if spread else rows, pace=pace).awaitTermination()
     return lake

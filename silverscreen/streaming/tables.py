@@ -1,37 +1,42 @@
-"""The tables that streams write."""
+"""The tables that streams write. Each has its stream as its only writer."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from silverscreen import layout
 from silverscreen.functions.movies import DOCUMENT
-from silverscreen.sources import catalog
-from silverscreen.sources.folders import find_paths, write_folder
-from silverscreen.sources.lakehouse import Lakehouse
-from silverscreen.sources.tables import TableSpec
+from silverscreen.sources.tables import Table, TableSpec
 
-_MOVIES = f"movies {DOCUMENT.simpleString()}"
-_READING = "steps int, eventtime timestamp, name string, p_eventdate date"
 
-# Tables that only grow; open them with `appended`.
-FILE_BRONZE = TableSpec("stream_movie_bronze", layout.MOVIE_BRONZE.columns)
-CORRUPT_FILES = TableSpec("stream_corrupt_files", layout.CORRUPT_FILES.columns)
-MOVIE_SILVER = TableSpec("stream_movie_silver", layout.MOVIE_SILVER.columns)
-MOVIE_QUARANTINE = TableSpec("stream_movie_quarantine", f"document_key binary, {_MOVIES}, verdict string")
-MOVIE_GENRE = TableSpec("stream_movie_genre", layout.MOVIE_GENRE.columns)
+def _in_batches(name: str, columns: str) -> TableSpec:
+    return TableSpec(name, f"{columns}, batch_id bigint", ("batch_id",))
+
+
+_MOVIES = f"movies {DOCUMENT.simpleString()}"
+_READING = "message_id bigint, route string, steps int, eventtime timestamp, name string"
+
+# Tables that only grow, by one partition for each batch.
+FILE_BRONZE = _in_batches("stream_movie_bronze", layout.MOVIE_BRONZE.columns)
+CORRUPT_FILES = _in_batches("stream_corrupt_files", layout.CORRUPT_FILES.columns)
+MOVIE_SILVER = _in_batches("stream_movie_silver", layout.MOVIE_SILVER.columns)
+MOVIE_QUARANTINE = _in_batches("stream_movie_quarantine", f"document_key binary, {_MOVIES}, verdict string")
+MOVIE_GENRE = _in_batches("stream_movie_genre", layout.MOVIE_GENRE.columns)
+TRACKER_QUARANTINE = _in_batches("stream_tracker_quarantine", f"{_READING}, value string, p_eventdate date")
 TRACKER_SILVER = TableSpec(
-    "stream_tracker_silver", f"message_id bigint, route string, device_id int, {_READING}", "p_eventdate"
+    "stream_tracker_silver",
+    f"{_READING}, device_id int, batch_id bigint, p_eventdate date",
+    ("batch_id", "p_eventdate"),
 )
-TRACKER_QUARANTINE = TableSpec("stream_tracker_quarantine", f"message_id bigint, route string, value string, {_READING}")
 
-# Tables whose rows are corrected by later batches.
+# Tables whose rows are corrected by later batches. `batch_id` is the last batch that a row has taken in.
 LATEST_MOVIES = TableSpec(
     "stream_latest_movies",
-    f"id bigint, line_id bigint, sent_at timestamp, {_MOVIES}, deliveries bigint, batch_id bigint, p_bucket int",
-    "p_bucket",
+    f"id bigint, line_id bigint, sent_at timestamp, {_MOVIES}, deliveries bigint, batch_id bigint, p_bucket string",
+    ("p_bucket",),
 )
 HOURLY_STEPS = TableSpec(
-    "stream_hourly_steps", "hour_start timestamp, readings bigint, devices bigint, total_steps bigint, max_steps int"
+    "stream_hourly_steps",
+    "hour_start timestamp, readings bigint, devices bigint, total_steps bigint, max_steps int, batch_id bigint",
 )
 QUARANTINE_RATE = TableSpec(
     "stream_quarantine_rate",
@@ -39,34 +44,11 @@ QUARANTINE_RATE = TableSpec(
 )
 
 
-class BatchTable:
-    """A registered table with one folder per batch of a stream. A replayed batch replaces its own folder."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, database: str):
-        self.spark = spark
-        self.name = f"{database}.{spec.name}"
-        self.path = path
-        self.schema = StructType.fromDDL(spec.columns)
-        self.partition_by = spec.partition_by
-        self._levels = ["batch_id", spec.partition_by] if spec.partition_by else ["batch_id"]
-        catalog.register_table(spark, self.name, StructType(list(self.schema)).add("batch_id", "long"), path, self._levels)
-        self._publish("*")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches, read through the registered name."""
-        return self.spark.table(self.name).select(*self.schema.names)
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        folder = f"{self.path}/batch_id={batch_id}"
-        write_folder(rows.select(*self.schema.names), folder, self.partition_by, mode="overwrite")
-        self._publish(str(batch_id))
-
-    def _publish(self, batches: str) -> None:
-        pattern = f"{self.path}/batch_id={batches}" + (f"/{self.partition_by}=*" if self.partition_by else "")
-        catalog.add_partitions(self.spark, self.name, self._levels, find_paths(self.spark, pattern))
+def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the `batch_id`."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def appended(lake: Lakehouse, spec: TableSpec) -> BatchTable:
-    """One of the tables that only grow."""
-    return lake.open(spec, BatchTable)
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Store the rows as the batch's own partition, so that a replayed batch takes the place of its first attempt."""
+    table.replace_partitions(of_batch(rows, batch_id), regroup=table.partition_by != ("batch_id",))

@@ -7,69 +7,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from silverscreen.functions.casts import digest, hour_start
+from silverscreen.functions.readings import names_a_device
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import QUARANTINED, REPAIRED
-from silverscreen.operators.merge import upsert
 from silverscreen.operators.quality import CLEAN
 from silverscreen.operators.readings import devices_by_user, has_device, is_countable, parse_readings
-from silverscreen.session import cached
+from silverscreen.registry import query
 from silverscreen.sources.inputs import read_input
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import cached
 from silverscreen.streaming import tables
-from silverscreen.streaming.runner import Pace, run_once, start_stream
-from silverscreen.streaming.tables import appended
+from silverscreen.streaming.repeats import first_arrivals, first_per_key, running_total
+from silverscreen.streaming.runner import CATCH_UP, Pace, run_once, start_stream
+from silverscreen.streaming.tables import append_batch, of_batch
 
 
-def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Route each message, once per message id, to silver or to quarantine.
 
     A message that sends a user id is repaired if that user has exactly one device.
     """
-    silver, quarantine = appended(lake, tables.TRACKER_SILVER), appended(lake, tables.TRACKER_QUARANTINE)
-    route = F.when(has_device(), CLEAN).when(F.isnotnull("only_device"), REPAIRED).otherwise(QUARANTINED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        looked_up = look_up(parse_readings(batch), devices_by_user(users), ["device_text"])
-        routed = looked_up.withColumns({"route": route, "device_id": F.coalesce("device_id", "only_device")})
-        with cached(routed.select(*silver.schema.names, F.when(~has_device(), F.col("value")).alias("value"))) as rows:
-            silver.append_batch(rows.where(has_device()), batch_id)
-            quarantine.append_batch(rows.where(~has_device()), batch_id)
-
-    unseen = messages.select("message_id", "value").dropDuplicates(["message_id"])
+        parsed = parse_readings(batch).drop("reading").withColumn("value", F.when(~has_device(), F.col("value")))
+        with cached(parsed) as readings:
+            clean = readings.where(has_device()).withColumn("route", F.lit(CLEAN))
+            found = look_up(readings.where(~has_device()), devices_by_user(users), ["device_text"])
+            looked_up = found.withColumn("device_id", F.col("only_device")).select(*readings.columns)
+            repaired = looked_up.where(has_device()).withColumn("route", F.lit(REPAIRED))
+            quarantined = looked_up.where(~has_device()).withColumn("route", F.lit(QUARANTINED))
+            append_batch(lake[tables.TRACKER_SILVER], clean.unionByName(repaired), batch_id)
+            append_batch(lake[tables.TRACKER_QUARANTINE], quarantined, batch_id)
+
+    unseen = first_per_key(messages.select("message_id", "value"), ["message_id"])
     return start_stream(lake, "reading_load", unseen, write, pace)
 
 
-def start_hourly_steps(lake: Lakehouse, messages: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
+def start_hourly_steps(lake: Lakehouse, messages: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep totals per hour of event time. A late reading corrects its hour, and a repeated one counts once.
 
     A stream can't count distinct values, so each reading becomes two facts: "this text was seen" and "this device
-    was active". One de-duplication lets each fact through once, and plain counts of them are exact.
+    was active". Each fact is let through once, and plain counts of them are exact.
     """
+    sums = {"readings": F.count("text"), "devices": F.count("device"), "total_steps": F.sum("steps")}
+
+    def write(unseen: DataFrame, batch_id: int) -> None:
+        table = lake[tables.HOURLY_STEPS]
+        added = unseen.groupBy("hour_start").agg(
+            *(total.alias(name) for name, total in sums.items()), F.max("steps").alias("max_steps")
+        )
+        hours = table.read_files().unionByName(of_batch(added, batch_id)).groupBy("hour_start")
+        maxima = (F.max(name).alias(name) for name in ("max_steps", "batch_id"))
+        table.overwrite(hours.agg(*(running_total(name).alias(name) for name in sums), *maxima))
+
     readings = parse_readings(messages).where(has_device() & is_countable())
     seen = F.struct(digest(F.col("value")).alias("text"), F.lit(None).cast("int").alias("device"), "steps")
     active = F.struct(F.lit(None).alias("text"), F.col("device_id").alias("device"), F.lit(None).alias("steps"))
     facts = readings.select(hour_start(F.col("eventtime")).alias("hour_start"), F.inline(F.array(seen, active)))
-    totals = (
-        facts.dropDuplicates()
-        .groupBy("hour_start")
-        .agg(
-            F.count("text").alias("readings"),
-            F.count("device").alias("devices"),
-            F.sum("steps").alias("total_steps"),
-            F.max("steps").alias("max_steps"),
-        )
-    )
-    table = lake[tables.HOURLY_STEPS]
-    return start_stream(lake, "hourly_steps", totals, lambda hours, _: upsert(table, hours, ["hour_start"]), pace)
+    return start_stream(lake, "hourly_steps", first_arrivals(facts), write, pace)
 
 
 def start_quarantine_rate(
-    lake: Lakehouse, messages: DataFrame, length: str = "6 hours", slide: str = "1 hour", pace: Pace = Pace()
+    lake: Lakehouse, messages: DataFrame, length: str = "6 hours", slide: str = "1 hour", pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the share of messages without a device number, in sliding windows of arrival time."""
-    judged = parse_readings(messages).select("received_at", (~has_device()).alias("failed"))
+    """Keep the share of messages without a device number, in sliding windows of arrival time.
+
+    State and table hold one row per window, however many messages there are.
+    """
     rates = (
-        judged.groupBy(F.window("received_at", length, slide))
+        messages.select("received_at", (~names_a_device()).alias("failed"))
+        .groupBy(F.window("received_at", length, slide))
         .agg(F.count("*").alias("messages"), F.count_if("failed").alias("quarantined"))
         .select(
             F.col("window.start").alias("window_start"),
@@ -80,22 +87,26 @@ def start_quarantine_rate(
         )
     )
     table = lake[tables.QUARANTINE_RATE]
-    return start_stream(lake, "quarantine_rate", rates, lambda rows, _: upsert(table, rows, ["window_start"]), pace)
+    return start_stream(lake, "quarantine_rate", rates, lambda windows, _: table.overwrite(windows), pace, "complete")
 
 
+@query
 def stream_tracker_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages into silver and quarantine, and list each message with its route."""
-    users = read_input(spark, data_dir, "tracker_users")
-    lake = run_once(spark, data_dir, "tracker_raw", partial(start_reading_load, users=users))
-    silver, quarantine = appended(lake, tables.TRACKER_SILVER), appended(lake, tables.TRACKER_QUARANTINE)
-    return silver.read().unionByName(quarantine.read(), allowMissingColumns=True).drop("name", "value")
+    start = partial(start_reading_load, users=read_input(spark, data_dir, "tracker_users"))
+    lake = run_once(spark, data_dir, "tracker_raw", start, spread=False)
+    silver, quarantine = lake[tables.TRACKER_SILVER].read(), lake[tables.TRACKER_QUARANTINE].read()
+    routed = silver.unionByName(quarantine, allowMissingColumns=True)
+    return routed.select("message_id", "route", "device_id", "steps", "eventtime", "p_eventdate")
 
 
+@query
 def stream_tracker_hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages into hourly totals of readings, devices and steps, and list them."""
-    return run_once(spark, data_dir, "tracker_raw", start_hourly_steps)[tables.HOURLY_STEPS].read()
+    return run_once(spark, data_dir, "tracker_raw", start_hourly_steps)[tables.HOURLY_STEPS].read().drop("batch_id")
 
 
+@query
 def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages and list the share that fails validation in each six-hour window."""
     return run_once(spark, data_dir, "tracker_raw", start_quarantine_rate)[tables.QUARANTINE_RATE].read()
