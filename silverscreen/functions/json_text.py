@@ -50,41 +50,41 @@ def list_length(text: Column, key: str) -> Column:
 
 
 def object_texts(text: Column, key: str) -> Column:
-    """The JSON text of each element of the list under `key`, null for elements that are not objects."""
-    texts = _member(text, key, ArrayType(StringType()))
-    values = F.coalesce(_member(text, key, ArrayType(VariantType())), F.array())
-    # Read as text, a string that holds an object looks like that object. The variant tells them apart.
-    return F.zip_with(texts, values, lambda raw, value: F.when(F.coalesce(F.to_json(value), raw).startswith("{"), raw))
+    """The JSON text of each element of the list under `key`, null for elements that are not objects.
 
+    The whole result is null if the text is not one valid JSON object.
+    """
+    only_objects = _fits(text, StructType().add(key, ArrayType(StructType())))
+    texts = F.when(only_objects, _member(text, key, ArrayType(StringType())))
+    return texts.when(is_object(text), _objects_among_strays(text, key))
 
-def member_types(text: Column, key: str) -> Column:
-    """For each object of the list under `key`, its keys and their JSON types, as one flat list of pairs."""
-
-    def members(value_type: DataType) -> Column:
-        as_map = MapType(StringType(), value_type)
-        one_by_one = F.transform(object_texts(text, key), lambda raw: F.from_json(raw, as_map, _OPTIONS))
-        return F.coalesce(_member(text, key, ArrayType(as_map)), one_by_one)
 
-    def describe(entry: Column, value: Column) -> Column:
-        return F.struct(entry["key"].alias("field_name"), _json_type(entry["value"], value).alias("json_type"))
+def members(object_text: Column) -> Column:
+    """The members of a valid JSON object as three parallel lists: `keys`, and their values as `texts` and `values`."""
+    values = F.map_values(F.from_json(object_text, MapType(StringType(), VariantType()), _OPTIONS))
 
-    def describe_all(texts: Column, values: Column) -> Column:
-        return F.array_distinct(F.zip_with(F.map_entries(texts), F.coalesce(F.map_values(values), F.array()), describe))
+    def as_lists(texts: Column) -> Column:
+        return F.struct(F.map_keys(texts).alias("keys"), F.map_values(texts).alias("texts"), values.alias("values"))
 
-    return F.flatten(F.array_compact(F.zip_with(members(StringType()), members(VariantType()), describe_all)))
+    return _computed_once(F.from_json(object_text, MapType(StringType(), StringType()), _OPTIONS), as_lists)
 
 
-def _json_type(raw: Column, value: Column) -> Column:
-    return (
-        F.when(raw.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(raw.startswith("{"), "object")
-        .when(raw.startswith("["), "array")
-        .when(raw.isin("true", "false"), "boolean")
-        .when(raw.rlike(r"^-?[0-9]+\z"), "integer")
-        .when(value.isNotNull() | raw.rlike(r"^-?[0-9][0-9.eE+-]*\z"), "decimal")
+def json_type(text: Column, value: Column) -> Column:
+    """The JSON type of one of the `members`. Only the text tells 5.0 from 5, and only the variant "5" from 5."""
+    looks_like = (
+        F.when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text.rlike(r"^-?[0-9]+\z"), "integer")
+        .when(text.rlike(r"^-?[0-9][0-9.eE+-]*\z"), "decimal")
         .otherwise("string")
     )
+    return F.when(text.isNull(), "null").when(F.schema_of_variant(value) == "STRING", "string").otherwise(looks_like)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Passing the value through a lambda evaluates it once, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
@@ -95,8 +95,7 @@ def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Colu
     item = StructType(list(schema)).add(_END, StringType())
     frame = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    # Passing the parse through a lambda evaluates it once, however often `read` refers to it.
-    return F.get(F.transform(F.array(F.from_json(framed, frame, _OPTIONS)), read), 0)
+    return _computed_once(F.from_json(framed, frame, _OPTIONS), read)
 
 
 def _is_complete(frame: Column) -> Column:
@@ -125,6 +124,13 @@ def _member(text: Column, key: str, data_type: DataType) -> Column:
     return F.from_json(text, StructType().add(key, data_type), _OPTIONS)[key]
 
 
+def _objects_among_strays(text: Column, key: str) -> Column:
+    texts = _member(text, key, ArrayType(StringType()))
+    values = F.coalesce(_member(text, key, ArrayType(VariantType())), F.array())
+    # Read as text, a string that holds an object looks like that object. The variant tells them apart.
+    return F.zip_with(texts, values, lambda raw, value: F.when(F.coalesce(F.to_json(value), raw).startswith("{"), raw))
+
+
 def _read_piecewise(text: Column, schema: StructType) -> Column:
     """Read a valid object member by member, so that a stray list element spoils nothing around it."""
 
@@ -134,7 +140,7 @@ def _read_piecewise(text: Column, schema: StructType) -> Column:
                 holds_object = _member(text, key, StructType()).isNotNull()
                 return _read_piecewise(F.when(holds_object, _member(text, key, StringType())), data_type)
             case ArrayType(elementType=StructType() as element):
-                return F.transform(object_texts(text, key), lambda raw: _read_piecewise(raw, element))
+                return F.transform(_objects_among_strays(text, key), lambda raw: _read_piecewise(raw, element))
 
     record = F.from_json(text, schema, _OPTIONS)
     for key in _nesting(schema).names:

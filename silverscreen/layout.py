@@ -15,7 +15,7 @@ MOVIE_BRONZE = TableSpec(
     f"{_LOAD}, {_MOVIES}, status string, document_key binary, file_name string, record_no bigint, p_ingestdate date",
     ("p_ingestdate",),
 )
-MOVIE_BRONZE_WIDE = TableSpec("movie_bronze_wide", f"{_LOAD}, {_MOVIES}, status string")
+MOVIE_BRONZE_WIDE = TableSpec("movie_bronze_wide", f"{_LOAD}, {_MOVIES}, status string", widens=True)
 CORRUPT_FILES = TableSpec("corrupt_files", "file_name string, modified_at timestamp, content string")
 REJECTED_LINES = TableSpec("rejected_lines", "line_id bigint, sent_at timestamp, value string, verdict string")
 

@@ -25,7 +25,7 @@ LONGEST_RUNTIME = 1000
 def estimate_budgets(bronze: DataFrame) -> tuple[DataFrame, dict]:
     """Predict every current movie's budget from its revenue, runtime, language and genres.
 
-    The model is a linear regression of the log budget, fitted on the training movies in one distributed pass.
+    The model is a ridge regression of the log budget, fitted on the training movies in one distributed pass.
     Returns the predictions, and the test error in log budget beside that of always predicting the training mean.
     """
     movies = written(_describe(current_documents(bronze)))
@@ -37,7 +37,7 @@ def estimate_budgets(bronze: DataFrame) -> tuple[DataFrame, dict]:
         hashed = HashingTF(inputCol="categories", outputCol="hashed", numFeatures=CATEGORY_FEATURES).transform(movies)
         inputs = ["has_revenue", "log_revenue", "has_runtime", "log_runtime", "hashed"]
         features = VectorAssembler(inputCols=inputs, outputCol="features").transform(hashed)
-        regression = LinearRegression(labelCol="log_budget", solver="normal", regParam=0.01, elasticNetParam=0.5)
+        regression = LinearRegression(labelCol="log_budget", solver="normal", regParam=0.01)
         scored = regression.fit(features.where(has_role(TRAIN))).transform(features)
     bounded = F.least(F.greatest(F.exp("prediction"), F.lit(BUDGET_FLOOR)), F.lit(INT_MAX))
     predicted = scored.select("id", "data_role", "known_budget", bounded.alias("predicted_budget"))

@@ -18,7 +18,7 @@ def repeat_counts() -> list[Column]:
     return [total("copies").alias("total_rows"), F.count("*").alias("distinct_rows")]
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Per key, the row that is greatest in `order`. Named aggregates over the key's rows add or replace columns."""
     payload = [name for name in rows.columns if name not in (*keys, *order, *aggregates)]
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]

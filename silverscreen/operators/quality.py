@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from silverscreen.operators.lineage import LOADED, NEW, QUARANTINED
 
@@ -46,12 +47,16 @@ def verdict_counts(rule: Column, prefix: str = "") -> list[Column]:
     return [F.count_if(condition).alias(prefix + name) for name, condition in conditions.items()]
 
 
+def has_value(rows: DataFrame, column: str) -> Column:
+    """Whether a column of the rows is neither null nor NaN, as `dropna` requires."""
+    can_be_nan = rows.schema[column].dataType in (FloatType(), DoubleType())
+    return F.isnotnull(column) & ~F.isnan(column) if can_be_nan else F.isnotnull(column)
+
+
 def complete_rows(counted: DataFrame, columns: Sequence[str]) -> Column:
-    """An aggregate over rows with a number of `copies`: how many have no null and no NaN in any of the columns."""
-    kinds = dict(counted.dtypes)
-    present = [F.col(name).isNotNull() for name in columns]
-    numbers = [~F.isnan(name) for name in columns if kinds[name] in ("float", "double")]
-    return total(F.when(reduce(and_, present + numbers), F.col("copies"))).alias("complete_rows")
+    """An aggregate over rows with a number of `copies`: how many have a value in every one of the columns."""
+    is_complete = reduce(and_, (has_value(counted, name) for name in columns))
+    return total(F.when(is_complete, F.col("copies"))).alias("complete_rows")
 
 
 def total(amount: Column | str) -> Column:

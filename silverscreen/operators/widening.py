@@ -1,10 +1,10 @@
-"""Schema evolution: types that hold both old and new values, and a table that grows into them."""
+"""Schema evolution: types that hold both old and new values, and appends that grow a table into them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from silverscreen.sources.tables import Table, TableSpec
+from silverscreen.sources.tables import Table
 
 
 def widen(old: DataType, new: DataType) -> DataType:
@@ -47,29 +47,19 @@ def only_adds_fields(old: DataType, wide: DataType) -> bool:
     return old == wide
 
 
-class WideningTable(Table):
-    """An unpartitioned table whose declared columns are only where it starts."""
-
-    def append_widening(self, rows: DataFrame) -> None:
-        """Append rows of any schema. Earlier rows are rewritten only if a field has to change its type."""
-        wide = widen(self.schema, rows.schema)
-        stored, narrow = self.read_files(), self.schema
-        self.schema = wide
-        try:
-            if only_adds_fields(narrow, wide):
-                if self.exists:
-                    self._register()
-                self.append(_widened(rows, wide))
-            else:
-                self.overwrite(_widened(stored, wide).unionByName(_widened(rows, wide)))
-        except Exception:
-            self.schema = narrow
-            raise
-
-    def _find_schema(self, spec: TableSpec) -> StructType:
-        if not self.exists:
-            return super()._find_schema(spec)
-        return self.spark.read.option("mergeSchema", True).parquet(*self.folders.values()).schema
+def append_widening(table: Table, rows: DataFrame) -> None:
+    """Append rows of any schema to a table that `widens`. Its rows are rewritten only if a field changes its type."""
+    stored, narrow, wide = table.read_files(), table.schema, widen(table.schema, rows.schema)
+    table.schema = wide
+    try:
+        if table.exists and only_adds_fields(narrow, wide):
+            table.register()
+            table.append(_widened(rows, wide))
+        else:
+            table.overwrite(_widened(stored, wide).unionByName(_widened(rows, wide)))
+    except Exception:
+        table.schema = narrow
+        raise
 
 
 def _widened(rows: DataFrame, wide: StructType) -> DataFrame:

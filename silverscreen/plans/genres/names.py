@@ -54,5 +54,6 @@ def genre_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(bronze: DataFrame) -> DataFrame:
     """The genre entries that have an id: the movie's `id`, `genre_id`, and the trimmed `name`, null if blank."""
-    entries = bronze.select("movies.id", F.inline("movies.genres").alias("genre_id", "name"))
+    # Unless the two fields are taken out first, Spark reads whole documents here.
+    entries = bronze.select("movies.id", "movies.genres").select("id", F.inline("genres").alias("genre_id", "name"))
     return entries.where(F.isnotnull("genre_id")).withColumn("name", trim_to_null(F.col("name")))

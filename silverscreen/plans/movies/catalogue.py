@@ -11,6 +11,7 @@ from silverscreen.operators.ordering import SLICE, slice_by_range, with_neighbou
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import cached
 
 HEADLINE_FIELDS = ("movies.title", "movies.budget", "movies.revenue", "movies.runtime", "movies.price")
 
@@ -37,7 +38,10 @@ def version_history(lines: DataFrame) -> DataFrame:
     """
     order = ["sent_at", "line_id"]
     updates = catalogue_updates(lines).select("id", *order, "document_key", F.struct(*HEADLINE_FIELDS).alias("fields"))
-    placed = with_neighbours(slice_by_range(updates, ["id", *order]), "id", order, F.col("document_key"))
+    # Slicing reads its input twice, first to sample it.
+    with cached(updates):
+        sliced = slice_by_range(updates, ["id", *order])
+    placed = with_neighbours(sliced, "id", order, F.col("document_key"))
     starts = placed.where(~F.col("document_key").eqNullSafe(F.col("previous"))).select(
         "id", SLICE, "sent_at", "fields", F.col("position").alias("line_no"), F.col("group_size").alias("lines")
     )

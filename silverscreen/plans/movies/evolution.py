@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from silverscreen.functions.json_text import is_object, object_texts
+from silverscreen.functions.json_text import object_texts
 from silverscreen.functions.movies import DOCUMENT, DOCUMENT_JSON, FILE_KEY
 from silverscreen.layout import MOVIE_BRONZE_WIDE
+from silverscreen.operators.columns import with_costly_column
 from silverscreen.operators.documents import DELIVERY_MARK
 from silverscreen.operators.lineage import stamp
-from silverscreen.operators.widening import WideningTable
+from silverscreen.operators.widening import append_widening
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
 from silverscreen.registry import query
-from silverscreen.session import using_settings
 from silverscreen.sources.inputs import input_path, read_input
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_landing
@@ -25,21 +25,16 @@ from silverscreen.staging import scratch_path
 _STORED_NAMES = dict(zip(DOCUMENT_JSON.names, DOCUMENT.names, strict=True))
 
 
-def wide_bronze(lake: Lakehouse) -> WideningTable:
-    """The bronze table that widens."""
-    return lake.open(MOVIE_BRONZE_WIDE, WideningTable)
-
-
 def ingest_inferred(lake: Lakehouse, landing_path: str, datasource: str = LANDING_SOURCE) -> DataFrame:
     """Append the landing files to the wide bronze table, with the fields and types that they turn out to have.
 
     Returns one row per field of the stored document: its type before and after, whether it was kept, added or
     widened, and how many rows now fill it.
     """
-    table = wide_bronze(lake)
+    table = lake[MOVIE_BRONZE_WIDE]
     before = table.schema["movies"].dataType
     documents = _read_inferred(read_landing(lake.spark, landing_path, DELIVERY_MARK), before)
-    table.append_widening(stamp(documents, datasource).select(*table.schema.names))
+    append_widening(table, stamp(documents, datasource).select(*table.schema.names))
     return _field_changes(table.read_files(), before, table.schema["movies"].dataType)
 
 
@@ -47,21 +42,22 @@ def ingest_inferred(lake: Lakehouse, landing_path: str, datasource: str = LANDIN
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the landing files, unknown fields and all, to a copy of bronze, and list how each field of it changed."""
     lake = Lakehouse.scratch(spark)
-    wide_bronze(lake).overwrite(read_input(spark, data_dir, "movie_bronze"))
+    lake[MOVIE_BRONZE_WIDE].overwrite(read_input(spark, data_dir, "movie_bronze"))
     return ingest_inferred(lake, input_path(data_dir, "movie_files"))
 
 
 def _read_inferred(landing: DataFrame, stored: StructType) -> DataFrame:
     """The delivered documents under a schema inferred from all of them, with the field names of the stored type."""
-    spark, content = landing.sparkSession, F.col("content")
+    spark = landing.sparkSession
     # One document per line can be split, so even a single huge delivery is inferred and parsed by many tasks.
     staged = scratch_path(spark)
-    texts = landing.where(is_object(content)).select(F.explode(object_texts(content, FILE_KEY)).alias("value"))
-    texts.fillna("").write.text(staged)
-    with using_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        inferred = spark.read.json(staged, dropFieldIfAllNull=True).schema
-        document = F.from_json("value", inferred).cast(_with_stored_names(inferred, stored, _STORED_NAMES))
-        return spark.read.text(staged).select(document.alias("movies"))
+    landing.select(F.explode(object_texts(F.col("content"), FILE_KEY)).alias("value")).fillna("").write.text(staged)
+    # JSON keys may differ only in case, which a session accepts only if it is case-sensitive.
+    inferring = spark.newSession()
+    inferring.conf.set("spark.sql.caseSensitive", "true")
+    inferred = inferring.read.json(staged, dropFieldIfAllNull=True).schema
+    document = F.from_json("value", inferred).cast(_with_stored_names(inferred, stored, _STORED_NAMES))
+    return with_costly_column(spark.read.text(staged), "movies", document).select("movies")
 
 
 def _with_stored_names(inferred: DataType, stored: DataType | None, known: Mapping[str, str]) -> DataType:

@@ -52,15 +52,11 @@ def genre_overlap(bronze: DataFrame) -> DataFrame:
     # Each genre is also paired with itself, which counts its movies in the same pass.
     from_first = F.slice("genres", F.col("index") + 1, F.size("genres"))
     paired = firsts.select("genre_a", F.explode(from_first).alias("genre_b"), "copies")
-    counts = written(paired.groupBy("genre_a", "genre_b").agg(F.sum("copies").alias("shared_movies")))
-    singles = counts.where(F.col("genre_a") == F.col("genre_b")).drop("genre_b")
+    counts = paired.groupBy("genre_a", "genre_b").agg(F.sum("copies").alias("shared_movies"))
+    own_count = F.max(F.when(F.col("genre_a") == F.col("genre_b"), F.col("shared_movies")))
+    sizes = {f"movies_{side}": own_count.over(Window.partitionBy(f"genre_{side}")) for side in ("a", "b")}
     overlap = F.col("shared_movies") / (F.col("movies_a") + F.col("movies_b") - F.col("shared_movies"))
-    return (
-        counts.where(F.col("genre_a") < F.col("genre_b"))
-        .join(singles.toDF("genre_a", "movies_a"), "genre_a")
-        .join(singles.toDF("genre_b", "movies_b"), "genre_b")
-        .select("genre_a", "genre_b", "shared_movies", "movies_a", "movies_b", overlap.alias("overlap"))
-    )
+    return counts.withColumns(sizes).where(F.col("genre_a") < F.col("genre_b")).withColumn("overlap", overlap)
 
 
 def floor_impact(bronze: DataFrame) -> DataFrame:

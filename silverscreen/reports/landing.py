@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverscreen.functions.json_text import is_object, list_length, member_types
+from silverscreen.functions.json_text import is_object, json_type, list_length, members, object_texts
 from silverscreen.functions.movies import DOCUMENT_JSON, FILE_KEY
-from silverscreen.layout import CORRUPT_FILES
+from silverscreen.layout import CORRUPT_FILES, MOVIE_BRONZE
 from silverscreen.operators.columns import with_costly_column
 from silverscreen.operators.documents import delivered_documents, is_delivery, unreadable_files, with_id
+from silverscreen.operators.lineage import LOADED, NEW, QUARANTINED
+from silverscreen.plans.movies.ingest import ingest_files
+from silverscreen.plans.movies.silver import write_back_status
 from silverscreen.registry import query
-from silverscreen.sources.inputs import read_for_parsing, read_movie_bronze
+from silverscreen.sources.inputs import input_path, read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.sources.tables import Table
 
 
 def audit_files(lake: Lakehouse, landing: DataFrame) -> DataFrame:
@@ -29,12 +33,17 @@ def audit_files(lake: Lakehouse, landing: DataFrame) -> DataFrame:
 
 def schema_drift(landing: DataFrame) -> DataFrame:
     """Every key and JSON type that occurs in a delivered document: how often, since when, and whether it is known."""
-    content = F.col("content")
-    members = F.when(is_object(content), member_types(content, FILE_KEY))
+    origin = ["file_name", "modified_at"]
+    documents = F.explode(object_texts(F.col("content"), FILE_KEY)).alias("document")
+    # Of a key that an object repeats only the last value counts, as in a load.
+    is_last = F.array_position(F.reverse("keys"), F.col("field_name")) + F.col("index") == F.size("keys")
     return (
         landing.where(is_delivery())
-        .select("file_name", "modified_at", F.inline(members))
-        .groupBy("field_name", "json_type")
+        .select(*origin, documents)
+        .select(*origin, F.inline(F.array(members(F.col("document")))))
+        .select("*", F.posexplode("keys").alias("index", "field_name"))
+        .where(is_last)
+        .groupBy("field_name", json_type(F.get("texts", "index"), F.get("values", "index")).alias("json_type"))
         .agg(
             F.count("*").alias("document_count"),
             F.count_distinct("file_name").alias("file_count"),
@@ -67,12 +76,37 @@ def refresh_diff(bronze: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+def file_yield(bronze: Table) -> DataFrame:
+    """Per delivered file, its bronze rows by status, and the documents that no file before it by name had brought."""
+    return bronze.spark.sql(f"""
+        WITH received AS (
+            SELECT file_name, count(*) AS records, count_if(status = '{LOADED}') AS loaded,
+                   count_if(status = '{QUARANTINED}') AS quarantined, count_if(status = '{NEW}') AS undecided
+            FROM {bronze.name} WHERE file_name IS NOT NULL GROUP BY file_name
+        ), introduced AS (
+            SELECT file_name, count(*) AS first_seen
+            FROM (SELECT min(file_name) AS file_name FROM {bronze.name} GROUP BY document_key)
+            GROUP BY file_name
+        )
+        SELECT received.*, coalesce(first_seen, 0) AS first_seen FROM received LEFT JOIN introduced USING (file_name)
+    """)
+
+
 @query
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every landing file, so that skipped, broken and empty deliveries are noticed."""
     return audit_files(Lakehouse.scratch(spark), read_for_parsing(spark, data_dir, "movie_files"))
 
 
+@query
+def landing_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the outcome of a load back to the files, to find the deliveries that bring bad rows or nothing new."""
+    lake = Lakehouse.scratch(spark)
+    ingest_files(lake, input_path(data_dir, "movie_files"))
+    write_back_status(lake)
+    return file_yield(lake[MOVIE_BRONZE])
+
+
 @query
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types that the delivered documents really have, and when each first appeared."""

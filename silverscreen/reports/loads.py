@@ -7,10 +7,11 @@ from silverscreen.functions.movies import BUDGET_FLOOR, int_budget, movie_id, mo
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.ordering import number_rows
-from silverscreen.operators.quality import complete_rows, status_after, verdict_counts
+from silverscreen.operators.quality import complete_rows, has_value, status_after, verdict_counts
 from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_rows
 from silverscreen.plans.movies.silver import SILVER_COLUMNS, typed_movies
 from silverscreen.registry import query
+from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import read_movie_bronze
 from silverscreen.staging import cached
 
@@ -30,6 +31,17 @@ def load_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def missing_fields(bronze: DataFrame) -> DataFrame:
+    """The new rows and their distinct documents, by the silver columns that they leave null or NaN.
+
+    The complete rows are those under the empty text.
+    """
+    movies = typed_movies(in_status(bronze, NEW))
+    gaps = F.concat_ws(",", *(F.when(~has_value(movies, name), name) for name in SILVER_COLUMNS))
+    documents = count_copies(movies.select("document_key", gaps.alias("missing_fields")))
+    return documents.groupBy("missing_fields").agg(*repeat_counts())
+
+
 def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per ingest date, the bronze rows and what becomes of them. A document is booked on the day it first came."""
     dated = bronze.select(F.col("p_ingestdate").alias("ingest_date"), "document_key", runtime_is_valid().alias("valid"))
@@ -91,6 +103,12 @@ def movie_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_counts(read_movie_bronze(spark, data_dir))
 
 
+@query
+def movie_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the gap between all new rows and the complete ones: which fields are missing together, how often."""
+    return missing_fields(read_movie_bronze(spark, data_dir))
+
+
 @query
 def movie_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each day's bronze rows as clean, quarantined, undetermined or repeats."""
@@ -118,5 +136,9 @@ def silver_sorted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     new = in_status(read_movie_bronze(spark, data_dir), NEW)
     with cached(new.select(movie_id(), movie_title(), int_budget().alias("budget"), "document_key").distinct()) as rows:
-        budgets = sorted_listing(rows.where(F.isnotnull("budget"))).select(*listed("budget"))
-        return budgets.unionByName(sorted_listing(rows, descending=True).select(*listed("language")))
+        budgets, languages = in_parallel(
+            spark,
+            lambda: sorted_listing(rows.where(F.isnotnull("budget"))),
+            lambda: sorted_listing(rows, descending=True),
+        )
+    return budgets.select(*listed("budget")).unionByName(languages.select(*listed("language")))

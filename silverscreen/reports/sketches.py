@@ -61,8 +61,10 @@ def frequent_movies(bronze: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
     candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
+    # Grouping by a constant gives no row for an empty table, where a global aggregate would have no sketch to read.
     return (
-        groups.agg(candidates.alias("candidates"), F.sum("rows").alias("total_rows"))
+        groups.groupBy(F.lit("all"))
+        .agg(candidates.alias("candidates"), F.sum("rows").alias("total_rows"))
         .select(F.inline("candidates").alias("id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
     )

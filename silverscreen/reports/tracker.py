@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import SECONDS_PER_DAY, hour_number
+from silverscreen.operators.dedup import count_copies
+from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
+from silverscreen.operators.quality import total
 from silverscreen.operators.readings import devices_by_user, has_device, parse_readings
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_input
@@ -48,6 +51,34 @@ def lookup_problems(users: DataFrame, bronze: DataFrame) -> DataFrame:
     return audited.fillna({"waiting_readings": 0}).withColumnRenamed("device_text", "user_id")
 
 
+def reconcile_messages(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """Per ingest day, the messages that are clean, repairable or stranded, and the silver rows that they give.
+
+    Silver gets more rows than the first two together if the lookup has several rows for a user.
+    """
+    clean, copies, lookup_rows = F.col("clean"), F.col("copies"), F.col("lookup_rows")
+    user_id = F.when(~has_device(), F.col("device_text")).alias("device_text")
+    senders = count_copies(parse_readings(bronze).select("p_ingestdate", has_device().alias("clean"), user_id))
+    return (
+        look_up(senders, devices_by_user(users), ["device_text"])
+        .groupBy("p_ingestdate")
+        .agg(
+            F.sum(copies).alias("messages"),
+            total(F.when(clean, copies)).alias("clean"),
+            total(F.when(lookup_rows.isNotNull(), copies)).alias("repairable"),
+            total(F.when(~clean & lookup_rows.isNull(), copies)).alias("stranded"),
+            total(F.when(clean, copies).otherwise(copies * lookup_rows)).alias("silver_rows"),
+        )
+    )
+
+
+@query
+def tracker_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for each day's tracker messages as clean, repairable or stranded, and say how many rows silver gets."""
+    bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
+    return reconcile_messages(bronze, read_input(spark, data_dir, "tracker_users"))
+
+
 @query
 def tracker_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per hub and day how many tracker messages are unreadable, lack a device, are wrong or come late."""

@@ -1,7 +1,5 @@
 """The input tables: `<name>.parquet`, a file or a folder, under one data folder."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen.functions.movies import DOCUMENT
@@ -52,8 +50,15 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
+def scan_leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet data is so small that Spark would read it with less than two thirds of the cores."""
+    return 1.5 * size_in_bytes(spark, path) / SCAN_TASK_BYTES < spark.sparkContext.defaultParallelism
+
+
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
-    """Share out the rows read from `path` if its scan would leave most cores idle. A large input is not shuffled."""
-    size = size_in_bytes(rows.sparkSession, path)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // PARSE_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / SCAN_TASK_BYTES) else rows
+    """Share out the rows of a small input, which take far longer to parse than to read. Others aren't shuffled."""
+    spark = rows.sparkSession
+    if not scan_leaves_cores_idle(spark, path):
+        return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size_in_bytes(spark, path) // PARSE_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -1,9 +1,8 @@
 """The one place that says where tables live."""
 
 import uuid
-from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from silverscreen.sources.catalog import create_database, register_table
@@ -11,8 +10,6 @@ from silverscreen.sources.folders import qualified
 from silverscreen.sources.tables import Table, TableSpec
 from silverscreen.staging import shared_folder
 
-AnyTable = TypeVar("AnyTable", bound=Table)
-
 
 class Lakehouse:
     """A root folder with one subfolder per table, and the catalog database in which they are registered."""
@@ -33,13 +30,13 @@ class Lakehouse:
         return cls(spark, f"{shared_folder(spark)}/{name}", name)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        """The table that `spec` declares."""
-        return self.open(spec, Table)
+        """Short for `open`."""
+        return self.open(spec)
 
-    def open(self, spec: TableSpec, kind: type[AnyTable]) -> AnyTable:
-        """The table that `spec` declares, for a table of a special kind."""
+    def open(self, spec: TableSpec) -> Table:
+        """The table that `spec` declares. If it has been written, this also registers it."""
         if spec not in self._tables:
-            self._tables[spec] = kind(self.spark, spec, self.path(spec.name), self.database)
+            self._tables[spec] = Table(self.spark, spec, self.path(spec.name), self.database)
         return self._tables[spec]
 
     def attach(self, name: str, path: str, columns: str) -> str:
@@ -48,6 +45,15 @@ class Lakehouse:
         register_table(self.spark, table, StructType.fromDDL(columns), qualified(self.spark, path))
         return table
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which the open tables go by their plain names."""
+        current = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(current)
+
     def path(self, name: str) -> str:
         """The folder `name` under the root."""
         return f"{self.root}/{name}"

@@ -26,11 +26,15 @@ from silverscreen.sources.folders import find_partitions, find_paths, qualified,
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the columns it is partitioned by, which come last."""
+    """A table's name, its columns as DDL, and the columns it is partitioned by, which come last.
+
+    If the table `widens`, the columns are only where it starts, and its files say what it has grown into.
+    """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    widens: bool = False
 
 
 class Table:
@@ -48,7 +52,7 @@ class Table:
         self._find_folders()
         self.schema = self._find_schema(spec)
         if self.exists:
-            self._register()
+            self.register()
 
     @property
     def exists(self) -> bool:
@@ -79,7 +83,7 @@ class Table:
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace all rows, and register the table on the folder that was written."""
         self._full_snapshot, self.folders = self._write_snapshot(rows, "full", regroup)
-        self._register()
+        self.register()
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that `rows` has rows for, all or none. The files of the others stay in use."""
@@ -97,10 +101,17 @@ class Table:
         if not self.exists:
             self.overwrite(rows, regroup)
             return
+        self._refuse_if_stale()
         regrouped(self._conform(rows), self.partition_by if regroup else ()).write.insertInto(self.name)
         self._appends += 1
         self.folders = find_partitions(self.spark, self._full_snapshot, self.partition_by) | self.folders
 
+    def register(self) -> None:
+        """Drop the table's name and create it again, with its present schema and folders."""
+        catalog.register_table(self.spark, self.name, self.schema, self._full_snapshot, self.partition_by)
+        if self.partition_by:
+            catalog.add_partitions(self.spark, self.name, self.partition_by, self.folders)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Nothing here deletes them; that is left to a retention job."""
         pattern = "/".join([self.path, "snapshot=*", *(f"{name}=*" for name in self.partition_by)])
@@ -117,6 +128,8 @@ class Table:
         return selected
 
     def _find_schema(self, spec: TableSpec) -> StructType:
+        if spec.widens and self.exists:
+            return self.spark.read.option("mergeSchema", True).parquet(self._full_snapshot).schema
         return StructType.fromDDL(spec.columns)
 
     def _find_folders(self) -> None:
@@ -134,15 +147,21 @@ class Table:
                     return
 
     def _write_snapshot(self, rows: DataFrame, kind: str, regroup: bool) -> tuple[str, dict[Partition, str]]:
-        self._last_number += 1
-        snapshot = f"{self.path}/snapshot={self._last_number:06d}-{kind}"
-        write_folder(self._conform(rows), snapshot, self.partition_by, mode="errorifexists", regroup=regroup)
+        self._refuse_if_stale()
+        snapshot = self._next_snapshot(kind)
+        try:
+            write_folder(self._conform(rows), snapshot, self.partition_by, mode="errorifexists", regroup=regroup)
+        finally:
+            # A failed write uses up its number too, if it got as far as creating the folder.
+            self._last_number += bool(find_paths(self.spark, snapshot))
         return snapshot, find_partitions(self.spark, snapshot, self.partition_by)
 
-    def _register(self) -> None:
-        catalog.register_table(self.spark, self.name, self.schema, self._full_snapshot, self.partition_by)
-        if self.partition_by:
-            catalog.add_partitions(self.spark, self.name, self.partition_by, self.folders)
+    def _next_snapshot(self, kind: str) -> str:
+        return f"{self.path}/snapshot={self._last_number + 1:06d}-{kind}"
+
+    def _refuse_if_stale(self) -> None:
+        if find_paths(self.spark, self._next_snapshot("*")):
+            raise RuntimeError(f"another writer has changed {self.name} since it was opened; open it again")
 
 
 def _snapshot_number(folder: str) -> int:

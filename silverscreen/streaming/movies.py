@@ -86,31 +86,48 @@ def start_catalogue_upsert(lake: Lakehouse, lines: DataFrame, pace: Pace = CATCH
     return start_stream(lake, "catalogue_upsert", catalogue_updates(lines).drop("document_key"), write, pace)
 
 
+def ingested_elements(lake: Lakehouse) -> DataFrame:
+    """What the file ingest has stored so far: each element with its file and its place in it."""
+    element_no = F.col("record_no").cast("int").alias("element_no")
+    fields = ["movies.id", "movies.title", "movies.budget", "movies.runtime"]
+    bronze = lake[tables.FILE_BRONZE].read()
+    return bronze.select("file_name", element_no, *fields, "datasource", "status", "ingesttime")
+
+
+def loaded_movies(lake: Lakehouse) -> DataFrame:
+    """What the silver load has stored so far."""
+    return lake[tables.MOVIE_SILVER].read().select("movie_id", "title", "budget", "revenue", "runtime", "repaired")
+
+
+def loaded_bridge(lake: Lakehouse) -> DataFrame:
+    """What the bridge load has stored so far."""
+    return lake[tables.MOVIE_GENRE].read().select(*BRIDGE_COLUMNS)
+
+
+def latest_movies(lake: Lakehouse) -> DataFrame:
+    """What the catalogue upsert has stored so far."""
+    return lake[tables.LATEST_MOVIES].read().select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")
+
+
 @query
 def stream_movie_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing files into bronze, and list each element with its file and its place in it."""
-    bronze = run_once(spark, data_dir, "movie_files", start_file_ingest)[tables.FILE_BRONZE]
-    element_no = F.col("record_no").cast("int").alias("element_no")
-    fields = ["movies.id", "movies.title", "movies.budget", "movies.runtime"]
-    return bronze.read().select("file_name", element_no, *fields, "datasource", "status", "ingesttime")
+    return ingested_elements(run_once(spark, data_dir, "movie_files", start_file_ingest))
 
 
 @query
 def stream_movie_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the standing bronze table into movie silver, and list it."""
-    silver = run_once(spark, data_dir, "movie_bronze", start_silver_load, spread=False)[tables.MOVIE_SILVER]
-    return silver.read().select("movie_id", "title", "budget", "revenue", "runtime", "repaired")
+    return loaded_movies(run_once(spark, data_dir, "movie_bronze", start_silver_load, spread=False))
 
 
 @query
 def stream_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update feed into the bridge between movies and genres, and list it."""
-    bridge = run_once(spark, data_dir, "movie_lines", start_bridge_load)[tables.MOVIE_GENRE]
-    return bridge.read().select(*BRIDGE_COLUMNS)
+    return loaded_bridge(run_once(spark, data_dir, "movie_lines", start_bridge_load))
 
 
 @query
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the update feed into a table of each movie's latest document, and list it."""
-    movies = run_once(spark, data_dir, "movie_lines", start_catalogue_upsert)[tables.LATEST_MOVIES]
-    return movies.read().select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")
+    return latest_movies(run_once(spark, data_dir, "movie_lines", start_catalogue_upsert))

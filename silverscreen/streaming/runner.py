@@ -51,7 +51,13 @@ def start_stream(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Pass the rows of each batch, and its id, to `write_batch`. The progress is kept under the lakehouse's root."""
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stream with state turns this off, but the writers need it to split hot keys and partitions.
+        with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_adaptively)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     sizing = {"spark.sql.shuffle.partitions": str(pace.partitions)} if pace.partitions else {}
     with using_settings(lake.spark, STATE_SETTINGS | sizing):

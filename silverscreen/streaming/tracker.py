@@ -27,17 +27,14 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
 
     A message that sends a user id is repaired if that user has exactly one device.
     """
+    route = F.when(has_device(), CLEAN).when(F.isnotnull("only_device"), REPAIRED).otherwise(QUARANTINED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_readings(batch).drop("reading").withColumn("value", F.when(~has_device(), F.col("value")))
-        with cached(parsed) as readings:
-            clean = readings.where(has_device()).withColumn("route", F.lit(CLEAN))
-            found = look_up(readings.where(~has_device()), devices_by_user(users), ["device_text"])
-            looked_up = found.withColumn("device_id", F.col("only_device")).select(*readings.columns)
-            repaired = looked_up.where(has_device()).withColumn("route", F.lit(REPAIRED))
-            quarantined = looked_up.where(~has_device()).withColumn("route", F.lit(QUARANTINED))
-            append_batch(lake[tables.TRACKER_SILVER], clean.unionByName(repaired), batch_id)
-            append_batch(lake[tables.TRACKER_QUARANTINE], quarantined, batch_id)
+        found = look_up(parsed, devices_by_user(users), ["device_text"])
+        with cached(found.withColumns({"route": route, "device_id": F.coalesce("device_id", "only_device")})) as routed:
+            append_batch(lake[tables.TRACKER_SILVER], routed.where(has_device()), batch_id)
+            append_batch(lake[tables.TRACKER_QUARANTINE], routed.where(~has_device()), batch_id)
 
     unseen = first_per_key(messages.select("message_id", "value"), ["message_id"])
     return start_stream(lake, "reading_load", unseen, write, pace)
@@ -90,23 +87,37 @@ def start_quarantine_rate(
     return start_stream(lake, "quarantine_rate", rates, lambda windows, _: table.overwrite(windows), pace, "complete")
 
 
+def routed_messages(lake: Lakehouse) -> DataFrame:
+    """What the reading load has stored so far, in silver and in quarantine together."""
+    silver, quarantine = lake[tables.TRACKER_SILVER].read(), lake[tables.TRACKER_QUARANTINE].read()
+    routed = silver.unionByName(quarantine, allowMissingColumns=True)
+    return routed.select("message_id", "route", "device_id", "steps", "eventtime", "p_eventdate")
+
+
+def hourly_steps(lake: Lakehouse) -> DataFrame:
+    """The hourly totals so far."""
+    return lake[tables.HOURLY_STEPS].read().drop("batch_id")
+
+
+def quarantine_rates(lake: Lakehouse) -> DataFrame:
+    """The share of failing messages in each window so far."""
+    return lake[tables.QUARANTINE_RATE].read()
+
+
 @query
 def stream_tracker_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages into silver and quarantine, and list each message with its route."""
     start = partial(start_reading_load, users=read_input(spark, data_dir, "tracker_users"))
-    lake = run_once(spark, data_dir, "tracker_raw", start, spread=False)
-    silver, quarantine = lake[tables.TRACKER_SILVER].read(), lake[tables.TRACKER_QUARANTINE].read()
-    routed = silver.unionByName(quarantine, allowMissingColumns=True)
-    return routed.select("message_id", "route", "device_id", "steps", "eventtime", "p_eventdate")
+    return routed_messages(run_once(spark, data_dir, "tracker_raw", start, spread=False))
 
 
 @query
 def stream_tracker_hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages into hourly totals of readings, devices and steps, and list them."""
-    return run_once(spark, data_dir, "tracker_raw", start_hourly_steps)[tables.HOURLY_STEPS].read().drop("batch_id")
+    return hourly_steps(run_once(spark, data_dir, "tracker_raw", start_hourly_steps))
 
 
 @query
 def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages and list the share that fails validation in each six-hour window."""
-    return run_once(spark, data_dir, "tracker_raw", start_quarantine_rate)[tables.QUARANTINE_RATE].read()
+    return quarantine_rates(run_once(spark, data_dir, "tracker_raw", start_quarantine_rate))
