@@ -21,9 +21,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def sql_rows(statement: str, data_dir: str) -> list[dict]:
-    """The rows of a statement that may use the shared relations."""
-    return run_sql(with_shared_relations(statement), data_dir).to_pylist()
+def run_statement(statement: str, data_dir: str) -> pa.Table:
+    """Run a statement that may use the shared relations."""
+    return run_sql(with_shared_relations(statement), data_dir)
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
