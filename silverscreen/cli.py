@@ -20,19 +20,32 @@ from silverscreen.plans.tracker.silver import load_silver
 from silverscreen.registry import all_queries
 from silverscreen.session import build_session
 from silverscreen.sources.folders import read_folder, write_folder
-from silverscreen.sources.inputs import SCHEMAS
+from silverscreen.sources.inputs import SCHEMAS, stream_input
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_lines, stream_landing
 from silverscreen.sources.tables import TableSpec
 from silverscreen.streaming import tables as stream_tables
-from silverscreen.streaming.movies import start_file_ingest
-from silverscreen.streaming.runner import Pace
+from silverscreen.streaming.movies import (
+    ingested_documents,
+    start_bridge_load,
+    start_catalogue_upsert,
+    start_file_ingest,
+    start_silver_load,
+)
+from silverscreen.streaming.runner import Pace, await_all
+from silverscreen.streaming.tracker import start_hourly_steps, start_quarantine_rate, start_reading_load
 
 _OPTIONS = {
-    "landing": f"the folder of delivered JSON files; those with {DELIVERY_MARK} in their name are read",
-    "lines": "a file or folder with one JSON record per line",
-    "datasource": "the name of the supplier, stamped on every bronze row",
-    "users": "the Parquet table that maps user_id to device_id",
+    "--root": {"required": True, "help": "the folder that holds the tables"},
+    "--database": {"default": "silverscreen", "help": "where the tables are registered"},
+    "--landing": {"required": True, "help": f"the folder of delivered files; those named *{DELIVERY_MARK}* are read"},
+    "--lines": {"required": True, "help": "a file or folder with one JSON record per line"},
+    "--data": {"required": True, "help": "the folder that holds the input tables"},
+    "--users": {"required": True, "help": "the Parquet table that maps user_id to device_id"},
+    "--datasource": {"required": True, "help": "the name of the supplier, stamped on every bronze row"},
+    "--run-number": {"required": True, "type": int, "help": "marks the rows that this run adds"},
+    "--interval": {"help": "keep running and look for more this often, for example '1 minute'"},
+    "statement": {"help": "an SQL statement that uses the tables' plain names"},
 }
 
 
@@ -60,9 +73,18 @@ def build_movie_gold(lake: Lakehouse, _: argparse.Namespace) -> None:
 
 
 def watch_landing(lake: Lakehouse, args: argparse.Namespace) -> None:
-    """Ingest the landing files that have not been seen yet."""
-    landing = stream_landing(lake.spark, args.landing, DELIVERY_MARK)
-    start_file_ingest(lake, landing, args.datasource, Pace(args.interval)).awaitTermination()
+    """Stream the landing files that have not been seen yet into bronze, and from there into movie silver."""
+    pace = Pace(args.interval)
+    ingest = start_file_ingest(lake, stream_landing(lake.spark, args.landing, DELIVERY_MARK), args.datasource, pace)
+    if not pace.interval:
+        ingest.awaitTermination()
+    await_all([ingest, start_silver_load(lake, ingested_documents(lake), pace)])
+
+
+def watch_feed(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Stream the input movie_lines into each movie's latest document and the bridge to genres."""
+    lines, pace = stream_input(lake.spark, args.data, "movie_lines"), Pace(args.interval)
+    await_all([start_catalogue_upsert(lake, lines, pace), start_bridge_load(lake, lines, pace)])
 
 
 def ingest_tracker(lake: Lakehouse, args: argparse.Namespace) -> None:
@@ -81,6 +103,13 @@ def build_tracker_gold(lake: Lakehouse, args: argparse.Namespace) -> None:
     build_daily_steps(lake, lake[layout.TRACKER_BRONZE].read_files(), _users(lake, args))
 
 
+def watch_tracker(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Stream the input tracker_raw into silver, hourly totals and the share of failing messages."""
+    messages, pace = stream_input(lake.spark, args.data, "tracker_raw"), Pace(args.interval)
+    load = start_reading_load(lake, messages, _users(lake, args), pace)
+    await_all([load, start_hourly_steps(lake, messages, pace), start_quarantine_rate(lake, messages, pace=pace)])
+
+
 def sql(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """Register all tables and run an SQL statement on them."""
     for spec in (*vars(layout).values(), *vars(stream_tables).values()):
@@ -96,28 +125,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_job(job: Callable, *options: str) -> argparse.ArgumentParser:
+    def add_job(job: Callable, *options: str) -> None:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("--root", required=True, help="the folder that holds the tables")
-        command.add_argument("--database", default="silverscreen", help="where they are registered")
-        for option in options:
-            command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
-        return command
-
-    add_job(refresh_movies, "landing", "datasource")
-    add_job(ingest_feed, "lines", "datasource")
-    add_job(load_movies).add_argument("--run-number", type=int, required=True, help="marks the rows that are added")
+        for option in ("--root", "--database", *options):
+            command.add_argument(option, **_OPTIONS[option])
+
+    add_job(refresh_movies, "--landing", "--datasource")
+    add_job(ingest_feed, "--lines", "--datasource")
+    add_job(load_movies, "--run-number")
     add_job(build_movie_gold)
-    add_job(watch_landing, "landing", "datasource").add_argument("--interval", help="keep running, e.g. '1 minute'")
-    add_job(ingest_tracker, "lines", "datasource")
-    add_job(load_tracker, "users")
-    add_job(build_tracker_gold, "users")
-    add_job(sql).add_argument("statement")
+    add_job(ingest_tracker, "--lines", "--datasource")
+    add_job(load_tracker, "--users")
+    add_job(build_tracker_gold, "--users")
+    add_job(watch_landing, "--landing", "--datasource", "--interval")
+    add_job(watch_feed, "--data", "--interval")
+    add_job(watch_tracker, "--data", "--users", "--interval")
+    add_job(sql, "statement")
     commands.add_parser("queries", help="List the ready-made queries.")
     run_query = commands.add_parser("query", help="Run a ready-made query. It changes no standing table.")
     run_query.add_argument("name", choices=all_queries(), metavar="NAME")
-    run_query.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run_query.add_argument("--data", **_OPTIONS["--data"])
     return parser
 
 

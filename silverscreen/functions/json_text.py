@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
+from silverscreen.functions.sharing import computed_once
+
 _END = "_end_of_text"
 _ERROR = "_parse_error"
 _OPTIONS = {
@@ -66,7 +68,7 @@ def members(object_text: Column) -> Column:
     def as_lists(texts: Column) -> Column:
         return F.struct(F.map_keys(texts).alias("keys"), F.map_values(texts).alias("texts"), values.alias("values"))
 
-    return _computed_once(F.from_json(object_text, MapType(StringType(), StringType()), _OPTIONS), as_lists)
+    return computed_once(F.from_json(object_text, MapType(StringType(), StringType()), _OPTIONS), as_lists)
 
 
 def json_type(text: Column, value: Column) -> Column:
@@ -82,11 +84,6 @@ def json_type(text: Column, value: Column) -> Column:
     return F.when(text.isNull(), "null").when(F.schema_of_variant(value) == "STRING", "string").otherwise(looks_like)
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. Passing the value through a lambda evaluates it once, however often `use` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
     """Parse the text as the first of two `items`, the second being an end marker, and `read` the result.
 
@@ -95,7 +92,7 @@ def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Colu
     item = StructType(list(schema)).add(_END, StringType())
     frame = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
     framed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    return _computed_once(F.from_json(framed, frame, _OPTIONS), read)
+    return computed_once(F.from_json(framed, frame, _OPTIONS), read)
 
 
 def _is_complete(frame: Column) -> Column:

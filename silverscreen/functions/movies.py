@@ -90,9 +90,19 @@ def int_budget() -> Column:
     return to_int(F.col("movies.budget"))
 
 
+def int_runtime() -> Column:
+    """The runtime as silver stores it."""
+    return to_int(F.col("movies.runtime"))
+
+
+def runtime_rule(runtime: Column) -> Column:
+    """A runtime is not negative."""
+    return runtime >= 0
+
+
 def runtime_is_valid() -> Column:
-    """The runtime rule: not negative. Null if the runtime is missing or doesn't fit 32 bits."""
-    return to_int(F.col("movies.runtime")) >= 0
+    """Whether the document meets the runtime rule. Null if its runtime is missing or doesn't fit 32 bits."""
+    return runtime_rule(int_runtime())
 
 
 def budget_is_valid() -> Column:

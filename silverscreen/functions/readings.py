@@ -30,10 +30,9 @@ def sent_reading() -> Column:
     return parse_object(F.col("value"), READING_JSON)
 
 
-@cache
-def names_a_device() -> Column:
-    """Whether the reading in a message's `value` has a device number. This reads no other field."""
-    reading = parse_object(F.col("value"), StructType([READING_JSON["device_id"]]))
+def names_a_device(message: Column) -> Column:
+    """Whether the reading in a message's text has a device number. This reads no other field."""
+    reading = parse_object(message, StructType([READING_JSON["device_id"]]))
     return device_number(reading["device_id"]).isNotNull()
 
 

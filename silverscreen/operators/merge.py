@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.operators.joins import look_up
-from silverscreen.sources.catalog import Partition
-from silverscreen.sources.folders import regrouped, size_in_bytes
+from silverscreen.sources.folders import Partition, regrouped, size_in_bytes
 from silverscreen.sources.tables import Table
 from silverscreen.staging import cached
 

@@ -1,11 +1,18 @@
-"""Writing the outcome of a load back to bronze, without shuffling the payloads."""
+"""Writing the outcome of a load back to bronze.
+
+The outcome follows from the payload alone, so a new row needs no join to learn its status. Of the older rows only
+those are looked up that a new copy overrules. They are usually few, and bronze is rewritten without a shuffle.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from silverscreen.operators.columns import with_costly_column
+from silverscreen.functions.sharing import computed_once
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import NEW
+from silverscreen.operators.quality import status_after
 from silverscreen.sources.tables import Table
 from silverscreen.staging import written
 
@@ -14,42 +21,55 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def merge_outcomes(
-    bronze: Table, key: Column, outcome: Column, decidable: Column, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+    bronze: Table,
+    key: Column,
+    subject: Column,
+    rule: Callable[[Column], Column],
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> None:
-    """Give each new, decidable row the status `outcome`, and with it every other copy of its payload.
+    """Mark each new row loaded or quarantined by `rule(subject)`, and with it every other copy of its payload.
 
-    `key` is a digest of the payload, and `outcome` and `decidable` follow from the payload alone. So a new row needs
-    no join to learn its status, and of the older rows only those are looked up that a new copy overrules. The
-    partitions with such rows are rewritten, all or none.
+    `key` is a digest of the payload, and `subject` the part of it that the rule judges. Rows whose subject is null
+    stay as they are. Only partitions in which a status changes are rewritten, all or none.
     """
-    is_new = F.col("status") == NEW
-    labels = {"_key": key, "_partition": bronze.partition_of_row()}
-    candidates = bronze.read_files().where(decidable).withColumns(labels)
-    kinds = candidates.select("_partition", is_new).distinct().collect()
-    changed = {tuple(partition) for partition, has_new_rows in kinds if has_new_rows}
-    if not changed:
-        return
+    labels = {"_key": key, "_subject": subject, "_partition": bronze.partition_of_row()}
+    outcome, is_new = status_after(rule(F.col("_subject"))), F.col("status") == NEW
+    is_waiting = is_new & F.isnotnull("_subject")
 
     def rewrite(rows: DataFrame, takes_outcome: Column, regroup: bool) -> None:
-        status = F.when(decidable & takes_outcome, outcome).otherwise(F.col("status"))
+        status = F.when(takes_outcome, outcome).otherwise(F.col("status"))
         bronze.replace_partitions(rows.withColumn("status", status), regroup)
 
-    if all(has_new_rows for _, has_new_rows in kinds):
-        rewrite(bronze.read_files(changed), is_new, regroup=False)
+    everything = bronze.read_files().withColumns(labels)
+    changed = bronze.partitions_of(everything.where(is_waiting))
+    if not changed:
+        return
+    if everything.where(~is_new).isEmpty():
+        rewrite(bronze.read_files(changed).withColumns(labels), is_waiting, regroup=False)
         return
 
-    found = Observation()
-    extent = F.count("*").alias("keys"), F.collect_set("_partition").alias("partitions")
-    overruled = written(_overruled(candidates, outcome).observe(found, *extent)).withColumn("_overruled", F.lit(True))
-    is_small = found.get["keys"] <= max_broadcast_keys
-    rows = bronze.read_files(changed | set(map(tuple, found.get["partitions"]))).withColumns(labels)
-    marked = look_up(rows, F.broadcast(overruled) if is_small else overruled, list(labels))
-    rewrite(marked, is_new | F.isnotnull("_overruled"), regroup=not is_small)
+    extent = Observation()
+    measures = F.count("*").alias("keys"), F.collect_set("_partition").alias("partitions")
+    overruled = written(_overruled(everything, outcome).observe(extent, *measures)).withColumn("_found", F.lit(True))
+    is_small = extent.get["keys"] <= max_broadcast_keys
+    affected = bronze.read_files(changed | set(map(tuple, extent.get["partitions"]))).withColumns(labels)
+    marked = look_up(affected, F.broadcast(overruled) if is_small else overruled, ["_key", "_partition"])
+    rewrite(marked, is_waiting | F.isnotnull("_found"), regroup=not is_small)
 
 
 def _overruled(rows: DataFrame, outcome: Column) -> DataFrame:
-    """The keys and partitions of older rows that have a new copy but not the status that it gets."""
+    """Each key and partition with an older row that has a new copy but not the status that this copy gets."""
     is_new = F.col("status") == NEW
-    copies = look_up(rows.where(~is_new), rows.where(is_new).select("_key").distinct(), ["_key"], "left_semi")
-    differing = with_costly_column(copies, "_outcome", outcome).where(F.col("_outcome") != F.col("status"))
-    return differing.select("_key", "_partition").distinct()
+    payloads = (
+        rows.where(F.isnotnull("_subject"))
+        .groupBy("_key")
+        .agg(
+            F.max(F.when(is_new, F.col("_subject"))).alias("_subject"),
+            # One entry per partition and status, however many copies there are.
+            F.collect_set(F.when(~is_new, F.struct("_partition", "status"))).alias("older"),
+        )
+    )
+    sent_again = F.isnotnull("_subject") & (F.size("older") > 0)
+    differing = computed_once(outcome, lambda due: F.filter("older", lambda copy: copy["status"] != due))
+    partitions = F.when(sent_again, F.array_distinct(differing["_partition"]))
+    return payloads.select("_key", F.explode(partitions).alias("_partition"))

@@ -77,8 +77,9 @@ def sync_bridge(lake: Lakehouse, documents: DataFrame) -> DataFrame:
     held = stored.join(delivered, "id", "left_semi").withColumn("change_kind", F.lit("delete"))
     on_one_side = F.when(F.count("*") == 1, F.max("change_kind")).alias("change_kind")
     changes = written(wanted.unionByName(held).groupBy(*pair).agg(on_one_side).where(F.isnotnull("change_kind")))
-    inserts = changes.where(F.col("change_kind") == "insert").select(*pair)
-    table.overwrite(stored.join(changes, pair, "left_anti").unionByName(inserts))
+    if not changes.isEmpty():
+        inserts = changes.where(F.col("change_kind") == "insert").select(*pair)
+        table.overwrite(stored.join(changes, pair, "left_anti").unionByName(inserts))
     return changes
 
 

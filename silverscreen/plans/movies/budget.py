@@ -17,6 +17,7 @@ from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 
+# Where the rerun query ends its first delivery unless it is given another time.
 FIRST_DELIVERY_END = datetime(2024, 2, 12, tzinfo=UTC)
 
 

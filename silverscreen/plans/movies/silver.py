@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import to_int
-from silverscreen.functions.movies import int_budget, movie_id, repaired_runtime, runtime_is_valid
+from silverscreen.functions.movies import (
+    int_budget,
+    int_runtime,
+    movie_id,
+    repaired_runtime,
+    runtime_is_valid,
+    runtime_rule,
+)
 from silverscreen.layout import MOVIE_BRONZE, MOVIE_SILVER, MOVIE_VALIDATION
 from silverscreen.operators.appends import store_documents
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
-from silverscreen.operators.quality import CLEAN, complete_rows, report, status_after, verdict, verdict_counts
+from silverscreen.operators.quality import CLEAN, complete_rows, report, verdict, verdict_counts
 from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.plans.movies.ingest import ingest_files, scratch_with_bronze
 from silverscreen.registry import query
@@ -31,7 +38,7 @@ def typed_movies(bronze: DataFrame, repair: bool = False) -> DataFrame:
         "movies.overview",
         int_budget().alias("budget"),
         to_int(F.col("movies.revenue")).alias("revenue"),
-        (repaired_runtime() if repair else to_int(F.col("movies.runtime"))).alias("runtime"),
+        (repaired_runtime() if repair else int_runtime()).alias("runtime"),
         F.col("movies.price").cast("float").alias("price"),
         "document_key",
         runtime_is_valid().alias("valid"),
@@ -49,8 +56,7 @@ def load_clean(lake: Lakehouse, bronze: DataFrame, replace: bool = True) -> dict
 
 def write_back_status(lake: Lakehouse) -> None:
     """Mark every bronze copy of a new document loaded or quarantined. Documents that the rule can't judge stay new."""
-    valid = runtime_is_valid()
-    merge_outcomes(lake[MOVIE_BRONZE], F.col("document_key"), status_after(valid), decidable=valid.isNotNull())
+    merge_outcomes(lake[MOVIE_BRONZE], key=F.col("document_key"), subject=int_runtime(), rule=runtime_rule)
 
 
 def load_repaired(lake: Lakehouse, bronze: DataFrame) -> dict:

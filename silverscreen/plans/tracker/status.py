@@ -21,8 +21,7 @@ def write_back_status(bronze: Table) -> None:
 
     The table may lie anywhere: open it with `Table(spark, TRACKER_BRONZE, location)`.
     """
-    value = F.col("value")
-    merge_outcomes(bronze, digest(value), status_after(names_a_device()), decidable=value.isNotNull())
+    merge_outcomes(bronze, key=digest(F.col("value")), subject=F.col("value"), rule=names_a_device)
 
 
 def merge_conflicts(bronze: DataFrame, source: DataFrame) -> DataFrame:
@@ -59,5 +58,5 @@ def tracker_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_merge_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge the new rows' statuses without removing repeats first, and list the values that prevent it."""
     bronze = scratch_with_bronze(spark, data_dir)[TRACKER_BRONZE]
-    outcomes = in_status(bronze.read_files(), NEW).select("value", status_after(names_a_device()).alias("status"))
-    return merge_unless_ambiguous(bronze, outcomes)
+    outcome = status_after(names_a_device(F.col("value"))).alias("status")
+    return merge_unless_ambiguous(bronze, in_status(bronze.read_files(), NEW).select("value", outcome))

@@ -5,8 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-# A partition is known by the text of its value in each partition column. An unpartitioned table has just `()`.
-Partition = tuple[str | None, ...]
+from silverscreen.sources.folders import Partition, write_options
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -28,8 +27,10 @@ def register_table(
 ) -> None:
     """Drop the name and create it again on `location`. Partitions stay hidden until `add_partitions` names them."""
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    options = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in write_options().items())
+    storage = f"USING parquet OPTIONS ({options}) {partitioning} LOCATION {_literal(location)}"
     drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {storage}")
 
 
 def add_partitions(spark: SparkSession, name: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:

@@ -1,12 +1,14 @@
 """Plain Parquet folders, on whatever file system their path names."""
 
+import secrets
 from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from silverscreen.sources.catalog import Partition
+# A partition is known by the text of its value in each partition column. An unpartitioned table has just `()`.
+Partition = tuple[str | None, ...]
 
 # What Spark puts in a folder's name for a null partition value.
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
@@ -48,6 +50,16 @@ def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def write_options() -> dict[str, str]:
+    """The options that make a write safe, whatever the cluster's defaults are."""
+    return {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        # Without a work folder of its own, an append would also commit what a killed process had left unfinished.
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
+    }
+
+
 def write_folder(
     rows: DataFrame,
     path: str,
@@ -61,8 +73,7 @@ def write_folder(
     Pass `regroup=False` to save the shuffle if each task holds rows of only a few partitions anyway.
     """
     kept = rows.drop(*exclude_columns)
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    writer = (regrouped(kept, partition_by) if regroup else kept).write.options(**options)
+    writer = (regrouped(kept, partition_by) if regroup else kept).write.options(**write_options())
     writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
 
 

@@ -13,15 +13,14 @@ what the table is, so a new session picks it up without a metastore. A table has
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverscreen.sources import catalog
-from silverscreen.sources.catalog import Partition
-from silverscreen.sources.folders import find_partitions, find_paths, qualified, regrouped, write_folder
+from silverscreen.sources.folders import Partition, find_partitions, find_paths, qualified, regrouped, write_folder
 
 
 @dataclass(frozen=True)
@@ -115,7 +114,10 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses. Nothing here deletes them; that is left to a retention job."""
         pattern = "/".join([self.path, "snapshot=*", *(f"{name}=*" for name in self.partition_by)])
-        return sorted(set(find_paths(self.spark, pattern)) - set(self.folders.values()))
+        # Snapshots after the newest one in use may still be being written.
+        newest = max(map(_snapshot_number, self.folders.values()), default=0)
+        unused = set(find_paths(self.spark, pattern)) - set(self.folders.values())
+        return sorted(folder for folder in unused if _snapshot_number(folder) < newest)
 
     def _no_rows(self) -> DataFrame:
         """No rows, in a form that the optimizer sees through: joins and unions with it disappear from the plan."""
@@ -165,4 +167,4 @@ class Table:
 
 
 def _snapshot_number(folder: str) -> int:
-    return int(basename(folder).removeprefix("snapshot=").partition("-")[0])
+    return int(folder.rpartition("/snapshot=")[2].partition("-")[0])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from silverscreen.functions.movies import runtime_is_valid
+from silverscreen.layout import MOVIE_BRONZE
 from silverscreen.operators.dedup import latest
 from silverscreen.operators.documents import (
     accepted_lines,
@@ -21,6 +22,7 @@ from silverscreen.plans.movies.catalogue import HEADLINE_FIELDS
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
 from silverscreen.plans.movies.silver import typed_movies
 from silverscreen.registry import query
+from silverscreen.sources.inputs import FILE_STREAM_OPTIONS
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.staging import cached
 from silverscreen.streaming import tables
@@ -41,6 +43,13 @@ def start_file_ingest(
     return start_stream(lake, "file_ingest", landing, write, pace)
 
 
+def ingested_documents(lake: Lakehouse) -> DataFrame:
+    """What the file ingest writes, as a stream for `start_silver_load`. A replayed batch may appear in it twice."""
+    bronze = lake[tables.FILE_BRONZE]
+    reader = lake.spark.readStream.schema(MOVIE_BRONZE.columns).options(**FILE_STREAM_OPTIONS)
+    return reader.option("recursiveFileLookup", True).parquet(f"{bronze.path}/*")
+
+
 def start_silver_load(lake: Lakehouse, bronze: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each new document to silver the first time it arrives, with a negative runtime repaired.
 

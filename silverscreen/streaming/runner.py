@@ -5,7 +5,7 @@ however often it is called for one batch, which makes the loads exactly-once.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,17 @@ def start_stream(
         return writer.start(queryName=f"{lake.database}.{name}", checkpointLocation=lake.path(f"_streams/{name}"))
 
 
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in running:
+            stream.stop()
+
+
 def run_once(
     spark: SparkSession, data_dir: str, input_name: str, start: Callable[..., StreamingQuery], spread: bool = True
 ) -> Lakehouse:

@@ -72,7 +72,7 @@ def start_quarantine_rate(
     State and table hold one row per window, however many messages there are.
     """
     rates = (
-        messages.select("received_at", (~names_a_device()).alias("failed"))
+        messages.select("received_at", (~names_a_device(F.col("value"))).alias("failed"))
         .groupBy(F.window("received_at", length, slide))
         .agg(F.count("*").alias("messages"), F.count_if("failed").alias("quarantined"))
         .select(

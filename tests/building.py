@@ -85,7 +85,11 @@ def add_input_file(data_dir: Path, name: str, rows: Iterable[tuple]) -> None:
     """Add one Parquet file to an input table."""
     folder = Path(input_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(SCHEMAS[name], rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(_arrow(SCHEMAS[name], rows), hidden)
+    hidden.rename(file)
 
 
 def failing(column: str, when: Column) -> Column:

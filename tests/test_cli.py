@@ -5,7 +5,7 @@ import pytest
 from silverscreen import cli
 from silverscreen.registry import all_queries
 from silverscreen.sources.inputs import input_path
-from tests.building import add_input_file, delivery, feed_line, movie, reading
+from tests.building import add_input_file, at, delivery, feed_line, movie, reading
 from tests.comparing import bag
 
 
@@ -28,11 +28,9 @@ def test_movie_jobs(run_job, lake, tmp_path, capsys):
     run_job("ingest-feed", "--lines", feed, "--datasource", "feed")
     run_job("load-movies", "--run-number", 2)
     run_job("build-movie-gold")
-    run_job("watch-landing", "--landing", landing, "--datasource", "studio")
 
     assert bag(lake.sql("SELECT id, runtime FROM movie_gold")) == [(1, 100), (2, 77)]
     assert bag(lake.sql("SELECT genre_name, movie_count FROM genre_dimension")) == [("Drama", 2)]
-    assert bag(lake.sql("SELECT datasource, movies.id FROM stream_movie_bronze")) == [("studio", 1)]
     capsys.readouterr()
     run_job("sql", "SELECT title FROM movie_silver WHERE repaired")
     assert "Title 2" in capsys.readouterr().out
@@ -54,6 +52,33 @@ def test_tracker_jobs(run_job, lake, tmp_path):
     assert bag(lake.sql("SELECT device_id, total_steps FROM tracker_daily_steps")) == [(7, 15)]
 
 
+def test_landing_files_are_streamed_through_bronze_into_silver(run_job, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run_job("watch-landing", "--landing", landing, "--datasource", "studio")
+    for number in (2, 3):
+        (landing / f"movie_{number}.json").write_text(delivery(movie(1), movie(number, RunTime=-77)))
+        run_job("watch-landing", "--landing", landing, "--datasource", "studio")
+
+    assert bag(lake.sql("SELECT datasource FROM stream_movie_bronze")) == [("studio",)] * 4
+    assert bag(lake.sql("SELECT movie_id, runtime FROM stream_movie_silver")) == [(1, 100), (2, 77), (3, 77)]
+
+
+def test_feed_and_tracker_streams(run_job, lake, tmp_path):
+    add_input_file(tmp_path, "movie_lines", [(1, at(), feed_line(movie(1)))])
+    add_input_file(tmp_path, "tracker_raw", [(1, at(), reading(7)), (2, at(), None)])
+    add_input_file(tmp_path, "tracker_users", [])
+
+    run_job("watch-feed", "--data", tmp_path)
+    run_job("watch-tracker", "--data", tmp_path, "--users", input_path(str(tmp_path), "tracker_users"))
+
+    assert bag(lake.sql("SELECT id, deliveries FROM stream_latest_movies")) == [(1, 1)]
+    assert bag(lake.sql("SELECT movie_id, genre_id FROM stream_movie_genre")) == [(1, 18)]
+    assert bag(lake.sql("SELECT device_id FROM stream_tracker_silver")) == [(7,)]
+    assert bag(lake.sql("SELECT total_steps FROM stream_hourly_steps")) == [(10,)]
+    assert bag(lake.sql("SELECT quarantined_share FROM stream_quarantine_rate")) == [(0.5,)] * 6
+
+
 def test_query_writes_its_whole_result_and_overwrites_nothing(spark, data_dir, tmp_path):
     output = str(tmp_path / "profile")
     args = cli.build_parser().parse_args(["--output", output, "query", "movie_column_profile", "--data", data_dir])

@@ -9,7 +9,6 @@ from silverscreen.functions.casts import digest
 from silverscreen.operators.appends import append_missing_copies, store_documents
 from silverscreen.operators.dedup import latest
 from silverscreen.operators.merge import AmbiguousMergeError, merge_by_id, update_matched
-from silverscreen.operators.quality import status_after
 from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.sources.tables import Table, TableSpec
 from tests.building import at, failing, frame
@@ -26,7 +25,7 @@ def filled(lake, rows: list[tuple], spec: TableSpec = ROWS) -> Table:
 
 def merge_signs(table: Table, **options) -> None:
     payload = F.col("payload")
-    merge_outcomes(table, digest(payload.cast("string")), status_after(payload >= 0), payload.isNotNull(), **options)
+    merge_outcomes(table, digest(payload.cast("string")), payload, lambda number: number >= 0, **options)
 
 
 def test_update_matched_changes_every_copy_and_nothing_else(spark, lake):
@@ -75,9 +74,9 @@ def test_outcomes_reach_every_copy_of_a_new_row_once(spark, lake, options):
 def test_failed_outcome_merge_changes_no_partition(lake):
     rows = [(1, "new", 1), (2, "new", 2)]
     table = filled(lake, rows)
-    outcome = F.upper(failing("status", F.col("payload") == 2))
+    payload = F.col("payload")
     with pytest.raises(Exception, match="made-up failure"):
-        merge_outcomes(table, digest(F.col("payload").cast("string")), outcome, F.lit(True))
+        merge_outcomes(table, digest(payload.cast("string")), payload, lambda number: failing("day", number == 2) > 0)
     assert bag(table.read()) == bag(lake.reopen()[ROWS].read()) == rows
 
 

@@ -14,7 +14,7 @@ from silverscreen.sources.inputs import read_input, stream_input
 from silverscreen.sources.landing import stream_landing
 from silverscreen.sources.tables import Table
 from silverscreen.streaming import movies, tables, tracker
-from silverscreen.streaming.runner import Pace
+from silverscreen.streaming.runner import Pace, await_all, start_stream
 from tests.building import add_input_file, at, delivery, movie, reading
 from tests.comparing import assert_same_rows, bag, run_sql
 from tests.odd_rows import ODD_TABLES
@@ -111,6 +111,16 @@ def test_running_stream_corrects_an_hour_when_a_late_reading_arrives(spark, lake
         running.stop()
 
 
+def test_failure_of_one_stream_stops_those_that_are_awaited_with_it(spark, lake, tmp_path):
+    add_input_file(tmp_path, "tracker_raw", [(1, at(), reading(7))])
+    messages, pace = stream_input(spark, str(tmp_path), "tracker_raw"), Pace(interval="100 milliseconds")
+    healthy = start_stream(lake, "healthy", messages, lambda batch, _: None, pace)
+    broken = start_stream(lake, "broken", messages, lambda batch, _: 1 / 0, pace)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        await_all([healthy, broken])
+    assert not healthy.isActive
+
+
 def test_quarantine_tables_keep_what_was_sent(spark, lake, tmp_path):
     for name, rows in ODD_TABLES.items():
         add_input_file(tmp_path, name, rows)

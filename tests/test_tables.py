@@ -84,6 +84,40 @@ def test_reads_from_before_and_after_an_append_stay_apart_in_one_query(spark, la
     assert bag(before.union(table.read_files().agg(F.count("*")))) == [(1,), (2,)]
 
 
+def leave_unfinished_task(folder: str) -> None:
+    """Leave a copy of the folder's data where a killed process leaves the output of its finished tasks."""
+    root = Path(folder.removeprefix("file:"))
+    for file in data_files(folder):
+        left_behind = root / "_temporary/0/task_202402010000_0001_m_000000" / file.parent.relative_to(root)
+        left_behind.mkdir(parents=True, exist_ok=True)
+        (left_behind / f"killed-{file.name}").write_bytes(file.read_bytes())
+
+
+@either_kind
+def test_append_does_not_adopt_the_output_of_a_killed_process(spark, lake, spec):
+    lake[spec].overwrite(frame(spark, COLUMNS, [(1, "a")]))
+    leave_unfinished_task(f"{lake[spec].path}/snapshot=000001-full")
+    restarted = lake.reopen()
+    restarted[spec].append(frame(spark, COLUMNS, [(2, "a")]))
+    assert bag(restarted[spec].read()) == [(1, "a"), (2, "a")]
+
+
+def test_plain_folder_does_not_adopt_the_output_of_a_killed_process(spark, tmp_path):
+    path = str(tmp_path / "export")
+    write_folder(frame(spark, COLUMNS, [(1, "a")]), path)
+    leave_unfinished_task(path)
+    write_folder(frame(spark, COLUMNS, [(2, "a")]), path)
+    assert bag(read_folder(spark, path, COLUMNS)) == [(1, "a"), (2, "a")]
+
+
+def test_snapshot_that_is_still_being_written_is_not_offered_for_removal(spark, lake):
+    table = lake[PLAIN]
+    for number in (1, 2):
+        table.overwrite(frame(spark, COLUMNS, [(number, "a")]))
+    Path(table.path.removeprefix("file:"), "snapshot=000003-full").mkdir()
+    assert lake.reopen()[PLAIN].superseded_folders() == [f"{table.path}/snapshot=000001-full"]
+
+
 def test_rows_of_other_types_are_refused(spark, lake):
     with pytest.raises(TypeError, match="number:int"):
         lake[PLAIN].overwrite(frame(spark, "number bigint, part string", [(1, "a")]))
