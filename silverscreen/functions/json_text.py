@@ -46,6 +46,15 @@ def parse_object(text: Column, schema: StructType) -> Column:
     return _read_framed(text, schema, read)
 
 
+def parse_flat_object(text: Column, schema: StructType) -> Column:
+    """The same as `parse_object`, but faster for texts that hold no nested objects."""
+    # If the first closing brace is the last character, nothing can follow the object, and `from_json` is strict.
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    parsed = F.from_json(text, StructType(list(schema)).add(_ERROR, StringType()), _OPTIONS)
+    flawless = computed_once(parsed, lambda record: F.when(record[_ERROR].isNull(), record.dropFields(_ERROR)))
+    return F.coalesce(F.when(ends_at_first_brace, flawless), F.when(text.contains("}"), parse_object(text, schema)))
+
+
 def list_length(text: Column, key: str) -> Column:
     """The number of elements of the list under `key`; 0 if there is no list."""
     return F.coalesce(F.array_size(_member(text, key, ArrayType(StringType()))), F.lit(0))

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from silverscreen.functions.json_text import parse_object
+from silverscreen.functions.json_text import parse_flat_object
+from silverscreen.functions.sharing import computed_once
 
 # The keys of a reading. `time` is read as text, because Spark's own timestamp parsing accepts far too much.
 READING_JSON = (
@@ -19,21 +20,22 @@ READING_JSON = (
     .add("month", IntegerType())
     .add("hour", IntegerType())
 )
+# The keys that repeat parts of `time`.
+CLOCK_KEYS = ("day", "month", "hour")
 
 _DATE_AND_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?"
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
 
 
 @cache
-def sent_reading() -> Column:
-    """The reading in a message's `value`; null if that is not one valid JSON object."""
-    return parse_object(F.col("value"), READING_JSON)
+def sent_reading(*keys: str) -> Column:
+    """The given keys of the reading in a message's `value`; null if that is not one valid JSON object."""
+    return _read_keys(F.col("value"), *keys)
 
 
 def names_a_device(message: Column) -> Column:
     """Whether the reading in a message's text has a device number. This reads no other field."""
-    reading = parse_object(message, StructType([READING_JSON["device_id"]]))
-    return device_number(reading["device_id"]).isNotNull()
+    return computed_once(_read_keys(message, "device_id")["device_id"], device_number).isNotNull()
 
 
 def event_time(text: Column) -> Column:
@@ -45,3 +47,7 @@ def event_time(text: Column) -> Column:
 def device_number(text: Column) -> Column:
     """The int that a device id spells in ASCII digits, with an optional sign and padding; else null."""
     return F.when(text.rlike(r"^ *[+-]?[0-9]+ *\z"), text.try_cast("int"))
+
+
+def _read_keys(message: Column, *keys: str) -> Column:
+    return parse_flat_object(message, StructType([READING_JSON[key] for key in keys]))

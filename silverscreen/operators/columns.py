@@ -11,3 +11,8 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     parsed several times. Filters on a generated column stay above it, while those on other columns still pass.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def with_costly_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """`with_costly_column` for each field of a struct."""
+    return rows.select("*", F.inline(F.array(struct)))

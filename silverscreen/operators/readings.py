@@ -1,30 +1,39 @@
 """From tracker messages to typed readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import utc_date
 from silverscreen.functions.readings import device_number, event_time, sent_reading
-from silverscreen.operators.columns import with_costly_column
+from silverscreen.operators.columns import with_costly_column, with_costly_fields
 
 READING_COLUMNS = ("value", "device_id", "steps", "eventtime", "name", "p_eventdate")
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
+def parse_readings(messages: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     """Parse `value` and add the reading's fields to each row.
 
-    `reading` is the parsed object, null if the value is unreadable. `device_text` is the device id as it was sent,
-    and `device_id` the number it spells, if any. `steps`, `eventtime`, `name` and `p_eventdate` follow.
+    `readable` says whether the value is one valid JSON object. `device_text` is the device id as it was sent, and
+    `device_id` the number it spells, if any. `steps`, `eventtime`, `name`, any `more_keys` and `p_eventdate` follow.
     """
-    parsed = with_costly_column(messages, "reading", sent_reading())
-    fields = {
-        "device_text": F.col("reading.device_id"),
-        "device_id": device_number(F.col("reading.device_id")),
-        "steps": F.col("reading.steps"),
-        "eventtime": event_time(F.col("reading.time")),
-        "name": F.col("reading.name"),
-    }
-    return parsed.withColumns(fields).withColumn("p_eventdate", utc_date(F.col("eventtime")))
+    reading = F.col("_reading")
+    fields = F.struct(
+        reading.isNotNull().alias("readable"),
+        reading["device_id"].alias("device_text"),
+        device_number(reading["device_id"]).alias("device_id"),
+        event_time(reading["time"]).alias("eventtime"),
+        *(reading[key].alias(key) for key in ("steps", "name", *more_keys)),
+    )
+    parsed = messages.withColumn("_reading", sent_reading("time", "name", "device_id", "steps", *more_keys))
+    return with_costly_fields(parsed, fields).drop("_reading").withColumn("p_eventdate", utc_date(F.col("eventtime")))
+
+
+def parse_devices(messages: DataFrame) -> DataFrame:
+    """Like `parse_readings`, for work that needs only `device_text` and `device_id`."""
+    parsed = with_costly_column(messages, "device_text", sent_reading("device_id")["device_id"])
+    return parsed.withColumn("device_id", device_number(F.col("device_text")))
 
 
 def has_device() -> Column:

@@ -44,7 +44,7 @@ def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:
     """
     bronze = lake[TRACKER_BRONZE]
     reason = (
-        F.when(F.isnull("reading"), "unreadable")
+        F.when(~F.col("readable"), "unreadable")
         .when(F.isnull("device_text"), "no_id")
         .when(F.isnull("devices"), "unknown_user")
         .when(F.col("devices") == 0, "no_device")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import SECONDS_PER_DAY, hour_number
+from silverscreen.functions.readings import CLOCK_KEYS
 from silverscreen.operators.dedup import count_copies
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
 from silverscreen.operators.quality import total
-from silverscreen.operators.readings import devices_by_user, has_device, parse_readings
+from silverscreen.operators.readings import devices_by_user, has_device, parse_devices, parse_readings
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_input
 
@@ -22,19 +23,19 @@ def message_quality(bronze: DataFrame) -> DataFrame:
         "no_device": ~has_device(),
         "bad_steps": F.isnull("steps") | (F.col("steps") < 0),
         "no_time": time.isNull(),
-        "clock_mismatch": (F.col("reading.day") != F.dayofmonth("p_eventdate"))
-        | (F.col("reading.month") != F.month("p_eventdate"))
-        | (F.col("reading.hour") != F.pmod(hour_number(time), F.lit(24))),
+        "clock_mismatch": (F.col("day") != F.dayofmonth("p_eventdate"))
+        | (F.col("month") != F.month("p_eventdate"))
+        | (F.col("hour") != F.pmod(hour_number(time), F.lit(24))),
         "late": F.unix_micros("ingesttime") - F.unix_micros(time) > LATE_AFTER_SECONDS * 1_000_000,
         "ahead": time > F.col("ingesttime"),
     }
     return (
-        parse_readings(bronze)
+        parse_readings(bronze, CLOCK_KEYS)
         .groupBy("datasource", "p_ingestdate")
         .agg(
             F.count("*").alias("messages"),
-            F.count_if(F.isnull("reading")).alias("unreadable"),
-            *(F.count_if(F.isnotnull("reading") & fault).alias(name) for name, fault in faults.items()),
+            F.count_if(~F.col("readable")).alias("unreadable"),
+            *(F.count_if(F.col("readable") & fault).alias(name) for name, fault in faults.items()),
         )
     )
 
@@ -45,7 +46,7 @@ def lookup_problems(users: DataFrame, bronze: DataFrame) -> DataFrame:
     problem = F.when(devices == 0, "no_device").when(devices > 1, "several_devices")
     problem = problem.when(F.col("lookup_rows") > 1, "repeated").alias("problem")
     flawed = devices_by_user(users).select("device_text", problem, "lookup_rows", "devices")
-    readings = parse_readings(in_status(bronze, NEW, QUARANTINED))
+    readings = parse_devices(in_status(bronze, NEW, QUARANTINED))
     waiting = readings.groupBy("device_text").agg(F.count("*").alias("waiting_readings"))
     audited = flawed.where(F.isnotnull("problem")).join(waiting, "device_text", "left")
     return audited.fillna({"waiting_readings": 0}).withColumnRenamed("device_text", "user_id")
@@ -58,7 +59,7 @@ def reconcile_messages(bronze: DataFrame, users: DataFrame) -> DataFrame:
     """
     clean, copies, lookup_rows = F.col("clean"), F.col("copies"), F.col("lookup_rows")
     user_id = F.when(~has_device(), F.col("device_text")).alias("device_text")
-    senders = count_copies(parse_readings(bronze).select("p_ingestdate", has_device().alias("clean"), user_id))
+    senders = count_copies(parse_devices(bronze).select("p_ingestdate", has_device().alias("clean"), user_id))
     return (
         look_up(senders, devices_by_user(users), ["device_text"])
         .groupBy("p_ingestdate")

@@ -30,7 +30,7 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
     route = F.when(has_device(), CLEAN).when(F.isnotnull("only_device"), REPAIRED).otherwise(QUARANTINED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_readings(batch).drop("reading").withColumn("value", F.when(~has_device(), F.col("value")))
+        parsed = parse_readings(batch).withColumn("value", F.when(~has_device(), F.col("value")))
         found = look_up(parsed, devices_by_user(users), ["device_text"])
         with cached(found.withColumns({"route": route, "device_id": F.coalesce("device_id", "only_device")})) as routed:
             append_batch(lake[tables.TRACKER_SILVER], routed.where(has_device()), batch_id)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from silverscreen.functions.json_text import is_object, list_length, object_texts, parse_object
+from silverscreen.functions.json_text import is_object, list_length, object_texts, parse_flat_object, parse_object
 from silverscreen.functions.movies import DOCUMENT_JSON
 from silverscreen.functions.readings import READING_JSON
 from silverscreen.reports.landing import schema_drift
@@ -87,10 +87,11 @@ def evaluate(spark, texts: list[str | None], expression) -> list:
     return rows.select("number", expression(F.col("text")).alias("x")).toArrow().sort_by("number")["x"].to_pylist()
 
 
+@pytest.mark.parametrize("parse", [parse_object, parse_flat_object])
 @pytest.mark.parametrize("schema", [READING_JSON, LINE_JSON, FILE_JSON], ids=["reading", "line", "file"])
-def test_random_and_damaged_texts_are_read_as_python_reads_them(spark, schema):
-    texts = random_texts(schema, 3000)
-    for text, parsed in zip(texts, evaluate(spark, texts, lambda text: parse_object(text, schema)), strict=True):
+def test_random_and_damaged_texts_are_read_as_python_reads_them(spark, schema, parse):
+    texts = [*random_texts(schema, 3000), "", "}", "null}", "null }", '""}', "7 }", "[]}", "[{}", " {}", "{} ", "{}}"]
+    for text, parsed in zip(texts, evaluate(spark, texts, lambda text: parse(text, schema)), strict=True):
         assert parsed == conform(load_object(text), schema), text
 
 
