@@ -13,6 +13,7 @@ from silverscreen.plans.genres.names import build_dimension
 from silverscreen.plans.movies.gold import build_gold
 from silverscreen.plans.movies.ingest import ingest_lines
 from silverscreen.plans.movies.refresh import GROWING_TABLES, full_refresh, load_new_rows, table_sizes
+from silverscreen.plans.movies.silver import mark_repaired
 from silverscreen.plans.tracker.gold import build_daily_steps
 from silverscreen.plans.tracker.ingest import ingest_messages
 from silverscreen.plans.tracker.repair import close_out_quarantine
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--users": {"required": True, "help": "the Parquet table that maps user_id to device_id"},
     "--datasource": {"required": True, "help": "the name of the supplier, stamped on every bronze row"},
     "--run-number": {"required": True, "type": int, "help": "marks the rows that this run adds"},
+    "--mark-repaired": {"action": "store_true", "help": "give repaired rows a status of their own in bronze"},
     "--interval": {"help": "keep running and look for more this often, for example '1 minute'"},
     "statement": {"help": "an SQL statement that uses the tables' plain names"},
 }
@@ -62,6 +64,8 @@ def ingest_feed(lake: Lakehouse, args: argparse.Namespace) -> None:
 def load_movies(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """Add the new rows of movie bronze to the silver tables. Safe to run again."""
     load_new_rows(lake, args.run_number)
+    if args.mark_repaired:
+        mark_repaired(lake)
     return table_sizes(lake, GROWING_TABLES)
 
 
@@ -133,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_job(refresh_movies, "--landing", "--datasource")
     add_job(ingest_feed, "--lines", "--datasource")
-    add_job(load_movies, "--run-number")
+    add_job(load_movies, "--run-number", "--mark-repaired")
     add_job(build_movie_gold)
     add_job(ingest_tracker, "--lines", "--datasource")
     add_job(load_tracker, "--users")

@@ -1,7 +1,7 @@
 """Genre suggestions for movies that list none and would otherwise be missing from the bridge."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,9 @@ from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 from silverscreen.staging import written
 
-# The model, which is sent to every executor, has one weight per genre and word. Its vocabulary is sized to fit.
+# Every word is hashed to one of this many features. The model, which is sent to every executor, has one weight per
+# genre and feature; with very many genres it uses fewer features, to stay within its size.
+WORD_FEATURES = 2**15
 MODEL_WEIGHTS = 2**22
 MAX_GENRES = 2**14
 
@@ -21,8 +23,9 @@ MAX_GENRES = 2**14
 def suggest_genres(bronze: DataFrame) -> tuple[DataFrame, dict]:
     """Suggest a genre for every current movie from the words of its whole overview.
 
-    The model is multinomial naive Bayes; a training movie is an example for each of its genres. Returns the
-    suggestions, and their hit rate on the test movies beside that of always suggesting the commonest genre.
+    The model is complement naive Bayes, which doesn't favour the common genres; a training movie is an example for
+    each of its genres. A movie without words gets the commonest genre. Returns the suggestions, and their hit rate on
+    the test movies beside that of always suggesting the commonest genre.
     """
     role = data_role(F.size(genre_ids()) > 0, "suggest").alias("data_role")
     movies = written(current_documents(bronze).select("id", role, genre_ids().alias("labels"), _words().alias("words")))
@@ -52,8 +55,8 @@ def genre_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _words() -> Column:
-    """The overview's words. Splitting leaves at least one, if only an empty one, so there is always a vocabulary."""
-    return F.split(F.lower(F.coalesce("movies.overview", F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    """The overview's words, in any script."""
+    return F.regexp_extract_all(F.lower(F.coalesce("movies.overview", F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _genres_by_frequency(movies: DataFrame) -> list[int]:
@@ -66,8 +69,8 @@ def _genres_by_frequency(movies: DataFrame) -> list[int]:
 
 def _classify(movies: DataFrame, by_index: Column, genre_count: int) -> DataFrame:
     """Add `prediction`, the index of the likeliest genre."""
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MODEL_WEIGHTS // genre_count)
-    counted = vectorizer.fit(movies.where(has_role(TRAIN))).transform(movies)
-    examples = counted.where(has_role(TRAIN)).select("features", F.explode("labels").alias("genre_id"))
+    features = min(WORD_FEATURES, MODEL_WEIGHTS // genre_count)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(movies)
+    examples = hashed.where(has_role(TRAIN)).select("features", F.explode("labels").alias("genre_id"))
     labelled = examples.withColumn("label", F.array_position(by_index, F.col("genre_id")) - 1)
-    return NaiveBayes(rawPredictionCol="", probabilityCol="").fit(labelled).transform(counted)
+    return NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="").fit(labelled).transform(hashed)

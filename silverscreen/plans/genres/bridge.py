@@ -21,13 +21,23 @@ from silverscreen.staging import written
 BRIDGE_COLUMNS = ("movie_id", "movie_title", "genre_id", "genre_name")
 
 
-def genre_rows(documents: DataFrame) -> DataFrame:
-    """One row per entry of each document's genre list: the bridge's columns, and all others but the document."""
+def genre_rows(documents: DataFrame, outer: bool = False) -> DataFrame:
+    """One row per entry of each document's genre list: the bridge's columns, and all others but the document.
+
+    A document without entries gives no row, or with `outer` one that has a null genre.
+    """
+    unnest = F.inline_outer if outer else F.inline
     lists = documents.select("*", movie_id(), movie_title(), "movies.genres").drop("movies")
-    entries = lists.select("*", F.inline("genres").alias("genre_id", "genre_name")).drop("genres")
+    entries = lists.select("*", unnest("genres").alias("genre_id", "genre_name")).drop("genres")
     return entries.withColumn("genre_id", to_int(F.col("genre_id")))
 
 
+def genre_lists(documents: DataFrame) -> DataFrame:
+    """The distinct documents with their number of `copies`, cut down to what `genre_rows` needs."""
+    needed = F.struct("movies.id", "movies.title", "movies.genres").alias("movies")
+    return count_copies(documents.select("document_key", needed))
+
+
 def id_pairs(documents: DataFrame) -> DataFrame:
     """The distinct pairs of movie `id` and `genre_id` over all versions of each movie."""
     return with_id(documents).select("id", F.explode(genre_ids()).alias("genre_id")).distinct()
@@ -50,9 +60,11 @@ def build_bridge(lake: Lakehouse) -> dict:
     return report("movie-genre bridge", counts.get)
 
 
-def extend_bridge(lake: Lakehouse, documents: DataFrame) -> None:
-    """Append the documents' combinations of movie and genre that `movie_genre` lacks."""
-    bridge = lake[MOVIE_GENRE]
+def extend_genres(lake: Lakehouse, documents: DataFrame) -> None:
+    """Append the entries of each document that genre silver lacks, once, and the combinations that the bridge lacks."""
+    silver, bridge = lake[GENRE_SILVER], lake[MOVIE_GENRE]
+    unseen = genre_lists(documents).join(silver.read_files().select("document_key").distinct(), "document_key", "anti")
+    silver.append(genre_rows(unseen))
     bridge.append(genre_rows(documents).select(*BRIDGE_COLUMNS).distinct().subtract(bridge.read_files()))
 
 

@@ -42,7 +42,8 @@ def ingest_lines(
     lake: Lakehouse, lines: DataFrame, datasource: str = FEED_SOURCE, ingest_time: datetime | None = None
 ) -> None:
     """Append the documents of feed lines to bronze. Lines without one go to `rejected_lines` with their text."""
-    origin = {"file_name": F.lit(None).cast("string"), "record_no": F.col("line_id")}
+    file_name = F.col("file_name") if "file_name" in lines.columns else F.lit(None).cast("string")
+    origin = {"file_name": file_name, "record_no": F.col("line_id")}
     stamped = stamp(accepted_lines(lines).withColumns(origin), datasource, ingest_time)
     in_parallel(
         lake.spark,

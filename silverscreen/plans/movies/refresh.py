@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from silverscreen import layout
 from silverscreen.operators.lineage import NEW, in_status
-from silverscreen.plans.genres.bridge import build_bridge, extend_bridge, load_genres
+from silverscreen.plans.genres.bridge import build_bridge, extend_genres, load_genres
 from silverscreen.plans.movies.budget import load_budgets
 from silverscreen.plans.movies.ingest import LANDING_SOURCE, ingest_files, ingest_lines
 from silverscreen.plans.movies.language import load_languages
@@ -26,9 +26,10 @@ GROWING_TABLES = {
     "budget_silver": layout.BUDGET_SILVER,
     "budget_quarantine": layout.BUDGET_QUARANTINE,
     "language_silver": layout.LANGUAGE_SILVER,
+    "genre_silver": layout.GENRE_SILVER,
     "movie_genre": layout.MOVIE_GENRE,
 }
-REFRESHED_TABLES = GROWING_TABLES | {"corrupt_files": layout.CORRUPT_FILES, "genre_silver": layout.GENRE_SILVER}
+REFRESHED_TABLES = GROWING_TABLES | {"corrupt_files": layout.CORRUPT_FILES}
 
 
 def full_refresh(lake: Lakehouse, landing_path: str, datasource: str = LANDING_SOURCE) -> DataFrame:
@@ -51,7 +52,7 @@ def full_refresh(lake: Lakehouse, landing_path: str, datasource: str = LANDING_S
 
 
 def load_new_rows(lake: Lakehouse, load_run: int) -> None:
-    """Add the new bronze rows to the movie, budget and language tables and the bridge, and keep all earlier rows.
+    """Add the new bronze rows to the movie, budget, language and genre tables, and keep all earlier rows.
 
     The statuses change last, and every table takes only what it lacks. To resume after a failure, run it again.
     """
@@ -60,7 +61,7 @@ def load_new_rows(lake: Lakehouse, load_run: int) -> None:
         lake.spark,
         lambda: load_budgets(lake, new, load_run),
         lambda: load_languages(lake, new, load_run),
-        lambda: extend_bridge(lake, new),
+        lambda: extend_genres(lake, new),
     )
     load_silver(lake, replace=False)
 

@@ -19,7 +19,8 @@ from silverscreen.functions.movies import (
 from silverscreen.layout import MOVIE_BRONZE, MOVIE_SILVER, MOVIE_VALIDATION
 from silverscreen.operators.appends import store_documents
 from silverscreen.operators.dedup import count_copies, repeat_counts
-from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
+from silverscreen.operators.lineage import NEW, QUARANTINED, REPAIRED, in_status
+from silverscreen.operators.merge import update_matched
 from silverscreen.operators.quality import CLEAN, complete_rows, report, verdict, verdict_counts
 from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.plans.movies.ingest import ingest_files, scratch_with_bronze
@@ -65,6 +66,12 @@ def load_repaired(lake: Lakehouse, bronze: DataFrame) -> dict:
     return report("runtime repair", store_documents(lake[MOVIE_SILVER], repaired.withColumn("repaired", F.lit(True))))
 
 
+def mark_repaired(lake: Lakehouse) -> None:
+    """Give quarantined bronze rows whose repair is in silver the status repaired, so that later loads skip them."""
+    repairs = lake[MOVIE_SILVER].read_files().where("repaired").select("document_key", F.lit(REPAIRED).alias("status"))
+    update_matched(lake[MOVIE_BRONZE], repairs, ["document_key"], only=F.col("status") == QUARANTINED)
+
+
 def load_silver(lake: Lakehouse, replace: bool = True) -> dict:
     """Run all three steps on the lakehouse's bronze table. Returns the control counts of the first."""
     counts = load_clean(lake, lake[MOVIE_BRONZE].read_files(), replace)

@@ -10,12 +10,15 @@ from silverscreen.operators.readings import has_device, is_countable, pairings,
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_input
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import written
 
 
 def build_daily_steps(lake: Lakehouse, bronze: DataFrame, users: DataFrame) -> None:
     """Replace `tracker_daily_steps`. A reading that sends a user id counts for each device of that user."""
-    looked_up = look_up(_countable(bronze), pairings(users).dropna().distinct(), ["device_text"])
-    owned = looked_up.withColumn("device_id", F.coalesce("device_id", "paired_device")).where(has_device())
+    readings = written(_countable(bronze))
+    paired = look_up(readings.where(~has_device()), pairings(users).dropna().distinct(), ["device_text"], "inner")
+    looked_up = paired.withColumn("device_id", F.col("paired_device")).drop("paired_device")
+    owned = readings.where(has_device()).unionByName(looked_up)
     daily = owned.groupBy("device_id", "p_eventdate").agg(
         F.count("*").alias("readings"),
         F.sum("steps").alias("total_steps"),
@@ -61,4 +64,5 @@ def _countable(bronze: DataFrame) -> DataFrame:
     """One row per distinct message that counts. `device_text` is kept only where it is no device number."""
     readings = parse_readings(bronze).where(is_countable())
     user_id = F.when(~has_device(), F.col("device_text")).alias("device_text")
-    return readings.select(digest(F.col("value")), "device_id", user_id, "p_eventdate", "steps").distinct()
+    narrow = readings.select(digest(F.col("value")).alias("text_key"), "device_id", user_id, "p_eventdate", "steps")
+    return narrow.distinct().drop("text_key")

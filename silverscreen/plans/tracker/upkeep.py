@@ -40,7 +40,7 @@ def upsert_readings(lake: Lakehouse, messages: DataFrame) -> None:
 
 
 def backfill(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """Rebuild the silver dates that have new bronze rows, with each distinct message once. Other dates aren't read.
+    """Rebuild the silver dates that have new bronze rows, with each distinct message once. Others keep their files.
 
     Returns one row per date in silver: whether it was `rebuilt`, its rows before and after, and its steps.
     """

@@ -8,7 +8,7 @@ from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.ordering import number_rows
 from silverscreen.operators.quality import complete_rows, has_value, status_after, verdict_counts
-from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_rows
+from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_lists, genre_rows
 from silverscreen.plans.movies.silver import SILVER_COLUMNS, typed_movies
 from silverscreen.registry import query
 from silverscreen.session import in_parallel
@@ -79,11 +79,9 @@ def join_fan_out(bronze: DataFrame) -> DataFrame:
 
     The join is never made: a document held k times would give k * k rows for each of its genre entries.
     """
-    needed = F.struct("movies.id", "movies.title", "movies.genres").alias("movies")
-    documents = count_copies(in_status(bronze, NEW).select("document_key", needed))
     copies = F.col("copies")
     return (
-        genre_rows(documents)
+        genre_rows(genre_lists(in_status(bronze, NEW)))
         .groupBy(*BRIDGE_COLUMNS)
         .agg(F.sum(copies).alias("rows"), F.sum(copies * copies).alias("pairs"))
         .groupBy("genre_id")

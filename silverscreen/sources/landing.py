@@ -33,9 +33,13 @@ def stream_landing(spark: SparkSession, path: str, name_part: str = "") -> DataF
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files with one JSON record per line: `value`, a `line_id` unique in this read, the file's time as `sent_at`."""
-    sent_at = F.col("_metadata.file_modification_time").alias("sent_at")
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), sent_at, "value")
+    """Files with one JSON record per line: `file_name`, a `line_id` unique in this read, `sent_at` and `value`."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        "value",
+    )
 
 
 def _as_landing(files: DataFrame) -> DataFrame:

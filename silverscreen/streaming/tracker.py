@@ -10,7 +10,7 @@ from silverscreen.functions.casts import digest, hour_start
 from silverscreen.functions.readings import names_a_device
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import QUARANTINED, REPAIRED
-from silverscreen.operators.quality import CLEAN
+from silverscreen.operators.quality import CLEAN, split
 from silverscreen.operators.readings import devices_by_user, has_device, is_countable, parse_readings
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_input
@@ -27,14 +27,17 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
 
     A message that sends a user id is repaired if that user has exactly one device.
     """
-    route = F.when(has_device(), CLEAN).when(F.isnotnull("only_device"), REPAIRED).otherwise(QUARANTINED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Only the quarantine table needs the raw text.
         parsed = parse_readings(batch).withColumn("value", F.when(~has_device(), F.col("value")))
-        found = look_up(parsed, devices_by_user(users), ["device_text"])
-        with cached(found.withColumns({"route": route, "device_id": F.coalesce("device_id", "only_device")})) as routed:
-            append_batch(lake[tables.TRACKER_SILVER], routed.where(has_device()), batch_id)
-            append_batch(lake[tables.TRACKER_QUARANTINE], routed.where(~has_device()), batch_id)
+        with cached(parsed) as readings:
+            clean, others, _ = split(readings, has_device())
+            found = look_up(others, devices_by_user(users), ["device_text"])
+            repaired, unknown, _ = split(found.withColumn("device_id", F.col("only_device")), has_device())
+            silver = _routed(clean, CLEAN).unionByName(_routed(repaired, REPAIRED), allowMissingColumns=True)
+            append_batch(lake[tables.TRACKER_SILVER], silver, batch_id)
+            append_batch(lake[tables.TRACKER_QUARANTINE], _routed(unknown, QUARANTINED), batch_id)
 
     unseen = first_per_key(messages.select("message_id", "value"), ["message_id"])
     return start_stream(lake, "reading_load", unseen, write, pace)
@@ -121,3 +124,7 @@ def stream_tracker_hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting messages and list the share that fails validation in each six-hour window."""
     return quarantine_rates(run_once(spark, data_dir, "tracker_raw", start_quarantine_rate))
+
+
+def _routed(readings: DataFrame, route: str) -> DataFrame:
+    return readings.withColumn("route", F.lit(route))

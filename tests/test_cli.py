@@ -26,9 +26,10 @@ def test_movie_jobs(run_job, lake, tmp_path, capsys):
 
     run_job("refresh-movies", "--landing", landing, "--datasource", "studio")
     run_job("ingest-feed", "--lines", feed, "--datasource", "feed")
-    run_job("load-movies", "--run-number", 2)
+    run_job("load-movies", "--run-number", 2, "--mark-repaired")
     run_job("build-movie-gold")
 
+    assert bag(lake.sql("SELECT datasource, status FROM movie_bronze")) == [("feed", "repaired"), ("studio", "loaded")]
     assert bag(lake.sql("SELECT id, runtime FROM movie_gold")) == [(1, 100), (2, 77)]
     assert bag(lake.sql("SELECT genre_name, movie_count FROM genre_dimension")) == [("Drama", 2)]
     capsys.readouterr()

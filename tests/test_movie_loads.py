@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverscreen import layout
-from silverscreen.plans.genres.bridge import build_bridge, id_pairs, load_genres, sync_bridge, with_genres
+from silverscreen.plans.genres.bridge import build_bridge, genre_rows, id_pairs, load_genres, sync_bridge, with_genres
 from silverscreen.plans.movies.budget import load_budgets
 from silverscreen.plans.movies.catalogue import apply_updates, seed_catalogue, version_history
 from silverscreen.plans.movies.ingest import ingest_files, ingest_lines, movie_raw_to_bronze
@@ -17,6 +17,7 @@ from silverscreen.plans.movies.silver import (
     load_clean,
     load_repaired,
     load_silver,
+    mark_repaired,
     resume_silver,
     validate_runtimes,
     write_back_status,
@@ -148,7 +149,7 @@ def test_bad_feed_lines_are_kept_with_their_text(spark, lake, tmp_path):
     lines = [feed_line(movie(1)), '{"movies": {"Id"', '{"heartbeat": 1}', "", feed_line(movie(1))]
     (tmp_path / "feed.jsonl").write_text("\n".join(lines))
     ingest_lines(lake, read_lines(spark, str(tmp_path / "feed.jsonl")))
-    assert bag(lake[layout.MOVIE_BRONZE].read(), "movies.id", "status") == [(1, "new")] * 2
+    assert bag(lake[layout.MOVIE_BRONZE].read(), "movies.id", "status", "file_name") == [(1, "new", "feed.jsonl")] * 2
     rejected = bag(lake[layout.REJECTED_LINES].read(), "verdict", "value")
     assert rejected == [("corrupt", ""), ("corrupt", lines[1]), ("no_document", lines[2])]
 
@@ -182,10 +183,25 @@ def test_incremental_load_keeps_earlier_rows_and_can_be_repeated(spark, lake, la
     for load_run in (2, 3):
         load_new_rows(lake, load_run)
         sizes = dict(bag(table_sizes(lake, GROWING_TABLES)))
-        assert [sizes[name] for name in GROWING_TABLES] == [12, 8, 8, 3, 9, 10]
+        assert [sizes[name] for name in GROWING_TABLES] == [12, 8, 8, 3, 9, 14, 10]
     assert bag(lake.sql("SELECT movie_id, load_run FROM budget_silver WHERE load_run > 1")) == [(20, 2)]
 
 
+def test_repaired_rows_stay_quarantined_unless_they_are_marked(lake, landing):
+    ingest_files(lake, landing)
+    load_silver(lake)
+    unloaded = "SELECT movies.id, status FROM movie_bronze WHERE status <> 'loaded'"
+    assert bag(lake.sql(unloaded)) == [(2, "quarantined"), (2, "quarantined"), (3, "new"), (8, "quarantined")]
+    mark_repaired(lake)
+    assert bag(lake.sql(unloaded)) == [(2, "repaired"), (2, "repaired"), (3, "new"), (8, "repaired")]
+
+
+def test_movies_without_genres_give_a_row_only_on_request(spark):
+    bronze = movie_bronze(spark, map(movie_row, [movie(1), movie(2, genres=[]), movie(3, genres=None)]))
+    assert bag(genre_rows(bronze), "movie_id", "genre_id") == [(1, 18)]
+    assert bag(genre_rows(bronze, outer=True), "movie_id", "genre_id") == [(1, 18), (2, None), (3, None)]
+
+
 def test_each_verdict_can_be_read_alone_and_keeps_the_document_if_set_aside(spark, lake):
     documents = [movie(1), movie(2, RunTime=-1), movie(3, RunTime=None)]
     validate_runtimes(lake, movie_bronze(spark, map(movie_row, documents)))
