@@ -16,7 +16,7 @@ from silverscreen.operators.documents import (
 from silverscreen.operators.lineage import stamp
 from silverscreen.registry import query
 from silverscreen.session import in_parallel
-from silverscreen.sources.inputs import input_path, read_for_parsing, read_movie_bronze, scan_leaves_cores_idle
+from silverscreen.sources.inputs import copy_input, input_path, read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_landing
 
@@ -55,9 +55,7 @@ def ingest_lines(
 def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A scratch lakehouse with a copy of the standing bronze table, for jobs that change statuses."""
     lake = Lakehouse.scratch(spark)
-    # Bronze was written load by load, so each task of a large scan holds only a few dates.
-    regroup = scan_leaves_cores_idle(spark, input_path(data_dir, "movie_bronze"))
-    lake[MOVIE_BRONZE].overwrite(read_movie_bronze(spark, data_dir), regroup)
+    copy_input(lake[MOVIE_BRONZE], read_movie_bronze(spark, data_dir), input_path(data_dir, "movie_bronze"))
     return lake
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from silverscreen.layout import TRACKER_BRONZE
 from silverscreen.operators.lineage import stamp
 from silverscreen.registry import query
-from silverscreen.sources.inputs import input_path, read_input, scan_leaves_cores_idle
+from silverscreen.sources.inputs import copy_input, input_path, read_input
 from silverscreen.sources.lakehouse import Lakehouse
 
 TRACKER_SOURCE = "tracker.example"
@@ -23,9 +23,8 @@ def ingest_messages(
 def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A scratch lakehouse with a copy of the standing bronze table, for jobs that change statuses."""
     lake = Lakehouse.scratch(spark)
-    # Bronze was written load by load, so each task of a large scan holds only a few dates.
-    regroup = scan_leaves_cores_idle(spark, input_path(data_dir, "tracker_bronze"))
-    lake[TRACKER_BRONZE].overwrite(read_input(spark, data_dir, "tracker_bronze"), regroup)
+    bronze = read_input(spark, data_dir, "tracker_bronze")
+    copy_input(lake[TRACKER_BRONZE], bronze, input_path(data_dir, "tracker_bronze"))
     return lake
 
 

@@ -21,7 +21,7 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
     """
     movies = with_id(bronze)
     listed = movies.select("id", F.explode(F.array(_trait("title"), _trait("overview"))).alias("trait"))
-    with cached(listed.where(F.isnotnull("trait")).distinct()) as traits:
+    with cached(listed.where(F.isnotnull("trait")).distinct(), eager=True) as traits:
         holders = traits.groupBy("trait").agg(F.min("id").alias("first_id"), F.count("*").alias("ids"))
         links = look_up(traits, holders.where(F.col("ids") > 1), ["trait"], "inner").select("id", "first_id")
         roots = component_roots(links).toDF("id", "cluster_id")

@@ -133,7 +133,8 @@ def silver_sorted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
         return [F.lit(name).alias("listing"), "list_position", "movie_id", "movie_title"]
 
     new = in_status(read_movie_bronze(spark, data_dir), NEW)
-    with cached(new.select(movie_id(), movie_title(), int_budget().alias("budget"), "document_key").distinct()) as rows:
+    documents = new.select(movie_id(), movie_title(), int_budget().alias("budget"), "document_key").distinct()
+    with cached(documents, eager=True) as rows:
         budgets, languages = in_parallel(
             spark,
             lambda: sorted_listing(rows.where(F.isnotnull("budget"))),

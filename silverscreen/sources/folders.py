@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A partition is known by the text of its value in each partition column. An unpartitioned table has just `()`.
@@ -13,6 +14,9 @@ Partition = tuple[str | None, ...]
 # What Spark puts in a folder's name for a null partition value.
 _NULL_IN_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# A shuffle is worth its cost if the tasks would otherwise write more files than this on average.
+MAX_FILES_PER_TASK = 10
+
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in its absolute form, with the scheme of its file system."""
@@ -50,6 +54,12 @@ def regrouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def are_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether writing the rows without regrouping them would give many small files. Reads only those columns."""
+    files = rows.select(F.spark_partition_id().alias("task"), *partition_by).distinct()
+    return files.agg(F.count("*") > MAX_FILES_PER_TASK * F.approx_count_distinct("task")).first()[0]
+
+
 def write_options() -> dict[str, str]:
     """The options that make a write safe, whatever the cluster's defaults are."""
     return {

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen.functions.movies import DOCUMENT
 from silverscreen.operators.documents import adopt_bronze
-from silverscreen.sources.folders import read_folder, size_in_bytes
+from silverscreen.sources.folders import are_scattered, read_folder, size_in_bytes
+from silverscreen.sources.tables import Table
 
 SCHEMAS = {
     "movie_files": "file_name string, modified_at timestamp, content string",
@@ -50,15 +51,20 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
-def scan_leaves_cores_idle(spark: SparkSession, path: str) -> bool:
-    """Whether the Parquet data is so small that Spark would read it with less than two thirds of the cores."""
-    return 1.5 * size_in_bytes(spark, path) / SCAN_TASK_BYTES < spark.sparkContext.defaultParallelism
-
-
 def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
     """Share out the rows of a small input, which take far longer to parse than to read. Others aren't shuffled."""
     spark = rows.sparkSession
-    if not scan_leaves_cores_idle(spark, path):
+    if not _scan_leaves_cores_idle(spark, path):
         return rows
     tasks = min(spark.sparkContext.defaultParallelism, size_in_bytes(spark, path) // PARSE_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def copy_input(table: Table, rows: DataFrame, path: str) -> None:
+    """Replace a partitioned table by the rows read from `path`. A large input that lies in order is not shuffled."""
+    table.overwrite(rows, regroup=_scan_leaves_cores_idle(table.spark, path) or are_scattered(rows, table.partition_by))
+
+
+def _scan_leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether the Parquet data is so small that Spark would read it with less than two thirds of the cores."""
+    return 1.5 * size_in_bytes(spark, path) / SCAN_TASK_BYTES < spark.sparkContext.defaultParallelism

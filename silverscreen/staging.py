@@ -47,11 +47,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once for all actions inside the block. Their lineage stays, so lost blocks are rebuilt."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Compute `rows` once for all actions inside the block. Their lineage stays, so lost blocks are rebuilt.
+
+    Pass `eager` if their first uses run at the same time, as each would otherwise start to compute them.
+    """
     with using_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

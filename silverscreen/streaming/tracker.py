@@ -31,7 +31,7 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
     def write(batch: DataFrame, batch_id: int) -> None:
         # Only the quarantine table needs the raw text.
         parsed = parse_readings(batch).withColumn("value", F.when(~has_device(), F.col("value")))
-        with cached(parsed) as readings:
+        with cached(parsed, eager=True) as readings:
             clean, others, _ = split(readings, has_device())
             found = look_up(others, devices_by_user(users), ["device_text"])
             repaired, unknown, _ = split(found.withColumn("device_id", F.col("only_device")), has_device())

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from silverscreen.sources.catalog import drop_table
-from silverscreen.sources.folders import read_folder, write_folder
+from silverscreen.sources.folders import are_scattered, read_folder, write_folder
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.tables import TableSpec
 from tests.building import data_files, failing, frame
@@ -153,6 +153,13 @@ def test_root_may_contain_spaces(spark, tmp_path):
     assert_holds(lake, PARTED, [(1, "a")])
 
 
+def test_rows_count_as_scattered_only_if_each_task_holds_many_partitions(spark):
+    rows = spark.range(0, 2000, 1, 4)
+    assert are_scattered(rows.withColumn("part", F.col("id") % 20), ["part"])
+    assert not are_scattered(rows.withColumn("part", F.floor(F.col("id") / 100)), ["part"])
+    assert not are_scattered(rows.limit(0), ["id"])
+
+
 def test_folder_is_written_without_excluded_columns_in_either_mode(spark, tmp_path):
     path = str(tmp_path / "export")
     rows = frame(spark, "number int, secret string, part string", [(1, "s", "a"), (2, "s", None)])
