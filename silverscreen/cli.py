@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen import layout
 from silverscreen.operators.documents import DELIVERY_MARK
+from silverscreen.plans.compaction import compact
 from silverscreen.plans.genres.names import build_dimension
 from silverscreen.plans.movies.gold import build_gold
 from silverscreen.plans.movies.ingest import ingest_lines
@@ -36,6 +37,8 @@ from silverscreen.streaming.movies import (
 from silverscreen.streaming.runner import Pace, await_all
 from silverscreen.streaming.tracker import start_hourly_steps, start_quarantine_rate, start_reading_load
 
+_DECLARED = (*vars(layout).values(), *vars(stream_tables).values())
+_TABLES = {spec.name: spec for spec in _DECLARED if isinstance(spec, TableSpec)}
 _OPTIONS = {
     "--root": {"required": True, "help": "the folder that holds the tables"},
     "--database": {"default": "silverscreen", "help": "where the tables are registered"},
@@ -47,6 +50,7 @@ _OPTIONS = {
     "--run-number": {"required": True, "type": int, "help": "marks the rows that this run adds"},
     "--mark-repaired": {"action": "store_true", "help": "give repaired rows a status of their own in bronze"},
     "--interval": {"help": "keep running and look for more this often, for example '1 minute'"},
+    "table": {"choices": _TABLES, "metavar": "TABLE", "help": "one of %(choices)s"},
     "statement": {"help": "an SQL statement that uses the tables' plain names"},
 }
 
@@ -114,11 +118,15 @@ def watch_tracker(lake: Lakehouse, args: argparse.Namespace) -> None:
     await_all([load, start_hourly_steps(lake, messages, pace), start_quarantine_rate(lake, messages, pace=pace)])
 
 
+def compact_table(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table in few large files, while nothing else writes to it."""
+    compact(lake[_TABLES[args.table]])
+
+
 def sql(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     """Register all tables and run an SQL statement on them."""
-    for spec in (*vars(layout).values(), *vars(stream_tables).values()):
-        if isinstance(spec, TableSpec):
-            lake.open(spec)
+    for spec in _TABLES.values():
+        lake.open(spec)
     return lake.sql(args.statement)
 
 
@@ -145,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     add_job(watch_landing, "--landing", "--datasource", "--interval")
     add_job(watch_feed, "--data", "--interval")
     add_job(watch_tracker, "--data", "--users", "--interval")
+    add_job(compact_table, "table")
     add_job(sql, "statement")
     commands.add_parser("queries", help="List the ready-made queries.")
     run_query = commands.add_parser("query", help="Run a ready-made query. It changes no standing table.")

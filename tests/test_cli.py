@@ -60,6 +60,7 @@ def test_landing_files_are_streamed_through_bronze_into_silver(run_job, lake, tm
     for number in (2, 3):
         (landing / f"movie_{number}.json").write_text(delivery(movie(1), movie(number, RunTime=-77)))
         run_job("watch-landing", "--landing", landing, "--datasource", "studio")
+        run_job("compact-table", "stream_movie_bronze")
 
     assert bag(lake.sql("SELECT datasource FROM stream_movie_bronze")) == [("studio",)] * 4
     assert bag(lake.sql("SELECT movie_id, runtime FROM stream_movie_silver")) == [(1, 100), (2, 77), (3, 77)]
