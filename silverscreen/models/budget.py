@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import INT_MAX, trim_to_null
-from silverscreen.functions.movies import BUDGET_FLOOR, earned_revenue, genre_ids, repaired_runtime
+from silverscreen.functions.movies import BUDGET_FLOOR, LONGEST_RUNTIME, earned_revenue, genre_ids, repaired_runtime
 from silverscreen.models.holdout import TEST, TRAIN, data_role, has_role
 from silverscreen.operators.documents import current_documents
 from silverscreen.operators.quality import report_totals
@@ -18,8 +18,6 @@ from silverscreen.staging import written
 
 # Languages and genres are hashed into this many features, which bounds the model whatever values occur.
 CATEGORY_FEATURES = 256
-# A runtime above this many minutes was given in seconds.
-LONGEST_RUNTIME = 1000
 
 
 def estimate_budgets(bronze: DataFrame) -> tuple[DataFrame, dict]:
@@ -53,7 +51,10 @@ def estimate_budgets(bronze: DataFrame) -> tuple[DataFrame, dict]:
 
 @query
 def budget_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn budgets from the movies that have a believable one, and list an estimate for every movie."""
+    """Learn budgets from the movies that have a believable one, and list an estimate for every movie.
+
+    An estimate from revenue, runtime, language and genres distorts totals less than the constant floor.
+    """
     return estimate_budgets(read_movie_bronze(spark, data_dir))[0]
 
 

@@ -50,7 +50,10 @@ def suggest_genres(bronze: DataFrame) -> tuple[DataFrame, dict]:
 
 @query
 def genre_suggestion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn genres from overviews, and list a suggestion for every movie with whether it was right."""
+    """Learn genres from overviews, and list a suggestion for every movie with whether it was right.
+
+    A movie without genres is missing from the bridge, and so from every report by genre.
+    """
     return suggest_genres(read_movie_bronze(spark, data_dir))[0]
 
 

@@ -97,7 +97,10 @@ def sync_bridge(lake: Lakehouse, documents: DataFrame) -> DataFrame:
 
 @query
 def genre_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the genres of the new rows of the standing bronze table and list genre silver."""
+    """Unnest the genres of the new rows of the standing bronze table and list genre silver.
+
+    With one row per entry, genres can be filtered and joined like any other column.
+    """
     lake = Lakehouse.scratch(spark)
     load_genres(lake, read_movie_bronze(spark, data_dir))
     return lake[GENRE_SILVER].read().drop("document_key")
@@ -105,7 +108,10 @@ def genre_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def genre_raw_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the genre job from the landing files and list the bridge between movies and genres."""
+    """Run the genre job from the landing files and list the bridge between movies and genres.
+
+    The bridge holds each combination once, so counting through it counts no repeat.
+    """
     lake = Lakehouse.scratch(spark)
     load_genres(lake, ingest_files(lake, input_path(data_dir, "movie_files")))
     build_bridge(lake)
@@ -114,7 +120,10 @@ def genre_raw_to_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def genre_movie_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join movie silver to genre silver by document, and list each clean movie's typed columns under its genres."""
+    """Join movie silver to genre silver by document, and list each clean movie's typed columns under its genres.
+
+    Joining by movie id instead would give every version of a movie the genres of all its versions.
+    """
     lake, bronze = Lakehouse.scratch(spark), read_movie_bronze(spark, data_dir)
     in_parallel(spark, lambda: load_clean(lake, bronze), lambda: load_genres(lake, bronze))
     joined = with_genres(lake[MOVIE_SILVER].read(), lake[GENRE_SILVER].read())
@@ -123,7 +132,10 @@ def genre_movie_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def genre_bridge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bridge of the standing bronze table, bring it in step with the landing files, and list the changes."""
+    """Store the bridge of the standing bronze table, bring it in step with the landing files, and list the changes.
+
+    A bridge that only grows would keep genres that a supplier has withdrawn.
+    """
     lake = Lakehouse.scratch(spark)
     lake[MOVIE_GENRE_IDS].overwrite(id_pairs(read_movie_bronze(spark, data_dir)))
     return sync_bridge(lake, delivered_documents(read_for_parsing(spark, data_dir, "movie_files")))

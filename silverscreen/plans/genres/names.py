@@ -40,7 +40,10 @@ def repair_names(bronze: DataFrame) -> DataFrame:
 
 @query
 def genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and list the genre lookup table: one agreed name per genre id, and how widely each is used."""
+    """Build and list the genre lookup table: one agreed name per genre id, and how widely each is used.
+
+    The names inside the documents are partly blank, padded or in lower case, so they can't serve as labels.
+    """
     lake = Lakehouse.scratch(spark)
     build_dimension(lake, read_movie_bronze(spark, data_dir))
     return lake[GENRE_DIMENSION].read()
@@ -48,7 +51,10 @@ def genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def genre_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the blank genre names of new movies, each filled with the genre's usual name if it has one."""
+    """List the blank genre names of new movies, each filled with the genre's usual name if it has one.
+
+    Without this such movies would be missed by anyone who selects a genre by name.
+    """
     return repair_names(read_movie_bronze(spark, data_dir))
 
 

@@ -43,7 +43,10 @@ def load_budgets(lake: Lakehouse, bronze: DataFrame, load_run: int = 1, replace:
 
 @query
 def budget_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the budget job from the landing files and list budget silver, clean and repaired rows alike."""
+    """Run the budget job from the landing files and list budget silver, clean and repaired rows alike.
+
+    A budget below one million is not believed: it is kept in a quarantine table and loaded as one million.
+    """
     lake = Lakehouse.scratch(spark)
     load_budgets(lake, ingest_files(lake, input_path(data_dir, "movie_files")))
     return lake[BUDGET_SILVER].read().select("movie_id", "movie_title", "budget")
@@ -51,7 +54,10 @@ def budget_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def budget_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the new documents of the standing bronze table whose budget is below the floor, with that budget."""
+    """List the new documents of the standing bronze table whose budget is below the floor, with that budget.
+
+    Silver shows only the floor for them, so this table is where the delivered amount can still be seen.
+    """
     lake = Lakehouse.scratch(spark)
     load_budgets(lake, read_movie_bronze(spark, data_dir))
     return lake[BUDGET_QUARANTINE].read().select("movie_id", "movie_title", "budget")
@@ -59,7 +65,10 @@ def budget_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def budget_silver_rerun(spark: SparkSession, data_dir: str, first_end: datetime = FIRST_DELIVERY_END) -> DataFrame:
-    """Load the rows ingested before `first_end`, then all rows twice, and list which run added each document."""
+    """Load the rows ingested before `first_end`, then all rows twice, and list which run added each document.
+
+    Deliveries overlap and jobs are retried; neither may count a budget twice.
+    """
     lake = Lakehouse.scratch(spark)
     bronze = read_movie_bronze(spark, data_dir)
     for load_run, delivery in enumerate([bronze.where(F.col("ingesttime") < first_end), bronze, bronze], start=1):

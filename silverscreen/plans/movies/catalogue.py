@@ -58,7 +58,10 @@ def version_history(lines: DataFrame) -> DataFrame:
 
 @query
 def movie_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the current catalogue from bronze, merge the update feed into it, and list each movie with its outcome."""
+    """Build the current catalogue from bronze, merge the update feed into it, and list each movie with its outcome.
+
+    Updates arrive out of order, and an old one must not replace a newer document.
+    """
     lake = Lakehouse.scratch(spark)
     seed_catalogue(lake, read_movie_bronze(spark, data_dir))
     apply_updates(lake, read_for_parsing(spark, data_dir, "movie_lines"))
@@ -67,7 +70,10 @@ def movie_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the versions of each movie in the update feed, with the period in which each was valid."""
+    """List the versions of each movie in the update feed, with the period in which each was valid.
+
+    It answers what the catalogue said about a movie at a given time.
+    """
     return version_history(read_for_parsing(spark, data_dir, "movie_lines"))
 
 

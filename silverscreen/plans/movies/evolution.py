@@ -40,7 +40,10 @@ def ingest_inferred(lake: Lakehouse, landing_path: str, datasource: str = LANDIN
 
 @query
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the landing files, unknown fields and all, to a copy of bronze, and list how each field of it changed."""
+    """Add the landing files, unknown fields and all, to a copy of bronze, and list how each field of it changed.
+
+    An ingest with the declared schema would drop what suppliers have begun to send besides it.
+    """
     lake = Lakehouse.scratch(spark)
     lake[MOVIE_BRONZE_WIDE].overwrite(read_input(spark, data_dir, "movie_bronze"))
     return ingest_inferred(lake, input_path(data_dir, "movie_files"))

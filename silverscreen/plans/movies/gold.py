@@ -29,7 +29,10 @@ def build_gold(lake: Lakehouse, bronze: DataFrame) -> None:
 
 @query
 def movie_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and list the gold table: each movie's title, language, revenue, repaired runtime and budget, and genres."""
+    """Build and list the gold table: each movie's title, language, revenue, repaired runtime and budget, and genres.
+
+    Reports need one row per movie, where silver has one for each of its versions.
+    """
     lake = Lakehouse.scratch(spark)
     build_gold(lake, read_movie_bronze(spark, data_dir))
     return lake[MOVIE_GOLD].read()

@@ -61,7 +61,10 @@ def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 @query
 def movie_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landing files and list bronze: one row per delivered element, repeats and nulls included."""
+    """Ingest the landing files and list bronze: one row per delivered element, repeats and nulls included.
+
+    Bronze keeps what was delivered unchanged, so that every later table can be rebuilt from it.
+    """
     lake = Lakehouse.scratch(spark)
     ingest_files(lake, input_path(data_dir, "movie_files"))
     bronze = lake[MOVIE_BRONZE].read()
@@ -70,7 +73,10 @@ def movie_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the update feed and say for every line whether it was accepted, and with which document."""
+    """Ingest the update feed and say for every line whether it was accepted, and with which document.
+
+    A broken line is set aside with its text and holds up no other.
+    """
     lake = Lakehouse.scratch(spark)
     ingest_lines(lake, read_for_parsing(spark, data_dir, "movie_lines"))
     line_id, verdict = F.col("record_no").alias("line_id"), F.lit("accepted").alias("verdict")

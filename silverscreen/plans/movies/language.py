@@ -28,7 +28,10 @@ def load_languages(lake: Lakehouse, documents: DataFrame, load_run: int = 1, rep
 
 @query
 def language_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the language job from the landing files and list language silver."""
+    """Run the language job from the landing files and list language silver.
+
+    It has one row per distinct document with the language code as delivered, for questions that need no more.
+    """
     lake = Lakehouse.scratch(spark)
     load_languages(lake, ingest_files(lake, input_path(data_dir, "movie_files")))
     return lake[LANGUAGE_SILVER].read().select(*_LISTED)
@@ -36,7 +39,10 @@ def language_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def language_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill language silver from the standing bronze table, add the landing files, and list the rows they added."""
+    """Fill language silver from the standing bronze table, add the landing files, and list the rows they added.
+
+    A document that was only sent again, even in another JSON layout, adds nothing.
+    """
     lake = Lakehouse.scratch(spark)
     load_languages(lake, read_movie_bronze(spark, data_dir), load_run=1)
     landing = read_landing(spark, input_path(data_dir, "movie_files"), DELIVERY_MARK)

@@ -77,13 +77,19 @@ def table_sizes(lake: Lakehouse, tables: Mapping[str, TableSpec]) -> DataFrame:
 
 @query
 def movie_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild bronze and all movie, budget, language and genre tables from the landing files, and list their sizes."""
+    """Rebuild bronze and all movie, budget, language and genre tables from the landing files, and list their sizes.
+
+    All tables come from one ingest, so they agree with each other.
+    """
     return full_refresh(Lakehouse.scratch(spark), input_path(data_dir, "movie_files"))
 
 
 @query
 def movie_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the update feed on top of a full refresh, and list each table's rows before and after."""
+    """Load the update feed on top of a full refresh, and list each table's rows before and after.
+
+    This is the daily run: it adds what is new and keeps what earlier loads stored.
+    """
     lake = Lakehouse.scratch(spark)
     before = full_refresh(lake, input_path(data_dir, "movie_files")).toDF("table_name", "rows_before")
     ingest_lines(lake, read_for_parsing(spark, data_dir, "movie_lines"))

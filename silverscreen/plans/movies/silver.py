@@ -109,7 +109,10 @@ def validate_runtimes(lake: Lakehouse, bronze: DataFrame) -> None:
 
 @query
 def movie_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job, from the landing files through bronze and quarantine, and list movie silver."""
+    """Run the main job, from the landing files through bronze and quarantine, and list movie silver.
+
+    Analysts get each distinct document once, with typed columns and no negative runtime.
+    """
     lake = Lakehouse.scratch(spark)
     ingest_files(lake, input_path(data_dir, "movie_files"))
     load_silver(lake)
@@ -118,7 +121,10 @@ def movie_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the clean, new documents of the standing bronze table and list movie silver."""
+    """Load the clean, new documents of the standing bronze table and list movie silver.
+
+    This is the first step of the main job alone: only documents whose runtime is zero or more.
+    """
     lake = Lakehouse.scratch(spark)
     load_clean(lake, read_movie_bronze(spark, data_dir))
     return lake[MOVIE_SILVER].read().select(*SILVER_COLUMNS)
@@ -126,7 +132,10 @@ def movie_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_runtime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the new documents that fail the runtime rule or can't be judged by it, with their number of copies."""
+    """List the new documents that fail the runtime rule or can't be judged by it, with their number of copies.
+
+    They are kept whole, so that someone can look at why they are not in silver.
+    """
     lake = Lakehouse.scratch(spark)
     validate_runtimes(lake, read_movie_bronze(spark, data_dir))
     set_aside = lake[MOVIE_VALIDATION].read().where(F.col("verdict") != CLEAN)
@@ -135,7 +144,10 @@ def movie_runtime_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the outcome of a load in a copy of bronze, and list every row with its resulting status."""
+    """Record the outcome of a load in a copy of bronze, and list every row with its resulting status.
+
+    The status tells the next load what it may skip, and the repair what it has to pick up.
+    """
     lake = scratch_with_bronze(spark, data_dir)
     write_back_status(lake)
     bronze = lake[MOVIE_BRONZE].read()
@@ -144,7 +156,10 @@ def movie_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_runtime_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the quarantined documents of the standing bronze table and list the silver rows that they give."""
+    """Repair the quarantined documents of the standing bronze table and list the silver rows that they give.
+
+    A negative runtime is taken for a sign error, so the movie is loaded without the sign rather than lost.
+    """
     lake = Lakehouse.scratch(spark)
     load_repaired(lake, read_movie_bronze(spark, data_dir))
     return lake[MOVIE_SILVER].read().select(*SILVER_COLUMNS)
@@ -152,7 +167,10 @@ def movie_runtime_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load before its repair step, resume it from what is stored, and list silver with each row's origin."""
+    """Stop a load before its repair step, resume it from what is stored, and list silver with each row's origin.
+
+    Simply starting over would replace silver from the rows that are still new, and so lose the clean ones.
+    """
     stopped = scratch_with_bronze(spark, data_dir)
     load_clean(stopped, stopped[MOVIE_BRONZE].read_files())
     write_back_status(stopped)

@@ -47,7 +47,10 @@ def step_trends(bronze: DataFrame) -> DataFrame:
 
 @query
 def tracker_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and list the count, total, mean, maximum and spread of steps per device and day."""
+    """Build and list the count, total, mean, maximum and spread of steps per device and day.
+
+    Dashboards read this small table rather than the messages. A message that was sent twice counts once.
+    """
     lake = Lakehouse.scratch(spark)
     bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
     build_daily_steps(lake, bronze, read_input(spark, data_dir, "tracker_users"))
@@ -56,7 +59,10 @@ def tracker_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_step_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each device's daily steps with the change since its last active day and a seven-day mean."""
+    """List each device's daily steps with the change since its last active day and a seven-day mean.
+
+    Days on which a tracker was not worn don't count as days without steps.
+    """
     return step_trends(read_for_parsing(spark, data_dir, "tracker_bronze"))
 
 

@@ -30,7 +30,10 @@ def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 @query
 def tracker_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the waiting tracker messages and list bronze: one stamped row per message, its text untouched."""
+    """Ingest the waiting tracker messages and list bronze: one stamped row per message, its text untouched.
+
+    Nothing is parsed yet, so a message that can't be read today can still be replayed later.
+    """
     lake = Lakehouse.scratch(spark)
     ingest_messages(lake, read_input(spark, data_dir, "tracker_raw"))
     return lake[TRACKER_BRONZE].read()

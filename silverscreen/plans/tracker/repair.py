@@ -1,15 +1,24 @@
-"""Repairs of readings: devices from the user lookup, step counts from neighbouring readings."""
+"""Repairs of readings: devices from the user lookup or the wearer's name, step counts from neighbouring readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverscreen.functions.casts import trim_to_null
 from silverscreen.layout import TRACKER_BRONZE, TRACKER_SILVER
 from silverscreen.operators.appends import append_missing_copies
+from silverscreen.operators.dedup import count_copies
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import QUARANTINED, REPAIRED, in_status
 from silverscreen.operators.merge import update_matched
 from silverscreen.operators.ordering import slice_by_range, with_neighbours
-from silverscreen.operators.readings import READING_COLUMNS, devices_by_user, pairings, parse_readings, timed_readings
+from silverscreen.operators.readings import (
+    READING_COLUMNS,
+    devices_by_user,
+    has_device,
+    pairings,
+    parse_readings,
+    timed_readings,
+)
 from silverscreen.plans.tracker.ingest import scratch_with_bronze
 from silverscreen.registry import query
 from silverscreen.sources.inputs import SCHEMAS, input_path, read_for_parsing, read_input
@@ -63,6 +72,22 @@ def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:
     return judged.select("value", "ingesttime", "status", "reason", "device_id")
 
 
+def devices_by_name(bronze: DataFrame, users: DataFrame) -> DataFrame:
+    """Suggest devices for the distinct readable messages that neither name one nor get one from the user lookup.
+
+    `device_id` is the device that sent all other readings under the same wearer's name, null if there is no such one.
+    """
+    # Of the readings with a device only the pairs of name and device matter, so they shrink before the shuffle.
+    if_stranded = [F.when(~has_device(), F.col(name)).alias(name) for name in ("value", "device_text")]
+    senders = written(count_copies(parse_readings(bronze).where("readable").select("name", "device_id", *if_stranded)))
+    named = senders.where(has_device() & trim_to_null(F.col("name")).isNotNull())
+    only_device = F.when(F.min("device_id") == F.max("device_id"), F.min("device_id"))
+    wearers = named.groupBy("name").agg(only_device.alias("device_id"))
+    looked_up = look_up(senders.where(~has_device()), devices_by_user(users), ["device_text"])
+    stranded = looked_up.where(F.isnull("only_device")).select("value", "name", "copies")
+    return look_up(stranded, wearers, ["name"]).select("value", "name", "device_id", "copies")
+
+
 def repair_steps(bronze: DataFrame) -> DataFrame:
     """Estimate missing and negative step counts as the mean of the device's valid readings before and after.
 
@@ -79,7 +104,10 @@ def repair_steps(bronze: DataFrame) -> DataFrame:
 
 @query
 def tracker_device_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quarantined readings of the standing bronze table with the device that the user lookup gives them."""
+    """List the quarantined readings of the standing bronze table with the device that the user lookup gives them.
+
+    These readings are sound, except that they name the wearer rather than the device.
+    """
     lake = Lakehouse.scratch(spark)
     bronze, users = (
         lake.attach(name, input_path(data_dir, name), SCHEMAS[name]) for name in ("tracker_bronze", "tracker_users")
@@ -89,11 +117,27 @@ def tracker_device_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_quarantine_closeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close out the quarantine of a copy of bronze, and list each of its rows as repaired or with why it remains."""
+    """Close out the quarantine of a copy of bronze, and list each of its rows as repaired or with why it remains.
+
+    Marking the repaired rows leaves only those in quarantine that still need attention.
+    """
     return close_out_quarantine(scratch_with_bronze(spark, data_dir), read_input(spark, data_dir, "tracker_users"))
 
 
+@query
+def tracker_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that the user lookup can't repair, with the device that their wearer's name points to.
+
+    These are suggestions, as two wearers may share a name; no table is changed.
+    """
+    bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
+    return devices_by_name(bronze, read_input(spark, data_dir, "tracker_users"))
+
+
 @query
 def tracker_steps_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the readings whose step count is missing or negative, with an estimate from their neighbours in time."""
+    """List the readings whose step count is missing or negative, with an estimate from their neighbours in time.
+
+    Leaving them out would make a day look less active than it was.
+    """
     return repair_steps(read_for_parsing(spark, data_dir, "tracker_bronze"))

@@ -46,7 +46,10 @@ def load_messages(lake: Lakehouse, messages: DataFrame, users: DataFrame, dataso
 
 @query
 def tracker_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the tracker job on the waiting messages and list silver, clean and repaired readings alike."""
+    """Run the tracker job on the waiting messages and list silver, clean and repaired readings alike.
+
+    Some trackers send their wearer's user id in place of a device number; the user lookup saves those readings.
+    """
     lake = Lakehouse.scratch(spark)
     load_messages(lake, read_for_parsing(spark, data_dir, "tracker_raw"), read_input(spark, data_dir, "tracker_users"))
     return lake[TRACKER_SILVER].read_files().select(*READING_COLUMNS)
@@ -54,7 +57,10 @@ def tracker_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the new rows of the standing bronze table and list the silver readings that they give."""
+    """Parse the new rows of the standing bronze table and list the silver readings that they give.
+
+    Silver is partitioned by the date of the measurement, which is what its readers select by.
+    """
     lake = Lakehouse.scratch(spark)
     append_clean(lake, in_status(read_for_parsing(spark, data_dir, "tracker_bronze"), NEW))
     return lake[TRACKER_SILVER].read_files().select(*READING_COLUMNS)
@@ -62,7 +68,10 @@ def tracker_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the new rows of the standing bronze table that have no usable device number."""
+    """List the new rows of the standing bronze table that have no usable device number.
+
+    The device id is kept exactly as it was sent, because a repair needs that text.
+    """
     lake = Lakehouse.scratch(spark)
     set_aside(lake, in_status(read_for_parsing(spark, data_dir, "tracker_bronze"), NEW))
     return lake[TRACKER_QUARANTINE].read().select(*READING_COLUMNS)
@@ -70,7 +79,10 @@ def tracker_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load before it changes any status, run it again, and count silver's readings per device and day."""
+    """Stop a load before it changes any status, run it again, and count silver's readings per device and day.
+
+    Repeated messages belong in silver, so the restart can't just drop duplicates: it adds only missing copies.
+    """
     stopped = scratch_with_bronze(spark, data_dir)
     append_clean(stopped, in_status(stopped[TRACKER_BRONZE].read_files(), NEW))
 

@@ -48,7 +48,10 @@ def merge_unless_ambiguous(bronze: Table, source: DataFrame) -> DataFrame:
 
 @query
 def tracker_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the outcome of a load in a copy of tracker bronze, and list every row with its resulting status."""
+    """Record the outcome of a load in a copy of tracker bronze, and list every row with its resulting status.
+
+    The status tells the next load what it may skip, and the repair what it has to pick up.
+    """
     bronze = scratch_with_bronze(spark, data_dir)[TRACKER_BRONZE]
     write_back_status(bronze)
     return bronze.read()
@@ -56,7 +59,10 @@ def tracker_status_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def status_merge_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to merge the new rows' statuses without removing repeats first, and list the values that prevent it."""
+    """Try to merge the new rows' statuses without removing repeats first, and list the values that prevent it.
+
+    If several source rows match one bronze row, it is not defined which of them wins.
+    """
     bronze = scratch_with_bronze(spark, data_dir)[TRACKER_BRONZE]
     outcome = status_after(names_a_device(F.col("value"))).alias("status")
     return merge_unless_ambiguous(bronze, in_status(bronze.read_files(), NEW).select("value", outcome))

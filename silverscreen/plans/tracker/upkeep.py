@@ -78,7 +78,10 @@ def export_readings(
 
 @query
 def tracker_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one reading per device and time from bronze, merge the waiting messages in, and list the result."""
+    """Build one reading per device and time from bronze, merge the waiting messages in, and list the result.
+
+    Trackers send readings again, sometimes corrected, and only the last one shall count.
+    """
     lake = Lakehouse.scratch(spark)
     seed_readings(lake, read_for_parsing(spark, data_dir, "tracker_bronze"))
     upsert_readings(lake, read_for_parsing(spark, data_dir, "tracker_raw"))
@@ -87,7 +90,10 @@ def tracker_reading_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill silver with the loaded bronze rows, rebuild the dates that the new rows touch, and report on every date."""
+    """Fill silver with the loaded bronze rows, rebuild the dates that the new rows touch, and report on every date.
+
+    Readings come days late, and rewriting all of silver for them would be a waste.
+    """
     lake = Lakehouse.scratch(spark)
     bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
     append_clean(lake, in_status(bronze, LOADED))
@@ -96,7 +102,10 @@ def tracker_partition_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def tracker_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded readings without personal columns, append the new ones, and list what the folder holds."""
+    """Export the loaded readings without personal columns, append the new ones, and list what the folder holds.
+
+    The folder is plain Parquet by event date, so it can be handed to someone outside the lakehouse.
+    """
     bronze, path = read_for_parsing(spark, data_dir, "tracker_bronze"), scratch_path(spark)
     export_readings(in_status(bronze, LOADED), path, mode="overwrite")
     export_readings(in_status(bronze, NEW), path, mode="append")

@@ -82,23 +82,35 @@ def floor_impact(bronze: DataFrame) -> DataFrame:
 
 @query
 def genre_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up budgets, revenues and the median return per genre."""
+    """Sum up budgets, revenues and the median return per genre.
+
+    Each movie counts with its current document. The median keeps a few hits from speaking for a genre.
+    """
     return financials_by_genre(read_movie_bronze(spark, data_dir))
 
 
 @query
 def genre_top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten highest-earning movies of each genre."""
+    """Rank the ten highest-earning movies of each genre.
+
+    Revenues are taken as delivered, because the largest don't fit silver's 32-bit column.
+    """
     return top_earners(read_movie_bronze(spark, data_dir))
 
 
 @query
 def genre_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often two genres are given to the same movie."""
+    """Count how often two genres are given to the same movie.
+
+    A high overlap shows genres whose totals must not be added up, as they largely count the same movies.
+    """
     return genre_overlap(read_movie_bronze(spark, data_dir))
 
 
 @query
 def language_budget_floor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per original language how much money the budget floor adds."""
+    """Show per original language how much money the budget floor adds.
+
+    That part of a budget total was put there by the repair and never delivered.
+    """
     return floor_impact(read_movie_bronze(spark, data_dir))

@@ -33,7 +33,10 @@ def identity_clusters(bronze: DataFrame) -> DataFrame:
 
 @query
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids under which one movie was listed."""
+    """Group the ids under which one movie was listed.
+
+    A movie that is listed again under a new id would otherwise count as two.
+    """
     return identity_clusters(read_movie_bronze(spark, data_dir))
 
 

@@ -109,11 +109,17 @@ def landing_file_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields and JSON types that the delivered documents really have, and when each first appeared."""
+    """List the fields and JSON types that the delivered documents really have, and when each first appeared.
+
+    A new key or a changed type would otherwise be dropped or read as null without anyone noticing.
+    """
     return schema_drift(read_for_parsing(spark, data_dir, "movie_files"))
 
 
 @query
 def movie_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which movies a full refresh from the landing files would add, remove, change or leave the same."""
+    """List which movies a full refresh from the landing files would add, remove, change or leave the same.
+
+    Run it before the refresh: an incomplete landing folder shows up as many removals.
+    """
     return refresh_diff(read_movie_bronze(spark, data_dir), read_for_parsing(spark, data_dir, "movie_files"))

@@ -97,7 +97,10 @@ def sorted_listing(table: DataFrame, descending: bool = False) -> DataFrame:
 
 @query
 def movie_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the control counts that a load of the new bronze rows would have."""
+    """Report the control counts that a load of the new bronze rows would have.
+
+    They must add up, and a sudden change in one of them points to a bad delivery.
+    """
     return load_counts(read_movie_bronze(spark, data_dir))
 
 
@@ -109,25 +112,37 @@ def movie_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each day's bronze rows as clean, quarantined, undetermined or repeats."""
+    """Account for each day's bronze rows as clean, quarantined, undetermined or repeats.
+
+    It explains why silver has fewer rows than bronze, day by day.
+    """
     return reconcile_layers(read_movie_bronze(spark, data_dir))
 
 
 @query
 def bronze_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents whose statuses show a stopped run or an edit by hand."""
+    """Find the documents whose statuses show a stopped run or an edit by hand.
+
+    The loads trust the status, so a wrong one hides a document from them or has it repaired needlessly.
+    """
     return audit_statuses(read_movie_bronze(spark, data_dir))
 
 
 @query
 def bridge_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per genre how far a join of genre rows to whole documents would multiply them."""
+    """Show per genre how far a join of genre rows to whole documents would multiply them.
+
+    A document held k times gives k * k rows per entry, which is why the bridge is built without that join.
+    """
     return join_fan_out(read_movie_bronze(spark, data_dir))
 
 
 @query
 def silver_sorted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the budget rows of the new documents by rising movie id, and their language rows by falling id."""
+    """List the budget rows of the new documents by rising movie id, and their language rows by falling id.
+
+    Every row gets its position, so that a listing of any length can be paged through.
+    """
 
     def listed(name: str) -> list[Column | str]:
         return [F.lit(name).alias("listing"), "list_position", "movie_id", "movie_title"]

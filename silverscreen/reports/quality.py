@@ -95,19 +95,28 @@ def movie_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def movie_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids, amounts and runtimes that don't survive silver's 32-bit columns."""
+    """List the ids, amounts and runtimes that don't survive silver's 32-bit columns.
+
+    It shows whether those columns are still wide enough.
+    """
     return cast_losses(read_movie_bronze(spark, data_dir))
 
 
 @query
 def movie_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the nine fields of the bronze documents."""
+    """Profile the nine fields of the bronze documents.
+
+    Nulls, distinct values and ranges are what a new validation rule has to be checked against.
+    """
     return column_profile(read_movie_bronze(spark, data_dir))
 
 
 @query
 def movie_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the movie ids that de-duplication leaves more than once, and say in which fields they differ."""
+    """Find the movie ids that de-duplication leaves more than once, and say in which fields they differ.
+
+    A join on such an id multiplies rows.
+    """
     return id_conflicts(read_movie_bronze(spark, data_dir))
 
 

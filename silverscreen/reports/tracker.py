@@ -9,9 +9,17 @@ from silverscreen.operators.dedup import count_copies
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
 from silverscreen.operators.quality import total
-from silverscreen.operators.readings import devices_by_user, has_device, parse_devices, parse_readings
+from silverscreen.operators.readings import (
+    devices_by_user,
+    has_device,
+    is_countable,
+    parse_devices,
+    parse_readings,
+    timed_readings,
+)
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_input
+from silverscreen.staging import written
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 
@@ -73,16 +81,42 @@ def reconcile_messages(bronze: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def step_spikes(bronze: DataFrame, factor: int = 10, min_others: int = 5) -> DataFrame:
+    """The distinct readings with over `factor` times the `usual_steps`, the mean of their device's other readings.
+
+    A device with fewer than `min_others` other readings has no usual level yet.
+    """
+    countable = timed_readings(bronze).where(is_countable())
+    readings = written(countable.select("device_id", "eventtime", "steps").distinct())
+    levels = readings.groupBy("device_id").agg((F.count("*") - 1).alias("others"), F.sum("steps").alias("total"))
+    steps, others, other_steps = F.col("steps"), F.col("others"), F.col("total") - F.col("steps")
+    compared = look_up(readings, levels.where(others >= min_others), ["device_id"], "inner")
+    spikes = compared.where(steps * others > factor * other_steps)
+    return spikes.select(*readings.columns, (other_steps / others).alias("usual_steps"))
+
+
+@query
+def tracker_step_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find step counts far above a device's usual level, which pass validation and would distort its daily totals."""
+    return step_spikes(read_for_parsing(spark, data_dir, "tracker_bronze"))
+
+
 @query
 def tracker_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each day's tracker messages as clean, repairable or stranded, and say how many rows silver gets."""
+    """Account for each day's tracker messages as clean, repairable or stranded, and say how many rows silver gets.
+
+    Silver can have more rows than expected as well as fewer, and this shows where either comes from.
+    """
     bronze = read_for_parsing(spark, data_dir, "tracker_bronze")
     return reconcile_messages(bronze, read_input(spark, data_dir, "tracker_users"))
 
 
 @query
 def tracker_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per hub and day how many tracker messages are unreadable, lack a device, are wrong or come late."""
+    """Report per hub and day how many tracker messages are unreadable, lack a device, are wrong or come late.
+
+    A fault that is confined to one hub or starts on one day can be traced to its cause.
+    """
     return message_quality(read_for_parsing(spark, data_dir, "tracker_bronze"))
 
 

@@ -120,23 +120,35 @@ def latest_movies(lake: Lakehouse) -> DataFrame:
 
 @query
 def stream_movie_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landing files into bronze, and list each element with its file and its place in it."""
+    """Stream the landing files into bronze, and list each element with its file and its place in it.
+
+    Deliveries are available as they land, and no file is read a second time.
+    """
     return ingested_elements(run_once(spark, data_dir, "movie_files", start_file_ingest))
 
 
 @query
 def stream_movie_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the standing bronze table into movie silver, and list it."""
+    """Stream the standing bronze table into movie silver, and list it.
+
+    Each document is loaded the first time it arrives, however much later its copies come.
+    """
     return loaded_movies(run_once(spark, data_dir, "movie_bronze", start_silver_load, spread=False))
 
 
 @query
 def stream_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the update feed into the bridge between movies and genres, and list it."""
+    """Stream the update feed into the bridge between movies and genres, and list it.
+
+    New combinations appear without the bridge being rebuilt.
+    """
     return loaded_bridge(run_once(spark, data_dir, "movie_lines", start_bridge_load))
 
 
 @query
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the update feed into a table of each movie's latest document, and list it."""
+    """Stream the update feed into a table of each movie's latest document, and list it.
+
+    The sender's time decides which update is the latest, not the order of arrival.
+    """
     return latest_movies(run_once(spark, data_dir, "movie_lines", start_catalogue_upsert))

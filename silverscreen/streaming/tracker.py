@@ -109,20 +109,29 @@ def quarantine_rates(lake: Lakehouse) -> DataFrame:
 
 @query
 def stream_tracker_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting messages into silver and quarantine, and list each message with its route."""
+    """Stream the waiting messages into silver and quarantine, and list each message with its route.
+
+    Readings are repaired as they arrive, so quarantine holds only what the user lookup can't settle.
+    """
     start = partial(start_reading_load, users=read_input(spark, data_dir, "tracker_users"))
     return routed_messages(run_once(spark, data_dir, "tracker_raw", start, spread=False))
 
 
 @query
 def stream_tracker_hourly_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting messages into hourly totals of readings, devices and steps, and list them."""
+    """Stream the waiting messages into hourly totals of readings, devices and steps, and list them.
+
+    Readings come days late, so an hour is never closed: a late one corrects it.
+    """
     return hourly_steps(run_once(spark, data_dir, "tracker_raw", start_hourly_steps))
 
 
 @query
 def stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the waiting messages and list the share that fails validation in each six-hour window."""
+    """Stream the waiting messages and list the share that fails validation in each six-hour window.
+
+    A rising share is an early sign of a broken hub or firmware.
+    """
     return quarantine_rates(run_once(spark, data_dir, "tracker_raw", start_quarantine_rate))
 
 

@@ -25,15 +25,17 @@ DOCUMENTS = [
     movie(11, genres=[{"id": 18, "name": " "}, {"id": 35, "name": " comedy "}, {"id": 99, "name": None}]),
     movie(12, genres=[None]),
     movie(12, genres=[{"id": None, "name": None}]),
-    movie(13, Title="Café", Overview=None),
-    movie(13, Title="Café", Overview=""),
+    movie(13, Title="Caf\u00e9", Overview=None),
+    movie(13, Title="Cafe\u0301", Overview=""),
     movie(14, Title='"Quoted"\n\\ \U0001f3ac', Overview="long " * 10_000),
-    movie(14, Title="￮"),
+    movie(14, Title="\uffee"),
     movie(15, Title=None, Overview="null"),
     movie(15, Title="null", Overview=None),
     movie(16, Title=" TITLE 1 ", RunTime=-100),
     movie(17, Overview="overview 16"),
     movie(18, Title="Overview 17"),
+    movie(19, RunTime=-5430, Budget=23.4),
+    movie(19, RunTime=1000, Budget=1000.0),
     movie(-20, OriginalLanguage="ALL"),
     movie(INT_MAX + 1),
     movie(2**53 + 1),
@@ -75,12 +77,16 @@ MESSAGES = [
     reading("7", "2024-02-08T00:00:00", 0),
     reading("7", "2024-03-10T02:30:00", "n/a"),
     reading("-8", "1969-12-31T23:30:00", 1.5),
+    *(reading(30, f"2024-02-01T0{hour}:00:00", 65_535 if hour == 5 else hour, name="Sole") for hour in range(6)),
+    reading("two-devices", name="Sole"),
+    reading(31, name=" "),
+    reading(None, name=" "),
     reading("9", "2024-02-30T10:00:00"),
     reading("9", "2024-02-01"),
     reading("9", None, INT_MAX + 1, name=None),
     reading(str(INT_MAX + 1)),
     reading("7\n"),
-    reading("٧"),
+    reading("\u0667"),
     reading(7.5),
     reading(""),
     reading(None),

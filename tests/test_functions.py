@@ -54,7 +54,7 @@ def test_event_time_takes_only_iso_times(spark):
 
 def test_device_number_is_ascii_digits_within_32_bits(spark):
     numbers = [("7", 7), (" +007 ", 7), ("-8", -8), ("0" * 30 + "5", 5), (str(INT_MIN), INT_MIN)]
-    others = ["", " ", "x9", "7.0", "1e3", "7\n", "\t7", "- 7", "٧", str(INT_MAX + 1), None]
+    others = ["", " ", "x9", "7.0", "1e3", "7\n", "\t7", "- 7", "\u0667", str(INT_MAX + 1), None]
     assert_maps(spark, "string", device_number, numbers + [(text, None) for text in others])
 
 

@@ -17,7 +17,7 @@ from tests.comparing import bag
 
 FILE_JSON = StructType().add("movie", ArrayType(DOCUMENT_JSON))
 LINE_JSON = StructType().add("movies", DOCUMENT_JSON)
-STRAYS = [None, True, 7, -(2**31) - 1, 2**63, 2.5, 3.0, "", "7", "NaN", 'a"\\\né', '{"id":1}', [], [1, [2]], {}]
+STRAYS = [None, True, 7, -(2**31) - 1, 2**63, 2.5, 3.0, "", "7", "NaN", 'a"\\\n\u00e9', '{"id":1}', [], [1, [2]], {}]
 JSON_TYPES = {bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"}
 
 
@@ -98,7 +98,7 @@ def test_random_and_damaged_texts_are_read_as_python_reads_them(spark, schema, p
 def test_only_exactly_one_valid_object_is_readable(spark):
     valid = ["{}", ' \r\n{"a": [1, {"b": null}]}\t', '{"a": 1, "a": 2}', '{"_end_of_text": 1, "items": 2}']
     invalid = [None, "", "null", "[{}]", "{},{}", "{} {}", "{}]}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{a: 1}"]
-    invalid += ['{"a": "\\q"}', '{"a": "\t"}', "{} // comment", "﻿{}"]
+    invalid += ['{"a": "\\q"}', '{"a": "\t"}', "{} // comment", "\ufeff{}"]
     assert evaluate(spark, valid + invalid, is_object) == [True] * len(valid) + [False] * len(invalid)
 
 
