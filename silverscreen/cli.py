@@ -134,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="silverscreen", description=__doc__)
     parser.add_argument("--master", help="for example 'local[*]'; leave it out under spark-submit")
+    parser.add_argument("--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="a Spark setting")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its top")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -185,7 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    run(build_session(args.master), args)
+    run(build_session(args.master, dict(args.set)), args)
 
 
 def _users(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:

@@ -8,7 +8,10 @@ from silverscreen.sources.tables import Table
 
 
 def widen(old: DataType, new: DataType) -> DataType:
-    """A type for the values of both. Structs gain fields, whole numbers become doubles, and all else becomes text."""
+    """A type for the values of both. Structs gain fields, whole numbers become doubles, and all else becomes text.
+
+    As in Spark's own inference, whole numbers beyond 2 ** 53 are rounded when they become doubles.
+    """
     if isinstance(old, StructType) and isinstance(new, StructType):
         types = {field.name: field.dataType for field in old}
         for field in new:

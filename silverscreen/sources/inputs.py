@@ -19,8 +19,9 @@ SCHEMAS = {
 # No file is too old to be read, and a backlog is worked off in batches of bounded size.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**38)}
 
-# Spark gives a scan task at least the first amount of Parquet. The second already unpacks to enough JSON for a task.
+# By default Spark gives a scan task at least this much Parquet.
 SCAN_TASK_BYTES = 4 * 2**20
+# This much Parquet already unpacks to enough JSON to be worth a task.
 PARSE_TASK_BYTES = 128 * 2**10
 
 

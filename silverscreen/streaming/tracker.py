@@ -25,7 +25,8 @@ from silverscreen.streaming.tables import append_batch, of_batch
 def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Route each message, once per message id, to silver or to quarantine.
 
-    A message that sends a user id is repaired if that user has exactly one device.
+    A message that sends a user id is repaired if that user has exactly one device. `users` must be the same when a
+    failed stream is resumed, so that the replayed batch takes the same routes.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:

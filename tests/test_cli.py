@@ -90,6 +90,20 @@ def test_query_writes_its_whole_result_and_overwrites_nothing(spark, data_dir, t
     assert spark.read.parquet(output).count() == 9
 
 
+def test_master_and_settings_reach_the_session(spark, lake, monkeypatch, capsys):
+    asked_for = []
+
+    def existing_session(*arguments):
+        asked_for.append(arguments)
+        return spark
+
+    monkeypatch.setattr(cli, "build_session", existing_session)
+    options = ["--master", "local[2]", "--set", "spark.sql.shuffle.partitions", "3"]
+    cli.main([*options, "sql", "--root", lake.root, "--database", lake.database, "SELECT 6 * 7 AS answer"])
+    assert asked_for == [("local[2]", {"spark.sql.shuffle.partitions": "3"})]
+    assert "42" in capsys.readouterr().out
+
+
 def test_queries_are_listed(capsys):
     cli.main(["queries"])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -1,4 +1,4 @@
-"""The ingest with an inferred schema loses no value, however the deliveries change."""
+"""The ingest with an inferred schema keeps old and new values as the deliveries change."""
 
 from pathlib import Path
 
