@@ -1,10 +1,21 @@
-"""A join for keys that may be very unevenly used."""
+"""Joins for keys that may be very unevenly used."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About 50 MB of narrow rows in a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for a broadcast if they are counted to be few. Any more are joined by a shuffle.
+
+    Counting runs the rows' plan, so they should come from a stored or cached table.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a lookup of any size, such that the rows of a hot key are split over many tasks.

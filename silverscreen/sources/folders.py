@@ -20,13 +20,13 @@ MAX_FILES_PER_TASK = 10
 
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in its absolute form, with the scheme of its file system."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
@@ -45,7 +45,7 @@ def find_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
@@ -92,7 +92,7 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple:
+def locate(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path for a location. PySpark has no public way to list or measure folders."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,15 +1,20 @@
 """Intermediate results, kept in ways that survive the loss of an executor."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from silverscreen.session import using_settings
+from silverscreen.sources.folders import locate
+
+# Stores rows and returns them as read back.
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +40,19 @@ def scratch_path(spark: SparkSession) -> str:
 
 def written(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` with a table in the shared folder, from which Spark learns their true size."""
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_at(scratch_path(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like `written` whose tables are removed when the block ends. Nothing may read them later."""
+    own_folder = scratch_path(spark)
+    numbers = itertools.count()
+    try:
+        yield lambda rows: _stored_at(f"{own_folder}/{next(numbers)}", rows)
+    finally:
+        file_system, path = locate(spark, own_folder)
+        file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,6 +77,11 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _temporary_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="silverscreen-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
