@@ -1,0 +1,59 @@
+"""Array expressions that stay fast on very long arrays and texts."""
+
+import codecs
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from silverscreen.functions.sharing import computed_once
+
+# Appending to an array copies it, so running results are built in blocks of this many.
+BLOCK = 256
+
+
+def indexes(count: Column) -> Column:
+    """The numbers from 0 up to, but without, `count`."""
+    return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column] = lambda a, b: a + b) -> Column:
+    """0, then the running totals of whole numbers. `combine` may be any associative function for which 0 is neutral."""
+    zero = F.array(F.lit(0).cast("long"))
+
+    def scan(values: Column, start: Column) -> Column:
+        return F.aggregate(values, start, lambda done, value: F.array_append(done, combine(last(done), value)))
+
+    def in_blocks(values: Column) -> Column:
+        return F.transform(indexes(F.ceil(F.size(values) / BLOCK)), lambda no: F.slice(values, no * BLOCK + 1, BLOCK))
+
+    def scan_blocks(blocks: Column) -> Column:
+        carried = scan(F.transform(blocks, lambda block: F.aggregate(block, zero[0], combine)), zero)
+        scanned = F.zip_with(
+            blocks,
+            F.slice(carried, 1, F.size(blocks)),
+            lambda block, before: F.slice(scan(block, F.array(before)), 2, BLOCK),
+        )
+        return F.concat(zero, F.flatten(scanned))
+
+    return computed_once(computed_once(numbers, in_blocks), scan_blocks)
+
+
+def last(values: Column) -> Column:
+    """The last element of an array, or null if it is empty."""
+    return F.try_element_at(values, F.lit(-1))
+
+
+def excerpts(text: Column, spans: Column) -> Column:
+    """The text under each span, a struct with `start` and an exclusive `end` in code points.
+
+    `substring` would walk through the UTF-8 text for every span. In UTF-32 a span is found by its offset alone.
+    """
+    # Without a byte order mark in front, the decoder would take an excerpt's own U+FEFF for one and drop it.
+    mark = F.lit(codecs.BOM_UTF32_BE)
+
+    def cut(wide: Column, span: Column) -> Column:
+        start, length = (4 * span["start"] + 1).cast("int"), (4 * (span["end"] - span["start"])).cast("int")
+        return F.decode(F.concat(mark, F.substring(wide, start, length)), "UTF-32")
+
+    return computed_once(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span)))
