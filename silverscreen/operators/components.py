@@ -8,20 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.operators.joins import look_up
-from silverscreen.staging import written
+from silverscreen.staging import Stage, scratch_tables, written
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, keep: Stage = written) -> DataFrame:
     """Map each linked `node` to the `root`, the smallest node, of its component. Roots themselves get no row.
 
-    `links` has two columns, the ends of each link, in any order.
+    `links` has two columns, the ends of each link, in any order. `keep` stores the result; the graphs of the passes
+    are removed.
     """
     ends = links.columns
     downward = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    graph = written(downward.where(F.col("high") != F.col("low")).distinct())
-    while not _is_forest_of_stars(graph):
-        graph = written(_relink_lower(_relink_higher(graph)))
-    return graph.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with scratch_tables(links.sparkSession) as stage:
+        graph = stage(downward.where(F.col("high") != F.col("low")).distinct())
+        while not _is_forest_of_stars(graph):
+            graph = stage(_relink_lower(_relink_higher(graph)))
+        return keep(graph.select(F.col("high").alias("node"), F.col("low").alias("root")))
 
 
 def _lowest_neighbours(graph: DataFrame, name: str) -> DataFrame:
