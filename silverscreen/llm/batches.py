@@ -72,6 +72,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 
 
+def map_characters(codes: np.ndarray, number_of: Callable[[str], int]) -> np.ndarray:
+    """Apply a function of one character to code points, calling it once for each distinct one."""
+    table = np.bincount(codes).astype(np.uint32)
+    present = np.flatnonzero(table)
+    table[present] = [number_of(chr(code)) for code in present]
+    return table.take(codes)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -8,12 +8,57 @@ from silverscreen.llm.bpe import encode_and_decode
 from silverscreen.llm.corpus import read_documents, read_table, tokenizer_path
 from silverscreen.llm.decontamination import mark_contaminated
 from silverscreen.llm.exact_dedup import mark_copies, normalised_text
+from silverscreen.llm.examples import is_held_out, training_labels
+from silverscreen.llm.jaccard import Similarity, similarity_classes
+from silverscreen.llm.language import fit_language_model, with_language
 from silverscreen.llm.pii import BASE_DETECTORS, with_personal_data
+from silverscreen.llm.quality import fit_quality_model, with_quality
 from silverscreen.llm.token_counts import with_token_counts
+from silverscreen.llm.toxicity import MIN_TOXIC_SCORE, ToxicityModel, fit_toxicity_model, with_toxicity
 
 COUNTING_MODEL = "piece_bpe_32k.model"
 ENCODING_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
+# Losing a good document is taken to be worse than keeping a poor one.
+MIN_QUALITY_SCORE = 0.3
+CLOSE_SIMILARITY = Similarity(words=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what good text looks like from the labels that are not held out, and score every document."""
+    docs = read_documents(spark, data_dir)
+    model = fit_quality_model(docs, training_labels(read_table(spark, data_dir, "labels"), "quality"))
+    return _verdicts(with_quality(docs, model), F.col("quality"), MIN_QUALITY_SCORE)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn insults from the labels that are not held out, and score every document."""
+    scored = with_toxicity(read_documents(spark, data_dir), learned_toxicity(spark, data_dir))
+    return _verdicts(scored, F.col("toxicity"), MIN_TOXIC_SCORE)
+
+
+def learned_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, from its labelled documents that are not held out."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    return fit_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from the documents that are not held out, and predict every document's from its text alone."""
+    labels = training_labels(read_table(spark, data_dir, "documents"), "lang")
+    docs = read_documents(spark, data_dir)
+    return with_language(docs, fit_language_model(docs, labels)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        "rejected",
+    )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked, directly or through others, by sharing 85% of their four-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir), CLOSE_SIMILARITY)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +111,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def _verdicts(scored: DataFrame, score: Column, threshold: float) -> DataFrame:
+    predicted = (score >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), score.alias("score"), predicted)

@@ -26,14 +26,14 @@ def with_findings(
 
     `findings` is a stored table with at most one narrow row per `key`. A document without one has a null finding.
     """
-    found = _unused_name()
+    found = unused_name()
     packed = broadcast_if_few(findings.select(F.struct("*").alias(found)))
     return docs.join(packed, key == F.col(found)["key"], "left").withColumns(dict(columns(F.col(found)))).drop(found)
 
 
 def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The documents whose key is in the column `key` of a stored table or, with `how="anti"`, those whose key isn't."""
-    listed = _unused_name()
+    listed = unused_name()
     return docs.join(broadcast_if_few(keys.select(F.col("key").alias(listed))), key == F.col(listed), how)
 
 
@@ -46,7 +46,7 @@ def survivors(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     repeated = decisions.where(F.col("kept") & (F.col("rows") > 1))
     if repeated.isEmpty():
         return untouched
-    own_key = _unused_name()
+    own_key = unused_name()
     once = matching(docs, key, repeated).withColumn(own_key, key).dropDuplicates([own_key]).drop(own_key)
     return untouched.union(once)
 
@@ -63,5 +63,6 @@ def with_leaders(members: DataFrame, group: str) -> DataFrame:
     return salted.join(totals, [group, "salt"]).drop("salt")
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A column name that clashes with none of the caller's."""
     return f"_{uuid.uuid4().hex}"
