@@ -12,8 +12,8 @@ an escape is written `&amp;`. Everything else stays as it is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverscreen.functions.arrays import excerpts, indexes, last, running
 from silverscreen.functions.sharing import computed_once
-from silverscreen.llm.arrays import excerpts, indexes, last, running
 from silverscreen.llm.batches import whole_text
 from silverscreen.operators.joins import broadcast_if_few
 from silverscreen.staging import written

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverscreen.functions.arrays import indexes
 from silverscreen.functions.sharing import computed_once
-from silverscreen.llm.arrays import indexes
 from silverscreen.llm.batches import whole_text
 from silverscreen.llm.rows import matching, row_key, with_findings
 from silverscreen.operators.joins import broadcast_if_few
@@ -120,7 +120,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
         forms = stage(_item_forms(benchmark, rules))
         alignments = stage(_alignments(keyed, forms, rules))
         placed = _with_passages(keyed, alignments, rules).join(forms.drop("starts"), "form")
-        judged = placed.select("key", "form", "item_id", F.size("tokens").alias("n_tokens"), *_evidence(rules))
+        judged = placed.withColumn("slots", template_of(F.col("passage"))).select(
+            "key", "form", "item_id", "min_alignment", F.size("tokens").alias("n_tokens"), *_evidence(rules)
+        )
 
         covered = F.explode(F.when(F.size("covered") >= F.col("min_alignment"), F.col("covered")))
         per_form = (
@@ -188,27 +190,31 @@ def _with_passages(keyed: DataFrame, alignments: DataFrame, rules: MatchRules) -
 
 
 def _evidence(rules: MatchRules) -> list[Column]:
-    """The item's tokens that an alignment covers. If its slots are inconsistent, only its verbatim windows count."""
+    """The item's tokens that an alignment covers. If its slots are inconsistent, only its verbatim windows count.
+
+    The slots are the document's, also those between its windows: an item in lower case doesn't show its names.
+    """
 
     def filling(no: Column) -> Column:
         old, new = (F.lower(F.col(side)[no]) for side in ("tokens", "passage"))
-        return F.struct(F.col("template")[no].alias("slot"), old.alias("old"), new.alias("new"))
+        return F.struct(F.col("slots")[no].alias("slot"), old.alias("old"), new.alias("new"))
 
-    def fillings(places: Column) -> Column:
-        return F.array_distinct(F.transform(F.filter(places, lambda no: _is_slot(F.col("template")[no])), filling))
+    def fillings(first_start: Column, last_start: Column) -> Column:
+        places = F.sequence(first_start, last_start + rules.window - 1)
+        return F.array_distinct(F.transform(F.filter(places, lambda no: _is_slot(F.col("slots")[no])), filling))
 
-    def is_verbatim(places: Column) -> Column:
-        return F.forall(fillings(places), lambda pair: pair["old"] == pair["new"])
+    def is_verbatim(pairs: Column) -> Column:
+        return F.forall(pairs, lambda pair: pair["old"] == pair["new"])
 
     def is_consistent(pairs: Column) -> Column:
         new_names = F.filter(pairs, lambda pair: pair["slot"] == NAME)["new"]
         return (F.array_distinct(pairs["old"]) == pairs["old"]) & (F.array_distinct(new_names) == new_names)
 
-    places = _covered(F.col("starts"), rules)
-    consistent = computed_once(fillings(places), is_consistent)
-    verbatim_starts = F.filter("starts", lambda start: is_verbatim(_covered(F.array(start), rules)))
-    covered = F.when(consistent, places).otherwise(_covered(verbatim_starts, rules))
-    return [covered.alias("covered"), (consistent & ~is_verbatim(places)).alias("is_changed"), F.col("min_alignment")]
+    everything = fillings(F.array_min("starts"), F.array_max("starts"))
+    consistent = computed_once(everything, is_consistent)
+    verbatim_starts = F.filter("starts", lambda start: is_verbatim(fillings(start, start)))
+    covered = _covered(F.when(consistent, F.col("starts")).otherwise(verbatim_starts), rules)
+    return [covered.alias("covered"), (consistent & ~is_verbatim(everything)).alias("is_changed")]
 
 
 def _window(start: Column, rules: MatchRules) -> Column:

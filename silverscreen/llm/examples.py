@@ -35,7 +35,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     weights = [F.lit(item) for label, size in sizes.items() for item in (label, max(1.0, size / quota))]
     weighed = usable.withColumn("weight", F.create_map(*weights)[F.col("label")] if sizes else F.lit(1.0))
     priority = draw("doc_id") * F.col("weight")
-    chosen = weighed.where(priority < 1).distinct().orderBy(priority, "doc_id", "label").limit(max_examples)
+    drawn = weighed.where(priority < 1).distinct()
+    chosen = drawn.orderBy(F.col("weight") > 1, priority, "doc_id", "label").limit(max_examples)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", whole_text())
 
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverscreen.functions.arrays import excerpts, running
 from silverscreen.functions.sharing import computed_once
-from silverscreen.llm.arrays import excerpts, running
 from silverscreen.llm.batches import whole_text
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
@@ -211,7 +211,7 @@ def _spans(text: Column, detector: Detector, min_score: float) -> Column:
 
     def place(matches: Column, gaps: Column) -> Column:
         def span(match: Column, no: Column, end: Column) -> Column:
-            score = _score(F.right(gaps[no], F.lit(CONTEXT_CHARS)), F.left(gaps[no + 1], F.lit(CONTEXT_CHARS)), detector)
+            score = _score(gaps[no], gaps[no + 1], detector)
             return F.when(detector.is_valid(match), F.struct(F.lit(detector.kind), end - F.length(match), end, score))
 
         steps = F.transform(matches, lambda match, no: F.length(gaps[no]) + F.length(match))
@@ -226,8 +226,10 @@ def _spans(text: Column, detector: Detector, min_score: float) -> Column:
 
 
 def _score(before: Column, after: Column, detector: Detector) -> Column:
+    context = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+
     def mentions(words: Sequence[str]) -> Column:
-        return F.concat_ws(" ", before, after).rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int")
+        return context.rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int")
 
     shift = CONTEXT_WEIGHT * (mentions(detector.context_words) - mentions(DOUBTING_WORDS))
     return F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), detector.score + shift)), 2)

@@ -15,7 +15,6 @@ from silverscreen.llm.batches import (
     Parts,
     code_points,
     map_characters,
-    mixed,
     parts_of,
     strings,
     whole_text,
@@ -74,7 +73,11 @@ def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     A null text is scored as the empty one. Each row is scored on its own, repeated ones too. Other columns pass
     through, and an earlier `quality` is replaced.
     """
-    return with_computed(docs, whole_text(), lambda texts: [model.probabilities(text_features(texts))], "quality double")
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return [model.probabilities(text_features(texts))]
+
+    return with_computed(docs, whole_text(), score, "quality double")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -98,12 +101,10 @@ def _character_measures(texts: pa.Array) -> dict[str, np.ndarray]:
 def _word_measures(texts: pa.Array) -> dict[str, np.ndarray]:
     words, n_texts = words_of(texts), len(texts)
     lengths = pc.utf8_length(words.distinct)
-    numbers = words.part_no.astype(np.uint64)
-    together = words.text_no[1:] == words.text_no[:-1]
-    # Words are numbered per batch, so pairs are told apart exactly rather than by a hash that could collide.
-    pairs = pa.array(mixed(numbers[:-1] << 32 | numbers[1:])[together]).dictionary_encode()
-    distinct, commonest = _variety(words, n_texts)
-    distinct_pairs, _ = _variety(Parts(pairs.dictionary, pairs.indices.to_numpy(), words.text_no[1:][together]), n_texts)
+    numbers, together = words.part_no.astype(np.int64), words.text_no[1:] == words.text_no[:-1]
+    encoded = pa.array((numbers[:-1] * len(words.distinct) + numbers[1:])[together]).dictionary_encode()
+    pairs = Parts(encoded.dictionary, encoded.indices.to_numpy(), words.text_no[1:][together])
+    (distinct, commonest), (distinct_pairs, _) = _variety(words, n_texts), _variety(pairs, n_texts)
     return {
         "word_length": _mean(words, lengths, n_texts),
         "short_words": _mean(words, pc.less_equal(lengths, SHORT_WORD_CHARS), n_texts),
