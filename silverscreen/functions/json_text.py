@@ -5,15 +5,21 @@ a cut-off record, yet gives up a whole list for one stray element. Here a text i
 object or unreadable, and an ill-typed value costs only its own field or list element.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from silverscreen.functions.sharing import computed_once
 
-_END = "_end_of_text"
+# A JSON string, quotes included.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?([0-9]+)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?"
+
+# The name is drawn anew in every process, so that no sender can forge the end of a text.
+_END = f"_end_{secrets.token_hex(8)}"
 _ERROR = "_parse_error"
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -71,26 +77,60 @@ def object_texts(text: Column, key: str) -> Column:
 
 
 def members(object_text: Column) -> Column:
-    """The members of a valid JSON object as three parallel lists: `keys`, and their values as `texts` and `values`."""
-    values = F.map_values(F.from_json(object_text, MapType(StringType(), VariantType()), _OPTIONS))
+    """The `key`, the value's `text` and its `json_type` for each member of a valid JSON object.
+
+    A string's text has no quotes or escapes. Of a repeated key only the last member counts, as in `parse_object`.
+    """
+
+    def member(entry: Column, marked: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), entry["value"].alias("text"), _json_type(marked).alias("json_type"))
+
+    def last_of_each(found: Column) -> Column:
+        keys = found["key"]
+        is_last = F.filter(found, lambda one, no: F.array_position(F.reverse(keys), one["key"]) + no == F.size(keys))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), found).otherwise(is_last)
+
+    as_map = MapType(StringType(), StringType())
+    plain, marked = (F.from_json(text, as_map, _OPTIONS) for text in (object_text, _mark_strings(object_text)))
+    return computed_once(F.zip_with(F.map_entries(plain), F.map_values(marked), member), last_of_each)
+
+
+def as_json(member: Column) -> Column:
+    """The value of one of the `members` as JSON text."""
+    return F.when(member["json_type"] == "string", F.to_json(member["text"].cast("variant"))).otherwise(member["text"])
+
+
+def comparable(json: Column) -> Column:
+    """A text that equal JSON values share, whatever their layout, key order, escapes and spelling of numbers."""
+
+    def number(token: Column) -> Column:
+        whole, fraction, exponent = (F.regexp_extract(token, _NUMBER, group) for group in (1, 2, 3))
+        digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+        significant = F.regexp_replace(digits, "0+$", "")
+        magnitude = F.coalesce(exponent.try_cast("int"), F.lit(0)).cast("long") + F.length(digits) - F.length(fraction)
+        signed = F.concat_ws("", F.when(token.startswith("-"), "-"), significant, F.lit("e"), magnitude)
+        return F.when(significant == "", "0").otherwise(signed)
+
+    ordered = F.coalesce(F.to_json(F.try_parse_json(json)), json)
+    tokens = F.regexp_extract_all(ordered, F.lit(rf"{JSON_STRING}|{_NUMBER}|\S"), 0)
+    return F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^[-0-9]"), number(t)).otherwise(t)), "")
 
-    def as_lists(texts: Column) -> Column:
-        return F.struct(F.map_keys(texts).alias("keys"), F.map_values(texts).alias("texts"), values.alias("values"))
 
-    return computed_once(F.from_json(object_text, MapType(StringType(), StringType()), _OPTIONS), as_lists)
+def _mark_strings(text: Column) -> Column:
+    """Start every string, keys too, with an s. Read as text, "5" and "{}" would look like a number and an object."""
+    return F.regexp_replace(text, f'"({JSON_STRING[1:]})', '"s$1')
 
 
-def json_type(text: Column, value: Column) -> Column:
-    """The JSON type of one of the `members`. Only the text tells 5.0 from 5, and only the variant "5" from 5."""
-    looks_like = (
-        F.when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"^-?[0-9]+\z"), "integer")
-        .when(text.rlike(r"^-?[0-9][0-9.eE+-]*\z"), "decimal")
-        .otherwise("string")
+def _json_type(marked: Column) -> Column:
+    return (
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith("s"), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike(r"^-?[0-9]+\z"), "integer")
+        .otherwise("decimal")
     )
-    return F.when(text.isNull(), "null").when(F.schema_of_variant(value) == "STRING", "string").otherwise(looks_like)
 
 
 def _read_framed(text: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
@@ -132,9 +172,8 @@ def _member(text: Column, key: str, data_type: DataType) -> Column:
 
 def _objects_among_strays(text: Column, key: str) -> Column:
     texts = _member(text, key, ArrayType(StringType()))
-    values = F.coalesce(_member(text, key, ArrayType(VariantType())), F.array())
-    # Read as text, a string that holds an object looks like that object. The variant tells them apart.
-    return F.zip_with(texts, values, lambda raw, value: F.when(F.coalesce(F.to_json(value), raw).startswith("{"), raw))
+    marked = _member(_mark_strings(text), f"s{key}", ArrayType(StringType()))
+    return F.zip_with(texts, marked, lambda raw, kind: F.when(kind.startswith("{"), raw))
 
 
 def _read_piecewise(text: Column, schema: StructType) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverscreen.functions.json_text import is_object, json_type, list_length, members, object_texts
+from silverscreen.functions.json_text import is_object, list_length, members, object_texts
 from silverscreen.functions.movies import DOCUMENT_JSON, FILE_KEY
 from silverscreen.layout import CORRUPT_FILES, MOVIE_BRONZE
 from silverscreen.operators.columns import with_costly_column
@@ -35,15 +35,11 @@ def schema_drift(landing: DataFrame) -> DataFrame:
     """Every key and JSON type that occurs in a delivered document: how often, since when, and whether it is known."""
     origin = ["file_name", "modified_at"]
     documents = F.explode(object_texts(F.col("content"), FILE_KEY)).alias("document")
-    # Of a key that an object repeats only the last value counts, as in a load.
-    is_last = F.array_position(F.reverse("keys"), F.col("field_name")) + F.col("index") == F.size("keys")
     return (
         landing.where(is_delivery())
         .select(*origin, documents)
-        .select(*origin, F.inline(F.array(members(F.col("document")))))
-        .select("*", F.posexplode("keys").alias("index", "field_name"))
-        .where(is_last)
-        .groupBy("field_name", json_type(F.get("texts", "index"), F.get("values", "index")).alias("json_type"))
+        .select(*origin, F.inline(members(F.col("document"))))
+        .groupBy(F.col("key").alias("field_name"), "json_type")
         .agg(
             F.count("*").alias("document_count"),
             F.count_distinct("file_name").alias("file_count"),

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from silverscreen.functions.json_text import is_object, list_length, object_texts, parse_flat_object, parse_object
 from silverscreen.functions.movies import DOCUMENT_JSON
@@ -14,6 +14,7 @@ from silverscreen.functions.readings import READING_JSON
 from silverscreen.reports.landing import schema_drift
 from tests.building import at, frame, input_rows
 from tests.comparing import bag
+from tests.plain_json import conform, load_object
 
 FILE_JSON = StructType().add("movie", ArrayType(DOCUMENT_JSON))
 LINE_JSON = StructType().add("movies", DOCUMENT_JSON)
@@ -50,38 +51,6 @@ def random_texts(schema: StructType, count: int) -> list[str]:
     return [damaged(chance, text) if chance.random() < 0.4 else text for text in texts]
 
 
-def load_object(text: str) -> dict | None:
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
-
-    try:
-        value = json.loads(text, parse_constant=refuse)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
-def conform(value: object, data_type: DataType) -> object:
-    match data_type, value:
-        case StructType(), dict():
-            return {field.name: conform(value.get(field.name), field.dataType) for field in data_type}
-        case ArrayType(), list():
-            return [conform(element, data_type.elementType) for element in value]
-        case StringType(), str() | None:
-            return value
-        case StringType(), _:
-            return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-        case _, bool():
-            return None
-        case DoubleType(), int() | float():
-            return float(value)
-        case LongType(), int() if -(2**63) <= value < 2**63:
-            return value
-        case IntegerType(), int() if -(2**31) <= value < 2**31:
-            return value
-    return None
-
-
 def evaluate(spark, texts: list[str | None], expression) -> list:
     rows = frame(spark, "number int, text string", enumerate(texts))
     return rows.select("number", expression(F.col("text")).alias("x")).toArrow().sort_by("number")["x"].to_pylist()
@@ -122,3 +91,19 @@ def test_schema_drift_finds_every_key_and_type(spark):
     expected = Counter((key, JSON_TYPES.get(type(value), "null")) for d in documents for key, value in d.items())
     drift = bag(schema_drift(landing), "field_name", "json_type", "document_count")
     assert {(key, kind): count for key, kind, count in drift} == expected
+
+
+def test_a_repeated_nested_key_changes_no_type(spark):
+    text = '{"movie":[{"Title":"1984","Overview":"true","x":{"a":1,"a":2}}]}'
+    drift = schema_drift(input_rows(spark, "movie_files", [("movie_1", at(), text)]))
+    assert bag(drift, "field_name", "json_type") == [("Overview", "string"), ("Title", "string"), ("x", "object")]
+
+
+def test_a_string_that_holds_an_object_stays_a_stray_beside_a_repeated_key(spark):
+    text = r'{"movie":[{"Id":1,"x":1,"x":2},"{\"Id\":9}"]}'
+    assert evaluate(spark, [text], lambda content: parse_object(content, FILE_JSON)["movie"]["Id"]) == [[1, None]]
+
+
+def test_a_sender_cannot_forge_the_end_of_a_text(spark):
+    text = '{"device_id":"7"},{"_end_of_text":""}]} junk'
+    assert evaluate(spark, [text], lambda value: parse_flat_object(value, READING_JSON)) == [None]
