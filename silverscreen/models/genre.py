@@ -13,14 +13,11 @@ from silverscreen.registry import query
 from silverscreen.sources.inputs import read_movie_bronze
 from silverscreen.staging import written
 
-# Every word is hashed to one of this many features. The model, which is sent to every executor, has one weight per
-# genre and feature; with very many genres it uses fewer features, to stay within its size.
+# Every word is hashed to one of this many features. The model has one weight per genre and feature.
 WORD_FEATURES = 2**15
-MODEL_WEIGHTS = 2**22
-MAX_GENRES = 2**14
 
 
-def suggest_genres(bronze: DataFrame) -> tuple[DataFrame, dict]:
+def suggest_genres(bronze: DataFrame, num_features: int = WORD_FEATURES) -> tuple[DataFrame, dict]:
     """Suggest a genre for every current movie from the words of its whole overview.
 
     The model is complement naive Bayes, which doesn't favour the common genres; a training movie is an example for
@@ -31,7 +28,7 @@ def suggest_genres(bronze: DataFrame) -> tuple[DataFrame, dict]:
     movies = written(current_documents(bronze).select("id", role, genre_ids().alias("labels"), _words().alias("words")))
     genres = _genres_by_frequency(movies.where(has_role(TRAIN)))
     by_index = F.lit(genres).cast("array<bigint>")
-    scored = _classify(movies, by_index, len(genres)) if len(genres) > 1 else movies.withColumn("prediction", F.lit(0))
+    scored = _classify(movies, by_index, num_features) if len(genres) > 1 else movies.withColumn("prediction", F.lit(0))
     suggested = scored.withColumn("suggested_genre_id", F.get(by_index, F.col("prediction").cast("int")))
 
     def hits(genre: Column) -> Column:
@@ -64,16 +61,12 @@ def _words() -> Column:
 
 def _genres_by_frequency(movies: DataFrame) -> list[int]:
     counted = movies.select(F.explode("labels").alias("genre_id")).groupBy("genre_id").count()
-    genres = [row.genre_id for row in counted.orderBy(F.desc("count"), "genre_id").take(MAX_GENRES + 1)]
-    if len(genres) > MAX_GENRES:
-        raise ValueError(f"more than {MAX_GENRES} genre ids are in use; these are not classes that can be learned")
-    return genres
+    return [row.genre_id for row in counted.orderBy(F.desc("count"), "genre_id").collect()]
 
 
-def _classify(movies: DataFrame, by_index: Column, genre_count: int) -> DataFrame:
+def _classify(movies: DataFrame, by_index: Column, num_features: int) -> DataFrame:
     """Add `prediction`, the index of the likeliest genre."""
-    features = min(WORD_FEATURES, MODEL_WEIGHTS // genre_count)
-    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True).transform(movies)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True).transform(movies)
     examples = hashed.where(has_role(TRAIN)).select("features", F.explode("labels").alias("genre_id"))
     labelled = examples.withColumn("label", F.array_position(by_index, F.col("genre_id")) - 1)
     return NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol="").fit(labelled).transform(hashed)

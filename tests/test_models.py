@@ -5,12 +5,13 @@ import statistics
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import INT_MAX
 from silverscreen.functions.movies import BUDGET_FLOOR
 from silverscreen.models.budget import estimate_budgets
-from silverscreen.models.genre import suggest_genres
+from silverscreen.models.genre import WORD_FEATURES, suggest_genres
 from silverscreen.operators.documents import current_documents
 from silverscreen.sources.inputs import read_movie_bronze
 from tests.building import COMEDY, movie, movie_bronze, movie_row
@@ -91,3 +92,15 @@ def test_genre_model_reads_an_overview_to_its_end(spark):
 def test_genre_model_with_no_or_one_genre_to_learn(spark, training, expected):
     suggested, _ = suggest_genres(movie_bronze(spark, map(movie_row, [*training, movie(5), movie(6, genres=None)])))
     assert bag(suggested.where("id > 1")) == [(5, "test", expected, False), (6, "suggest", expected, None)]
+
+
+def test_genre_model_keeps_its_features_with_hundreds_of_genres(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(
+        "silverscreen.models.genre.HashingTF",
+        lambda **options: sizes.append(options["numFeatures"]) or HashingTF(**options),
+    )
+    documents = [movie(5 * n + 1, Overview=f"a{n} b{n} c{n}", genres=[{"id": n, "name": None}]) for n in range(300)]
+    suggested, _ = suggest_genres(movie_bronze(spark, map(movie_row, documents)))
+    assert bag(suggested, "id", "suggested_genre_id") == [(5 * n + 1, n) for n in range(300)]
+    assert sizes == [WORD_FEATURES]
