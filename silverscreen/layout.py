@@ -6,6 +6,7 @@ from silverscreen.sources.tables import TableSpec
 _MOVIES = f"movies {DOCUMENT.simpleString()}"
 _MOVIE = "movie_id int, movie_title string"
 _READING = "steps int, eventtime timestamp, name string"
+_JSON_BY_KEY = "map<string, string>"
 # The load that a row came with.
 _LOAD = "datasource string, ingesttime timestamp"
 
@@ -15,7 +16,11 @@ MOVIE_BRONZE = TableSpec(
     f"{_LOAD}, {_MOVIES}, status string, document_key binary, file_name string, record_no bigint, p_ingestdate date",
     ("p_ingestdate",),
 )
-MOVIE_BRONZE_WIDE = TableSpec("movie_bronze_wide", f"{_LOAD}, {_MOVIES}, status string", widens=True)
+# The same with what the nine fields can't hold: unknown keys as `extras`, and ill-typed values as `misfits`.
+MOVIE_BRONZE_WIDE = TableSpec(
+    "movie_bronze_wide", f"extras {_JSON_BY_KEY}, misfits {_JSON_BY_KEY}, {MOVIE_BRONZE.columns}", ("p_ingestdate",)
+)
+MOVIE_EXTRA_FIELDS = TableSpec("movie_extra_fields", "field_name string, data_type string, documents bigint")
 CORRUPT_FILES = TableSpec("corrupt_files", "file_name string, modified_at timestamp, content string")
 REJECTED_LINES = TableSpec("rejected_lines", "line_id bigint, sent_at timestamp, value string, verdict string")
 
@@ -25,6 +30,7 @@ MOVIE_SILVER = TableSpec(
     "movie_id int, title string, overview string, budget int, revenue int, runtime int, price float, "
     "repaired boolean, document_key binary",
 )
+MOVIE_SILVER_WIDE = TableSpec("movie_silver_wide", f"{MOVIE_SILVER.columns}, extras {_JSON_BY_KEY}")
 MOVIE_VALIDATION = TableSpec(
     "movie_validation",
     f"movie_id int, title string, raw_runtime bigint, copies bigint, document_key binary, {_MOVIES}, verdict string",
@@ -35,7 +41,7 @@ BUDGET_QUARANTINE = TableSpec("budget_quarantine", f"{_MOVIE}, budget int, load_
 LANGUAGE_SILVER = TableSpec("language_silver", f"{_MOVIE}, originallanguage string, load_run int, document_key binary")
 
 # Genres.
-GENRE_SILVER = TableSpec("genre_silver", f"genre_id int, genre_name string, {_MOVIE}, document_key binary")
+GENRE_SILVER = TableSpec("genre_silver", f"genre_id int, genre_name string, {_MOVIE}, document_key binary, {_LOAD}")
 MOVIE_GENRE = TableSpec("movie_genre", f"{_MOVIE}, genre_id int, genre_name string")
 MOVIE_GENRE_IDS = TableSpec("movie_genre_ids", "id bigint, genre_id bigint")
 GENRE_DIMENSION = TableSpec(
@@ -44,9 +50,7 @@ GENRE_DIMENSION = TableSpec(
 )
 
 # One row per movie.
-MOVIE_CURRENT = TableSpec(
-    "movie_current", f"id bigint, {_MOVIES}, as_of timestamp, outcome string, p_bucket string", ("p_bucket",)
-)
+MOVIE_CURRENT = TableSpec("movie_current", f"id bigint, {_MOVIES}, as_of timestamp, outcome string")
 MOVIE_GOLD = TableSpec(
     "movie_gold",
     "id bigint, title string, originallanguage string, revenue double, runtime int, runtime_repaired boolean, "

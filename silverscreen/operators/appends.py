@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from silverscreen.operators.dedup import missing_copies
+from silverscreen.operators.joins import with_key_among
 from silverscreen.sources.tables import Table
+from silverscreen.staging import cached
 
 
 def store_documents(
@@ -22,30 +24,42 @@ def store_documents(
     `documents` has one row per key. Returns the aggregates `counts` over all of them, and the `stored_rows`. These
     are gathered by the tasks that write, so they cost no second pass and a retried task doesn't count twice.
     """
-    held = table.read_files(() if replace else None).select("document_key", F.lit(True).alias("_held"))
     wanted = F.isnull("_held") if only is None else F.isnull("_held") & only
     figures = Observation()
-    marked = documents.join(held, "document_key", "left")
-    rows = marked.observe(figures, *counts, F.count(F.when(wanted, True)).alias("stored_rows")).where(wanted)
-    if replace:
-        table.overwrite(rows)
+
+    def lacking(held: DataFrame) -> DataFrame:
+        marked = documents.join(held.select("document_key", F.lit(True).alias("_held")), "document_key", "left")
+        return marked.observe(figures, *counts, F.count(F.when(wanted, True)).alias("stored_rows")).where(wanted)
+
+    if replace or not table.exists:
+        table.overwrite(lacking(table.read_files(())))
     else:
-        table.append(rows)
+        with cached(documents):
+            table.append(lacking(with_key_among(table.read_files(), documents.select("document_key"))))
     return figures.get
 
 
-def append_missing_copies(table: Table, rows: DataFrame, bronze: DataFrame, among: Column | None = None) -> None:
+def append_missing_copies(
+    table: Table, rows: DataFrame, bronze: DataFrame, among: Column | None = None, keys: Sequence[str] = ()
+) -> None:
     """Append what the table lacks to hold each row as often as `rows` does: repeats stay, a second run adds nothing.
 
     The rows are derived from `bronze` and carry its `ingesttime`. They are compared only with stored rows from that
-    period that meet `among`. Unless an earlier run got that far there are none, and nothing needs comparing.
+    period that meet `among` and have their `keys`. Unless an earlier run got that far there are none.
     """
     wanted = rows.select(*table.schema.names)
     if table.exists:
-        loaded_at = F.unix_micros("ingesttime")
-        first, last = bronze.agg(F.min(loaded_at), F.max(loaded_at)).first()
-        period = F.col("ingesttime").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        present = table.read_files().where(period if among is None else period & among)
+        present = stored_from_period(table, bronze, among)
+        if keys:
+            present = with_key_among(present, bronze.select(*keys).distinct())
         if present.count():
             wanted = missing_copies(wanted, present)
     table.append(wanted)
+
+
+def stored_from_period(table: Table, bronze: DataFrame, among: Column | None = None) -> DataFrame:
+    """The table's rows that meet `among` and were ingested between the first and the last of the bronze rows."""
+    loaded_at = F.unix_micros("ingesttime")
+    first, last = bronze.agg(F.min(loaded_at), F.max(loaded_at)).first()
+    period = F.col("ingesttime").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    return table.read_files().where(period if among is None else period & among)

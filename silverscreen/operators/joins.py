@@ -12,7 +12,7 @@ MAX_BROADCAST_ROWS = 500_000
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for a broadcast if they are counted to be few. Any more are joined by a shuffle.
 
-    Counting runs the rows' plan, so they should come from a stored or cached table.
+    Counting runs the rows' plan, so they should be stored, cached or otherwise cheap to read.
     """
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
@@ -28,3 +28,14 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_key_among(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows that equal some row of `keys` in its columns or, with `how="anti"`, the others. Null equals null.
+
+    This is how a delivery meets a table's history: while its keys are few, the history is filtered where it is read
+    and none of it is shuffled.
+    """
+    renamed = keys.withColumnsRenamed({name: f"_key_{name}" for name in keys.columns})
+    matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
+    return rows.join(broadcast_if_few(renamed), matches, how)

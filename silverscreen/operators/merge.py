@@ -1,22 +1,18 @@
 """Merges into stored tables. Each rewrites only the partitions it changes, and takes effect wholly or not at all."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.operators.joins import look_up
-from silverscreen.sources.folders import Partition, regrouped, size_in_bytes
+from silverscreen.sources.folders import Partition, regrouped
 from silverscreen.sources.tables import Table
 from silverscreen.staging import cached
 
 # Takes stored rows and source rows, and gives the rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# The size at which the buckets of a table keyed by id start. They are split once they have doubled.
-BUCKET_BYTES = 4 * 2**30
-
 
 class AmbiguousMergeError(ValueError):
     """Several source rows match one target row, so the outcome of the merge is not defined."""
@@ -60,28 +56,7 @@ def merge_partitions(table: Table, source: DataFrame, combine: Combine) -> set[P
     return touched
 
 
-def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add `p_bucket`, such as 5-of-16, from a hash of `id`. The name tells later merges how the table is divided."""
-    number = F.pmod(F.xxhash64("id"), F.lit(buckets)) + 1
-    return rows.withColumn("p_bucket", F.concat(number.cast("string"), F.lit(f"-of-{buckets}")))
-
-
-def merge_by_id(table: Table, source: DataFrame, combine: Combine, bucket_bytes: int = BUCKET_BYTES) -> None:
-    """Merge into a table that is partitioned by `in_buckets`, rewriting only the buckets of the source's ids.
-
-    The number of buckets grows with the table, so the cost of changing one id stays the same.
-    """
-    buckets, size = 1, 0
-    if table.folders:
-        # The hash fills the buckets evenly, so one speaks for all.
-        (name,), folder = min(table.folders.items())
-        buckets, size = int(name.rpartition("-")[2]), size_in_bytes(table.spark, folder)
-    needed = buckets * math.ceil(size / bucket_bytes) if size > 2 * bucket_bytes else buckets
-
-    def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return in_buckets(combine(stored.drop("p_bucket"), updates.drop("p_bucket")), needed)
-
-    if needed == buckets > 1:
-        merge_partitions(table, in_buckets(source, buckets), merged)
-    else:
-        table.overwrite(merged(table.read_files(), source), regroup=needed > 1)
+def delete_rows(table: Table, doomed: DataFrame, remaining: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace each partition that holds one of the `doomed` rows by `remaining(its rows)`, even if none remain."""
+    if touched := table.partitions_of(doomed):
+        table.replace_partitions(remaining(table.read_files(touched)), regroup=False, also=touched)

@@ -1,7 +1,7 @@
 """Writing the outcome of a load back to bronze.
 
-The outcome follows from the payload alone, so a new row needs no join to learn its status. Of the older rows only
-those are looked up that a new copy overrules. They are usually few, and bronze is rewritten without a shuffle.
+The outcome follows from the payload alone, so a new row needs no join to learn its status. Older rows are searched,
+where they are read, for the keys of the new ones. Few are usually overruled, and bronze is rewritten without a shuffle.
 """
 
 from collections.abc import Callable
@@ -9,15 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from silverscreen.functions.sharing import computed_once
-from silverscreen.operators.joins import look_up
+from silverscreen.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, look_up
 from silverscreen.operators.lineage import NEW
 from silverscreen.operators.quality import status_after
 from silverscreen.sources.tables import Table
-from silverscreen.staging import written
-
-# Keys are digests of 32 bytes, so this many make a broadcast of about 100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+from silverscreen.staging import cached, scratch_tables
 
 
 def merge_outcomes(
@@ -25,7 +21,7 @@ def merge_outcomes(
     key: Column,
     subject: Column,
     rule: Callable[[Column], Column],
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    max_broadcast_keys: int = MAX_BROADCAST_ROWS,
 ) -> None:
     """Mark each new row loaded or quarantined by `rule(subject)`, and with it every other copy of its payload.
 
@@ -48,28 +44,21 @@ def merge_outcomes(
         rewrite(bronze.read_files(changed).withColumns(labels), is_waiting, regroup=False)
         return
 
+    waiting = bronze.read_files(changed).withColumns(labels).where(is_waiting)
+    older = everything.where(~is_new & F.isnotnull("_subject"))
     extent = Observation()
     measures = F.count("*").alias("keys"), F.collect_set("_partition").alias("partitions")
-    overruled = written(_overruled(everything, outcome).observe(extent, *measures)).withColumn("_found", F.lit(True))
-    is_small = extent.get["keys"] <= max_broadcast_keys
-    affected = bronze.read_files(changed | set(map(tuple, extent.get["partitions"]))).withColumns(labels)
-    marked = look_up(affected, F.broadcast(overruled) if is_small else overruled, ["_key", "_partition"])
-    rewrite(marked, is_waiting | F.isnotnull("_found"), regroup=not is_small)
+    with scratch_tables(bronze.spark) as stage:
+        with cached(waiting.select("_key", outcome.alias("_due")).distinct()) as outcomes:
+            overruled = stage(overruled_keys(older, outcomes).observe(extent, *measures))
+        is_small = extent.get["keys"] <= max_broadcast_keys
+        found = overruled.withColumn("_found", F.lit(True))
+        affected = bronze.read_files(changed | set(map(tuple, extent.get["partitions"]))).withColumns(labels)
+        marked = look_up(affected, F.broadcast(found) if is_small else found, ["_key", "_partition"])
+        rewrite(marked, is_waiting | F.isnotnull("_found"), regroup=not is_small)
 
 
-def _overruled(rows: DataFrame, outcome: Column) -> DataFrame:
-    """Each key and partition with an older row that has a new copy but not the status that this copy gets."""
-    is_new = F.col("status") == NEW
-    payloads = (
-        rows.where(F.isnotnull("_subject"))
-        .groupBy("_key")
-        .agg(
-            F.max(F.when(is_new, F.col("_subject"))).alias("_subject"),
-            # One entry per partition and status, however many copies there are.
-            F.collect_set(F.when(~is_new, F.struct("_partition", "status"))).alias("older"),
-        )
-    )
-    sent_again = F.isnotnull("_subject") & (F.size("older") > 0)
-    differing = computed_once(outcome, lambda due: F.filter("older", lambda copy: copy["status"] != due))
-    partitions = F.when(sent_again, F.array_distinct(differing["_partition"]))
-    return payloads.select("_key", F.explode(partitions).alias("_partition"))
+def overruled_keys(older: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each key and partition with an older row that lacks the status which a new copy of it gets."""
+    copies = look_up(older.select("_key", "_partition", "status"), broadcast_if_few(outcomes), ["_key"], "inner")
+    return copies.where(F.col("status") != F.col("_due")).select("_key", "_partition").distinct()

@@ -1,21 +1,9 @@
 """Upkeep of tables that have grown by many small appends or stream batches."""
 
-from pyspark.sql import functions as F
-
 from silverscreen.sources.tables import Table
 
 
 def compact(table: Table) -> None:
-    """Rewrite the table in few large files. Its writer must be stopped meanwhile, and open the table again after.
-
-    In a table with a partition for each batch of a stream, all batches become one, except the last: that alone may
-    still be replayed.
-    """
-    if not table.folders:
-        return
-    rows = table.read_files()
-    if "batch_id" in table.partition_by:
-        place = table.partition_by.index("batch_id")
-        last = max(int(partition[place]) for partition in table.folders)
-        rows = rows.withColumn("batch_id", F.when(F.col("batch_id") < last, 0).otherwise(F.col("batch_id")))
-    table.overwrite(rows.hint("rebalance", *table.partition_by), regroup=False)
+    """Rewrite the table in few large files. Its writer must be stopped meanwhile, and open the table again after."""
+    if table.folders:
+        table.overwrite(table.read_files().hint("rebalance", *table.partition_by), regroup=False)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from silverscreen.functions.casts import to_int
 from silverscreen.functions.movies import genre_ids, movie_id, movie_title
 from silverscreen.layout import GENRE_SILVER, MOVIE_GENRE, MOVIE_GENRE_IDS, MOVIE_SILVER
+from silverscreen.operators.appends import append_missing_copies
 from silverscreen.operators.dedup import count_copies, repeat_counts
 from silverscreen.operators.documents import delivered_documents, with_id
+from silverscreen.operators.joins import with_key_among
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.quality import report
 from silverscreen.plans.movies.ingest import ingest_files
@@ -16,7 +18,7 @@ from silverscreen.registry import query
 from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import input_path, read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
-from silverscreen.staging import written
+from silverscreen.staging import cached, written
 
 BRIDGE_COLUMNS = ("movie_id", "movie_title", "genre_id", "genre_name")
 
@@ -60,12 +62,17 @@ def build_bridge(lake: Lakehouse) -> dict:
     return report("movie-genre bridge", counts.get)
 
 
-def extend_genres(lake: Lakehouse, documents: DataFrame) -> None:
-    """Append the entries of each document that genre silver lacks, once, and the combinations that the bridge lacks."""
-    silver, bridge = lake[GENRE_SILVER], lake[MOVIE_GENRE]
-    unseen = genre_lists(documents).join(silver.read_files().select("document_key").distinct(), "document_key", "anti")
-    silver.append(genre_rows(unseen))
-    bridge.append(genre_rows(documents).select(*BRIDGE_COLUMNS).distinct().subtract(bridge.read_files()))
+def extend_genres(lake: Lakehouse, bronze: DataFrame) -> None:
+    """Append the entries of every bronze row to genre silver, repeats included, and what the bridge lacks of them.
+
+    A row whose entries are there already, because it was loaded before and stayed new, adds none.
+    """
+    entries = genre_rows(bronze)
+    append_missing_copies(lake[GENRE_SILVER], entries, bronze, keys=["document_key", "ingesttime"])
+    bridge = lake[MOVIE_GENRE]
+    with cached(entries.select(*BRIDGE_COLUMNS).distinct()) as combinations:
+        held = with_key_among(bridge.read_files(), combinations.select("movie_id"))
+        bridge.append(combinations.subtract(held))
 
 
 def with_genres(documents: DataFrame, genre_silver: DataFrame) -> DataFrame:
@@ -84,14 +91,15 @@ def sync_bridge(lake: Lakehouse, documents: DataFrame) -> DataFrame:
     table, pair = lake[MOVIE_GENRE_IDS], ["id", "genre_id"]
     stored = table.read_files()
     # A movie delivered without genres keeps a row with a null genre, so that its stored pairs are withdrawn.
-    delivered = written(with_id(documents).select("id", F.explode_outer(genre_ids()).alias("genre_id")).distinct())
-    wanted = delivered.where(F.isnotnull("genre_id")).withColumn("change_kind", F.lit("insert"))
-    held = stored.join(delivered, "id", "left_semi").withColumn("change_kind", F.lit("delete"))
-    on_one_side = F.when(F.count("*") == 1, F.max("change_kind")).alias("change_kind")
-    changes = written(wanted.unionByName(held).groupBy(*pair).agg(on_one_side).where(F.isnotnull("change_kind")))
+    pairs = with_id(documents).select("id", F.explode_outer(genre_ids()).alias("genre_id"))
+    with cached(pairs.distinct()) as delivered:
+        wanted = delivered.where(F.isnotnull("genre_id")).withColumn("change_kind", F.lit("insert"))
+        held = with_key_among(stored, delivered.select("id")).withColumn("change_kind", F.lit("delete"))
+        on_one_side = F.when(F.count("*") == 1, F.max("change_kind")).alias("change_kind")
+        changes = written(wanted.unionByName(held).groupBy(*pair).agg(on_one_side).where(F.isnotnull("change_kind")))
     if not changes.isEmpty():
         inserts = changes.where(F.col("change_kind") == "insert").select(*pair)
-        table.overwrite(stored.join(changes, pair, "left_anti").unionByName(inserts))
+        table.overwrite(with_key_among(stored, changes.select(*pair), "anti").unionByName(inserts))
     return changes
 
 
@@ -103,7 +111,7 @@ def genre_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lakehouse.scratch(spark)
     load_genres(lake, read_movie_bronze(spark, data_dir))
-    return lake[GENRE_SILVER].read().drop("document_key")
+    return lake[GENRE_SILVER].read().select("genre_id", "genre_name", "movie_id", "movie_title")
 
 
 @query

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.movies import budget_is_valid, int_budget, movie_id, movie_title, raised_to_floor
@@ -13,9 +13,9 @@ from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.quality import report, split, verdict_counts
 from silverscreen.plans.movies.ingest import ingest_files
 from silverscreen.registry import query
-from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.staging import cached
 
 # Where the rerun query ends its first delivery unless it is given another time.
 FIRST_DELIVERY_END = datetime(2024, 2, 12, tzinfo=UTC)
@@ -27,20 +27,22 @@ def load_budgets(lake: Lakehouse, bronze: DataFrame, load_run: int = 1, replace:
     A budget below the floor goes to `budget_quarantine` as delivered, and to silver at the floor. Each table takes
     only the documents that it lacks, marked with `load_run`, so a repeated or resumed load doubles nothing.
     """
-    typed = in_status(bronze, NEW).select(
-        movie_id(), movie_title(), int_budget().alias("budget"), "document_key", budget_is_valid().alias("valid")
-    )
-    budgets, valid = count_copies(typed).withColumn("load_run", F.lit(load_run)), F.col("valid")
-    repaired = budgets.withColumns({"budget": raised_to_floor(F.col("budget")), "repaired": ~valid})
-    counts = [*repeat_counts(), *verdict_counts(valid)]
-    figures, _ = in_parallel(
-        lake.spark,
-        lambda: store_documents(lake[BUDGET_SILVER], repaired, only=valid.isNotNull(), counts=counts, replace=replace),
-        lambda: store_documents(lake[BUDGET_QUARANTINE], split(budgets, valid).quarantined, replace=replace),
-    )
+    valid = F.col("valid")
+    with cached(_distinct_budgets(bronze, load_run)) as budgets:
+        figures = store_documents(
+            lake[BUDGET_SILVER], budgets, only=valid.isNotNull(), counts=_counts(), replace=replace
+        )
+        store_documents(lake[BUDGET_QUARANTINE], _as_delivered(split(budgets, valid).quarantined), replace=replace)
     return report("budget silver", figures)
 
 
+def quarantine_budgets(lake: Lakehouse, bronze: DataFrame, load_run: int = 1) -> dict:
+    """Fill only `budget_quarantine`, as `load_budgets` does. Returns the control counts."""
+    budgets = _as_delivered(_distinct_budgets(bronze, load_run))
+    figures = store_documents(lake[BUDGET_QUARANTINE], budgets, only=~F.col("valid"), counts=_counts())
+    return report("budget quarantine", figures)
+
+
 @query
 def budget_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the budget job from the landing files and list budget silver, clean and repaired rows alike.
@@ -59,7 +61,7 @@ def budget_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver shows only the floor for them, so this table is where the delivered amount can still be seen.
     """
     lake = Lakehouse.scratch(spark)
-    load_budgets(lake, read_movie_bronze(spark, data_dir))
+    quarantine_budgets(lake, read_movie_bronze(spark, data_dir))
     return lake[BUDGET_QUARANTINE].read().select("movie_id", "movie_title", "budget")
 
 
@@ -74,3 +76,21 @@ def budget_silver_rerun(spark: SparkSession, data_dir: str, first_end: datetime
     for load_run, delivery in enumerate([bronze.where(F.col("ingesttime") < first_end), bronze, bronze], start=1):
         load_budgets(lake, delivery, load_run)
     return lake[BUDGET_SILVER].read().drop("document_key")
+
+
+def _distinct_budgets(bronze: DataFrame, load_run: int) -> DataFrame:
+    """One row per new document, with its budget as `delivered` and as silver stores it."""
+    typed = in_status(bronze, NEW).select(
+        movie_id(), movie_title(), int_budget().alias("delivered"), "document_key", budget_is_valid().alias("valid")
+    )
+    return count_copies(typed).withColumns(
+        {"budget": raised_to_floor(F.col("delivered")), "repaired": ~F.col("valid"), "load_run": F.lit(load_run)}
+    )
+
+
+def _as_delivered(budgets: DataFrame) -> DataFrame:
+    return budgets.withColumn("budget", F.col("delivered"))
+
+
+def _counts() -> list[Column]:
+    return [*repeat_counts(), *verdict_counts(F.col("valid"))]

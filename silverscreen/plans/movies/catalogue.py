@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from silverscreen.layout import MOVIE_CURRENT
 from silverscreen.operators.dedup import latest
 from silverscreen.operators.documents import catalogue_updates, current_documents
-from silverscreen.operators.merge import in_buckets, merge_by_id
+from silverscreen.operators.joins import with_key_among
 from silverscreen.operators.ordering import SLICE, slice_by_range, with_neighbours
 from silverscreen.registry import query
 from silverscreen.sources.inputs import read_for_parsing, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
-from silverscreen.staging import cached
+from silverscreen.staging import cached, written
 
 HEADLINE_FIELDS = ("movies.title", "movies.budget", "movies.revenue", "movies.runtime", "movies.price")
 
@@ -19,16 +19,20 @@ HEADLINE_FIELDS = ("movies.title", "movies.budget", "movies.revenue", "movies.ru
 def seed_catalogue(lake: Lakehouse, bronze: DataFrame) -> None:
     """Replace `movie_current` by each movie's current bronze document, as of the time of its load."""
     seeded = current_documents(bronze).withColumns({"as_of": F.col("ingesttime"), "outcome": F.lit("untouched")})
-    lake[MOVIE_CURRENT].overwrite(in_buckets(seeded, 1), regroup=False)
+    lake[MOVIE_CURRENT].overwrite(seeded)
 
 
 def apply_updates(lake: Lakehouse, lines: DataFrame) -> None:
     """Merge each movie's latest feed line into `movie_current`, unless the stored document is at least as recent.
 
-    A row's `outcome` tells what the last update for it did: inserted, updated, or stale if it came too late.
+    A row's `outcome` tells what the last update for it did: inserted, updated, or stale if it came too late. Only
+    the movies that have an update are joined; the documents of the others are copied as they are read.
     """
+    table = lake[MOVIE_CURRENT]
     newest = latest(catalogue_updates(lines).drop("document_key"), ["id"], ["sent_at", "line_id"])
-    merge_by_id(lake[MOVIE_CURRENT], newest.select("id", "sent_at", F.col("movies").alias("update")), _keep_newer)
+    with cached(newest.select("id", "sent_at", F.col("movies").alias("update"))) as updates:
+        touched, untouched = (with_key_among(table.read_files(), updates.select("id"), how) for how in ("semi", "anti"))
+        table.overwrite(untouched.unionByName(_keep_newer(touched, updates).select(*untouched.columns)))
 
 
 def version_history(lines: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def version_history(lines: DataFrame) -> DataFrame:
     starts = placed.where(~F.col("document_key").eqNullSafe(F.col("previous"))).select(
         "id", SLICE, "sent_at", "fields", F.col("position").alias("line_no"), F.col("group_size").alias("lines")
     )
-    versions = with_neighbours(starts, "id", ["line_no"], F.struct("line_no", "sent_at"))
+    versions = with_neighbours(written(starts), "id", ["line_no"], F.struct("line_no", "sent_at"))
     return versions.select(
         "id",
         F.col("position").alias("version_no"),

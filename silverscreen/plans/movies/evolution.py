@@ -1,41 +1,70 @@
-"""An ingest without a declared schema, into a bronze table that keeps every field that a supplier ever sent."""
+"""A bronze table that keeps every field that a supplier ever sent, and the movie load on top of it.
 
-import re
-import zlib
-from collections.abc import Iterator, Mapping
+The nine known fields keep their types whatever arrives, so every load can read this table. All else is stored beside
+them as JSON text, which means that no delivery ever rewrites an earlier one. The types of the unknown fields are
+inferred at each ingest, and the view `movie_documents` shows them inside the document. It widens as they change.
+"""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from silverscreen.functions.extras import extra, json_boolean, json_number, json_string, key_with_extras, leftovers
 from silverscreen.functions.json_text import object_texts
-from silverscreen.functions.movies import DOCUMENT, DOCUMENT_JSON, FILE_KEY
-from silverscreen.layout import MOVIE_BRONZE_WIDE
-from silverscreen.operators.columns import with_costly_column
+from silverscreen.functions.movies import DOCUMENT, DOCUMENT_JSON, FILE_KEY, file_documents
+from silverscreen.layout import MOVIE_BRONZE_WIDE, MOVIE_EXTRA_FIELDS, MOVIE_SILVER_WIDE
+from silverscreen.operators.columns import with_costly_fields
 from silverscreen.operators.documents import DELIVERY_MARK
-from silverscreen.operators.lineage import stamp
-from silverscreen.operators.widening import append_widening
+from silverscreen.operators.lineage import NEW, in_status, stamp
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
+from silverscreen.plans.movies.silver import load_silver
 from silverscreen.registry import query
-from silverscreen.sources.inputs import input_path, read_input
+from silverscreen.sources.catalog import register_view
+from silverscreen.sources.inputs import copy_input, input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
 from silverscreen.sources.landing import read_landing
-from silverscreen.staging import scratch_path
+from silverscreen.staging import cached
 
-_STORED_NAMES = dict(zip(DOCUMENT_JSON.names, DOCUMENT.names, strict=True))
+DOCUMENTS_VIEW = "movie_documents"
+# How many of the commonest unknown keys the view shows as fields. Every key can be read from `extras`.
+VIEW_FIELDS = 200
 
 
 def ingest_inferred(lake: Lakehouse, landing_path: str, datasource: str = LANDING_SOURCE) -> DataFrame:
-    """Append the landing files to the wide bronze table, with the fields and types that they turn out to have.
+    """Append the landing files to the wide bronze table, and widen the view by the fields that they turn out to have.
+
+    Returns one row per field, known or not: its type before and after, whether it was kept, added or widened, the
+    rows that now fill it, and the rows in which its value is ill-typed.
+    """
+    bronze, fields = lake[MOVIE_BRONZE_WIDE], lake[MOVIE_EXTRA_FIELDS]
+    before = fields.read_files()
+    with cached(_whole_documents(read_landing(lake.spark, landing_path, DELIVERY_MARK))) as documents:
+        values = documents.select(F.explode("extras").alias("field_name", "json"))
+        # A field is recorded before its values, so that a failure in between can't hide it from the view.
+        fields.append(values.groupBy("field_name", _data_type(F.col("json"))).agg(F.count("*").alias("documents")))
+        bronze.append(stamp(documents, datasource), regroup=False)
+    register_documents(lake)
+    return _field_changes(bronze.read_files(), _widest_types(before), _widest_types(fields.read_files()))
+
 
-    Returns one row per field of the stored document: its type before and after, whether it was kept, added or
-    widened, and how many rows now fill it.
+def register_documents(lake: Lakehouse, view_fields: int = VIEW_FIELDS) -> str:
+    """Register the view of wide bronze in which unknown keys are typed fields of `movies`, and return its name.
+
+    Keys that are no identifiers, or that differ from a commoner one only in case, stay in `extras` alone.
     """
-    table = lake[MOVIE_BRONZE_WIDE]
-    before = table.schema["movies"].dataType
-    documents = _read_inferred(read_landing(lake.spark, landing_path, DELIVERY_MARK), before)
-    append_widening(table, stamp(documents, datasource).select(*table.schema.names))
-    return _field_changes(table.read_files(), before, table.schema["movies"].dataType)
+    name = F.col("field_name")
+    is_usable = name.rlike(r"^[A-Za-z_][A-Za-z0-9_]*\z") & ~F.lower(name).isin(DOCUMENT.names)
+    commonest = F.min(F.struct(-F.col("documents"), name, "data_type")).alias("field")
+    fields = _widest_types(lake[MOVIE_EXTRA_FIELDS].read_files()).where(is_usable).groupBy(F.lower(name)).agg(commonest)
+    typed = [
+        f"try_variant_get(try_parse_json(extras['{key}']), '$', '{data_type}') AS `{key}`"
+        for ((_, key, data_type),) in fields.select("field").orderBy("field").take(view_fields)
+    ]
+    document = f"IF(movies IS NULL, NULL, struct({', '.join(['movies.*', *typed])})) AS movies"
+    view = f"{lake.database}.{DOCUMENTS_VIEW}"
+    register_view(lake.spark, view, f"SELECT {document}, * EXCEPT (movies) FROM {lake[MOVIE_BRONZE_WIDE].name}")
+    return view
 
 
 @query
@@ -44,71 +73,84 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An ingest with the declared schema would drop what suppliers have begun to send besides it.
     """
-    lake = Lakehouse.scratch(spark)
-    lake[MOVIE_BRONZE_WIDE].overwrite(read_input(spark, data_dir, "movie_bronze"))
+    lake = _scratch_with_wide_bronze(read_movie_bronze(spark, data_dir), data_dir)
     return ingest_inferred(lake, input_path(data_dir, "movie_files"))
 
 
-def _read_inferred(landing: DataFrame, stored: StructType) -> DataFrame:
-    """The delivered documents under a schema inferred from all of them, with the field names of the stored type."""
-    spark = landing.sparkSession
-    # One document per line can be split, so even a single huge delivery is inferred and parsed by many tasks.
-    staged = scratch_path(spark)
-    landing.select(F.explode(object_texts(F.col("content"), FILE_KEY)).alias("value")).fillna("").write.text(staged)
-    # JSON keys may differ only in case, which a session accepts only if it is case-sensitive.
-    inferring = spark.newSession()
-    inferring.conf.set("spark.sql.caseSensitive", "true")
-    inferred = inferring.read.json(staged, dropFieldIfAllNull=True).schema
-    document = F.from_json("value", inferred).cast(_with_stored_names(inferred, stored, _STORED_NAMES))
-    return with_costly_column(spark.read.text(staged), "movies", document).select("movies")
-
-
-def _with_stored_names(inferred: DataType, stored: DataType | None, known: Mapping[str, str]) -> DataType:
-    """Turn JSON keys into field names, the same way in every delivery.
+@query
+def movie_extra_fields_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver from the waiting bronze rows and the landing files, and list it with the suppliers' own fields.
 
-    A key keeps its spelling unless it is no identifier or differs from another field only in case, which Spark
-    ignores. It then gets its checksum as a suffix.
+    A field that the schema doesn't know yet, such as a rating, can be used by name without loading anything again.
     """
-    if isinstance(inferred, ArrayType):
-        return ArrayType(_with_stored_names(inferred.elementType, getattr(stored, "elementType", None), {}))
-    if not isinstance(inferred, StructType):
-        return inferred
-    stored_types = {field.name: field.dataType for field in stored} if isinstance(stored, StructType) else {}
-    owners = {name.lower(): name for name in stored_types} | {name: key for key, name in known.items()}
-    fields = []
-    for field in inferred:
-        key = field.name
-        if key in known:
-            name = known[key]
-        elif key.isascii() and key.isidentifier() and owners.setdefault(key.lower(), key) == key:
-            name = key
-        else:
-            name = f"{re.sub('[^A-Za-z0-9]', '_', key)}_{zlib.crc32(key.encode()):08x}"
-        fields.append(StructField(name, _with_stored_names(field.dataType, stored_types.get(name), {})))
-    return StructType(fields)
-
-
-def _leaf_types(struct: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
-    for field in struct:
-        if isinstance(field.dataType, StructType):
-            yield from _leaf_types(field.dataType, f"{prefix}{field.name}.")
-        else:
-            yield prefix + field.name, field.dataType.simpleString()
-
-
-def _field_changes(bronze: DataFrame, before: StructType, after: StructType) -> DataFrame:
-    earlier = dict(_leaf_types(before))
-
-    def describe(path: str, type_after: str) -> Column:
-        change = "added" if path not in earlier else "kept" if earlier[path] == type_after else "widened"
+    lake = _scratch_with_wide_bronze(in_status(read_movie_bronze(spark, data_dir), NEW), data_dir)
+    ingest_inferred(lake, input_path(data_dir, "movie_files"))
+    load_silver(lake, bronze=MOVIE_BRONZE_WIDE, silver=MOVIE_SILVER_WIDE)
+    extras = {
+        "extra_keys": F.array_join(F.sort_array(F.map_keys("extras")), ","),
+        "tagline": json_string(extra("Tagline")),
+        "restored": json_boolean(extra("Restored")),
+        "rating": F.coalesce(json_number(extra("Rating")), json_number(extra("Rating", "score"))),
+    }
+    silver = lake[MOVIE_SILVER_WIDE].read().withColumns(extras)
+    return silver.select("movie_id", "title", "budget", "revenue", "runtime", *extras)
+
+
+def _scratch_with_wide_bronze(bronze: DataFrame, data_dir: str) -> Lakehouse:
+    lake, nothing = Lakehouse.scratch(bronze.sparkSession), F.create_map().cast("map<string, string>")
+    widened = bronze.withColumns({"extras": nothing, "misfits": nothing})
+    copy_input(lake[MOVIE_BRONZE_WIDE], widened, input_path(data_dir, "movie_bronze"))
+    return lake
+
+
+def _whole_documents(landing: DataFrame) -> DataFrame:
+    both = F.arrays_zip(file_documents().alias("movies"), object_texts(F.col("content"), FILE_KEY).alias("text"))
+    elements = landing.select("file_name", F.posexplode(both).alias("index", "element"))
+    numbered = elements.select("file_name", (F.col("index") + 1).cast("bigint").alias("record_no"), "element.*")
+    documents = with_costly_fields(numbered, leftovers(F.col("text"), F.col("movies")))
+    return documents.drop("text").withColumn("document_key", key_with_extras())
+
+
+def _data_type(json: Column) -> Column:
+    """The narrowest type for a value. Objects and lists stay JSON text, so their keys never become fields."""
+    return (
+        F.when(json_boolean(json).isNotNull(), "boolean")
+        .when(json.try_cast("bigint").isNotNull(), "bigint")
+        .when(json_number(json).isNotNull(), "double")
+        .otherwise("string")
+        .alias("data_type")
+    )
+
+
+def _widest_types(fields: DataFrame) -> DataFrame:
+    """One type for all values of each field: whole numbers widen to doubles, and any other mixture to text."""
+    data_type = F.col("data_type")
+    widest = (
+        F.when(F.min(data_type) == F.max(data_type), F.min(data_type))
+        .when(F.bool_and(data_type.isin("bigint", "double")), "double")
+        .otherwise("string")
+    )
+    return fields.groupBy("field_name").agg(widest.alias("data_type"), F.sum("documents").alias("documents"))
+
+
+def _field_changes(bronze: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    def describe(key: str, data_type: str) -> Column:
         return F.struct(
-            F.lit(path).alias("field_name"),
-            F.lit(earlier.get(path)).cast("string").alias("type_before"),
-            F.lit(type_after).alias("type_after"),
-            F.lit(change).alias("change_kind"),
-            F.count(f"movies.{path}").alias("filled_rows"),
-            F.count("*").alias("bronze_rows"),
+            F.lit(key).alias("field_name"),
+            F.lit(data_type).alias("type_before"),
+            F.lit(data_type).alias("type_after"),
+            F.count(F.col("movies")[key.lower()]).alias("filled_rows"),
+            F.count_if(F.map_contains_key("misfits", key)).alias("misfit_rows"),
         )
 
-    fields = F.array(*(describe(path, data_type) for path, data_type in _leaf_types(after)))
-    return bronze.agg(fields.alias("fields")).select(F.inline("fields"))
+    described = F.array(*(describe(field.name, field.dataType.simpleString()) for field in DOCUMENT_JSON))
+    known = bronze.agg(described.alias("fields")).select(F.inline("fields"))
+    keys = bronze.select(F.explode(F.map_keys("extras")).alias("field_name"))
+    sides = [
+        keys.groupBy("field_name").agg(F.count("*").alias("filled_rows"), F.lit(0).alias("misfit_rows")),
+        before.select("field_name", F.col("data_type").alias("type_before")),
+        after.select("field_name", F.col("data_type").alias("type_after")),
+    ]
+    unknown = reduce(lambda left, right: left.join(right, "field_name", "left"), sides)
+    change = F.when(F.isnull("type_before"), "added").when(F.col("type_before") == F.col("type_after"), "kept")
+    return known.unionByName(unknown).withColumn("change_kind", change.otherwise("widened"))

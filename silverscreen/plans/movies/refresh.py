@@ -12,7 +12,7 @@ from silverscreen.plans.genres.bridge import build_bridge, extend_genres, load_g
 from silverscreen.plans.movies.budget import load_budgets
 from silverscreen.plans.movies.ingest import LANDING_SOURCE, ingest_files, ingest_lines
 from silverscreen.plans.movies.language import load_languages
-from silverscreen.plans.movies.silver import load_silver
+from silverscreen.plans.movies.silver import extend_silver, load_silver, write_back_status
 from silverscreen.registry import query
 from silverscreen.session import in_parallel
 from silverscreen.sources.inputs import input_path, read_for_parsing
@@ -54,16 +54,24 @@ def full_refresh(lake: Lakehouse, landing_path: str, datasource: str = LANDING_S
 def load_new_rows(lake: Lakehouse, load_run: int) -> None:
     """Add the new bronze rows to the movie, budget, language and genre tables, and keep all earlier rows.
 
-    The statuses change last, and every table takes only what it lacks. To resume after a failure, run it again.
+    Only the ingest dates that have new rows are loaded from. The statuses change last, and every table takes only
+    what it lacks. To resume after a failure, run it again.
     """
-    new = in_status(lake[layout.MOVIE_BRONZE].read_files(), NEW)
+    bronze = lake[layout.MOVIE_BRONZE]
+    new = in_status(bronze.read_files(bronze.partitions_of(in_status(bronze.read_files(), NEW))), NEW)
+    extend_tables(lake, new, load_run)
+    write_back_status(lake)
+
+
+def extend_tables(lake: Lakehouse, new: DataFrame, load_run: int) -> None:
+    """Add new bronze rows to the movie, budget, language and genre tables. Bronze is not changed."""
     in_parallel(
         lake.spark,
+        lambda: extend_silver(lake, new),
         lambda: load_budgets(lake, new, load_run),
         lambda: load_languages(lake, new, load_run),
         lambda: extend_genres(lake, new),
     )
-    load_silver(lake, replace=False)
 
 
 def table_sizes(lake: Lakehouse, tables: Mapping[str, TableSpec]) -> DataFrame:

@@ -4,7 +4,7 @@ A load has three steps: write the clean documents, record the outcome in bronze,
 documents once they are repaired. Each step can be repeated without harm.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import to_int
@@ -27,6 +27,7 @@ from silverscreen.plans.movies.ingest import ingest_files, scratch_with_bronze
 from silverscreen.registry import query
 from silverscreen.sources.inputs import input_path, read_movie_bronze
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.sources.tables import TableSpec
 
 SILVER_COLUMNS = ("movie_id", "title", "overview", "budget", "revenue", "runtime", "price")
 
@@ -43,27 +44,36 @@ def typed_movies(bronze: DataFrame, repair: bool = False) -> DataFrame:
         F.col("movies.price").cast("float").alias("price"),
         "document_key",
         runtime_is_valid().alias("valid"),
+        *(["extras"] if "extras" in bronze.columns else []),
     )
 
 
-def load_clean(lake: Lakehouse, bronze: DataFrame, replace: bool = True) -> dict:
+def load_clean(lake: Lakehouse, bronze: DataFrame, replace: bool = True, silver: TableSpec = MOVIE_SILVER) -> dict:
     """Replace silver by the new documents whose runtime is valid, or add those it lacks. Returns the control counts."""
-    movies = count_copies(typed_movies(in_status(bronze, NEW))).withColumn("repaired", F.lit(False))
-    valid = F.col("valid")
-    counts = [*repeat_counts(), complete_rows(movies, SILVER_COLUMNS), *verdict_counts(valid)]
-    figures = store_documents(lake[MOVIE_SILVER], movies, only=valid, counts=counts, replace=replace)
+    if replace:
+        lake[silver].begin_replacement()
+    movies = _once_each(typed_movies(in_status(bronze, NEW))).withColumn("repaired", F.lit(False))
+    figures = store_documents(lake[silver], movies, only=F.col("valid"), counts=_counts(movies), replace=replace)
     return report("movie silver", figures)
 
 
-def write_back_status(lake: Lakehouse) -> None:
+def write_back_status(lake: Lakehouse, bronze: TableSpec = MOVIE_BRONZE) -> None:
     """Mark every bronze copy of a new document loaded or quarantined. Documents that the rule can't judge stay new."""
-    merge_outcomes(lake[MOVIE_BRONZE], key=F.col("document_key"), subject=int_runtime(), rule=runtime_rule)
+    merge_outcomes(lake[bronze], key=F.col("document_key"), subject=int_runtime(), rule=runtime_rule)
 
 
-def load_repaired(lake: Lakehouse, bronze: DataFrame) -> dict:
+def load_repaired(lake: Lakehouse, bronze: DataFrame, silver: TableSpec = MOVIE_SILVER) -> dict:
     """Append each quarantined document that silver lacks, with its runtime repaired. Bronze is not changed."""
-    repaired = typed_movies(in_status(bronze, QUARANTINED), repair=True).distinct()
-    return report("runtime repair", store_documents(lake[MOVIE_SILVER], repaired.withColumn("repaired", F.lit(True))))
+    repaired = _once_each(typed_movies(in_status(bronze, QUARANTINED), repair=True))
+    return report("runtime repair", store_documents(lake[silver], repaired.withColumn("repaired", F.lit(True))))
+
+
+def extend_silver(lake: Lakehouse, bronze: DataFrame) -> dict:
+    """Append the new documents that silver lacks, clean and repaired in one write. No older bronze row is needed."""
+    valid = F.col("valid")
+    movies = _once_each(typed_movies(in_status(bronze, NEW), repair=True)).withColumn("repaired", ~valid)
+    figures = store_documents(lake[MOVIE_SILVER], movies, only=valid.isNotNull(), counts=_counts(movies))
+    return report("movie silver", figures)
 
 
 def mark_repaired(lake: Lakehouse) -> None:
@@ -72,25 +82,23 @@ def mark_repaired(lake: Lakehouse) -> None:
     update_matched(lake[MOVIE_BRONZE], repairs, ["document_key"], only=F.col("status") == QUARANTINED)
 
 
-def load_silver(lake: Lakehouse, replace: bool = True) -> dict:
-    """Run all three steps on the lakehouse's bronze table. Returns the control counts of the first."""
-    counts = load_clean(lake, lake[MOVIE_BRONZE].read_files(), replace)
-    write_back_status(lake)
-    load_repaired(lake, lake[MOVIE_BRONZE].read_files())
+def load_silver(
+    lake: Lakehouse, replace: bool = True, bronze: TableSpec = MOVIE_BRONZE, silver: TableSpec = MOVIE_SILVER
+) -> dict:
+    """Run all three steps on a whole bronze table. Returns the control counts of the first."""
+    counts = load_clean(lake, lake[bronze].read_files(), replace, silver)
+    write_back_status(lake, bronze)
+    load_repaired(lake, lake[bronze].read_files(), silver)
     return counts
 
 
 def resume_silver(lake: Lakehouse) -> None:
-    """Finish a load that replaces silver, wherever it stopped.
+    """Finish a load that replaces silver, wherever it stopped, together with whatever has arrived since.
 
-    The statuses change all at once, so bronze tells how far the load got. If no document waits for its outcome,
-    the clean rows are in silver already, and writing them again from the rows that are still new would lose them.
+    Silver itself records whether the load's first write took effect. If so, replacing it again from the rows that
+    are still new would lose the loaded ones, so it is only added to.
     """
-    bronze = lake[MOVIE_BRONZE].read_files()
-    if in_status(bronze, NEW).where(runtime_is_valid().isNotNull()).isEmpty():
-        load_repaired(lake, bronze)
-    else:
-        load_silver(lake)
+    load_silver(lake, replace=lake[MOVIE_SILVER].awaits_replacement)
 
 
 def validate_runtimes(lake: Lakehouse, bronze: DataFrame) -> None:
@@ -179,3 +187,13 @@ def movie_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     resume_silver(lake)
     origin = F.when(F.col("repaired"), "repaired").otherwise("clean").alias("origin")
     return lake[MOVIE_SILVER].read().select("movie_id", "title", "runtime", origin)
+
+
+def _once_each(movies: DataFrame) -> DataFrame:
+    """One row per document, with its `copies`. Those may spell equal extras differently, and any spelling will do."""
+    extras = [F.first("extras").alias("extras")] if "extras" in movies.columns else []
+    return movies.groupBy(movies.drop("extras").columns).agg(F.count("*").alias("copies"), *extras)
+
+
+def _counts(movies: DataFrame) -> list[Column]:
+    return [*repeat_counts(), complete_rows(movies, SILVER_COLUMNS), *verdict_counts(F.col("valid"))]

@@ -8,8 +8,7 @@ WITH arrivals AS (
     UNION ALL SELECT 'budget_silver', before FROM once WHERE int_budget IS NOT NULL
     UNION ALL SELECT 'budget_quarantine', before FROM once WHERE int_budget < 1000000
     UNION ALL SELECT 'language_silver', before FROM once
-    UNION ALL SELECT 'genre_silver', true FROM genre_entries WHERE origin = 'file'
-    UNION ALL SELECT 'genre_silver', false FROM (SELECT unnest(movies.genres) FROM once WHERE NOT before)
+    UNION ALL SELECT 'genre_silver', origin = 'file' FROM genre_entries WHERE origin IN ('file', 'line')
     UNION ALL SELECT 'movie_genre', bool_or(origin = 'file') FROM genre_entries WHERE origin IN ('file', 'line')
               GROUP BY movie_id, title, genre_id, genre_name
 )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import trim_to_null
 from silverscreen.layout import TRACKER_BRONZE, TRACKER_SILVER
-from silverscreen.operators.appends import append_missing_copies
+from silverscreen.operators.appends import stored_from_period
 from silverscreen.operators.dedup import count_copies
 from silverscreen.operators.joins import look_up
 from silverscreen.operators.lineage import QUARANTINED, REPAIRED, in_status
@@ -41,9 +41,14 @@ def repair_devices_in_tables(spark: SparkSession, bronze_table: str, user_table:
 
 
 def append_repaired(lake: Lakehouse, readings: DataFrame, bronze: DataFrame) -> None:
-    """Append the repaired readings of bronze rows to silver, less those that an earlier run appended."""
-    marked = readings.withColumn("repaired", F.lit(True))
-    append_missing_copies(lake[TRACKER_SILVER], marked, bronze, among=F.col("repaired"))
+    """Append the repaired readings of bronze rows to silver, unless an earlier run repaired the same row.
+
+    A row is known by its text and its load, never by the device: the lookup may have changed since.
+    """
+    silver = lake[TRACKER_SILVER]
+    done = stored_from_period(silver, bronze, among=F.col("repaired"))
+    outstanding = readings.join(done, ["value", "datasource", "ingesttime"], "anti")
+    silver.append(outstanding.withColumn("repaired", F.lit(True)))
 
 
 def close_out_quarantine(lake: Lakehouse, users: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverscreen.functions.casts import utc_date
 from silverscreen.layout import TRACKER_BRONZE, TRACKER_QUARANTINE, TRACKER_SILVER
 from silverscreen.operators.appends import append_missing_copies
 from silverscreen.operators.lineage import NEW, QUARANTINED, in_status
@@ -37,10 +38,15 @@ def load_silver(lake: Lakehouse) -> None:
 
 
 def load_messages(lake: Lakehouse, messages: DataFrame, users: DataFrame, datasource: str = TRACKER_SOURCE) -> None:
-    """The whole tracker job: ingest, load the clean readings, and load those that the user lookup can repair."""
+    """The whole tracker job: ingest, load the clean readings, and load those that the user lookup can repair.
+
+    Ingest dates before the last repair and before any new row are not looked up again; `close_out_quarantine` does so.
+    """
+    bronze = lake[TRACKER_BRONZE]
     ingest_messages(lake, messages, datasource)
+    since = _first_open_date(lake)
     load_silver(lake)
-    quarantined = in_status(lake[TRACKER_BRONZE].read_files(), QUARANTINED)
+    quarantined = in_status(bronze.read_files([(day,) for (day,) in bronze.folders if day >= since]), QUARANTINED)
     append_repaired(lake, repair_devices(quarantined, users), quarantined)
 
 
@@ -90,3 +96,13 @@ def tracker_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     load_silver(lake)
     days = lake[TRACKER_SILVER].read().groupBy("device_id", "p_eventdate")
     return days.agg(F.count("*").alias("readings"), F.sum("steps").alias("steps"))
+
+
+def _first_open_date(lake: Lakehouse) -> str:
+    """The first ingest date that may hold a row which was never looked up, or "" if nothing was ever repaired."""
+    if not lake[TRACKER_SILVER].exists:
+        return ""
+    last_repair = lake[TRACKER_SILVER].read_files().where("repaired").agg(utc_date(F.max("ingesttime"))).first()[0]
+    bronze = lake[TRACKER_BRONZE]
+    waiting = bronze.partitions_of(in_status(bronze.read_files(), NEW).where(F.isnotnull("value")))
+    return min([str(last_repair or ""), *(day for (day,) in waiting)])

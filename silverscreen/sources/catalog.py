@@ -33,6 +33,11 @@ def register_table(
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {storage}")
 
 
+def register_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Give a name to a statement over registered tables."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+
+
 def add_partitions(spark: SparkSession, name: str, columns: Sequence[str], folders: Mapping[Partition, str]) -> None:
     """Make the folder of each partition visible under the table name."""
     clauses = [f"{_clause(columns, partition)} LOCATION {_literal(path)}" for partition, path in folders.items()]

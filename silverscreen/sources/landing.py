@@ -5,9 +5,6 @@ file can be kept as it came. Many small files are better packed into Parquet fir
 is taken for such a packed folder.
 """
 
-from posixpath import basename
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +19,23 @@ def read_landing(spark: SparkSession, path: str, name_part: str = "") -> DataFra
     if path.rstrip("/").endswith(".parquet"):
         packed = read_folder(spark, path, SCHEMAS["movie_files"])
         return spread_for_parsing(packed.where(F.col("file_name").contains(name_part)), path)
-    files = _as_landing(spark.read.format("binaryFile").option("pathGlobFilter", f"*{name_part}*").load(path))
-    return files.unionByName(_files_without_bytes(files), allowMissingColumns=True)
+    files = _as_landing(_read_files(spark, path, name_part))
+    return files.unionByName(_files_without_bytes(spark, path, name_part))
 
 
 def stream_landing(spark: SparkSession, path: str, name_part: str = "") -> DataFrame:
-    """The files of a folder whose name contains `name_part`, as they arrive. Spark skips files without any bytes."""
+    """The files of a folder whose name contains `name_part`, as they arrive. See `skipped_by_stream` for empty ones."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**FILE_STREAM_OPTIONS)
-    return _as_landing(reader.option("pathGlobFilter", f"*{name_part}*").load(path))
+    files = _as_landing(reader.option("pathGlobFilter", f"*{name_part}*").load(path))
+    return files.withMetadata("file_name", {"folder": path, "name_part": name_part})
+
+
+def skipped_by_stream(landing: DataFrame) -> DataFrame | None:
+    """The empty files now in the folder behind a `stream_landing`. None for other streams, which skip nothing."""
+    origin = landing.schema["file_name"].metadata
+    if "folder" not in origin:
+        return None
+    return _files_without_bytes(landing.sparkSession, origin["folder"], origin["name_part"])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,8 +56,21 @@ def _as_landing(files: DataFrame) -> DataFrame:
     )
 
 
-def _files_without_bytes(files: DataFrame) -> DataFrame:
-    """Spark lists an empty file but reads no row from it. It is a failed delivery that must not go unnoticed."""
-    names = [(unquote(basename(uri)), "") for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(names, "file_name string, content string")
-    return listed.join(files, "file_name", "left_anti")
+def _read_files(spark: SparkSession, path: str, name_part: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", f"*{name_part}*").load(path)
+
+
+def _files_without_bytes(spark: SparkSession, path: str, name_part: str) -> DataFrame:
+    """Spark lists an empty file but reads no row from it. It is a failed delivery that must not go unnoticed.
+
+    The listing that Spark holds for its scan becomes a table inside the JVM. `inputFiles` would copy it to Python.
+    """
+    files, jvm = _read_files(spark, path, name_part), spark._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(uris.toDF(), spark).select(
+        F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.lit(None).cast("timestamp").alias("modificationTime"),
+        F.lit("").alias("content"),
+    )
+    return _as_landing(listed).join(_as_landing(files), "file_name", "anti")

@@ -20,20 +20,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from silverscreen.sources import catalog
-from silverscreen.sources.folders import Partition, find_partitions, find_paths, qualified, regrouped, write_folder
+from silverscreen.sources.folders import (
+    Partition,
+    find_partitions,
+    find_paths,
+    locate,
+    qualified,
+    regrouped,
+    write_folder,
+)
+
+# An empty file in a snapshot, which says that a job has set out to replace it.
+_REPLACEMENT_MARK = "_REPLACEMENT_BEGUN"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns as DDL, and the columns it is partitioned by, which come last.
-
-    If the table `widens`, the columns are only where it starts, and its files say what it has grown into.
-    """
+    """A table's name, its columns as DDL, and the columns it is partitioned by, which come last."""
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
-    widens: bool = False
 
 
 class Table:
@@ -48,8 +55,9 @@ class Table:
         self._full_snapshot: str | None = None
         self._last_number = 0
         self._appends = 0
+        self._own_snapshots: list[str] = []
         self._find_folders()
-        self.schema = self._find_schema(spec)
+        self.schema = StructType.fromDDL(spec.columns)
         if self.exists:
             self.register()
 
@@ -58,6 +66,17 @@ class Table:
         """Whether the table has been written."""
         return self._full_snapshot is not None
 
+    @property
+    def awaits_replacement(self) -> bool:
+        """Whether the table has not been overwritten since `begin_replacement`, or ever."""
+        return not self.exists or bool(find_paths(self.spark, f"{self._full_snapshot}/{_REPLACEMENT_MARK}"))
+
+    def begin_replacement(self) -> None:
+        """Record that the present rows are to be overwritten, so that a restarted job can tell whether they were."""
+        if self.exists:
+            file_system, mark = locate(self.spark, f"{self._full_snapshot}/{_REPLACEMENT_MARK}")
+            file_system.createNewFile(mark)
+
     def read(self) -> DataFrame:
         """The rows, read through the registered name."""
         return self.spark.table(self.name) if self.exists else self._no_rows()
@@ -84,12 +103,12 @@ class Table:
         self._full_snapshot, self.folders = self._write_snapshot(rows, "full", regroup)
         self.register()
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Replace the partitions that `rows` has rows for, all or none. The files of the others stay in use."""
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True, also: Collection[Partition] = ()) -> None:
+        """Replace the partitions that `rows` has rows for, and `also` these, all or none. The others stay in use."""
         if not (self.partition_by and self.exists):
             self.overwrite(rows, regroup)
             return
-        _, written = self._write_snapshot(rows, "part", regroup)
+        _, written = self._write_snapshot(rows, "part", regroup, also)
         replaced = written.keys() & self.folders.keys()
         self.folders |= written
         catalog.drop_partitions(self.spark, self.name, self.partition_by, replaced)
@@ -102,6 +121,9 @@ class Table:
             return
         self._refuse_if_stale()
         regrouped(self._conform(rows), self.partition_by if regroup else ()).write.insertInto(self.name)
+        # The rows of a stream's batch belong to a session of its own, so this one has to be told of the new files.
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.name)
         self._appends += 1
         self.folders = find_partitions(self.spark, self._full_snapshot, self.partition_by) | self.folders
 
@@ -112,13 +134,24 @@ class Table:
             catalog.add_partitions(self.spark, self.name, self.partition_by, self.folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. Nothing here deletes them; that is left to a retention job."""
+        """Folders that the table no longer uses. Those of earlier runs are left to a retention job."""
         pattern = "/".join([self.path, "snapshot=*", *(f"{name}=*" for name in self.partition_by)])
         # Snapshots after the newest one in use may still be being written.
-        newest = max(map(_snapshot_number, self.folders.values()), default=0)
+        newest = max(map(_snapshot_number, [*self.folders.values(), self._full_snapshot])) if self.exists else 0
         unused = set(find_paths(self.spark, pattern)) - set(self.folders.values())
         return sorted(folder for folder in unused if _snapshot_number(folder) < newest)
 
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the superseded folders that were written through this object, and return the others."""
+        others = []
+        for folder in self.superseded_folders():
+            if any(folder.startswith(snapshot) for snapshot in self._own_snapshots):
+                file_system, path = locate(self.spark, folder)
+                file_system.delete(path, True)
+            else:
+                others.append(folder)
+        return others
+
     def _no_rows(self) -> DataFrame:
         """No rows, in a form that the optimizer sees through: joins and unions with it disappear from the plan."""
         return self.spark.sql(f"SELECT CAST(NULL AS STRUCT<{self.schema.toDDL()}>) AS row WHERE false").select("row.*")
@@ -129,11 +162,6 @@ class Table:
             raise TypeError(f"{self.name} holds {self.schema.simpleString()}, not {selected.schema.simpleString()}")
         return selected
 
-    def _find_schema(self, spec: TableSpec) -> StructType:
-        if spec.widens and self.exists:
-            return self.spark.read.option("mergeSchema", True).parquet(self._full_snapshot).schema
-        return StructType.fromDDL(spec.columns)
-
     def _find_folders(self) -> None:
         """Go back through the complete snapshots to the latest full one. Each partition is where it is met first."""
         snapshots = sorted(find_paths(self.spark, f"{self.path}/snapshot=*"), key=_snapshot_number, reverse=True)
@@ -148,11 +176,19 @@ class Table:
                     self._full_snapshot = snapshot
                     return
 
-    def _write_snapshot(self, rows: DataFrame, kind: str, regroup: bool) -> tuple[str, dict[Partition, str]]:
+    def _write_snapshot(
+        self, rows: DataFrame, kind: str, regroup: bool, even_if_empty: Collection[Partition] = ()
+    ) -> tuple[str, dict[Partition, str]]:
         self._refuse_if_stale()
         snapshot = self._next_snapshot(kind)
+        self._own_snapshots.append(snapshot)
         try:
-            write_folder(self._conform(rows), snapshot, self.partition_by, mode="errorifexists", regroup=regroup)
+            for partition in even_if_empty:
+                names = self.folders[partition].split("/")[-len(partition) :]
+                file_system, folder = locate(self.spark, "/".join([snapshot, *names]))
+                file_system.mkdirs(folder)
+            mode = "append" if even_if_empty else "errorifexists"
+            write_folder(self._conform(rows), snapshot, self.partition_by, mode=mode, regroup=regroup)
         finally:
             # A failed write uses up its number too, if it got as far as creating the folder.
             self._last_number += bool(find_paths(self.spark, snapshot))

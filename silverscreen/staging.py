@@ -67,6 +67,9 @@ def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
 
     Pass `eager` if their first uses run at the same time, as each would otherwise start to compute them.
     """
+    if rows.is_cached:
+        yield rows
+        return
     with using_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:

@@ -15,36 +15,41 @@ from silverscreen.operators.documents import (
     unreadable_files,
 )
 from silverscreen.operators.lineage import NEW, in_status, stamp
-from silverscreen.operators.merge import merge_by_id
 from silverscreen.operators.quality import CLEAN, verdict
 from silverscreen.plans.genres.bridge import BRIDGE_COLUMNS, genre_rows
 from silverscreen.plans.movies.catalogue import HEADLINE_FIELDS
 from silverscreen.plans.movies.ingest import LANDING_SOURCE
 from silverscreen.plans.movies.silver import typed_movies
 from silverscreen.registry import query
+from silverscreen.sources.catalog import register_view
 from silverscreen.sources.inputs import FILE_STREAM_OPTIONS
 from silverscreen.sources.lakehouse import Lakehouse
+from silverscreen.sources.landing import skipped_by_stream
 from silverscreen.staging import cached
 from silverscreen.streaming import tables
-from silverscreen.streaming.repeats import first_arrivals, first_per_key, running_total
+from silverscreen.streaming.repeats import first_arrivals, first_per_key
 from silverscreen.streaming.runner import CATCH_UP, Pace, run_once, start_stream
-from silverscreen.streaming.tables import append_batch, of_batch
+from silverscreen.streaming.tables import BatchAppender
 
 
 def start_file_ingest(
     lake: Lakehouse, landing: DataFrame, datasource: str = LANDING_SOURCE, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Append the documents of each arriving delivery to bronze, once per file name, and keep unreadable files."""
+    bronze = BatchAppender(lake[tables.FILE_BRONZE], ["file_name", "record_no"])
+    corrupt = BatchAppender(lake[tables.CORRUPT_FILES], ["file_name"])
 
     def write(files: DataFrame, batch_id: int) -> None:
-        append_batch(lake[tables.FILE_BRONZE], stamp(delivered_documents(files), datasource), batch_id)
-        append_batch(lake[tables.CORRUPT_FILES], unreadable_files(files), batch_id)
+        bronze.append(stamp(delivered_documents(files), datasource), batch_id, regroup=False)
+        if (empty := skipped_by_stream(landing)) is not None:
+            files = files.unionByName(empty.join(corrupt.table.read_files(), "file_name", "anti"))
+        corrupt.append(unreadable_files(files), batch_id)
 
     return start_stream(lake, "file_ingest", landing, write, pace)
 
 
 def ingested_documents(lake: Lakehouse) -> DataFrame:
-    """What the file ingest writes, as a stream for `start_silver_load`. A replayed batch may appear in it twice."""
+    """What the file ingest writes, as a stream for `start_silver_load`. Compacted rows appear in it again."""
     bronze = lake[tables.FILE_BRONZE]
     reader = lake.spark.readStream.schema(MOVIE_BRONZE.columns).options(**FILE_STREAM_OPTIONS)
     return reader.option("recursiveFileLookup", True).parquet(f"{bronze.path}/*")
@@ -55,13 +60,15 @@ def start_silver_load(lake: Lakehouse, bronze: DataFrame, pace: Pace = CATCH_UP)
 
     Documents that fail the runtime rule or can't be judged by it are also kept whole in a quarantine table.
     """
+    silver = BatchAppender(lake[tables.MOVIE_SILVER], ["document_key"])
+    quarantine = BatchAppender(lake[tables.MOVIE_QUARANTINE], ["document_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as documents:
             typed = typed_movies(documents, repair=True).where(F.isnotnull("valid"))
-            append_batch(lake[tables.MOVIE_SILVER], typed.withColumn("repaired", ~F.col("valid")), batch_id)
+            silver.append(typed.withColumn("repaired", ~F.col("valid")), batch_id)
             judged = documents.withColumn("verdict", verdict(runtime_is_valid()))
-            append_batch(lake[tables.MOVIE_QUARANTINE], judged.where(F.col("verdict") != CLEAN), batch_id)
+            quarantine.append(judged.where(F.col("verdict") != CLEAN), batch_id)
 
     documents = adopt_bronze(in_status(bronze, NEW)).select("document_key", "movies")
     return start_stream(lake, "movie_silver", first_per_key(documents, ["document_key"]), write, pace)
@@ -69,30 +76,37 @@ def start_silver_load(lake: Lakehouse, bronze: DataFrame, pace: Pace = CATCH_UP)
 
 def start_bridge_load(lake: Lakehouse, lines: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each combination of movie and genre in the update feed to the bridge the first time it appears."""
-
-    def write(unseen: DataFrame, batch_id: int) -> None:
-        append_batch(lake[tables.MOVIE_GENRE], unseen, batch_id)
-
+    bridge = BatchAppender(lake[tables.MOVIE_GENRE], BRIDGE_COLUMNS)
     combinations = genre_rows(accepted_lines(lines)).select(*BRIDGE_COLUMNS)
-    return start_stream(lake, "genre_bridge", first_arrivals(combinations), write, pace)
+    return start_stream(lake, "genre_bridge", first_arrivals(combinations), bridge.append, pace)
 
 
 def start_catalogue_upsert(lake: Lakehouse, lines: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each movie's latest document and its number of deliveries, in whatever order the updates come.
 
-    The table is the only state. Each row remembers the last batch that counted, so a replay counts nothing twice.
+    Both are the stream's state. A batch stores a new row for each movie that it changes and touches no other, and
+    `latest_movies` shows each movie's newest row. `compact_catalogue` drops the older ones.
     """
-    order = ["sent_at", "line_id"]
+    changes = BatchAppender(lake[tables.MOVIE_CHANGES], ["id"])
+    updates = catalogue_updates(lines).drop("document_key")
+    newest = latest(updates, ["id"], ["sent_at", "line_id"], deliveries=F.count("*"))
+    register_latest_movies(lake)
+    return start_stream(lake, "catalogue_changes", newest, changes.append, pace)
+
 
-    def combine(stored: DataFrame, newest: DataFrame) -> DataFrame:
-        totals = {"deliveries": running_total("deliveries"), "batch_id": F.max("batch_id")}
-        return latest(stored.unionByName(newest), ["id"], order, **totals)
+def register_latest_movies(lake: Lakehouse) -> str:
+    """Register the view with each movie's newest row of the catalogue upsert, and return its name."""
+    changes, view = lake[tables.MOVIE_CHANGES], f"{lake.database}.{tables.LATEST_MOVIES}"
+    if not changes.exists:
+        changes.overwrite(changes.read())
+    newest = "max_by(struct(batch_id, line_id, sent_at, movies, deliveries), batch_id) AS newest"
+    register_view(lake.spark, view, f"SELECT id, newest.* FROM (SELECT id, {newest} FROM {changes.name} GROUP BY id)")
+    return view
 
-    def write(updates: DataFrame, batch_id: int) -> None:
-        newest = latest(updates, ["id"], order, deliveries=F.count("*"))
-        merge_by_id(lake[tables.LATEST_MOVIES], of_batch(newest, batch_id), combine)
 
-    return start_stream(lake, "catalogue_upsert", catalogue_updates(lines).drop("document_key"), write, pace)
+def compact_catalogue(lake: Lakehouse) -> None:
+    """Keep only each movie's newest row of the catalogue upsert. The stream must be stopped meanwhile."""
+    lake[tables.MOVIE_CHANGES].overwrite(lake.spark.table(register_latest_movies(lake)))
 
 
 def ingested_elements(lake: Lakehouse) -> DataFrame:
@@ -115,7 +129,8 @@ def loaded_bridge(lake: Lakehouse) -> DataFrame:
 
 def latest_movies(lake: Lakehouse) -> DataFrame:
     """What the catalogue upsert has stored so far."""
-    return lake[tables.LATEST_MOVIES].read().select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")
+    catalogue = lake.spark.table(register_latest_movies(lake))
+    return catalogue.select("id", "line_id", "sent_at", *HEADLINE_FIELDS, "deliveries")
 
 
 @query

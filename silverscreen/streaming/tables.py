@@ -1,39 +1,38 @@
 """The tables that streams write. Each has its stream as its only writer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen import layout
 from silverscreen.functions.movies import DOCUMENT
+from silverscreen.operators.joins import with_key_among
 from silverscreen.sources.tables import Table, TableSpec
 
 
-def _in_batches(name: str, columns: str) -> TableSpec:
-    return TableSpec(name, f"{columns}, batch_id bigint", ("batch_id",))
+def _in_batches(name: str, columns: str, *partition_by: str) -> TableSpec:
+    return TableSpec(name, f"batch_id bigint, {columns}", partition_by)
 
 
 _MOVIES = f"movies {DOCUMENT.simpleString()}"
 _READING = "message_id bigint, route string, steps int, eventtime timestamp, name string"
 
-# Tables that only grow, by one partition for each batch.
-FILE_BRONZE = _in_batches("stream_movie_bronze", layout.MOVIE_BRONZE.columns)
+# Tables that only grow. `batch_id` is the batch that brought a row.
+FILE_BRONZE = _in_batches("stream_movie_bronze", layout.MOVIE_BRONZE.columns, "p_ingestdate")
 CORRUPT_FILES = _in_batches("stream_corrupt_files", layout.CORRUPT_FILES.columns)
 MOVIE_SILVER = _in_batches("stream_movie_silver", layout.MOVIE_SILVER.columns)
 MOVIE_QUARANTINE = _in_batches("stream_movie_quarantine", f"document_key binary, {_MOVIES}, verdict string")
 MOVIE_GENRE = _in_batches("stream_movie_genre", layout.MOVIE_GENRE.columns)
 TRACKER_QUARANTINE = _in_batches("stream_tracker_quarantine", f"{_READING}, value string, p_eventdate date")
-TRACKER_SILVER = TableSpec(
-    "stream_tracker_silver",
-    f"{_READING}, device_id int, batch_id bigint, p_eventdate date",
-    ("batch_id", "p_eventdate"),
+TRACKER_SILVER = _in_batches("stream_tracker_silver", f"{_READING}, device_id int, p_eventdate date", "p_eventdate")
+MOVIE_CHANGES = _in_batches(
+    "stream_movie_changes", f"id bigint, line_id bigint, sent_at timestamp, {_MOVIES}, deliveries bigint"
 )
+# The view of `MOVIE_CHANGES` with one row per movie.
+LATEST_MOVIES = "stream_latest_movies"
 
-# Tables whose rows are corrected by later batches. `batch_id` is the last batch that a row has taken in.
-LATEST_MOVIES = TableSpec(
-    "stream_latest_movies",
-    f"id bigint, line_id bigint, sent_at timestamp, {_MOVIES}, deliveries bigint, batch_id bigint, p_bucket string",
-    ("p_bucket",),
-)
+# Small tables that every batch rewrites. `batch_id` is the last batch that a row has taken in.
 HOURLY_STEPS = TableSpec(
     "stream_hourly_steps",
     "hour_start timestamp, readings bigint, devices bigint, total_steps bigint, max_steps int, batch_id bigint",
@@ -49,6 +48,21 @@ def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Store the rows as the batch's own partition, so that a replayed batch takes the place of its first attempt."""
-    table.replace_partitions(of_batch(rows, batch_id), regroup=table.partition_by != ("batch_id",))
+class BatchAppender:
+    """Appends the batches of one run of a stream to a table, in which `key` tells the rows of a batch apart.
+
+    Only a run's first batch can be a replay. That one is compared with what its earlier attempt left in the table.
+    """
+
+    def __init__(self, table: Table, key: Sequence[str]) -> None:
+        self.table = table
+        self._key = key
+        self._may_be_replay = table.exists
+
+    def append(self, rows: DataFrame, batch_id: int, regroup: bool = True) -> None:
+        """Add the rows of the batch that the table doesn't hold yet."""
+        if self._may_be_replay:
+            stored = self.table.read_files().where(F.col("batch_id") == batch_id)
+            rows = with_key_among(rows, stored.select(*self._key), "anti")
+        self.table.append(of_batch(rows, batch_id), regroup)
+        self._may_be_replay = False

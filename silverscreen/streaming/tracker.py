@@ -19,7 +19,7 @@ from silverscreen.staging import cached
 from silverscreen.streaming import tables
 from silverscreen.streaming.repeats import first_arrivals, first_per_key, running_total
 from silverscreen.streaming.runner import CATCH_UP, Pace, run_once, start_stream
-from silverscreen.streaming.tables import append_batch, of_batch
+from silverscreen.streaming.tables import BatchAppender, of_batch
 
 
 def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -28,6 +28,8 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
     A message that sends a user id is repaired if that user has exactly one device. `users` must be the same when a
     failed stream is resumed, so that the replayed batch takes the same routes.
     """
+    silver = BatchAppender(lake[tables.TRACKER_SILVER], ["message_id"])
+    quarantine = BatchAppender(lake[tables.TRACKER_QUARANTINE], ["message_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Only the quarantine table needs the raw text.
@@ -36,9 +38,9 @@ def start_reading_load(lake: Lakehouse, messages: DataFrame, users: DataFrame, p
             clean, others, _ = split(readings, has_device())
             found = look_up(others, devices_by_user(users), ["device_text"])
             repaired, unknown, _ = split(found.withColumn("device_id", F.col("only_device")), has_device())
-            silver = _routed(clean, CLEAN).unionByName(_routed(repaired, REPAIRED), allowMissingColumns=True)
-            append_batch(lake[tables.TRACKER_SILVER], silver, batch_id)
-            append_batch(lake[tables.TRACKER_QUARANTINE], _routed(unknown, QUARANTINED), batch_id)
+            usable = _routed(clean, CLEAN).unionByName(_routed(repaired, REPAIRED), allowMissingColumns=True)
+            silver.append(usable, batch_id)
+            quarantine.append(_routed(unknown, QUARANTINED), batch_id)
 
     unseen = first_per_key(messages.select("message_id", "value"), ["message_id"])
     return start_stream(lake, "reading_load", unseen, write, pace)

@@ -2,7 +2,6 @@
 
 from silverscreen.plans.compaction import compact
 from silverscreen.sources.tables import TableSpec
-from silverscreen.streaming.tables import append_batch
 from tests.building import data_files, frame
 from tests.comparing import bag
 
@@ -15,14 +14,3 @@ def test_appended_files_become_one(spark, lake):
     compact(table)
     assert bag(table.read()) == [(None,), (1,), (1,)]
     assert len(data_files(table.folders[()])) == 1
-
-
-def test_batches_are_folded_and_the_last_can_still_be_replayed(spark, lake):
-    table = lake[TableSpec("batches", "number int, batch_id bigint", ("batch_id",))]
-    for batch_id in (2, 9, 10):
-        append_batch(table, frame(spark, "number int", [(batch_id,)]), batch_id)
-    compact(table)
-    assert set(table.folders) == {("0",), ("10",)}
-    for batch_id in (10, 11):
-        append_batch(table, frame(spark, "number int", [(batch_id,)]), batch_id)
-    assert bag(table.read(), "number") == [(2,), (9,), (10,), (11,)]

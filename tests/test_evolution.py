@@ -1,12 +1,27 @@
-"""The ingest with an inferred schema keeps old and new values as the deliveries change."""
+"""The wide bronze table keeps old and new values as the deliveries change, and silver can be loaded from it."""
 
+import json
+from collections import Counter
 from pathlib import Path
 
-from silverscreen.functions.movies import DOCUMENT
-from silverscreen.layout import MOVIE_BRONZE_WIDE
-from silverscreen.plans.movies.evolution import bronze_schema_evolution, ingest_inferred
-from tests.building import DRAMA, delivery, movie
+import pyarrow.parquet as pq
+
+from silverscreen.functions.extras import extra, json_string
+from silverscreen.functions.movies import DOCUMENT, DOCUMENT_JSON
+from silverscreen.layout import MOVIE_BRONZE_WIDE, MOVIE_SILVER_WIDE
+from silverscreen.plans.movies.evolution import (
+    VIEW_FIELDS,
+    bronze_schema_evolution,
+    ingest_inferred,
+    movie_extra_fields_to_silver,
+)
+from silverscreen.plans.movies.silver import load_silver
+from silverscreen.sources.inputs import input_path
+from tests.building import add_input_file, at, data_files, delivery, movie, movie_row
 from tests.comparing import bag, run_statement
+from tests.plain_json import conform, load_object
+
+INT_RANGE = range(-(2**31), 2**31)
 
 
 def deliver(lake, folder: Path, *documents: object) -> dict[str, tuple]:
@@ -17,43 +32,89 @@ def deliver(lake, folder: Path, *documents: object) -> dict[str, tuple]:
     return {row.field_name: (row.change_kind, row.type_after) for row in changes}
 
 
-def test_fields_are_added_and_widened_and_every_value_survives(lake, tmp_path):
+def test_unknown_fields_widen_while_known_ones_keep_their_type_and_no_file_is_rewritten(lake, tmp_path):
     assert deliver(lake, tmp_path / "1", movie(1, Rating=4), None) == {"Rating": ("added", "bigint")}
+    first_files = data_files(lake.path(MOVIE_BRONZE_WIDE.name))
+    assert deliver(lake, tmp_path / "2", movie(2, Studio={"city": "Rome"})) == {"Studio": ("added", "string")}
+    assert deliver(lake, tmp_path / "3", movie(3, Rating=4.5, RunTime=-7)) == {"Rating": ("widened", "double")}
+    assert bag(lake.sql("SELECT movies.Rating FROM movie_documents").dropna()) == [(4.0,), (4.5,)]
+    dirty = movie(4, Rating={"stars": 5}, Budget="N/A")
+    assert deliver(lake, tmp_path / "4", dirty) == {"Rating": ("widened", "string")}
 
-    folders = lake.reopen()[MOVIE_BRONZE_WIDE].folders
-    added = deliver(lake, tmp_path / "2", movie(2, Studio={"city": "Rome"}, genres=[DRAMA | {"main": True}]))
-    assert added["Studio.city"] == ("added", "string")
-    assert lake.reopen()[MOVIE_BRONZE_WIDE].folders == folders
-
-    assert deliver(lake, tmp_path / "3", movie(3, Rating=4.5)) == {"Rating": ("widened", "double")}
-    widened = deliver(lake, tmp_path / "4", movie(4, Rating={"stars": 5}, RunTime="N/A"))
-    assert widened == {"Rating": ("widened", "string"), "runtime": ("widened", "string")}
-
-    stored = lake.reopen()[MOVIE_BRONZE_WIDE].read().select("movies.*")
-    assert bag(stored, "id", "runtime", "Rating", "Studio.city", "genres.main") == [
-        (None, None, None, None, None),
-        (1, "100", "4.0", None, [None]),
-        (2, "100", None, "Rome", [True]),
-        (3, "100", "4.5", None, [None]),
-        (4, "N/A", '{"stars":5}', None, [None]),
+    assert bag(lake.sql("SELECT movies.id, movies.budget, movies.Rating, misfits['Budget'] FROM movie_documents")) == [
+        (None, None, None, None),
+        (1, 2e6, "4", None),
+        (2, 2e6, None, None),
+        (3, 2e6, "4.5", None),
+        (4, None, '{"stars":5}', '"N/A"'),
     ]
+    assert first_files < data_files(lake.path(MOVIE_BRONZE_WIDE.name))
+    assert lake[MOVIE_BRONZE_WIDE].superseded_folders() == []
+
+    load_silver(lake, bronze=MOVIE_BRONZE_WIDE, silver=MOVIE_SILVER_WIDE)
+    silver = lake[MOVIE_SILVER_WIDE].read()
+    loaded = bag(silver.select("movie_id", "runtime", extra("Rating"), json_string(extra("Studio", "city"))))
+    assert loaded == [(1, 100, "4", None), (2, 100, None, "Rome"), (3, 7, "4.5", None), (4, 100, '{"stars":5}', None)]
+    assert bag(lake.sql("SELECT extras FROM movie_bronze_wide WHERE status = 'quarantined'")) == [({"Rating": "4.5"},)]
 
 
-def test_keys_that_differ_only_in_case_or_are_no_identifiers_get_fields_of_their_own(lake, tmp_path):
-    keys = {"title": "a", "TITLE": "b", "note": "c", "Note": "d", "odd key.": "e"}
-    added = deliver(lake, tmp_path / "1", movie(1) | keys)
-    assert deliver(lake, tmp_path / "2", movie(2, note="c")) == {}
+def test_keys_that_are_ids_or_clash_stay_reachable_without_growing_the_schema(lake, tmp_path):
+    by_id = {f"user{number}": number for number in range(VIEW_FIELDS + 100)}
+    keys = {"title": "a", "note": "c", "Note": "d", "odd key.": "e", "Votes": by_id}
+    assert deliver(lake, tmp_path / "1", movie(1) | keys).keys() == keys.keys()
+    [row] = lake.sql("SELECT movies, extras FROM movie_documents").collect()
+    assert list(row.movies.asDict()) == [*DOCUMENT.names, "Note", "Votes"]
+    assert row.movies.title == "Title 1"
+    assert {key: json.loads(text) for key, text in row.extras.items()} == keys
 
-    stored = lake.reopen()[MOVIE_BRONZE_WIDE].read().select("movies.*").orderBy("id")
-    first, second = (row.asDict() for row in stored.collect())
-    assert first["title"] == "Title 1"
-    assert sorted(first[name] for name in added) == sorted(keys.values())
-    assert [name for name in added if second[name]] == [name for name in added if first[name] == "c"]
+    assert deliver(lake, tmp_path / "2", movie(2) | by_id).keys() == by_id.keys()
+    assert len(lake.sql("SELECT movies.* FROM movie_documents").columns) == len(DOCUMENT) + VIEW_FIELDS
 
 
 def test_report_counts_the_standing_and_the_delivered_rows(spark, data_dir):
-    counts = "SELECT count(title) AS filled, count(*) AS total FROM documents WHERE origin IN ('bronze', 'file')"
+    counts = "SELECT count(title) AS filled FROM documents WHERE origin IN ('bronze', 'file')"
     [expected] = run_statement(counts, data_dir).to_pylist()
     fields = {row.field_name: row for row in bronze_schema_evolution(spark, data_dir).collect()}
-    assert set(DOCUMENT.names) < set(fields)
-    assert (fields["title"].filled_rows, fields["title"].bronze_rows) == (expected["filled"], expected["total"])
+    assert {name for name, row in fields.items() if row.change_kind == "kept"} == set(DOCUMENT_JSON.names) < set(fields)
+    assert fields["Title"].filled_rows == expected["filled"]
+
+
+def test_extras_are_compared_as_json_values(spark, tmp_path):
+    extras = [
+        '"Rating": {"score": 15, "by": ["a", 0.5]}, "Tagline": "é"',
+        r'"Tagline":"\u00e9","Rating":{"by":["\u0061",5e-1],"score":1.50E1},"Restored":null',
+        '"Rating": "15", "Tagline": 7, "Restored": "true"',
+        '"Rating": 1, "Rating": 15, "Restored": false',
+        '"Rating": 150, "Restored": false',
+        '"Tagline": null',
+    ]
+    elements = ",".join(f'{{"Id": 1, "RunTime": -5, {text}}}' for text in extras)
+    add_input_file(tmp_path, "movie_files", [("movie_1", at(), f'{{"movie": [{elements}]}}')])
+    add_input_file(tmp_path, "movie_bronze", [movie_row({"Id": 1, "RunTime": -5}), movie_row(movie(2), "quarantined")])
+    silver = movie_extra_fields_to_silver(spark, str(tmp_path))
+    assert bag(silver, "runtime", "extra_keys", "tagline", "restored", "rating") == [
+        (5, "", None, None, None),
+        (5, "Rating,Restored", None, False, 15.0),
+        (5, "Rating,Restored", None, False, 150.0),
+        (5, "Rating,Restored,Tagline", None, None, None),
+        (5, "Rating,Tagline", "é", None, 15.0),
+    ]
+
+
+def test_silver_with_extras_has_the_documents_that_python_finds(spark, data_dir):
+    def stored(name: str) -> list[dict]:
+        return pq.read_table(input_path(data_dir, name)).to_pylist()
+
+    waiting = [row["movies"] for row in stored("movie_bronze") if row["status"] == "new"]
+    documents = [(list(known.values()), {}) for known in filter(None, waiting)]
+    for file in stored("movie_files"):
+        elements = (load_object(file["content"]) or {}).get("movie") if "movie_" in file["file_name"] else None
+        for element in filter(None, elements or []):
+            extras = {key: element[key] for key in element.keys() - DOCUMENT_JSON.names if element[key] is not None}
+            documents.append((list(conform(element, DOCUMENT_JSON).values()), extras))
+    distinct = {json.dumps(document, sort_keys=True): document for document in documents}.values()
+    loadable = [(known, extras) for known, extras in distinct if known[5] is not None and known[5] in INT_RANGE]
+    expected = Counter((known[1], ",".join(sorted(extras)), extras.get("Tagline")) for known, extras in loadable)
+
+    silver = movie_extra_fields_to_silver(spark, data_dir)
+    assert Counter(bag(silver, "title", "extra_keys", "tagline")) == expected

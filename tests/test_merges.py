@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from silverscreen.functions.casts import digest
 from silverscreen.operators.appends import append_missing_copies, store_documents
-from silverscreen.operators.dedup import latest
-from silverscreen.operators.merge import AmbiguousMergeError, merge_by_id, update_matched
+from silverscreen.operators.merge import AmbiguousMergeError, delete_rows, update_matched
 from silverscreen.operators.statuses import merge_outcomes
 from silverscreen.sources.tables import Table, TableSpec
 from tests.building import at, failing, frame
@@ -80,21 +79,12 @@ def test_failed_outcome_merge_changes_no_partition(lake):
     assert bag(table.read()) == bag(lake.reopen()[ROWS].read()) == rows
 
 
-def test_buckets_multiply_as_the_table_grows_and_a_merge_rewrites_only_its_own(spark, lake):
-    spec = TableSpec("keyed", "id bigint, version int, p_bucket string", ("p_bucket",))
-
-    def upsert(ids, version: int, bucket_bytes: int) -> Table:
-        table = lake.reopen()[spec]
-        rows = frame(spark, "id bigint, version int", [(number, version) for number in ids])
-        merge_by_id(table, rows, lambda old, new: latest(old.unionByName(new), ["id"], ["version"]), bucket_bytes)
-        return table
-
-    assert list(upsert(range(2000), 1, 2000).folders) == [("1-of-1",)]
-    grown = dict(upsert([0, 2000], 2, 2000).folders)
-    assert len(grown) > 2
-    table = upsert([1], 3, 10_000)
-    assert len(set(table.folders.values()) - set(grown.values())) == 1
-    assert bag(table.read(), "id", "version") == [(0, 2), (1, 3), *((n, 1) for n in range(2, 2000)), (2000, 2)]
+def test_delete_may_empty_a_partition_and_leaves_the_files_of_others_alone(lake):
+    table = filled(lake, [(1, "a", 1), (2, "a", 1), (1, "a", 2), (1, "a", None), (3, "a", 3)])
+    untouched, is_doomed = table.folders["3",], F.col("payload") == 1
+    delete_rows(table, table.read_files().where(is_doomed), lambda rows: rows.where(~is_doomed))
+    assert bag(table.read()) == bag(lake.reopen()[ROWS].read()) == [(2, "a", 1), (3, "a", 3)]
+    assert table.folders["3",] == untouched
 
 
 def test_documents_are_stored_once_and_all_are_counted(spark, lake):

@@ -176,6 +176,42 @@ def test_resumed_load_equals_an_unbroken_one(spark, lake, steps_done):
     assert silver == [(None, None, True), (1, 100, False), (2, 5, True)]
 
 
+@pytest.mark.parametrize("over_older_silver", [False, True])
+@pytest.mark.parametrize("steps_done", range(4))
+def test_resumed_load_loses_no_movie_although_more_has_arrived(spark, lake, steps_done, over_older_silver):
+    if over_older_silver:
+        load_clean(lake, movie_bronze(spark, [movie_row(movie(1)), movie_row(movie(99))]))
+    bronze = lake[layout.MOVIE_BRONZE]
+    bronze.overwrite(movie_bronze(spark, map(movie_row, [movie(1), movie(2), movie(3, RunTime=-5)])))
+    with pytest.raises(Exception, match="made-up failure"):
+        load_clean(lake, bronze.read_files().withColumn("movies", failing("movies", F.col("movies.id") == 2)))
+    steps = [
+        lambda: load_clean(lake, bronze.read_files()),
+        lambda: write_back_status(lake),
+        lambda: load_repaired(lake, bronze.read_files()),
+    ]
+    for step in steps[:steps_done]:
+        step()
+    ingest_lines(lake, input_rows(spark, "movie_lines", [(1, at(), feed_line(movie(4)))]))
+
+    restarted = lake.reopen()
+    resume_silver(restarted)
+
+    assert bag(restarted[layout.MOVIE_SILVER].read(), "movie_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_incremental_load_keeps_the_genre_entries_of_movies_that_are_sent_again(spark, lake, landing):
+    full_refresh(lake, landing)
+    loaded, undecided = movie(1, Budget=5_000_000.0, genres=TWO_GENRES), movie(30, RunTime=None, genres=[DRAMA] * 2)
+    lines = [(number, at(), feed_line(document)) for number, document in enumerate([loaded, undecided] * 2)]
+    ingest_lines(lake, input_rows(spark, "movie_lines", lines))
+    for load_run in (2, 3):
+        load_new_rows(lake, load_run)
+        entries = bag(lake[layout.GENRE_SILVER].read(), "movie_id", "genre_id")
+        assert len(entries) == 13 + 8
+        assert entries == bag(genre_rows(lake[layout.MOVIE_BRONZE].read()), "movie_id", "genre_id")
+
+
 def test_incremental_load_keeps_earlier_rows_and_can_be_repeated(spark, lake, landing):
     full_refresh(lake, landing)
     documents = [movie(5, RunTime=51, genres=None), movie(20, RunTime=-3, Budget=5.0)]

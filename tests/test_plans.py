@@ -2,6 +2,8 @@
 
 import io
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 
 import pytest
@@ -16,8 +18,10 @@ from silverscreen.operators.readings import timed_readings
 from silverscreen.plans.genres.bridge import load_genres
 from silverscreen.plans.genres.names import build_dimension
 from silverscreen.plans.movies.budget import load_budgets
-from silverscreen.plans.movies.ingest import scratch_with_bronze
+from silverscreen.plans.movies.catalogue import apply_updates, seed_catalogue
+from silverscreen.plans.movies.ingest import ingest_lines, scratch_with_bronze
 from silverscreen.plans.movies.language import load_languages
+from silverscreen.plans.movies.refresh import load_new_rows
 from silverscreen.plans.movies.silver import write_back_status
 from silverscreen.plans.tracker.silver import append_clean
 from silverscreen.registry import all_queries
@@ -25,6 +29,7 @@ from silverscreen.session import using_settings
 from silverscreen.sources import tables
 from silverscreen.sources.folders import regrouped
 from silverscreen.sources.inputs import read_input, read_movie_bronze
+from tests.building import at, feed_line, input_rows, movie, movie_bronze, movie_row
 
 NARROW_REPORTS = [
     "approx_movie_quantiles",
@@ -81,6 +86,34 @@ def test_status_write_back_shuffles_no_document(spark, data_dir, writes):
     assert not re.search(r"\bExchange", plan_of(writes[-1]))
 
 
+def shuffled_rows(spark, job: Callable[[], object]) -> int:
+    """How many rows the stages of a job write to shuffles."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_small_delivery_shuffles_none_of_a_long_history(spark, lake):
+    history = [movie_row(movie(number, RunTime=number % 7 - 1), day=number % 5) for number in range(20_000)]
+    lake[MOVIE_BRONZE].overwrite(movie_bronze(spark, history))
+    load_new_rows(lake, 1)
+    seed_catalogue(lake, lake[MOVIE_BRONZE].read_files())
+    lines = input_rows(spark, "movie_lines", [(n, at(9), feed_line(movie(n, RunTime=-1))) for n in (0, 1, 30_000)])
+    ingest_lines(lake, lines)
+
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_rows(spark, lambda: load_new_rows(lake, 2)) < 500
+        assert 0 < shuffled_rows(spark, lambda: apply_updates(lake, lines)) < 500
+
+
 def test_status_filter_reaches_the_scan_and_no_filter_parses_again(spark, data_dir):
     plan = plan_of(in_status(timed_readings(read_input(spark, data_dir, "tracker_bronze")), NEW))
     assert "EqualTo(status,new)" in plan

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Callable
 from functools import partial
+from threading import current_thread, main_thread
 from typing import NamedTuple
 
 import pytest
@@ -15,7 +16,7 @@ from silverscreen.sources.landing import stream_landing
 from silverscreen.sources.tables import Table
 from silverscreen.streaming import movies, tables, tracker
 from silverscreen.streaming.runner import Pace, await_all, start_stream
-from tests.building import add_input_file, at, delivery, movie, reading
+from tests.building import add_input_file, at, delivery, feed_line, movie, reading
 from tests.comparing import assert_same_rows, bag, run_sql
 from tests.odd_rows import ODD_TABLES
 
@@ -40,16 +41,21 @@ STREAMS = [
 
 
 def fail_after(writes: int, patched: pytest.MonkeyPatch) -> None:
-    """Let so many snapshots be written, then fail before anything else is recorded."""
-    write_snapshot, done = Table._write_snapshot, []
+    """Let so many writes of a batch take effect, then fail before the stream can record its progress."""
+    done = []
 
-    def write_then_fail(*args):
-        done.append(write_snapshot(*args))
-        if len(done) == writes:
-            raise RuntimeError("made-up failure")
-        return done[-1]
+    def then_fail(write: Callable) -> Callable:
+        def write_then_fail(table: Table, *args, **options) -> None:
+            write(table, *args, **options)
+            if current_thread() is not main_thread() and table.name not in done:
+                done.append(table.name)
+                if len(done) == writes:
+                    raise RuntimeError("made-up failure")
 
-    patched.setattr(Table, "_write_snapshot", write_then_fail)
+        return write_then_fail
+
+    for name in ("overwrite", "append"):
+        patched.setattr(Table, name, then_fail(getattr(Table, name)))
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.query.__name__)
@@ -85,7 +91,7 @@ def test_files_of_a_real_folder_are_ingested_once_each(spark, lake, tmp_path):
     # The cut-off file is made up for the test.
     first = {"movie_a.json": delivery(movie(1), None), "trailer_a.json": delivery(movie(2))}
     second = {"movie_b.json": first["movie_a.json"], "movie_cut.json": '{"movie": ['}
-    for files in (first, second, {}):
+    for files in (first, {"movie_no bytes+.json": ""}, second, {}):
         for name, content in files.items():
             (folder / name).write_text(content)
         movies.start_file_ingest(lake, stream_landing(spark, str(folder), "movie_")).awaitTermination()
@@ -94,7 +100,39 @@ def test_files_of_a_real_folder_are_ingested_once_each(spark, lake, tmp_path):
     expected = [(name, *element) for name in ("movie_a.json", "movie_b.json") for element in [(1, 1), (2, None)]]
     assert bag(elements, "file_name", "element_no", "id") == expected
     assert elements.select("file_name", "ingesttime").dropna().distinct().count() == 2
-    assert bag(lake[tables.CORRUPT_FILES].read(), "file_name", "content") == [("movie_cut.json", '{"movie": [')]
+    corrupt = bag(lake[tables.CORRUPT_FILES].read(), "file_name", "content")
+    assert corrupt == [("movie_cut.json", '{"movie": ['), ("movie_no bytes+.json", "")]
+
+
+def test_upsert_batch_writes_only_the_movies_that_it_changes(spark, lake, tmp_path):
+    for day, count in enumerate([100_000, 200]):
+        lines = [(number, at(day), feed_line({"Id": number, "RunTime": day})) for number in range(count)]
+        add_input_file(tmp_path, "movie_lines", lines)
+        arriving = stream_input(spark, str(tmp_path), "movie_lines")
+        movies.start_catalogue_upsert(lake, arriving, Pace(partitions=2)).awaitTermination()
+
+    changes, expected = lake[tables.MOVIE_CHANGES], [(0, 1, 99_800), (1, 2, 200)]
+    assert bag(changes.read().groupBy("batch_id").count()) == [(0, 100_000), (1, 200)]
+    assert changes.superseded_folders() == []
+    assert bag(movies.latest_movies(lake).groupBy("runtime", "deliveries").count()) == expected
+    movies.compact_catalogue(lake)
+    assert bag(changes.read().groupBy("movies.runtime", "deliveries").count()) == expected
+
+
+def test_batches_add_no_partitions_to_tracker_silver(spark, lake, tmp_path):
+    add_input_file(tmp_path, "tracker_users", [])
+    add_input_file(tmp_path, "tracker_raw", [])
+    users = read_input(spark, str(tmp_path), "tracker_users")
+    arriving = stream_input(spark, str(tmp_path), "tracker_raw")
+    running = tracker.start_reading_load(lake, arriving, users, Pace(interval="100 milliseconds", partitions=1))
+    try:
+        for number in range(3):
+            add_input_file(tmp_path, "tracker_raw", [(number, at(), reading(7))])
+            running.processAllAvailable()
+            assert lake[tables.TRACKER_SILVER].read().count() == number + 1
+    finally:
+        running.stop()
+    assert bag(lake.sql("SHOW PARTITIONS stream_tracker_silver")) == [("p_eventdate=2024-02-01",)]
 
 
 def test_running_stream_corrects_an_hour_when_a_late_reading_arrives(spark, lake, tmp_path):
