@@ -11,10 +11,15 @@ from silverscreen import layout
 from silverscreen.operators.documents import DELIVERY_MARK
 from silverscreen.plans.compaction import compact
 from silverscreen.plans.genres.names import build_dimension
+from silverscreen.plans.movies.evolution import ingest_inferred, register_documents
 from silverscreen.plans.movies.gold import build_gold
 from silverscreen.plans.movies.ingest import ingest_lines
 from silverscreen.plans.movies.refresh import GROWING_TABLES, full_refresh, load_new_rows, table_sizes
+from silverscreen.plans.movies.rollback import roll_back_feed
+from silverscreen.plans.movies.salvage import salvage_files
+from silverscreen.plans.movies.silver import load_silver as load_movie_silver
 from silverscreen.plans.movies.silver import mark_repaired
+from silverscreen.plans.tracker.erasure import erase_former_wearers
 from silverscreen.plans.tracker.gold import build_daily_steps
 from silverscreen.plans.tracker.ingest import ingest_messages
 from silverscreen.plans.tracker.repair import close_out_quarantine
@@ -28,7 +33,9 @@ from silverscreen.sources.landing import read_lines, stream_landing
 from silverscreen.sources.tables import TableSpec
 from silverscreen.streaming import tables as stream_tables
 from silverscreen.streaming.movies import (
+    compact_catalogue,
     ingested_documents,
+    register_latest_movies,
     start_bridge_load,
     start_catalogue_upsert,
     start_file_ingest,
@@ -73,6 +80,26 @@ def load_movies(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     return table_sizes(lake, GROWING_TABLES)
 
 
+def ingest_wide(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """Append a landing folder, unknown fields and all, to the wide bronze table, and list how its fields changed."""
+    return ingest_inferred(lake, args.landing, args.datasource)
+
+
+def load_wide(lake: Lakehouse, _: argparse.Namespace) -> None:
+    """Add the new rows of the wide bronze table to the wide silver table. Safe to run again."""
+    load_movie_silver(lake, replace=False, bronze=layout.MOVIE_BRONZE_WIDE, silver=layout.MOVIE_SILVER_WIDE)
+
+
+def salvage_landing(lake: Lakehouse, args: argparse.Namespace) -> None:
+    """Append the complete documents of damaged landing files to movie bronze. Safe to run again."""
+    salvage_files(lake, args.landing, args.datasource)
+
+
+def roll_back(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """Withdraw a supplier's deliveries from movie bronze and the tables loaded from it. Safe to run again."""
+    return roll_back_feed(lake, args.datasource)
+
+
 def build_movie_gold(lake: Lakehouse, _: argparse.Namespace) -> None:
     """Rebuild the gold table of movies and the genre lookup."""
     bronze = lake[layout.MOVIE_BRONZE].read_files()
@@ -106,6 +133,14 @@ def load_tracker(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
     return close_out_quarantine(lake, _users(lake, args)).groupBy("status", "reason").count()
 
 
+def erase_wearers(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
+    """Delete the readings of wearers who are not in the user table, and name the old folders that still hold them."""
+    account, left_over = erase_former_wearers(lake, _users(lake, args))
+    for folder in left_over:
+        logging.getLogger(__package__).warning("remove %s to complete the erasure", folder)
+    return account
+
+
 def build_tracker_gold(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Rebuild the daily step statistics."""
     build_daily_steps(lake, lake[layout.TRACKER_BRONZE].read_files(), _users(lake, args))
@@ -120,13 +155,20 @@ def watch_tracker(lake: Lakehouse, args: argparse.Namespace) -> None:
 
 def compact_table(lake: Lakehouse, args: argparse.Namespace) -> None:
     """Rewrite a table in few large files, while nothing else writes to it."""
-    compact(lake[_TABLES[args.table]])
+    if _TABLES[args.table] == stream_tables.MOVIE_CHANGES:
+        compact_catalogue(lake)
+    else:
+        compact(lake[_TABLES[args.table]])
 
 
 def sql(lake: Lakehouse, args: argparse.Namespace) -> DataFrame:
-    """Register all tables and run an SQL statement on them."""
+    """Register all tables and views, and run an SQL statement on them."""
     for spec in _TABLES.values():
         lake.open(spec)
+    if lake[layout.MOVIE_BRONZE_WIDE].exists:
+        register_documents(lake)
+    if lake[stream_tables.MOVIE_CHANGES].exists:
+        register_latest_movies(lake)
     return lake.sql(args.statement)
 
 
@@ -147,9 +189,14 @@ def build_parser() -> argparse.ArgumentParser:
     add_job(refresh_movies, "--landing", "--datasource")
     add_job(ingest_feed, "--lines", "--datasource")
     add_job(load_movies, "--run-number", "--mark-repaired")
+    add_job(ingest_wide, "--landing", "--datasource")
+    add_job(load_wide)
+    add_job(salvage_landing, "--landing", "--datasource")
+    add_job(roll_back, "--datasource")
     add_job(build_movie_gold)
     add_job(ingest_tracker, "--lines", "--datasource")
     add_job(load_tracker, "--users")
+    add_job(erase_wearers, "--users")
     add_job(build_tracker_gold, "--users")
     add_job(watch_landing, "--landing", "--datasource", "--interval")
     add_job(watch_feed, "--data", "--interval")

@@ -37,6 +37,23 @@ def test_movie_jobs(run_job, lake, tmp_path, capsys):
     assert "Title 2" in capsys.readouterr().out
 
 
+def test_wide_ingest_salvage_and_rollback(run_job, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "movie_1.json").write_text(delivery(movie(1, Rating=4)))
+    # The cut-off file is made up for the test.
+    (landing / "movie_2.json").write_text(delivery(movie(2))[:-1])
+
+    run_job("ingest-wide", "--landing", landing, "--datasource", "studio")
+    run_job("load-wide")
+    assert bag(lake.sql("SELECT movie_id, extras['Rating'] FROM movie_silver_wide")) == [(1, "4")]
+
+    run_job("salvage-landing", "--landing", landing, "--datasource", "studio")
+    assert bag(lake.sql("SELECT movies.id FROM movie_bronze")) == [(2,)]
+    run_job("roll-back", "--datasource", "studio")
+    assert bag(lake.sql("SELECT movies.id FROM movie_bronze")) == []
+
+
 def test_tracker_jobs(run_job, lake, tmp_path):
     # The user id is made up for the test.
     (tmp_path / "messages.jsonl").write_text("\n".join([reading(7), reading("someone", steps=5), "PING"]))
@@ -52,6 +69,10 @@ def test_tracker_jobs(run_job, lake, tmp_path):
     assert bag(lake.sql("SELECT device_id, steps FROM tracker_silver")) == [(7, 5), (7, 10)]
     assert bag(lake.sql("SELECT device_id, total_steps FROM tracker_daily_steps")) == [(7, 15)]
 
+    add_input_file(tmp_path / "later", "tracker_users", [])
+    run_job("erase-wearers", "--users", input_path(str(tmp_path / "later"), "tracker_users"))
+    assert bag(lake.sql("SELECT value FROM tracker_bronze UNION ALL SELECT value FROM tracker_silver")) == [("PING",)]
+
 
 def test_landing_files_are_streamed_through_bronze_into_silver(run_job, lake, tmp_path):
     landing = tmp_path / "landing"
