@@ -1,4 +1,4 @@
-"""Raw to bronze: store every delivered document as it came, with its lineage, and set aside what can't be read."""
+"""Raw to bronze: store every delivered document with its lineage, and set aside what can't be read."""
 
 from datetime import datetime
 
@@ -63,7 +63,7 @@ def scratch_with_bronze(spark: SparkSession, data_dir: str) -> Lakehouse:
 def movie_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing files and list bronze: one row per delivered element, repeats and nulls included.
 
-    Bronze keeps what was delivered unchanged, so that every later table can be rebuilt from it.
+    Bronze keeps the nine known fields unconverted, so that every silver table can be rebuilt from it.
     """
     lake = Lakehouse.scratch(spark)
     ingest_files(lake, input_path(data_dir, "movie_files"))
