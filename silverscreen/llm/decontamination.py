@@ -192,7 +192,7 @@ def _with_passages(keyed: DataFrame, alignments: DataFrame, rules: MatchRules) -
 def _evidence(rules: MatchRules) -> list[Column]:
     """The item's tokens that an alignment covers. If its slots are inconsistent, only its verbatim windows count.
 
-    The slots are the document's, also those between its windows: an item in lower case doesn't show its names.
+    An item in lower case doesn't show its names, so it can't vouch for a passage that has names between its windows.
     """
 
     def filling(no: Column) -> Column:
@@ -208,7 +208,8 @@ def _evidence(rules: MatchRules) -> list[Column]:
 
     def is_consistent(pairs: Column) -> Column:
         new_names = F.filter(pairs, lambda pair: pair["slot"] == NAME)["new"]
-        return (F.array_distinct(pairs["old"]) == pairs["old"]) & (F.array_distinct(new_names) == new_names)
+        is_one_to_one = (F.array_distinct(pairs["old"]) == pairs["old"]) & (F.array_distinct(new_names) == new_names)
+        return is_one_to_one & (F.array_contains("template", NAME) | (F.size(new_names) == 0))
 
     everything = fillings(F.array_min("starts"), F.array_max("starts"))
     consistent = computed_once(everything, is_consistent)
