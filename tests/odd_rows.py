@@ -2,6 +2,7 @@
 
 import math
 
+from silverscreen.plans.movies.rollback import FAULTY_FEED
 from tests.building import COMEDY, DRAMA, at, delivery, feed_line, movie, movie_row, reading, tracker_row
 
 INT_MAX = 2**31 - 1
@@ -127,7 +128,7 @@ ODD_TABLES = {
     ],
     "movie_lines": [(100 - number, at(number % 4), line) for number, line in enumerate(_LINES)],
     "movie_bronze": [
-        *(movie_row(document, "new", 1) for document in DOCUMENTS[2:] + STORED_ONLY),
+        *(movie_row(document, "new", 1, FAULTY_FEED) for document in DOCUMENTS[2:] + STORED_ONLY),
         *(
             movie_row(document, _STATUSES[number % 5], [0, 0.99, 11, 1][number % 4], ["a", "A", ""][number % 3])
             for number, document in enumerate(DOCUMENTS)
