@@ -30,8 +30,9 @@ UNDETERMINED = "und"
 
 BUCKET_BITS = 18
 MAX_SUBWORD_CHARS = 4
-# A sentence, or up to 160 characters of one, from its first letter on.
-PASSAGE = r"\p{L}[^.!?\n]{0,159}"
+MAX_PASSAGE_CHARS = 160
+# A sentence, or a stretch of a long one, from its first letter on.
+PASSAGE = rf"(?=\p{{L}})[^.!?\n]{{1,{MAX_PASSAGE_CHARS}}}"
 
 BOUNDARY = ord(" ")
 # An odd number near 2 ** 32 divided by the golden ratio, for multiplicative hashing.
@@ -82,7 +83,7 @@ class LanguageModel:
 
     def probabilities(self, logits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The calibrated probability of each language. Texts longer than any passage count as the longest passage."""
-        reliable = np.clip(counts, 1, 160 * MAX_SUBWORD_CHARS)
+        reliable = np.clip(counts, 1, MAX_PASSAGE_CHARS * MAX_SUBWORD_CHARS)
         return _softmax(logits * (self.sharpness * reliable**self.growth)[:, None])
 
 

@@ -29,8 +29,9 @@ from silverscreen.staging import scratch_tables
 MIN_TOXIC_SCORE = 0.5
 # The log-odds of a text whose worst word lies exactly on the toxic margin.
 LOGIT_PER_MARGIN = 4.0
-# The most toxic words that a model may ask of a toxic text.
+# How many toxic words a model may ask of a toxic text, and the share of texts that each further one must put right.
 MAX_HITS = 3
+MIN_GAIN_PER_HIT = 0.002
 
 SENTENCE_END = r"(?<=[^\s.!?]{2}[.!?])\s|\n"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -45,6 +46,7 @@ MAX_WORD_LETTERS = 20
 STEM_LETTERS = range(4, 9)
 # The chance that a text with an insult is labelled clean all the same.
 LABEL_NOISE = 0.02
+# With this much evidence a word is a cue even in a text that has a more telling one.
 CERTAIN_LOG_ODDS = 3.0
 # How many cues are also trained on in disguise, and what all disguises of a cue cost in relation to it.
 DISGUISED_CUES = 256
@@ -153,9 +155,9 @@ def _hits_needed(examples: DataFrame, classifier: WordClassifier) -> int:
     worst_margins = _margin_finder(classifier)
     counted = with_computed(examples, F.col("text"), lambda texts: [(worst_margins(texts) >= 0).sum(1)], "hits long")
     choices = range(1, MAX_HITS + 1)
-    wrong = [F.sum(F.col("weight") * ((F.col("hits") >= hits) != F.col("is_toxic")).cast("int")) for hits in choices]
-    errors = counted.agg(*wrong).first()
-    return min(choices, key=lambda hits: round(errors[hits - 1] or 0))
+    wrong = (((F.col("hits") >= hits) != F.col("is_toxic")).cast("int") for hits in choices)
+    error_rates = counted.agg(*(F.sum(F.col("weight") * is_wrong) / F.sum("weight") for is_wrong in wrong)).first()
+    return min(choices, key=lambda hits: (error_rates[hits - 1] or 0) + MIN_GAIN_PER_HIT * hits)
 
 
 def _sentences(examples: DataFrame) -> DataFrame:
