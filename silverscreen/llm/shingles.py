@@ -78,7 +78,8 @@ def private_shingle_counts(docs: DataFrame, width: int, share: float, total_shin
     """A lower bound, `n_private`, of how many shingles only that `doc_id` has. Documents with none have no row.
 
     Only the shingles in the first `share` of the hash range are looked at, by 32 of their bits. Both can lower the
-    bound but never raise it. They travel in packed arrays, and one that repeats within a batch travels once.
+    bound but never raise it. Shingles travel to their fragment, and counts back to their owner, in packed arrays. A
+    shingle that repeats within a batch travels once.
     """
     n_fragments = max(1, math.ceil(total_shingles * share / SHINGLES_PER_FRAGMENT))
     limit = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -89,30 +90,46 @@ def private_shingle_counts(docs: DataFrame, width: int, share: float, total_shin
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             shingles, owners = _shingles_up_to(batch, width, limit)
-            is_first, is_single = run_starts(shingles), _occur_once(shingles)
-            single, shared = shingles[is_single], shingles[is_first & ~is_single]
-            fragments = np.unique(fragment_of(shingles[is_first]))
-            columns = {"fragment": fragments}
-            for name, values, placed_by in (
-                ("single", single.astype(np.int32), single),
-                ("owners", owners[is_single], single),
-                ("shared", shared.astype(np.int32), shared),
-            ):
-                offsets = np.append(np.searchsorted(fragment_of(placed_by), fragments), len(values))
-                columns[name] = pa.ListArray.from_arrays(offsets, values)
-            yield pa.record_batch(columns)
+            is_single = _occur_once(shingles)
+            single, shared = shingles[is_single], shingles[run_starts(shingles) & ~is_single]
+            fragments = np.unique(fragment_of(shingles))
+            yield pa.record_batch(
+                {
+                    "fragment": fragments,
+                    "single": _packed(single.astype(np.int32), fragment_of(single), fragments),
+                    "owners": _packed(owners[is_single], fragment_of(single), fragments),
+                    "shared": _packed(shared.astype(np.int32), fragment_of(shared), fragments),
+                }
+            )
 
     def count_private(fragment: pa.Table) -> pa.Table:
-        single, owners, shared = (pc.list_flatten(fragment[name]).to_numpy() for name in ("single", "owners", "shared"))
+        single, owners, shared = _unpacked(fragment, "single", "owners", "shared")
         shingles = np.concatenate([single, shared])
         order = np.argsort(shingles)
-        private = order[_occur_once(shingles[order]) & (order < len(single))]
-        return pa.table(list(np.unique(owners[private], return_counts=True)), names=["doc_id", "n_private"])
+        ids, counts = np.unique(owners[order[_occur_once(shingles[order]) & (order < len(single))]], return_counts=True)
+        homes = (mixed(ids.view(np.uint64)) % n_fragments).astype(np.int64)
+        by_home, used = np.argsort(homes, kind="stable"), np.unique(homes)
+        packed = (_packed(values[by_home], homes[by_home], used) for values in (ids, counts.astype(np.int32)))
+        return pa.table([used, *packed], names=["home", "owners", "counts"])
+
+    def add_up(home: pa.Table) -> pa.Table:
+        owners, counts = _unpacked(home, "owners", "counts")
+        ids, places = np.unique(owners, return_inverse=True)
+        return pa.table({"doc_id": ids, "n_private": np.bincount(places, counts).astype(np.int64)})
 
     named = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     packed = named.mapInArrow(scatter, "fragment long, single array<int>, owners array<long>, shared array<int>")
-    counted = packed.groupBy("fragment").applyInArrow(count_private, "doc_id long, n_private long")
-    return counted.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
+    counted = packed.groupBy("fragment").applyInArrow(count_private, "home long, owners array<long>, counts array<int>")
+    return counted.groupBy("home").applyInArrow(add_up, "doc_id long, n_private long")
+
+
+def _packed(values: np.ndarray, rising_groups: np.ndarray, groups: np.ndarray) -> pa.Array:
+    """One list for each of the `groups`, given the group of each value."""
+    return pa.ListArray.from_arrays(np.append(np.searchsorted(rising_groups, groups), len(values)), values)
+
+
+def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(table[name]).to_numpy() for name in names]
 
 
 def _shingles_up_to(batch: pa.RecordBatch, width: int, limit: np.uint64) -> tuple[np.ndarray, np.ndarray]:
