@@ -110,7 +110,7 @@ class _Index:
     def __init__(self, docs: DataFrame, similarity: Similarity, stage: Stage) -> None:
         self._similarity = similarity
         named = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-        self.members = stage(self._equal_sets(named))
+        self.members = stage(with_leaders(stage(self._digests(named)), "digest"))
         suspects = matching(named, row_key(), stage(self._suspects(named))).dropDuplicates(["doc_id"])
         sets = with_sets(suspects, similarity.words).withColumn("size", F.size("shingles").cast("long"))
         self._sets = stage(sets.drop("text"))
@@ -186,13 +186,13 @@ class _Index:
         is_enough = self._similarity.is_reached(F.least(a["rest"], b["rest"]), a["size"], b["size"])
         return (a["component"] != b["component"]) & is_enough
 
-    def _equal_sets(self, docs: DataFrame) -> DataFrame:
+    def _digests(self, docs: DataFrame) -> DataFrame:
         # An empty set links with nothing, so its digest is made to differ from that of every other.
         sum_1 = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("sum_1")).alias("sum_1")
         version = F.struct(F.struct("size", sum_1, "sum_2").alias("digest"), row_key().alias("row"))
         digests = with_set_digests(docs, self._similarity.words).select("doc_id", version.alias("version"))
         chosen = digests.groupBy("doc_id").agg(F.max("version").alias("version"), F.count("*").alias("rows"))
-        return with_leaders(chosen.select(F.col("doc_id").alias("key"), "rows", "version.*"), "digest")
+        return chosen.select(F.col("doc_id").alias("key"), "rows", "version.*")
 
     def _suspects(self, docs: DataFrame) -> DataFrame:
         """The row keys of the leaders that are not shown to have too many private shingles."""
