@@ -74,7 +74,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """Every link between different sets, and which set each document has. Odd rows count as in `similarity_classes`.
 
     The first table has `low`, `high`, `overlap` and `jaccard`, and names a set by its smallest id. The second has
-    `doc_id` and that id as `set_id`. A group of n near copies has up to n² links; `similarity_classes` needs few.
+    `doc_id` and that id as `set_id`, which for a document without words is its own. A group of n near copies has up
+    to n² links, of which `similarity_classes` needs few.
     """
     with scratch_tables(docs.sparkSession) as stage:
         index = _Index(docs, similarity, stage)

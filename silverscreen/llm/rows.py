@@ -26,9 +26,11 @@ def with_findings(
 
     `findings` is a stored table with at most one narrow row per `key`. A document without one has a null finding.
     """
-    found = unused_name()
+    found, own_key = unused_name(), unused_name()
     packed = broadcast_if_few(findings.select(F.struct("*").alias(found)))
-    return docs.join(packed, key == F.col(found)["key"], "left").withColumns(dict(columns(F.col(found)))).drop(found)
+    # With the key as a column, a join by shuffle leaves the text behind if the caller doesn't select it.
+    joined = docs.withColumn(own_key, key).join(packed, F.col(own_key) == F.col(found)["key"], "left")
+    return joined.withColumns(dict(columns(F.col(found)))).drop(found, own_key)
 
 
 def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:

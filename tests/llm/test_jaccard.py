@@ -66,7 +66,7 @@ def test_no_link_between_different_sets_is_lost(spark):
     sets = {no: shingle_set(text, 5) for no, text in texts.items()}
     first = {sets[no]: no for no in sorted(sets, reverse=True)}
     links, membership = similar_pairs(documents(spark, texts.items()))
-    assert bag(membership) == [(no, first[sets[no]]) for no in sorted(sets)]
+    assert bag(membership) == [(no, first[sets[no]] if sets[no] else no) for no in sorted(sets)]
     assert bag(links, "low", "high", "overlap") == all_links({no: held for held, no in first.items()}, 80)
 
 
