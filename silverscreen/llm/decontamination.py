@@ -154,13 +154,20 @@ def _item_forms(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
 def _alignments(keyed: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFrame:
     """The `starts` of an item's windows that a document has `shift` tokens further on, if they cover enough."""
     min_alignment = F.least(F.size(_covered(F.col("starts"), rules)), F.lit(rules.min_alignment))
-    item_windows = forms.select("*", min_alignment.alias("min_alignment")).select(
-        "form", "min_alignment", F.inline(F.transform("starts", lambda start: _window(start, rules)))
+    window_hash = F.xxhash64("window").alias("hash")
+    telling = computed_once(_windows(rules), lambda every: F.transform("starts", lambda at: F.struct(at, every[at])))
+    item_windows = (
+        forms.withColumn("min_alignment", min_alignment)
+        .select("form", "min_alignment", F.inline(telling).alias("start", "window"))
+        .select("form", "min_alignment", "start", window_hash)
     )
-    tokenised = keyed.select("key", tokens_of(F.col("text")).alias("tokens"))
-    templates = tokenised.select("key", template_of(F.col("tokens")).alias("template"))
-    hashes = F.transform(indexes(F.size("template") - rules.window + 1), lambda start: _window(start, rules)["hash"])
-    doc_windows = _possibly_among(templates.select("key", F.posexplode(hashes).alias("at", "hash")), item_windows)
+    every_window = (
+        keyed.select("key", tokens_of(F.col("text")).alias("tokens"))
+        .select("key", template_of(F.col("tokens")).alias("template"))
+        .select("key", F.posexplode(_windows(rules)).alias("at", "window"))
+        .select("key", "at", window_hash)
+    )
+    doc_windows = _possibly_among(every_window, item_windows)
 
     hits = doc_windows.join(broadcast_if_few(item_windows), "hash")
     grouped = hits.groupBy("key", "form", "min_alignment", (F.col("at") - F.col("start")).alias("shift"))
@@ -218,9 +225,10 @@ def _evidence(rules: MatchRules) -> list[Column]:
     return [covered.alias("covered"), (consistent & ~is_verbatim(everything)).alias("is_changed")]
 
 
-def _window(start: Column, rules: MatchRules) -> Column:
-    tokens = (F.col("template")[start + no] for no in range(rules.window))
-    return F.struct(start.alias("start"), F.xxhash64(*tokens).alias("hash"))
+def _windows(rules: MatchRules) -> Column:
+    """Each window of the `template` as a struct. Hashing these once they are rows runs in generated code."""
+    count = F.greatest(F.size("template") - rules.window + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice("template", no + 1, count) for no in range(rules.window)))
 
 
 def _covered(starts: Column, rules: MatchRules) -> Column:
