@@ -93,9 +93,11 @@ def fit_language_model(docs: DataFrame, labels: DataFrame, settings: Training =
     split = examples.select("doc_id", "label", F.regexp_extract_all("text", F.lit(PASSAGE), 0).alias("passages"))
     passages = split.select("doc_id", "label", F.size("passages").alias("n"), F.posexplode_outer("passages"))
     # Scaling the draw by the number of passages gives short and long documents the same say.
-    order = draw("doc_id", "pos") * F.col("n"), "label", "col"
+    priority = draw("doc_id", "pos") * F.col("n")
+    per_document = settings.max_passages / max(examples.count(), 1)
+    drawn = passages.where((F.col("n") > 0) & (priority < per_document))
+    chosen = drawn.orderBy(priority, "label", "col").limit(settings.max_passages)
     calibrates = draw(F.lit("calibration"), "doc_id") < settings.calibration_share
-    chosen = passages.where(F.col("n") > 0).orderBy(*order).limit(settings.max_passages)
     rows = chosen.select("col", F.col("label").cast("string"), calibrates).collect()
 
     trained_on = {label for _, label, is_kept_out in rows if not is_kept_out}
