@@ -5,6 +5,9 @@ is in `merge_trees`.
 """
 
 import json
+import sys
+import unicodedata
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,6 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from silverscreen.llm.batches import Memo, offsets_of, strings, whole_text, with_computed
 from silverscreen.llm.merge_trees import MergeRules, merge_words
@@ -83,14 +87,19 @@ class Codec:
         longest_first = sorted(special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._word = regex.compile(WORD)
+        self._too_new = _too_new_characters()
+        known_only = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{self._too_new}]", WORD)
+        self._word_of_known_characters = regex.compile(known_only, regex.VERSION1)
         self._word_ids = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text."""
         words, bounds = [], [0]
-        for text in strings(texts):
+        has_too_new = pc.match_substring_regex(texts, self._too_new).to_pylist()
+        for text, needs_care in zip(strings(texts), has_too_new, strict=True):
+            word = self._word_of_known_characters if needs_care else self._word
             for part in self._special.split(text):
-                words += [part] if part in self._special_ids else self._word.findall(part)
+                words += [part] if part in self._special_ids else word.findall(part)
             bounds.append(len(words))
         word_ids = self._word_ids(words)
         packed = [b"".join(word_ids[start:end]) for start, end in pairwise(bounds)]
@@ -115,6 +124,18 @@ class Codec:
         return [self._special_ids.get(word) or packed[a:b] for word, (a, b) in zip(words, spans, strict=True)]
 
 
+@cache
+def _too_new_characters() -> str:
+    """A character class of the letters and numbers that `tokenizers`, whose Unicode is older, takes for signs."""
+    splitter = ByteLevel(add_prefix_space=False)
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    recent = (sign for sign in regex.findall(r"[\p{L}\p{N}]", everything) if unicodedata.category(sign) == "Cn")
+    # The last code point is never a letter, and keeps the class from being empty.
+    codes = [*(ord(sign) for sign in recent if len(splitter.pre_tokenize_str(f"!{sign}")) == 1), sys.maxunicode]
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -66,6 +66,14 @@ def test_any_ids_are_decoded_as_by_the_library(codec, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+def test_every_code_point_is_cut_into_words_as_by_the_library(codec, library):
+    signs = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    # The apostrophe starts a contraction after a letter or number, but belongs to any other sign before it.
+    texts = ["'s ".join(signs[at : at + 64]) + "'s" for at in range(0, len(signs), 64)]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_null_lists_and_null_or_negative_ids_decode_to_nothing(codec):
     assert codec.decode(pa.array([None, [], [None, 64, -1]], pa.list_(pa.int32()))).to_pylist() == ["", "", "a"]
 
