@@ -9,18 +9,21 @@ Inside roles and texts a marker's `<` is written `&lt;`, so no text can forge a
 an escape is written `&amp;`. Everything else stays as it is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverscreen.functions.arrays import excerpts, indexes, last, running
 from silverscreen.functions.sharing import computed_once
 from silverscreen.llm.batches import whole_text
-from silverscreen.operators.joins import broadcast_if_few
+from silverscreen.operators.joins import with_key_among
 from silverscreen.staging import written
 
 OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 TRAINED_ROLE = "assistant"
 MAX_TURNS = 2048
+# Towards that limit, a longer turn counts once for every so many bytes.
+TURN_BYTES = 8192
+TURN_ORDER = ("turn", "role", "text")
 
 
 def format_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE, max_turns: int = MAX_TURNS) -> DataFrame:
@@ -28,14 +31,15 @@ def format_conversations(turns: DataFrame, trained_role: str = TRAINED_ROLE, max
 
     Returns `conv_id`, `piece`, `is_whole`, the formatted `text`, and `loss_spans`: the `start` and exclusive `end`, in
     code points, of each text of the trained role. A conversation is one row unless it has over `max_turns` turns.
-    Then it is cut, by equal ranges of turn numbers, into pieces that different tasks format; no turn is lost.
+    Then it is cut into pieces of that many, however its turns are numbered, which different tasks format. Pieces are
+    numbered in rising order, and no turn is lost or cut.
 
     Null roles and texts count as empty, and null ids as one conversation. Turns are ordered by number, nulls first,
     then by role and text. Repeated rows all stay.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     rows = _with_pieces(turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text")), max_turns)
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
     gathered = rows.groupBy("conv_id", "piece", "is_whole").agg(ordered.alias("turns"))
     laid_out = gathered.withColumn("parts", _layout(_merge_same_role(F.col("turns")), trained_role))
     parts = F.col("parts")
@@ -102,12 +106,43 @@ def unescaped(text: Column) -> Column:
 
 
 def _with_pieces(rows: DataFrame, max_turns: int) -> DataFrame:
-    turn = F.col("turn").cast("double")
-    extent = F.min(turn).alias("first"), F.max(turn).alias("last"), F.ceil(F.count("*") / max_turns).alias("pieces")
-    long_ones = written(rows.groupBy(F.col("conv_id").alias("long_id")).agg(*extent).where(F.col("pieces") > 1))
-    joined = rows.join(broadcast_if_few(long_ones), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    piece = F.width_bucket(turn, "first", F.col("last") + 1, "pieces") - 1
-    return joined.withColumns({"piece": F.coalesce(piece, F.lit(0)), "is_whole": F.col("pieces").isNull()})
+    """Add `piece` and `is_whole`. Only the turns of long conversations are shuffled for this."""
+    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_weight()).alias("weight"))
+    long_ones = written(sizes.where(F.col("weight") > max_turns).select("conv_id"))
+    in_one_piece = {"piece": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+    if long_ones.isEmpty():
+        return rows.withColumns(in_one_piece)
+    placed = _with_places(with_key_among(rows, long_ones))
+    cut = placed.withColumns({"piece": F.floor(F.col("place") / max_turns), "is_whole": F.lit(False)}).drop("place")
+    return with_key_among(rows, long_ones, "anti").withColumns(in_one_piece).unionByName(cut)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add `place`, the weight of the conversation's earlier turns, without bringing a conversation into one task.
+
+    Repeated rows travel as one. The order is cut into slices, and each slice starts from the total of those before.
+    """
+    distinct = rows.groupBy("conv_id", *TURN_ORDER).agg(F.count("*").alias("copies"))
+    # As a struct, the key also matches where the id is null.
+    stretch = F.struct("conv_id", F.spark_partition_id().alias("slice"))
+    sliced = written(distinct.repartitionByRange("conv_id", *TURN_ORDER).withColumn("stretch", stretch))
+
+    copies, total = F.col("copies"), F.col("total")
+    weight = copies * _turn_weight()
+    across = Window.partitionBy("stretch.conv_id").orderBy("stretch.slice")
+    totals = sliced.groupBy("stretch").agg(F.sum(weight).alias("total"))
+    offsets = totals.select("stretch", (F.sum(total).over(across) - total).alias("offset"))
+    within = Window.partitionBy("stretch").orderBy(*TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    started = sliced.join(offsets, "stretch").withColumn("start", F.col("offset") + F.sum(weight).over(within) - weight)
+
+    # The copies are restored block by block, so that no array is as long as their number.
+    blocks = started.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(MAX_TURNS))))
+    restored = blocks.withColumn("no", F.explode(F.sequence("first", F.least(F.col("first") + MAX_TURNS, copies) - 1)))
+    return restored.select(*rows.columns, (F.col("start") + F.col("no") * _turn_weight()).alias("place"))
+
+
+def _turn_weight() -> Column:
+    return F.greatest(F.ceil(F.octet_length("text") / TURN_BYTES), F.lit(1))
 
 
 def _merge_same_role(turns: Column) -> Column:

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverscreen.llm.chat import format_conversations, parsed_turns, read_back
+from silverscreen.llm.chat import TURN_BYTES, format_conversations, parsed_turns, read_back
+from silverscreen.session import using_settings
 from tests.comparing import bag
 from tests.llm.building import AWKWARD_TEXTS, sha256, table
 
@@ -55,6 +56,29 @@ def test_a_long_conversation_is_cut_into_even_pieces(spark):
     assert bag(formatted.select("piece", F.size(parsed_turns(F.col("text"))))) == [(no, 25) for no in range(4)]
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(1, no if no else -(2**62), "user", f"hi {no}") for no in range(5000)],
+        [(None, None, "user", f"hi {no:04}") for no in range(5000)],
+        [(1, 7, "user", "hi")] * 5000,
+    ],
+    ids=["outlying number", "no id and no numbers", "one row repeated"],
+)
+def test_pieces_are_even_however_the_turns_are_numbered(spark, rows):
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        formatted = format_conversations(turns(spark, rows), max_turns=1000)
+        pieces = sorted(formatted.select("piece", parsed_turns(F.col("text"))["text"]).collect())
+    assert [(piece, len(texts)) for piece, texts in pieces] == [(no, 1000) for no in range(5)]
+    assert [text for _, texts in pieces for text in texts] == [row[3] for row in rows]
+
+
+def test_long_turns_fill_a_piece_sooner(spark):
+    rows = [(1, no, "user", "x" * 5 * TURN_BYTES) for no in range(6)]
+    formatted = format_conversations(turns(spark, rows), max_turns=10)
+    assert bag(formatted.select("piece", F.size(parsed_turns(F.col("text"))))) == [(no, 2) for no in range(3)]
+
+
 def test_nulls_ties_repeats_and_extra_columns(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, None)]
     extras = dict.fromkeys(["piece", "turns", "parts", "is_whole", "loss_spans", "first"], F.lit("?"))
