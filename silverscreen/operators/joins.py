@@ -1,5 +1,6 @@
 """Joins for keys that may be very unevenly used."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 # About 50 MB of narrow rows in a hash table.
 MAX_BROADCAST_ROWS = 500_000
+# A Bloom filter has at most this many blocks of so many 64-bit words, about 50 MB, however many keys it stands for.
+FILTER_BLOCKS = 2**20
+FILTER_WORDS = 4
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -14,7 +18,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
     Counting runs the rows' plan, so they should be stored, cached or otherwise cheap to read.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _are_few(rows) else rows
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,12 +34,44 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def look_up_rare(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `look_up` for rows of which most find nothing. Hardly any of those are shuffled."""
+    if _are_few(lookup):
+        return look_up(rows, F.broadcast(lookup), keys, "inner")
+    return look_up(possibly_among(rows, lookup.select(*keys)), lookup, keys, "inner")
+
+
 def with_key_among(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The rows that equal some row of `keys` in its columns or, with `how="anti"`, the others. Null equals null.
 
     This is how a delivery meets a table's history: while its keys are few, the history is filtered where it is read
-    and none of it is shuffled.
+    and none of it is shuffled. Beyond that, only the rows that are `possibly_among` the keys are.
     """
     renamed = keys.withColumnsRenamed({name: f"_key_{name}" for name in keys.columns})
     matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(broadcast_if_few(renamed), matches, how)
+    if _are_few(keys):
+        return rows.join(F.broadcast(renamed), matches, how)
+    compared = possibly_among(rows, keys).join(renamed, matches, how)
+    return compared.union(possibly_among(rows, keys, "anti")) if how == "anti" else compared
+
+
+def possibly_among(rows: DataFrame, keys: DataFrame, how: str = "semi") -> DataFrame:
+    """Every row that equals a row of `keys` in its columns, and a few others. With `how="anti"`, the remaining rows.
+
+    The rows are not shuffled: they meet a broadcast Bloom filter in which a key sets one bit in each word of one
+    block. Of the rows that don't match it lets through 0.1% at ten million keys, 8% at fifty, and most beyond 150.
+    """
+    if rows.select(*keys.columns).dtypes != keys.dtypes:
+        # Equal values of different types have different hashes, so no row can be ruled out.
+        return rows.where(F.lit(how != "anti"))
+    hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    block_no = F.pmod(F.shiftright(hashed, 6 * FILTER_WORDS), F.lit(FILTER_BLOCKS))
+    bits = [F.shiftright(hashed, 6 * no).bitwiseAND(63).cast("int") for no in range(FILTER_WORDS)]
+    blocks = keys.groupBy(block_no).agg(*(F.bit_or(F.call_function("shiftleft", one, bit)) for bit in bits))
+    block, *words = (f"_{uuid.uuid4().hex}" for _ in blocks.columns)
+    is_marked = [F.getbit(word, bit) == 1 for word, bit in zip(words, bits, strict=True)]
+    return rows.join(F.broadcast(blocks.toDF(block, *words)), [block_no == F.col(block), *is_marked], how)
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS

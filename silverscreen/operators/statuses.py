@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from silverscreen.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, look_up
+from silverscreen.operators.joins import MAX_BROADCAST_ROWS, look_up, look_up_rare
 from silverscreen.operators.lineage import NEW
 from silverscreen.operators.quality import status_after
 from silverscreen.sources.tables import Table
@@ -60,5 +60,5 @@ def merge_outcomes(
 
 def overruled_keys(older: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each key and partition with an older row that lacks the status which a new copy of it gets."""
-    copies = look_up(older.select("_key", "_partition", "status"), broadcast_if_few(outcomes), ["_key"], "inner")
+    copies = look_up_rare(older.select("_key", "_partition", "status"), outcomes, ["_key"])
     return copies.where(F.col("status") != F.col("_due")).select("_key", "_partition").distinct()

@@ -2,8 +2,7 @@
 
 import io
 import re
-import uuid
-from collections.abc import Callable
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from silverscreen.layout import MOVIE_BRONZE, TRACKER_SILVER
+from silverscreen.operators import joins
 from silverscreen.operators.documents import current_documents
-from silverscreen.operators.joins import look_up
+from silverscreen.operators.joins import look_up, with_key_among
 from silverscreen.operators.lineage import NEW, in_status
 from silverscreen.operators.readings import timed_readings
 from silverscreen.plans.genres.bridge import load_genres
@@ -30,6 +30,7 @@ from silverscreen.sources import tables
 from silverscreen.sources.folders import regrouped
 from silverscreen.sources.inputs import read_input, read_movie_bronze
 from tests.building import at, feed_line, input_rows, movie, movie_bronze, movie_row
+from tests.measuring import shuffled_rows
 
 NARROW_REPORTS = [
     "approx_movie_quantiles",
@@ -86,22 +87,29 @@ def test_status_write_back_shuffles_no_document(spark, data_dir, writes):
     assert not re.search(r"\bExchange", plan_of(writes[-1]))
 
 
-def shuffled_rows(spark, job: Callable[[], object]) -> int:
-    """How many rows the stages of a job write to shuffles."""
-    context = spark.sparkContext
-    group = uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+@pytest.mark.parametrize("how, kept", [("semi", 100), ("anti", 49_900)])
+def test_keys_beyond_the_broadcast_bound_shuffle_hardly_any_other_row(spark, monkeypatch, how, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = with_key_among(spark.range(50_000), spark.range(0, 50_000, 500), how)
+        assert found.count() == kept
+        assert shuffled_rows(spark, found.count) < 500
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_crowded_bloom_filter_loses_and_adds_no_row(spark, monkeypatch, key_type):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_BLOCKS", 1)
+    rows = spark.range(600).select(F.nullif(F.col("id") % 300, F.lit(0)).alias("id"))
+    keys = spark.range(0, 300, 3).select(F.nullif("id", F.lit(0)).cast(key_type).alias("id"))
+    for how in ("semi", "anti"):
+        expected = [no or None for no in range(300) if (no % 3 == 0) == (how == "semi")] * 2
+        assert Counter(row["id"] for row in with_key_among(rows, keys, how).collect()) == Counter(expected)
 
 
-def test_a_small_delivery_shuffles_none_of_a_long_history(spark, lake):
+@pytest.mark.parametrize("max_broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_small_delivery_shuffles_none_of_a_long_history(spark, lake, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     history = [movie_row(movie(number, RunTime=number % 7 - 1), day=number % 5) for number in range(20_000)]
     lake[MOVIE_BRONZE].overwrite(movie_bronze(spark, history))
     load_new_rows(lake, 1)
