@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from silverscreen.llm.batches import slices, whole_text
 from silverscreen.llm.rows import row_key, survivors, with_findings, with_leaders
-from silverscreen.operators.joins import broadcast_if_few
+from silverscreen.operators.joins import look_up_rare
 from silverscreen.staging import scratch_tables, written
 
 # The base and the prime modulus of each polynomial.
@@ -100,8 +100,8 @@ def _unlike_their_leaders(docs: DataFrame, groups: DataFrame, chunk_bytes: int)
     lanes = F.least(F.ceil(F.col("group_size") / MEMBERS_PER_LANE), F.lit(MAX_LANES))
 
     def chunks_of(role: Column) -> DataFrame:
-        wanted = broadcast_if_few(groups.where(role).select("key", "leader", "group_size"))
-        return _chunks(docs.select(row_key().alias("key"), "text").join(wanted, "key"), chunk_bytes)
+        wanted = groups.where(role).select("key", "leader", "group_size")
+        return _chunks(look_up_rare(docs.select(row_key().alias("key"), "text"), wanted, ["key"]), chunk_bytes)
 
     leads = F.col("key") == F.col("leader")
     every_lane, own_lane = F.explode(F.sequence(F.lit(0), lanes - 1)), F.pmod(F.xxhash64("key"), lanes)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverscreen.llm.batches import whole_text
-from silverscreen.operators.joins import broadcast_if_few
+from silverscreen.operators.joins import broadcast_if_few, with_key_among
 
 # The number of tasks over which the members of one group are spread.
 SALTS = 256
@@ -35,8 +35,8 @@ def with_findings(
 
 def matching(docs: DataFrame, key: Column, keys: DataFrame, how: str = "semi") -> DataFrame:
     """The documents whose key is in the column `key` of a stored table or, with `how="anti"`, those whose key isn't."""
-    listed = unused_name()
-    return docs.join(broadcast_if_few(keys.select(F.col("key").alias(listed))), key == F.col(listed), how)
+    own_key = unused_name()
+    return with_key_among(docs.withColumn(own_key, key), keys.select(F.col("key").alias(own_key)), how).drop(own_key)
 
 
 def survivors(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:

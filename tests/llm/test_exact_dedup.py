@@ -10,8 +10,10 @@ from silverscreen.crosscheck import sql_for
 from silverscreen.llm import queries
 from silverscreen.llm.exact_dedup import POLYNOMIALS, drop_copies, fingerprints, mark_copies
 from silverscreen.operators import joins
+from silverscreen.session import using_settings
 from tests.comparing import assert_same_rows, bag
-from tests.llm.building import AWKWARD_TEXTS, documents, folder_with, run_on_documents
+from tests.llm.building import AWKWARD_TEXTS, column, documents, folder_with, run_on_documents
+from tests.measuring import shuffled_rows
 
 ANSWER = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -44,6 +46,20 @@ def test_a_group_of_a_third_of_all_rows(spark):
     assert bag(marked.groupBy("group_size", "kept").count()) == [(1, True, 6000), (3000, False, 2999), (3000, True, 1)]
 
 
+def test_unique_texts_stay_where_they_are_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    docs = documents(spark, [(no, f"text {max(no, 20)}") for no in range(5000)])
+
+    def shuffled(max_broadcast_rows: int) -> int:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+        kept = []
+        n_rows = shuffled_rows(spark, lambda: kept.extend(column(drop_copies(docs), "doc_id")))
+        assert kept == [0, *range(21, 5000)]
+        return n_rows
+
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled(0) - shuffled(1000) < 500
+
+
 def test_null_and_repeated_ids(spark):
     docs = documents(spark, [(None, "a"), (5, "a"), (5, "a"), (5, "b"), (3, "b"), (None, "c"), (7, None), (8, "")])
     assert bag(mark_copies(docs), "text", *ANSWER) == [

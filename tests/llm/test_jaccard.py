@@ -8,6 +8,7 @@ import pytest
 
 from silverscreen.llm import jaccard, queries, shingles
 from silverscreen.llm.jaccard import Similarity, drop_near_copies, similar_pairs, similarity_classes
+from silverscreen.operators import joins
 from tests.comparing import bag
 from tests.llm.building import AWKWARD_TEXTS, documents, random_words, stored
 
@@ -61,6 +62,13 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert bag(found) == classes_by_all_pairs(texts, similarity)
 
 
+def test_the_same_rows_stay_when_nothing_is_few_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    texts = tangled_texts(9)
+    expected = [(no, texts[no]) for no, _, component in classes_by_all_pairs(texts, Similarity()) if no == component]
+    assert bag(drop_near_copies(documents(spark, texts.items()))) == expected
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     texts = tangled_texts(7)
     sets = {no: shingle_set(text, 5) for no, text in texts.items()}
