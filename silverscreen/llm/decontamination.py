@@ -15,7 +15,7 @@ from silverscreen.functions.arrays import indexes
 from silverscreen.functions.sharing import computed_once
 from silverscreen.llm.batches import whole_text
 from silverscreen.llm.rows import matching, row_key, with_findings
-from silverscreen.operators.joins import broadcast_if_few
+from silverscreen.operators.joins import broadcast_if_few, possibly_among
 from silverscreen.staging import scratch_tables, written
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -39,9 +39,6 @@ UNITS = """
     $ € £ ¥ cent cents dollar dollars euro euros % percent ° degree degrees
 """.split()
 
-# The benchmark's windows are summarised in a bitmap of this many 64-bit words, whatever their number.
-BITMAP_WORDS = 2**20
-
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -167,7 +164,8 @@ def _alignments(keyed: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFr
         .select("key", F.posexplode(_windows(rules)).alias("at", "window"))
         .select("key", "at", window_hash)
     )
-    doc_windows = _possibly_among(every_window, item_windows)
+    # Nearly all unknown windows are dropped where they are read, so that even a huge benchmark shuffles few of them.
+    doc_windows = possibly_among(every_window, item_windows.select("hash"))
 
     hits = doc_windows.join(broadcast_if_few(item_windows), "hash")
     grouped = hits.groupBy("key", "form", "min_alignment", (F.col("at") - F.col("start")).alias("shift"))
@@ -175,14 +173,6 @@ def _alignments(keyed: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFr
     return alignments.where(F.size(_covered(F.col("starts"), rules)) >= F.col("min_alignment"))
 
 
-def _possibly_among(windows: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop nearly all unknown windows where they are read, so that even a huge benchmark shuffles few of them."""
-    word_no, bit_no = F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS)), F.pmod("hash", F.lit(64)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_no)
-    bitmap = known.groupBy(word_no.alias("word_no")).agg(F.bit_or(bit).alias("bits"))
-    return windows.join(F.broadcast(bitmap), (word_no == F.col("word_no")) & (F.getbit("bits", bit_no) == 1), "semi")
-
-
 def _with_passages(keyed: DataFrame, alignments: DataFrame, rules: MatchRules) -> DataFrame:
     """Add to each alignment, as `passage`, the document's tokens that stand where the item's do."""
     listed = alignments.groupBy("key").agg(F.collect_list(F.struct(*alignments.drop("key").columns)).alias("found"))
