@@ -25,6 +25,8 @@ TOKEN = (
     r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?: \p{Lu}\p{Ll}[\p{L}\p{M}]*+){0,2}+"
     r"|[\p{L}\p{M}]++|[0-9]++(?:[.,/:][0-9]++)*+|[\p{Sc}%°]"
 )
+# Six or more capitalised words in a row are a heading or a passage in title case, not names.
+HEADING = r"\p{Lu}[\p{L}\p{M}]{0,40}+(?:\P{L}{1,16}+\p{Lu}[\p{L}\p{M}]{0,40}+){5,}+"
 # English number words.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -89,13 +91,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 def tokens_of(text: Column) -> Column:
     """The words, names, numbers and unit signs of a text. Punctuation and spacing are dropped."""
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+
+    def with_plain_headings(headings: Column) -> Column:
+        parts = F.zip_with(F.split(text, HEADING), headings, lambda gap, found: F.concat_ws("", gap, F.lower(found)))
+        return F.when(F.size(headings) > 0, F.array_join(parts, "")).otherwise(text)
+
+    plain = computed_once(F.regexp_extract_all(text, F.lit(HEADING), 0), with_plain_headings)
+    return F.regexp_extract_all(plain, F.lit(TOKEN), 0)
 
 
 def template_of(tokens: Column) -> Column:
     """Each token in lower case, or its placeholder.
 
-    Every capitalised word counts as a name, at the start of a sentence too. A passage so has the same template
+    Every capitalised token counts as a name, at the start of a sentence too. A passage so has the same template
     wherever it is pasted.
     """
 

@@ -62,6 +62,13 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     assert found == [*((no, 1, False) for no in range(6)), (6, 1, True), (7, 1, True), (8, 2, False)]
 
 
+def test_title_case_is_not_taken_for_names(spark):
+    heading = "Which River Flows Through The Oldest Town In The North?"
+    texts = [f"see: {QUESTION.title()} now", f"quiz\n{heading}\nanswer", heading.lower(), "One Fine Day " * 40_000]
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, [(1, QUESTION), (2, heading)]))
+    assert bag(found, "doc_id", "item_id", "coverage") == [(0, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0)]
+
+
 def test_null_ids_repeated_rows_and_tied_items(spark):
     docs = documents(spark, [(None, QUESTION), (1, QUESTION), (1, QUESTION), (1, "fine"), (1, "fine")])
     items = benchmark(spark, [(9, QUESTION), (4, QUESTION)])
