@@ -37,6 +37,10 @@ SENTENCE_END = r"(?<=[^\s.!?]{2}[.!?])\s|\n"
 LETTERS = re.compile(r"[^\W\d_]+")
 # The space between two single letters, as in "s p e l l e d".
 SPELLING_SPACE = re.compile(r" (?=\w\b)(?<=\b\w )")
+# A letter that is drawn out, as in "sooo".
+STRETCHED_LETTER = re.compile(r"([^\W\d_])\1{2,}")
+# Digits and signs that are written for the letters which they resemble.
+LOOKALIKES = str.maketrans("013457@$", "oieastas")
 # Signs that stand around words and need not be told apart.
 PUNCTUATION = ".,;:!?\"'()"
 # Longer runs of letters are read in overlapping stretches of this length.
@@ -114,11 +118,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, min_score: float = MIN_TOX
 
 
 def readings(token: str) -> list[str]:
-    """The words that a token may be meant as: each of its runs of letters, and all of them without what parts them."""
-    if token.isalpha() and len(token) <= MAX_WORD_LETTERS:
+    """The words that a token may be meant as.
+
+    These are each of its runs of letters, all of them without what parts them, and the token as plainly spelled.
+    """
+    if token.isalpha() and len(token) <= MAX_WORD_LETTERS and not STRETCHED_LETTER.search(token):
         return [token]
     runs, stride = LETTERS.findall(token), MAX_WORD_LETTERS // 2
     words = [*runs, "".join(runs)] if len(runs) > 1 else runs
+    plain = STRETCHED_LETTER.sub(r"\1", token.translate(LOOKALIKES))
+    if runs and plain.isalpha():
+        words.append(plain)
     starts = ((word, at) for word in words for at in range(0, max(len(word) - stride, 1), stride))
     return list(dict.fromkeys(word[at : at + MAX_WORD_LETTERS] for word, at in starts))
 

@@ -66,6 +66,12 @@ def test_disguised_insults_are_toxic_and_their_lookalikes_are_not(spark, model):
     assert [score >= 0.5 for score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_drawn_out_letters_and_lookalike_digits_hide_no_insult(spark, model):
+    texts = ["you duuuuunnnnce", "you n17w17", "you bl0ckh34d", "a niiiiice d4nc3", "you are 17 and 3"]
+    scores = column(with_toxicity(documents(spark, enumerate(texts)), model), "toxicity")
+    assert [score >= 0.5 for score in scores] == [True, True, True, False, False]
+
+
 def test_awkward_texts_are_clean_and_repeats_stay(spark, awkward, model):
     scores = column(with_toxicity(awkward, model), "toxicity")
     assert scores[:4] == [0, 0, 0, 0] and all(0 <= score < 0.5 for score in scores)
