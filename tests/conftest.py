@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results are in UTC whatever the session's zone. This one has summer time and is not a whole hour off.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Tests read the metrics of a job's stages, which Spark starts to forget after a thousand, skipped ones first.
+        "spark.ui.retainedStages": "100000",
         # Without its native library Hadoop starts a process for every local file, checksum files included.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
