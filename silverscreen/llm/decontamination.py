@@ -4,6 +4,9 @@ Texts become templates: lower-case words, and a typed placeholder, a slot, for e
 the templates are joined by their hash. The windows that put an item at one place in a document form an alignment.
 An alignment with other values than the item's counts only if it fills the slots consistently: what the item calls
 Tom throughout has one name in the document too, and that name is nobody else's.
+
+A template of little but slots fits any list of numbers or names, so windows of the literal words are joined as well.
+They find a verbatim copy of an item however short it is, and whatever its tokens are.
 """
 
 from dataclasses import dataclass
@@ -20,11 +23,24 @@ from silverscreen.staging import scratch_tables, written
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# Up to three capitalised words, or any other word, or a number, or a currency, per cent or degree sign.
+DIGITS = r"[0-9]++(?:[.,/:][0-9]++)*+"
+# A number, or a currency, per cent or degree sign.
+FIGURE = DIGITS + r"|[\p{Sc}%°]"
+# Up to three capitalised words, or any other word, or a figure.
 TOKEN = (
     r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?: \p{Lu}\p{Ll}[\p{L}\p{M}]*+){0,2}+"
-    r"|[\p{L}\p{M}]++|[0-9]++(?:[.,/:][0-9]++)*+|[\p{Sc}%°]"
+    r"|[\p{L}\p{M}]++|" + FIGURE
+)
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese, which put no space between words.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3000}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
 )
+SPACED_WORD = r"[\p{L}\p{M}&&[^" + UNSPACED + "]]++"
+# One word, or one letter of an unspaced script, or a figure. Unlike a token, it doesn't merge with its neighbours.
+LITERAL = SPACED_WORD + r"|[\p{L}\p{M}]|" + FIGURE
+# The same, except that letters and digits that touch stay together, so that a short item isn't found inside a code.
+WHOLE_LITERAL = f"(?:{SPACED_WORD}|{DIGITS})++|{LITERAL}"
 # Six or more capitalised words in a row are a heading or a passage in title case, not names.
 HEADING = r"\p{Lu}[\p{L}\p{M}]{0,40}+(?:\P{L}{1,16}+\p{Lu}[\p{L}\p{M}]{0,40}+){5,}+"
 # English number words.
@@ -46,7 +62,9 @@ UNITS = """
 class MatchRules:
     """When a document holds an item. All lengths are in tokens.
 
-    Windows have `window` tokens, of which `min_words` must be no slots; an item without such a window matches nothing.
+    Windows have `window` tokens. One with `min_words` that are no slots is telling: it is found with any values. The
+    others are found verbatim, or with any values in line with telling ones. An item shorter than a window is found
+    verbatim, and one without any token is empty and matches nothing.
     An alignment must cover `min_alignment` tokens, or all that the item's windows cover. A document is contaminated
     if its alignments with one item cover `min_tokens` of the item's tokens, or the share `min_share` of them.
     """
@@ -124,9 +142,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFr
     with scratch_tables(docs.sparkSession) as stage:
         forms = stage(_item_forms(benchmark, rules))
         alignments = stage(_alignments(keyed, forms, rules))
-        placed = _with_passages(keyed, alignments, rules).join(forms.drop("starts"), "form")
-        judged = placed.withColumn("slots", template_of(F.col("passage"))).select(
-            "key", "form", "item_id", "min_alignment", F.size("tokens").alias("n_tokens"), *_evidence(rules)
+        placed = _with_passages(keyed, alignments, rules).join(forms.withColumnRenamed("starts", "telling"), "form")
+        judged = (
+            placed.withColumn("slots", template_of(F.col("passage")))
+            .withColumn("starts", F.explode(_with_extension(rules)))
+            .select("key", "form", "item_id", "min_alignment", "n_tokens", *_evidence(rules))
+            .unionByName(_literal_evidence(keyed, stage(_item_literals(forms, rules)), rules))
         )
 
         covered = F.explode(F.when(F.size("covered") >= F.col("min_alignment"), F.col("covered")))
@@ -146,7 +167,7 @@ def _item_forms(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     spellings = F.array(whole_text(), F.lower(whole_text()), F.lower(F.upper(whole_text())))
     texts = benchmark.select("item_id", F.explode(spellings).alias("text")).distinct()
     form = F.xxhash64("item_id", "text").alias("form")
-    forms = texts.select(form, "item_id", tokens_of(F.col("text")).alias("tokens"))
+    forms = texts.select(form, "item_id", "text", tokens_of(F.col("text")).alias("tokens"))
     template = F.col("template")
 
     def is_telling(start: Column) -> Column:
@@ -162,9 +183,9 @@ def _alignments(keyed: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFr
     window_hash = F.xxhash64("window").alias("hash")
     telling = computed_once(_windows(rules), lambda every: F.transform("starts", lambda at: F.struct(at, every[at])))
     item_windows = (
-        forms.withColumn("min_alignment", min_alignment)
-        .select("form", "min_alignment", F.inline(telling).alias("start", "window"))
-        .select("form", "min_alignment", "start", window_hash)
+        forms.withColumns({"min_alignment": min_alignment, "n_tokens": F.size("tokens")})
+        .select("form", "min_alignment", "n_tokens", F.inline(telling).alias("start", "window"))
+        .select("form", "min_alignment", "n_tokens", "start", window_hash)
     )
     every_window = (
         keyed.select("key", tokens_of(F.col("text")).alias("tokens"))
@@ -172,11 +193,66 @@ def _alignments(keyed: DataFrame, forms: DataFrame, rules: MatchRules) -> DataFr
         .select("key", F.posexplode(_windows(rules)).alias("at", "window"))
         .select("key", "at", window_hash)
     )
+    return _aligned(every_window, item_windows, rules)
+
+
+def _item_literals(forms: DataFrame, rules: MatchRules) -> DataFrame:
+    """The `literals` of each form that has any, and as `owners` the place of the token that each is part of.
+
+    A form that `is_short` of one window has whole literals instead, which are found all together or not at all.
+    """
+    parts = F.col("parts")
+    is_short = F.size(F.flatten(parts)) < rules.window
+    split = forms.withColumn("parts", F.transform("tokens", lambda token: _literals_of(token, LITERAL)))
+    return split.where(F.size("tokens") > 0).select(
+        "form",
+        "item_id",
+        F.least(F.size("tokens"), F.lit(rules.min_alignment)).alias("min_alignment"),
+        F.size("tokens").alias("n_tokens"),
+        is_short.alias("is_short"),
+        F.when(is_short, _literals_of(F.col("text"), WHOLE_LITERAL)).otherwise(F.flatten(parts)).alias("literals"),
+        F.flatten(F.transform(parts, lambda some, place: F.array_repeat(place, F.size(some)))).alias("owners"),
+    )
+
+
+def _literal_evidence(keyed: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """One row per alignment of literal windows, with the item's tokens that it has `covered` in all their parts."""
+    size, window, owners = F.size("literals"), F.col("window"), F.col("owners")
+
+    def windows(count: Column) -> Column:
+        # Past the end a window is filled up with nulls. Its hash skips those, and so is that of a narrower window.
+        return F.posexplode(F.arrays_zip(*(F.slice("literals", no + 1, count) for no in range(rules.window))))
+
+    def doc_windows(pattern: str, widths: list[int]) -> DataFrame:
+        hashes = F.array(*(F.xxhash64(*(window[str(no)] for no in range(width))) for width in widths))
+        return (
+            keyed.select("key", _literals_of(F.col("text"), pattern).alias("literals"))
+            .select("key", windows(F.greatest(size - min(widths) + 1, F.lit(0))).alias("at", "window"))
+            .select("key", "at", F.explode(hashes).alias("hash"))
+        )
+
+    starts = windows(F.greatest(size - rules.window + 1, F.lit(1))).alias("start", "window")
+    item_windows = items.select("form", "min_alignment", "n_tokens", starts).withColumn("hash", F.xxhash64(window))
+    every_window = doc_windows(LITERAL, [rules.window])
+    if short_widths := [row[0] for row in items.where("is_short").select(size).distinct().collect()]:
+        every_window = every_window.union(doc_windows(WHOLE_LITERAL, short_widths))
+
+    missed = F.array_except(indexes(F.size(owners)), _covered(F.col("starts"), rules))
+    covered = F.array_except(owners, F.transform(missed, lambda no: owners[no])).alias("covered")
+    return (
+        _aligned(every_window, item_windows.drop("window"), rules)
+        .join(items.select("form", "item_id", "owners"), "form")
+        .select("key", "form", "item_id", "min_alignment", "n_tokens", covered, F.lit(False).alias("is_changed"))
+    )
+
+
+def _aligned(every_window: DataFrame, item_windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """Join the windows by their `hash` and gather the hits into alignments, leaving out those that are too short."""
     # Nearly all unknown windows are dropped where they are read, so that even a huge benchmark shuffles few of them.
     doc_windows = possibly_among(every_window, item_windows.select("hash"))
 
     hits = doc_windows.join(broadcast_if_few(item_windows), "hash")
-    grouped = hits.groupBy("key", "form", "min_alignment", (F.col("at") - F.col("start")).alias("shift"))
+    grouped = hits.groupBy("key", "form", "min_alignment", "n_tokens", (F.col("at") - F.col("start")).alias("shift"))
     alignments = grouped.agg(F.collect_set("start").alias("starts"))
     return alignments.where(F.size(_covered(F.col("starts"), rules)) >= F.col("min_alignment"))
 
@@ -187,13 +263,26 @@ def _with_passages(keyed: DataFrame, alignments: DataFrame, rules: MatchRules) -
     suspects = matching(keyed, F.col("key"), alignments).join(listed.hint("merge"), "key")
 
     def with_passage(found: Column, tokens: Column) -> Column:
-        places = F.sequence(F.lit(0), F.array_max(found["starts"]) + rules.window - 1)
+        places = indexes(found["n_tokens"])
         return found.withField("passage", F.transform(places, lambda no: F.get(tokens, no + found["shift"])))
 
     passages = computed_once(tokens_of(F.col("text")), lambda t: F.transform("found", lambda f: with_passage(f, t)))
     return suspects.select("key", F.inline(passages))
 
 
+def _with_extension(rules: MatchRules) -> Column:
+    """An alignment's `starts`, and the same with the windows that are not telling but fit the passage.
+
+    Both are judged, so that inconsistent values in the added windows take nothing away from the others.
+    """
+
+    def fits(start: Column) -> Column:
+        return F.slice("template", start + 1, rules.window) == F.slice("slots", start + 1, rules.window)
+
+    others = F.array_except(indexes(F.col("n_tokens") - rules.window + 1), "telling")
+    return F.array_distinct(F.array("starts", F.concat("starts", F.filter(others, fits))))
+
+
 def _evidence(rules: MatchRules) -> list[Column]:
     """The item's tokens that an alignment covers. If its slots are inconsistent, only its verbatim windows count.
 
@@ -229,6 +318,10 @@ def _windows(rules: MatchRules) -> Column:
     return F.arrays_zip(*(F.slice("template", no + 1, count) for no in range(rules.window)))
 
 
+def _literals_of(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+
+
 def _covered(starts: Column, rules: MatchRules) -> Column:
     return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + rules.window - 1))))
 

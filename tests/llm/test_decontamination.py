@@ -22,6 +22,7 @@ from tests.llm.building import AWKWARD_TEXTS, by_id, documents, stored, table
 STORY = "{0} walks {2} {4} to the market and {1} walks {3} {4} to the mill, so how much further does {5} walk than {1}?"
 QUESTION = STORY.format("Tom", "Ada", 12, 5, "miles", "Tom")
 SHORT_QUESTION = "What is the capital of Ruritania?"
+MEDIAN = "Find the median of 12, 15, 7, 22, 31, 9, 18, 4, 27, 40, 3, 16."
 
 
 def benchmark(spark, rows: list[tuple]) -> DataFrame:
@@ -59,7 +60,38 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, monkey
     docs = documents(spark, enumerate([*verbatim, *varied, f"so: {SHORT_QUESTION}", *clean]))
     items = [(1, QUESTION), (1, QUESTION), (2, SHORT_QUESTION), (3, None), (4, "9 8 7 6 5 4 3 2 1 0 1 2 3"), (5, "x")]
     found = bag(benchmark_matches(docs, benchmark(spark, items)), "doc_id", "item_id", "reparameterised")
-    assert found == [*((no, 1, False) for no in range(6)), (6, 1, True), (7, 1, True), (8, 2, False)]
+    copy_of_x = (9 + clean.index("x"), 5, False)
+    assert found == [*((no, 1, False) for no in range(6)), (6, 1, True), (7, 1, True), (8, 2, False), copy_of_x]
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_copies_of_short_items_and_of_items_full_of_slots_are_found(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    items = [
+        MEDIAN,
+        "What is 127 + 358 * 74 - 419 + 23?",
+        "Convert 45 km, 300 m and 12 miles.",
+        "小明有五个苹果，他吃了两个，还剩几个苹果？",
+        "Who founded New Ruritania",
+        "Define entropy.",
+        "17 * 19",
+    ]
+    frames = ["{}", "some words {} and more", "Weekly Quiz {} Good Luck", "请回答{}谢谢"]
+    cases = [str, str.lower, str.upper, str.title]
+    copies = {(no, frame.format(case(item))) for no, item in enumerate(items) for frame in frames for case in cases}
+    clean = ["Tom is 1, 2, 3, 4, 5", "Walk 4 km, 3 m and 2 miles", "他吃了两个，还剩几个梨？", "define it", "19 * 17"]
+    docs = documents(spark, [*copies, *((-1, text) for text in clean)])
+    questions = benchmark(spark, [*enumerate(items), (98, ""), (99, "?")])
+    found = benchmark_matches(docs, questions)
+    assert bag(found, "doc_id", "item_id", "coverage") == sorted((no, no, 1.0) for no, _ in copies)
+    assert sorted(row["text"] for row in drop_contaminated(docs, questions).collect()) == sorted(clean)
+
+
+def test_windows_full_of_slots_count_towards_coverage(spark):
+    numbers = ", ".join(map(str, range(50, 62)))
+    texts = [f"Find the median of {numbers}.", MEDIAN.removeprefix("Find the median of"), f"See pages {numbers}."]
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, [(1, MEDIAN)]))
+    assert bag(found) == [(0, 1, 1.0, True), (1, 1, 0.75, False)]
 
 
 def test_title_case_is_not_taken_for_names(spark):
