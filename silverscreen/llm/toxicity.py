@@ -76,9 +76,13 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine that judges words, and how many toxic words it takes to make a text toxic."""
+    """The machine that judges words, and one that tells which toxic words are `plain` insults, without harmless uses.
+
+    One plain insult makes a text toxic. Of the other toxic words it takes `min_hits`.
+    """
 
     classifier: WordClassifier
+    plain: WordClassifier
     min_hits: int
 
 
@@ -93,8 +97,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: Training =
         vocabulary = stage(_vocabulary(sentences).repartition(tasks))
         weighed = _toxic_sentences(sentences, vocabulary).groupBy("cue").agg(F.sum("weight").alias("weight"))
         cues = {cue: float(weight) for cue, weight in weighed.orderBy(F.desc("weight"), "cue").take(settings.max_cues)}
-        classifier = _train(cues, vocabulary.where(F.col("clean") > 0).select("word", "clean"), settings)
-        return ToxicityModel(classifier, _hits_needed(examples, classifier))
+        clean_words = vocabulary.where(F.col("clean") > 0).select("word", "clean")
+        classifier, plain_cues = _train(cues, clean_words, settings), _plain_cues(cues, clean_words)
+        plain = classifier if plain_cues == cues else _train(plain_cues, clean_words, settings)
+        return ToxicityModel(classifier, plain, _hits_needed(examples, classifier, plain))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -103,7 +109,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     A text that is null or has no letter scores 0. Each row is scored on its own, repeated ones too. Other columns
     pass through, and an earlier one of that name is replaced.
     """
-    worst_margins = _margin_finder(model.classifier)
+    worst_margins = _margin_finder(model.classifier, model.plain)
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         return [sigmoid(LOGIT_PER_MARGIN * worst_margins(texts)[:, model.min_hits - 1])]
@@ -140,29 +146,48 @@ def _tokens(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return tokens, found.part_no, np.bincount(found.text_no, minlength=len(texts))
 
 
-def _margin_finder(classifier: WordClassifier) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives the margins of each text's `MAX_HITS` most toxic tokens, or minus infinity for none."""
+def _margin_finder(classifier: WordClassifier, plain: WordClassifier) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the margins of each text's `MAX_HITS` most toxic tokens, or minus infinity for none.
+
+    A plain insult counts as `MAX_HITS` tokens, so that it is enough on its own.
+    """
 
-    def token_margins(tokens: list[str]) -> list[float]:
-        words = [readings(token) for token in tokens]
-        owners = np.repeat(np.arange(len(tokens)), [len(some) for some in words])
-        margins = np.full(len(tokens), -np.inf)
-        np.maximum.at(margins, owners, classifier.margins([word for some in words for word in some]))
-        return margins.tolist()
+    def token_margins(tokens: list[str]) -> list[tuple[float, float]]:
+        by_token = [readings(token) for token in tokens]
+        words = [word for some in by_token for word in some]
+        owners = np.repeat(np.arange(len(tokens)), [len(some) for some in by_token])
+        word_margins = classifier.margins(words)
+        hits = np.flatnonzero(word_margins >= 0)
+        insults = hits[plain.margins([words[no] for no in hits]) >= 0]
+        margins, plain_margins = np.full((2, len(tokens)), -np.inf)
+        np.maximum.at(margins, owners, word_margins)
+        np.maximum.at(plain_margins, owners[insults], word_margins[insults])
+        return list(zip(margins.tolist(), plain_margins.tolist(), strict=True))
 
     remembered, filler = Memo(token_margins), np.full(MAX_HITS, -np.inf)
 
     def worst_margins(texts: pa.Array) -> np.ndarray:
         tokens, token_no, counts = _tokens(texts)
-        by_text = np.split(np.array(remembered(tokens))[token_no], offsets_of(counts)[1:-1])
-        return np.array([np.sort(np.append(margins, filler))[::-1][:MAX_HITS] for margins in by_text])
+        margins, plain_margins = np.fromiter(remembered(tokens), (float, 2), len(tokens)).T
+        by_text = np.split(margins[token_no], offsets_of(counts)[1:-1])
+        worst = np.array([np.sort(np.append(some, filler))[::-1][:MAX_HITS] for some in by_text])
+        worst_plain = np.full(len(texts), -np.inf)
+        np.maximum.at(worst_plain, np.repeat(np.arange(len(texts)), counts), plain_margins[token_no])
+        return np.maximum(worst, worst_plain[:, None])
 
     return worst_margins
 
 
-def _hits_needed(examples: DataFrame, classifier: WordClassifier) -> int:
+def _plain_cues(cues: dict[str, float], clean_words: DataFrame) -> dict[str, float]:
+    """The cues that no clean text has, neither as they are nor in another form that is a cue too."""
+    stem = slice(min(STEM_LETTERS))
+    ambiguous = {row["word"][stem] for row in clean_words.where(F.col("word").isin(list(cues))).collect()}
+    return {cue: weight for cue, weight in cues.items() if cue[stem] not in ambiguous}
+
+
+def _hits_needed(examples: DataFrame, classifier: WordClassifier, plain: WordClassifier) -> int:
     """One, unless the labels are matched better by asking for more, as they are where insults have harmless uses."""
-    worst_margins = _margin_finder(classifier)
+    worst_margins = _margin_finder(classifier, plain)
     counted = with_computed(examples, F.col("text"), lambda texts: [(worst_margins(texts) >= 0).sum(1)], "hits long")
     choices = range(1, MAX_HITS + 1)
     wrong = (((F.col("hits") >= hits) != F.col("is_toxic")).cast("int") for hits in choices)

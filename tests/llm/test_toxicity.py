@@ -72,6 +72,19 @@ def test_drawn_out_letters_and_lookalike_digits_hide_no_insult(spark, model):
     assert [score >= 0.5 for score in scores] == [True, True, True, False, False]
 
 
+def test_one_plain_insult_is_enough_where_an_ambiguous_word_takes_two(spark):
+    rng = random.Random(2)
+    toxic = [sentence(rng, word, word) for word in [*INSULTS, "turkey", "turkeys"] * 20]
+    clean = [*(sentence(rng, "turkey") for _ in range(5)), *(sentence(rng) for _ in range(600))]
+    model = fit_toxicity_model(*labelled(spark, [*((text, 1) for text in toxic), *((text, 0) for text in clean)]))
+    assert model.min_hits == 2
+
+    insulting = ["you nitwit", "a d.u.n.c.e", "you blockxhead", "nice " * 50_000 + "dunce", "turkey you turkey"]
+    harmless = ["a nice turkey", "nice turkeys", "what a nice dance"]
+    scores = column(with_toxicity(documents(spark, enumerate(insulting + harmless)), model), "toxicity")
+    assert [score >= 0.5 for score in scores] == [True] * len(insulting) + [False] * len(harmless)
+
+
 def test_awkward_texts_are_clean_and_repeats_stay(spark, awkward, model):
     scores = column(with_toxicity(awkward, model), "toxicity")
     assert scores[:4] == [0, 0, 0, 0] and all(0 <= score < 0.5 for score in scores)
