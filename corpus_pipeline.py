@@ -2,10 +2,17 @@
 
 The cheap filters come first, so that the similarity join sees as few documents as possible. Each stage is stored as
 Parquet in the session's shared folder before the next one reads it, so a lost executor repeats no earlier stage.
+
+The stages share their executors, which keep much of the memory that their largest batch took: in the heap, in Arrow's
+buffers and in idle Python workers. Every stage therefore moves its texts in small batches.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
+from silverscreen.llm.batches import SLICE_SIZE
 from silverscreen.llm.bpe import encode_and_decode
 from silverscreen.llm.corpus import read_documents, read_table, tokenizer_path
 from silverscreen.llm.decontamination import drop_contaminated
@@ -13,29 +20,60 @@ from silverscreen.llm.exact_dedup import drop_copies
 from silverscreen.llm.jaccard import Similarity, drop_near_copies
 from silverscreen.llm.queries import ENCODING_VOCABULARY, encoding_digests, learned_toxicity
 from silverscreen.llm.toxicity import drop_toxic
+from silverscreen.session import using_settings
 from silverscreen.staging import scratch_tables, written
 
+# Spark's own sizes, 64 MB for Python and 4,096 rows from Parquet, suit narrow rows. A longer text travels whole.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_SIZE),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+Step = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _batch_settings(spark: SparkSession) -> dict[str, str]:
+    """`SMALL_BATCHES`, except where the session has been given a size of its own."""
+    return {key: spark.conf.get(key, size) for key, size in SMALL_BATCHES.items()}
+
+
+def _in_small_batches(stage: Step) -> Step:
+    """Give the session the batch sizes first. They stay set, since the stage's rows are computed after it returns."""
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, size in _batch_settings(spark).items():
+            spark.conf.set(key, size)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts and repeats stay."""
     return drop_toxic(docs, learned_toxicity(spark, sf_dir))
 
 
+@_in_small_batches
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows whose texts differ only in white space, keep one with the smallest id. Null texts count as empty."""
     return drop_copies(docs)
 
 
+@_in_small_batches
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of its five-word shingles. Rows without words or id stay."""
     return drop_near_copies(docs, Similarity(words=5, percent=80))
 
 
+@_in_small_batches
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark. Null and empty texts and repeats stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its `token_ids`, with their number and digests of them and of their decoding. Null is empty."""
     coded = encode_and_decode(docs, tokenizer_path(ENCODING_VOCABULARY))
@@ -52,10 +90,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Only the last stage's table is left in the shared folder."""
+    """Apply the stages to the folder's documents. Only the last stage's table is left, and no setting is changed."""
     *filters, (_, last) = STAGES
     docs = read_documents(spark, sf_dir)
-    with scratch_tables(spark) as store:
+    with using_settings(spark, _batch_settings(spark)), scratch_tables(spark) as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return written(last(spark, docs, sf_dir))

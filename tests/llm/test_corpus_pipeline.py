@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,6 +14,8 @@ from silverscreen.llm.corpus import tokenizer_path
 from silverscreen.llm.queries import ENCODING_VOCABULARY
 from tests.llm.building import by_id, documents, random_words, sha256, stored
 
+PYTHON_BYTES, PARQUET_ROWS = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+
 
 def test_stages_drop_their_own_cases_and_the_rest_is_encoded(spark, data_dir, tmp_path, monkeypatch):
     rng = random.Random(2)
@@ -52,3 +55,48 @@ def test_an_empty_table_passes_every_stage(spark, data_dir):
     docs = documents(spark, []).withColumn("token_ids", F.lit("mine"))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, data_dir).isEmpty()
+
+
+def test_long_texts_reach_python_whole_and_in_small_batches(spark, data_dir):
+    def with_batch_size_as_id(batches):
+        for batch in batches:
+            yield pa.record_batch({"doc_id": [batch.nbytes] * len(batch), "text": batch["text"]})
+
+    session, n_words = spark.newSession(), [600_000, *[10_000] * 160]
+    text = F.repeat(F.lit("word "), F.lit(n_words)[F.col("id").cast("int")])
+    texts = session.range(len(n_words), numPartitions=1).select(text.alias("text"))
+    docs = texts.mapInArrow(with_batch_size_as_id, "doc_id long, text string")
+    rows = corpus_pipeline.bpe_encoding(session, docs, data_dir).drop("token_ids").collect()
+    assert [row["decoded_sha256"] for row in rows] == [sha256("word " * count) for count in n_words]
+    assert max(row["doc_id"] for row in rows) < 3 * 2**20
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_limits_its_batches_before_it_starts_work(spark, data_dir, monkeypatch, name):
+    session = spark.newSession()
+
+    def report_sizes(*_):
+        raise RuntimeError(f"{session.conf.get(PYTHON_BYTES)} bytes, {session.conf.get(PARQUET_ROWS)} rows")
+
+    for first_step in ("learned_toxicity", "drop_copies", "drop_near_copies", "drop_contaminated", "encode_and_decode"):
+        monkeypatch.setattr(corpus_pipeline, first_step, report_sizes)
+    with pytest.raises(RuntimeError, match="^2097152 bytes, 256 rows$"):
+        dict(corpus_pipeline.STAGES)[name](session, documents(session, []), data_dir)
+
+
+def test_a_run_keeps_the_callers_batch_size_and_leaves_no_setting_behind(spark, data_dir, monkeypatch):
+    session, seen = spark.newSession(), []
+    session.conf.set(PARQUET_ROWS, "64")
+
+    def sizes() -> list[str | None]:
+        return [session.conf.get(key, None) for key in (PYTHON_BYTES, PARQUET_ROWS)]
+
+    def watched(docs):
+        seen.append(sizes())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "drop_copies", watched)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", corpus_pipeline.exact_dedup)])
+    corpus_pipeline.run(session, data_dir)
+    assert seen == [["2097152", "64"]]
+    assert sizes() == [None, "64"]
