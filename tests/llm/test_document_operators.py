@@ -25,7 +25,8 @@ from silverscreen.llm.toxicity import ToxicityModel, drop_toxic, with_toxicity
 from tests.comparing import bag
 from tests.llm.building import documents
 
-HARMLESS = ToxicityModel(constant_classifier(SubsequenceKernel(), -1.0), min_hits=1)
+NO_WORD = constant_classifier(SubsequenceKernel(), -1.0)
+HARMLESS = ToxicityModel(NO_WORD, plain=NO_WORD, min_hits=1)
 ITEM = "a made-up question with just enough words in it"
 
 
